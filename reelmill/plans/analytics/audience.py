@@ -10,7 +10,7 @@ from reelmill.operators.overlap import nearest_by_overlap
 from reelmill.plans.movies.table import unique_films
 from reelmill.plans.ratings.votes import ratings_latest_votes
 from reelmill.sources.tables import read_table
-from reelmill.workspace import checkpoint_with_totals
+from reelmill.workspace import checkpoint_with_totals, stage
 
 # With 2^14 registers a sketch's standard error is 0.8%, and it is exact for small audiences.
 _VOTER_SKETCH_BITS = 14
@@ -71,7 +71,7 @@ def most_voted(votes: DataFrame, least_share: float = 0.0015) -> DataFrame:
 
 def films_with_shared_fans(latest: DataFrame, places: int = 10, least_shared: int = 3) -> DataFrame:
     """Each film's closest films by the Jaccard overlap of their fans. `latest` has one vote per user and film."""
-    fans = latest.where(F.col("rating") >= LIKED_FROM)
+    fans = stage(latest.where(F.col("rating") >= LIKED_FROM).select("user_id", "movie_id"))
     nearest = nearest_by_overlap(fans, "movie_id", "user_id", places, least_shared)
     return nearest.toDF("movie_id", "other_movie_id", "place", "shared_fans", "similarity")
 

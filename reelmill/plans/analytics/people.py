@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions.text import strip_citations, trim_white_space
@@ -14,11 +14,16 @@ from reelmill.workspace import checkpoint
 CREDITS = ("producers", "director", "starring", "cinematography", "editors", "writers", "composers")
 
 
+def person_name(credit: Column) -> Column:
+    """A credited name without footnote marks and surrounding white space. Case and notes still tell people apart."""
+    return trim_white_space(strip_citations(credit))
+
+
 def credit_rows(films: DataFrame, credits: Sequence[str] = CREDITS, keep: Sequence[str] = ()) -> DataFrame:
     """One row per film, credit and person, with the person's first place in that list and the `keep` columns."""
     ids = ["kaggle_id", *keep]
     names = films.unpivot(ids, list(credits), "credit", "names").selectExpr(*ids, "credit", "posexplode(names)")
-    people = names.withColumn("person", trim_white_space(strip_citations(F.col("col")))).where("person <> ''")
+    people = names.withColumn("person", person_name(F.col("col"))).where("person <> ''")
     return people.groupBy(*ids, "credit", "person").agg(F.expr("min(pos) + 1 AS billing"))
 
 

@@ -127,6 +127,12 @@ class FolderStore:
     def read(self, table: str) -> DataFrame:
         return self.snapshot().read(table)
 
+    def has_table(self, table: str) -> bool:
+        return table in self.snapshot().tables
+
+    def count(self, table: str) -> int:
+        return self.read(table).count()
+
     def has_batch(self, batch_id: str) -> bool:
         """Whether a commit with this id was ever published."""
         return files.exists(self.spark, self._manifest_path("?" * _DIGITS, batch_id))
