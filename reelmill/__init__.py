@@ -1 +1,5 @@
 """Turns a ragged film scrape, a film catalog and a vote log into analysis-ready tables, on Spark."""
+
+import logging
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

@@ -4,6 +4,8 @@ Spark's own casts accept more than these do, such as `1.5d`, `Infinity` and `200
 functions give null for text that they cannot read; the `strict_` ones stop the job instead.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,24 +17,24 @@ DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def _cast_matching(text: Column, pattern: str, dtype: str) -> Column:
-    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(dtype))
+def _is_wholly(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")
 
 
 def parse_int(text: Column) -> Column:
     """An optional sign and digits, within 64 bits."""
-    return _cast_matching(text, INTEGER, "bigint")
+    return F.when(_is_wholly(text, INTEGER), text.try_cast("bigint"))
 
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number, with or without an exponent."""
-    number = _cast_matching(text, DECIMAL, "double")
-    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
+    number = text.try_cast("double")
+    return F.when(_is_wholly(text, DECIMAL) & (F.abs(number) < math.inf), number)
 
 
 def parse_date(text: Column) -> Column:
     """A real date written as yyyy-MM-dd."""
-    return _cast_matching(text, ISO_DATE, "date")
+    return F.when(_is_wholly(text, ISO_DATE), text.try_cast("date"))
 
 
 def is_missing(text: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelmill.functions import patterns
+from reelmill.functions.expressions import constant_array
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
@@ -26,7 +27,7 @@ def parse_mixed_dates(date_text: Column) -> Column:
     A missing month or day is 1. A day that the calendar lacks, or the year 0, gives null.
     """
     year = F.regexp_extract(date_text, "[0-9]{4}", 0)
-    short_months = F.lit([month[:3] for month in patterns.MONTHS])
+    short_months = constant_array([month[:3] for month in patterns.MONTHS])
     named_month = F.greatest(F.array_position(short_months, date_text.substr(1, 3)), F.lit(1)).cast("string")
     named_day = F.coalesce(F.regexp_substr(date_text, F.lit("[0-9]{2}(?=,)")), F.lit("1"))
     all_digits = date_text.rlike(patterns.any_of("^[0-9]{4}."))

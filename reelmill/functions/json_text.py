@@ -4,11 +4,11 @@ A map of variants keeps four things apart that a struct or a map of strings woul
 key, a key holding null, a list, and a string that only looks like a list.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmill.functions.expressions import let
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Types that `schema_of_variant` reports for a string and for an integer of any length.
@@ -26,11 +26,6 @@ def _parse_then(text: Column, end_marker: str, dtype: str) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit(f",{end_marker}]")), f"array<{dtype}>", _STANDARD_JSON)
 
 
-def _apply(value: Column, function) -> Column:
-    """`function(value)` with `value` evaluated once, however often the function uses it."""
-    return F.transform(F.array(value), function)[0]
-
-
 def _keep_last_values(record: Column) -> Column:
     keys = F.map_keys(record)
     last_entries = F.filter(
@@ -41,7 +36,7 @@ def _keep_last_values(record: Column) -> Column:
 
 def parse_record(text: Column) -> Column:
     """The record in a text that is one complete JSON object, else null. A repeated key keeps its last value."""
-    return _apply(
+    return let(
         _parse_then(text, f'{{"{_END}":0}}', "map<string,variant>"),
         lambda pair: F.when(F.map_contains_key(F.get(pair, 1), _END), _keep_last_values(pair[0])),
     )
@@ -49,7 +44,7 @@ def parse_record(text: Column) -> Column:
 
 def array_elements(text: Column) -> Column:
     """The elements, as texts, of a text that is one complete JSON array, else null."""
-    return _apply(
+    return let(
         _parse_then(text, f'["{_END}"]', "array<string>"),
         lambda pair: F.when(F.array_contains(F.get(pair, 1), _END), pair[0]),
     )
@@ -67,9 +62,9 @@ def object_flags(text: Column, elements: Column) -> Column:
     return F.transform(unambiguous, lambda element: element.substr(1, 1).eqNullSafe("{"))
 
 
-def first_present(record: Column, keys: Sequence[str]) -> Column:
-    """The value of the first key that the record has, even if that value is JSON null."""
-    return F.coalesce(*(record[key] for key in keys)) if len(keys) > 1 else record[keys[0]]
+def first_present(record: Column, keys: Column) -> Column:
+    """The value of the first of an array of keys that the record has, even if that value is JSON null."""
+    return F.aggregate(keys, F.expr("CAST(NULL AS variant)"), lambda found, key: F.coalesce(found, record[key]))
 
 
 def is_filled(value: Column) -> Column:
@@ -90,8 +85,10 @@ def string_value(value: Column) -> Column:
 
 def to_cell(value: Column) -> Column:
     """A list's strings in order, or a lone string or integer as one element; anything else is null."""
-    dtype = F.schema_of_variant(value)
     strings = F.filter(value.try_cast("array<variant>"), lambda element: F.schema_of_variant(element) == "STRING")
-    return F.when(dtype.startswith("ARRAY"), strings.cast("array<string>")).when(
-        dtype.rlike(_TEXT_TYPES), F.array(value.try_cast("string"))
+    return let(
+        F.schema_of_variant(value),
+        lambda dtype: F.when(dtype == "ARRAY<STRING>", value.try_cast("array<string>"))
+        .when(dtype.rlike(_TEXT_TYPES), F.array(value.try_cast("string")))
+        .when(dtype.startswith("ARRAY"), strings.cast("array<string>")),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelmill.functions import patterns
+from reelmill.functions.expressions import let
 from reelmill.functions.text import strip_citations
 
 
@@ -28,4 +29,4 @@ def money_to_number(amount: Column) -> Column:
 
 def parse_money(text: Column) -> Column:
     """The dollars that a free text states, or null."""
-    return money_to_number(extract_money_text(strip_citations(collapse_money_range(text))))
+    return let(extract_money_text(strip_citations(collapse_money_range(text))), money_to_number)

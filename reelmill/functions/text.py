@@ -27,7 +27,7 @@ def trim_white_space(text: Column) -> Column:
 
 
 def empty_to_null(text: Column) -> Column:
-    return F.nullif(text, F.lit(""))
+    return F.when(text != "", text)
 
 
 def strip_byte_order_mark(text: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, VariantType
 
+from reelmill.functions.expressions import constant_array
 from reelmill.operators.columns import quoted
 
 MAX_NULL_SHARE = 0.9
@@ -40,7 +41,7 @@ def dedupe_keep_last(
 
 def totals_as_rows(df: DataFrame, totals: Mapping[str, Column], label: str, value: str = "row_count") -> DataFrame:
     """Several whole-table counts from one pass, one row each. An empty table gives zeros."""
-    names = F.lit(list(totals))
+    names = constant_array(totals)
     counts = df.agg(F.array(*totals.values()).cast("array<bigint>").alias("counts"))
     return counts.select(F.explode(F.map_from_arrays(names, "counts")).alias(label, value)).fillna(0)
 
@@ -49,7 +50,7 @@ def null_profile(df: DataFrame) -> DataFrame:
     """`column_name`, `row_count` and `nulls` for every column, from one pass."""
     counts = ", ".join(f"count({quoted(name)})" for name in df.columns)
     totals = df.selectExpr("count(*) AS row_count", f"array({counts}) AS counts")
-    per_column = F.explode(F.map_from_arrays(F.lit(df.columns), "counts")).alias("column_name", "filled")
+    per_column = F.explode(F.map_from_arrays(constant_array(df.columns), "counts")).alias("column_name", "filled")
     return totals.select("row_count", per_column).selectExpr("column_name", "row_count", "row_count - filled AS nulls")
 
 

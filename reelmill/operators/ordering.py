@@ -7,13 +7,13 @@ carries what the other slices contribute.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmill.functions.expressions import constant_array
 from reelmill.operators.joins import join_lookup
 from reelmill.workspace import stage
 
@@ -56,7 +56,7 @@ def _before_slice(sliced: DataFrame, totals: Sequence[Column]) -> list[Column]:
     for number in range(max(per_slice, default=0)):
         for column, total in zip(offsets, per_slice.get(number, [0] * len(totals))):
             column.append(column[-1] + (total or 0))
-    return [F.from_json(F.lit(json.dumps(column)), "array<bigint>")[F.col(SLICE)] for column in offsets]
+    return [constant_array(column, "bigint")[F.col(SLICE)] for column in offsets]
 
 
 def with_row_index(df: DataFrame, order_by: Sequence[str | Column], name: str = "row_index") -> DataFrame:

@@ -7,24 +7,27 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions.expressions import constant_array
 from reelmill.operators.ordering import with_totals_before
 
+# Per column name: its raw value, and the reason why that is faulty, null if it is not.
+Checks = Mapping[str, tuple[Column, Column]]
 
-def split_rejects(
-    df: DataFrame, checks: Mapping[str, tuple[Column, Column]], keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Split a table into its sound rows and a list of its faulty values.
-
-    `checks` maps a column's name to its raw value and to the reason why that is faulty, null if it
-    is not. The rejects have the `keys`, `column_name`, `raw_value` and `reason`.
-    """
-    first_reason = F.coalesce(*(reason for _, reason in checks.values()))
-    findings = [
-        F.struct(F.lit(name).alias("column_name"), raw.alias("raw_value"), reason.alias("reason"))
-        for name, (raw, reason) in checks.items()
-    ]
-    rejects = df.select(*keys, F.inline(F.array(*findings))).where("reason IS NOT NULL")
-    return df.where(first_reason.isNull()), rejects
+
+def sound_rows(df: DataFrame, checks: Checks) -> DataFrame:
+    return df.where(F.coalesce(*(reason for _, reason in checks.values())).isNull())
+
+
+def faulty_values(df: DataFrame, checks: Checks, keys: Sequence[str]) -> DataFrame:
+    """One row of `keys`, `column_name`, `raw_value` and `reason` per failed check."""
+    raw_values, reasons = zip(*checks.values())
+    findings = F.arrays_zip(constant_array(checks), F.array(*raw_values), F.array(*reasons))
+    return df.select(*keys, F.inline(findings).alias("column_name", "raw_value", "reason")).where("reason IS NOT NULL")
+
+
+def split_rejects(df: DataFrame, checks: Checks, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split a table into its sound rows and a list of its faulty values."""
+    return sound_rows(df, checks), faulty_values(df, checks, keys)
 
 
 def load_audit(df: DataFrame, batch_col: str, loaded: Column, rejected: Column) -> DataFrame:

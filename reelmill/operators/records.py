@@ -13,6 +13,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions.expressions import constant_array
 from reelmill.functions.json_text import first_present, to_cell
 from reelmill.operators.aggregates import column_values
 
@@ -39,7 +40,7 @@ def filter_key_presence(
 
 def fold_keys_to_map(df: DataFrame, keys: Sequence[str], into: str) -> DataFrame:
     """Move some keys out of the record into a map column, which is null if none of them occurs."""
-    folded = F.lit(list(keys))
+    folded = constant_array(keys)
     taken = F.map_filter("rec", lambda key, _: F.array_contains(folded, key))
     rest = F.map_filter("rec", lambda key, _: ~F.array_contains(folded, key))
     return df.withColumns({into: F.when(F.arrays_overlap(F.map_keys("rec"), folded), taken), "rec": rest})
@@ -52,10 +53,10 @@ def merge_synonym_keys(df: DataFrame, rules: Mapping[str, Sequence[str]]) -> Dat
     The strongest key present wins even if it holds null, and the others vanish.
     """
     record = F.col("rec")
-    involved = F.lit([key for target, synonyms in rules.items() for key in (*synonyms, target)])
-    others = F.map_filter(record, lambda key, _: ~F.array_contains(involved, key))
-    winners = F.array(*(first_present(record, (*synonyms, target)) for target, synonyms in rules.items()))
-    merged = F.map_filter(F.map_from_arrays(F.lit(list(rules)), winners), lambda _, value: value.isNotNull())
+    rivals = constant_array([[*synonyms, target] for target, synonyms in rules.items()], "array<string>")
+    others = F.map_filter(record, lambda key, _: ~F.array_contains(F.flatten(rivals), key))
+    winners = F.transform(rivals, lambda keys: first_present(record, keys))
+    merged = F.map_filter(F.map_from_arrays(constant_array(rules), winners), lambda _, value: value.isNotNull())
     return df.withColumn("rec", F.map_concat(others, merged))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.dates import decade_of
+from reelmill.functions.expressions import constant_array
 from reelmill.operators.ordering import with_rank
 from reelmill.plans.movies.table import unique_films
 from reelmill.workspace import checkpoint
@@ -51,7 +52,7 @@ def money_percentiles(films: DataFrame) -> DataFrame:
     ).where("amount > 0 AND decade IS NOT NULL")
     estimates = F.percentile_approx("amount", [percentile / 100 for percentile in PERCENTILES], accuracy=10_000)
     groups = amounts.groupBy("metric", "decade").agg(F.count("*").alias("films"), estimates.alias("estimates"))
-    unfolded = groups.select("*", F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), "estimates")))
+    unfolded = groups.select("*", F.explode(F.map_from_arrays(constant_array(PERCENTILES, "int"), "estimates")))
     return unfolded.selectExpr("metric", "decade", "key AS percentile", "films", "value AS estimate")
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from reelmill.errors import BadValueError
 from reelmill.functions.casts import is_missing, parse_date, parse_int, parse_number, text_flag
 from reelmill.functions.text import empty_to_null
-from reelmill.operators.columns import filter_adult, require_columns
-from reelmill.operators.quality import split_rejects
+from reelmill.operators.columns import filter_adult, require_columns, with_computed_once
+from reelmill.operators.quality import faulty_values, sound_rows, split_rejects
 from reelmill.schemas import CATALOG_COLUMNS
 from reelmill.sinks.folder import FolderStore
 from reelmill.sources.tables import read_table
@@ -56,16 +56,26 @@ _REQUIRED = ("budget",)
 
 
 @cache
-def typed_value(name: str) -> Column:
-    raw = F.col(name)
-    if name in _TYPED:
-        return _TYPED[name][0](F.trim(raw))
-    return text_flag(raw) if name == "video" else empty_to_null(raw)
+def _typed_values() -> Column:
+    return F.struct(*(parse(F.trim(name)).alias(name) for name, (parse, _) in _TYPED.items()))
+
+
+def with_typed_values(raw: DataFrame, source: str) -> DataFrame:
+    """Check that no column is lacking and add `typed`, on which `value_checks` and `typed_columns` build."""
+    require_columns(raw.columns, CATALOG_COLUMNS, source)
+    return with_computed_once(raw, "typed", _typed_values())
 
 
 @cache
 def typed_columns() -> list[Column]:
-    return [typed_value(name).alias(name) for name in ENTRY_COLUMNS]
+    """The `ENTRY_COLUMNS`."""
+
+    def typed(name: str) -> Column:
+        if name in _TYPED:
+            return F.col(f"typed.{name}")
+        return (text_flag if name == "video" else empty_to_null)(F.col(name)).alias(name)
+
+    return [typed(name) for name in ENTRY_COLUMNS]
 
 
 @cache
@@ -73,20 +83,20 @@ def value_checks() -> dict[str, tuple[Column, Column]]:
     """Each typed column's raw value and what is wrong with it, in the form that `split_rejects` takes."""
 
     def fault(name: str, unreadable: str) -> Column:
-        if_missing = "missing" if name in _REQUIRED else None
-        return F.when(typed_value(name).isNull(), F.when(is_missing(F.col(name)), if_missing).otherwise(unreadable))
+        reason = F.when(is_missing(F.col(name)), "missing" if name in _REQUIRED else None).otherwise(unreadable)
+        return F.when(F.isnull(f"typed.{name}"), reason)
 
     return {name: (F.col(name), fault(name, reason)) for name, (_, reason) in _TYPED.items()}
 
 
-def split_catalog(raw: DataFrame, keys: Sequence[str] = ("row_no",)) -> tuple[DataFrame, DataFrame]:
-    """The typed entries that are neither adult nor faulty, and one row per faulty value.
+def _not_adult(raw: DataFrame) -> DataFrame:
+    """The adult test comes before the checks: it also removes rows with shifted fields, whose faults are no news."""
+    return filter_adult(with_typed_values(raw, "the catalog"))
+
 
-    The adult test comes first because it also removes rows with shifted fields, whose values are
-    no news.
-    """
-    require_columns(raw.columns, CATALOG_COLUMNS, "the catalog")
-    sound, rejects = split_rejects(filter_adult(raw), value_checks(), keys)
+def split_catalog(raw: DataFrame, keys: Sequence[str] = ("row_no",)) -> tuple[DataFrame, DataFrame]:
+    """The typed entries that are neither adult nor faulty, and one row per faulty value."""
+    sound, rejects = split_rejects(_not_adult(raw), value_checks(), keys)
     return sound.select(*keys, *typed_columns()), rejects
 
 
@@ -98,10 +108,10 @@ def stop_on_fault(rejects: DataFrame) -> None:
 
 def clean_catalog(raw: DataFrame, strict: bool = False) -> DataFrame:
     """The typed entries. Faulty rows are set aside, or stop the job if `strict`."""
-    entries, rejects = split_catalog(raw)
+    rows = _not_adult(raw)
     if strict:
-        stop_on_fault(rejects)
-    return entries
+        stop_on_fault(faulty_values(rows, value_checks(), ["row_no"]))
+    return sound_rows(rows, value_checks()).select("row_no", *typed_columns())
 
 
 def store_checked_entries(store: FolderStore, catalog: DataFrame, updates: DataFrame) -> None:

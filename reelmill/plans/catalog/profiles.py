@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.functions.expressions import constant_array
 from reelmill.operators.columns import require_columns
 from reelmill.plans.catalog.entries import ENTRY_COLUMNS, catalog_clean
 from reelmill.schemas import CATALOG_COLUMNS
@@ -15,7 +16,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
     cells = raw.unpivot([], list(CATALOG_COLUMNS), "column_name", "value").withColumn("copies", F.lit(1))
     # A row of no weight per column, so that an empty catalog is profiled too.
     columns = raw.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(CATALOG_COLUMNS))), F.lit(""), F.lit(0)
+        F.explode(constant_array(CATALOG_COLUMNS)), F.lit(""), F.lit(0)
     )
     values = cells.union(columns).groupBy("column_name", "value").agg(F.sum("copies").alias("copies"))
     return values.groupBy("column_name").agg(

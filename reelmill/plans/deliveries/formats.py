@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.csv_text import strip_quotes
+from reelmill.functions.expressions import constant_array
 from reelmill.functions.json_text import array_elements
 from reelmill.schemas import CATALOG_COLUMNS, VOTE_HEADER
 from reelmill.sources.ratings import HEADER_LINE, header_text
@@ -15,7 +16,7 @@ from reelmill.sources.tables import read_table
 def _check_headers(first_lines: DataFrame, origin: str, expected: Sequence[str], accepted: Column) -> DataFrame:
     """`accepted` is a condition on the `header` text or on the list of `missing` names."""
     names = F.array_remove(F.transform(F.split("header", ","), strip_quotes), "")
-    wanted = F.lit(list(expected))
+    wanted = constant_array(expected)
     compared = first_lines.withColumn("header", header_text(F.expr("coalesce(first_line, '')"))).withColumns(
         {"missing": F.array_except(wanted, names), "extra": F.array_except(names, wanted)}
     )

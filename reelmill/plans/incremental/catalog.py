@@ -8,10 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.operators.aggregates import dedupe_keep_first, dedupe_keep_last
-from reelmill.operators.columns import require_columns
 from reelmill.operators.ordering import Running, sort_into_slices, with_running
-from reelmill.plans.catalog.entries import ENTRY_COLUMNS, clean_catalog, typed_columns, typed_value, value_checks
-from reelmill.schemas import CATALOG_COLUMNS
+from reelmill.plans.catalog.entries import ENTRY_COLUMNS, clean_catalog, typed_columns, value_checks, with_typed_values
 from reelmill.sinks.folder import Commit, FolderStore
 from reelmill.sinks.keyed import KeyedTable
 from reelmill.sinks.loads import sink_truncate_reload
@@ -29,17 +27,16 @@ TRACKED_COLUMNS = ("listed", "title", "budget", "revenue", "release_date", "popu
 def _unusable_reason() -> Column:
     faults = [F.concat(F.lit(f"{name}: "), reason) for name, (_, reason) in value_checks().items()]
     odd_flag = F.expr("if(adult IN ('False', 'True'), NULL, 'adult: not_flag')")
-    return F.coalesce(odd_flag, *faults, F.when(typed_value("id").isNull(), "id: missing"))
+    return F.coalesce(odd_flag, *faults, F.when(F.isnull("typed.id"), "id: missing"))
 
 
 def split_updates(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed updates that can be applied, and the others, raw, with a reason. An adult film is not `listed`."""
-    require_columns(updates.columns, CATALOG_COLUMNS, "the update log")
-    judged = updates.withColumn("reason", _unusable_reason())
+    judged = with_typed_values(updates, "the update log").withColumn("reason", _unusable_reason())
     usable = judged.where("reason IS NULL").select(
         *typed_columns(), "update_no", "changed_at", F.expr("adult = 'False' AS listed")
     )
-    return usable, judged.where("reason IS NOT NULL")
+    return usable, judged.where("reason IS NOT NULL").drop("typed")
 
 
 def _as_first_version(entries: DataFrame) -> DataFrame:

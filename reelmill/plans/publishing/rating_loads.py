@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from reelmill.operators.joins import join_lookup
 from reelmill.plans.deliveries.scans import RATINGS_QUARANTINE
 from reelmill.plans.publishing.refresh import RATINGS
-from reelmill.schemas import VOTE_COLUMNS
 from reelmill.sinks.folder import FolderStore, Snapshot
 from reelmill.sinks.loads import BATCH_ROWS, sink_bulk_load, sink_truncate_reload
-from reelmill.sources.ratings import is_accepted_header, split_rating_lines
-from reelmill.sources.replay import with_csv_names, write_ratings_csv
+from reelmill.sources.ratings import is_accepted_header, split_rating_lines, with_csv_names, with_vote_names
+from reelmill.sources.replay import write_ratings_csv
 from reelmill.sources.tables import read_table
 from reelmill.workspace import checkpoint_with_totals, run_together, scratch_folder
 
@@ -61,7 +60,7 @@ def ratings_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     path, store = f"{scratch_folder(spark, 'delivery')}/ratings", FolderStore.scratch(spark, "published")
     write_ratings_csv(read_table(spark, data_dir, "ratings"), path)
     sink_bulk_load(path, store, RATINGS)
-    return store.read(RATINGS).toDF(*VOTE_COLUMNS)
+    return with_vote_names(store.read(RATINGS))
 
 
 def ratings_daily_append(spark: SparkSession, data_dir: str) -> DataFrame:

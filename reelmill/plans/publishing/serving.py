@@ -8,7 +8,7 @@ from reelmill.plans.publishing.refresh import MOVIES, RATINGS
 from reelmill.sinks.folder import FolderStore
 from reelmill.sinks.jdbc import JdbcStore, can_embed_database, embedded_database_url
 from reelmill.sinks.loads import Store, sink_append, sink_truncate_reload
-from reelmill.sources.replay import with_csv_names
+from reelmill.sources.ratings import with_csv_names
 from reelmill.workspace import checkpoint, run_together
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from functools import cache
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from reelmill.errors import SparseFieldError
 from reelmill.functions.dates import extract_date_text, parse_mixed_dates
 from reelmill.functions.durations import parse_duration
+from reelmill.functions.expressions import constant_array, let
 from reelmill.functions.json_text import first_present, is_filled, string_value, to_cell
 from reelmill.functions.money import parse_money
 from reelmill.functions.text import extract_id, flatten_text
@@ -21,6 +23,8 @@ from reelmill.sources.scrape import parse_records
 from reelmill.sources.tables import read_table
 from reelmill.workspace import checkpoint_with_totals
 
+_FIELD_NUMBERS = {name: number for number, name in enumerate(fields.FILM_FIELDS)}
+
 
 class CleanedScrape(NamedTuple):
     films: DataFrame
@@ -40,10 +44,14 @@ def verdict() -> Column:
     )
 
 
+def _keys_of(field: str) -> list[str]:
+    return [*fields.SYNONYMS.get(field, ()), field]
+
+
 @cache
 def field_value(field: str) -> Column:
     """A field's value as `normalize_records` would give it, without rebuilding the record."""
-    return first_present(F.col("rec"), (*fields.SYNONYMS.get(field, ()), field))
+    return first_present(F.col("rec"), constant_array(_keys_of(field)))
 
 
 @cache
@@ -66,40 +74,61 @@ def normalize_records(films: DataFrame) -> DataFrame:
     return merge_synonym_keys(fold_keys_to_map(films, fields.ALT_TITLE_KEYS, "alt_titles"), fields.SYNONYMS)
 
 
-@cache
-def _raw_columns() -> dict[str, Column]:
-    return {
-        "imdb_id": title_id(),
-        **{column: string_value(field_value(field)) for column, field in fields.TEXT_FIELDS.items()},
-        **{column: field_cell(field) for column, field in (fields.PARSED_FIELDS | fields.LIST_FIELDS).items()},
-    }
+def _parsed_values(cells: Column) -> Column:
+    box_office, budget, release_date, running_time = (
+        flatten_text(cells[_FIELD_NUMBERS[name]]) for name in fields.PARSED_FIELDS
+    )
+    return F.struct(
+        cells.alias("cells"),
+        F.transform(F.array(box_office, budget), parse_money).alias("amounts"),
+        let(extract_date_text(release_date), parse_mixed_dates).alias("release_date"),
+        let(running_time, parse_duration).alias("running_time"),
+    )
 
 
 @cache
-def _parsed_columns() -> dict[str, Column]:
-    box_office, budget, release_date, running_time = (flatten_text(F.col(name)) for name in fields.PARSED_FIELDS)
-    return {
-        "box_office": parse_money(box_office),
-        "budget": parse_money(budget),
-        "release_date": parse_mixed_dates(extract_date_text(release_date)),
-        "running_time": parse_duration(running_time),
+def _packed_film() -> Column:
+    """A record's typed values, packed into a few arrays.
+
+    The same rules written out for each of the columns make a generated method too long for the JVM
+    to compile, and every sort and shuffle would copy the columns one by one.
+    """
+    keys = constant_array([_keys_of(field) for field in fields.FILM_FIELDS.values()], "array<string>")
+    return let(
+        F.transform(keys, lambda synonyms: first_present(F.col("rec"), synonyms)),
+        lambda values: F.struct(
+            F.transform(values, is_filled).alias("filled"),
+            F.transform(F.slice(values, 1, len(fields.TEXT_FIELDS)), string_value).alias("texts"),
+            let(F.transform(values, to_cell), _parsed_values).alias("parsed"),
+        ),
+    )
+
+
+def _pack(films: DataFrame, **extra: Column) -> DataFrame:
+    return films.withColumns({"imdb_id": title_id(), "film": _packed_film(), **extra}).drop("rec", "record_json")
+
+
+def _unpack(packed: DataFrame) -> DataFrame:
+    places = {
+        **{name: f"texts[{_FIELD_NUMBERS[name]}]" for name in fields.TEXT_FIELDS},
+        "box_office": "parsed.amounts[0]",
+        "budget": "parsed.amounts[1]",
+        "release_date": "parsed.release_date",
+        "running_time": "parsed.running_time",
+        **{name: f"parsed.cells[{_FIELD_NUMBERS[name]}]" for name in fields.LIST_FIELDS},
     }
+    return packed.selectExpr("* EXCEPT (film)", *(f"film.{place} AS {name}" for name, place in places.items()))
 
 
 def type_films(films: DataFrame) -> DataFrame:
     """Replace the record by the typed `FILM_COLUMNS`, row by row."""
-    return films.withColumns(_raw_columns()).drop("rec", "record_json").withColumns(_parsed_columns())
-
-
-@cache
-def _filled_flags() -> Column:
-    return F.transform(F.array(*map(field_value, fields.FILM_FIELDS.values())), is_filled)
+    return _unpack(_pack(films))
 
 
 @cache
 def _fill_totals() -> dict[str, Column]:
-    filled = {field: F.expr(f"count_if(filled[{index}])") for index, field in enumerate(fields.FILM_FIELDS.values())}
-    return {"films": F.expr("count_if(malformed IS NULL)"), "imdb_id": F.count("imdb_id"), **filled}
+    counts = ", ".join(f"count_if(film.filled[{number}])" for number in _FIELD_NUMBERS.values())
+    return {"films": F.expr("count_if(malformed IS NULL)"), "filled": F.expr(f"to_json(array(count(imdb_id), {counts}))")}
 
 
 def split_scrape(records: DataFrame, **extra: Column) -> CleanedScrape:
@@ -110,17 +139,16 @@ def split_scrape(records: DataFrame, **extra: Column) -> CleanedScrape:
     `extra` adds columns computed from `rec`.
     """
     kept = parse_records(records).where(verdict().isin("film", "malformed"))
-    malformed = F.expr("if(rec IS NULL, struct(record_no, record_json), NULL)")
-    typed = type_films(kept.withColumns({"malformed": malformed, "filled": _filled_flags(), **extra}))
+    packed = _pack(kept, malformed=F.expr("if(rec IS NULL, struct(record_no, record_json), NULL)"), **extra)
     rows, totals = checkpoint_with_totals(
-        dedupe_keep_first(typed, ["imdb_id", "malformed"], ["record_no"]), **_fill_totals()
+        dedupe_keep_first(packed, ["imdb_id", "malformed"], ["record_no"]), **_fill_totals()
     )
-    films = totals["films"]
-    sparse = [name for name in ("imdb_id", *fields.FILM_FIELDS.values()) if not is_dense(films - totals[name], films)]
+    films, filled = totals["films"], zip(("imdb_id", *fields.FILM_FIELDS.values()), json.loads(totals["filled"]))
+    sparse = [field for field, count in filled if not is_dense(films - count, films)]
     if sparse:
         raise SparseFieldError(f"at least {MAX_NULL_SHARE:.0%} of the {films} scraped films lack: {', '.join(sparse)}")
     return CleanedScrape(
-        rows.where("malformed IS NULL").drop("malformed", "filled"),
+        _unpack(rows.where("malformed IS NULL").drop("malformed")),
         rows.where("malformed IS NOT NULL").select("malformed.*"),
         films,
     )

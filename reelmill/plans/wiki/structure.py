@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.functions.expressions import constant_array
 from reelmill.functions.json_text import is_filled, to_cell, value_kind
 from reelmill.operators.aggregates import dedupe_keep_first, is_dense
 from reelmill.operators.records import fold_keys_to_map, records_to_table, table_to_cells
@@ -34,7 +35,7 @@ def alt_titles(records: DataFrame) -> DataFrame:
 
 def _with_derived_fields(records: DataFrame) -> DataFrame:
     """Normalized film records with their `field_names` and the `filled_names` among them."""
-    derived = F.lit(list(DERIVED_FIELDS))
+    derived = constant_array(DERIVED_FIELDS)
     filled_scraped = F.array_except(F.map_keys(F.map_filter("rec", lambda _, value: is_filled(value))), derived)
     filled_derived = F.array_compact(F.array(*(F.when(F.col(name).isNotNull(), name) for name in DERIVED_FIELDS)))
     films = normalize_records(film_records(records).withColumn("imdb_id", title_id()))
@@ -49,7 +50,7 @@ def _with_derived_fields(records: DataFrame) -> DataFrame:
 
 def _profile(films: DataFrame, firsts: DataFrame, row_count: int) -> DataFrame:
     """Any film record can introduce a field, but only the first of each film counts towards it."""
-    always = films.sparkSession.range(1, numPartitions=1).select(F.lit(list(DERIVED_FIELDS)))
+    always = films.sparkSession.range(1, numPartitions=1).select(constant_array(DERIVED_FIELDS))
     named = films.select("field_names").union(always).selectExpr("explode(field_names) AS field_name", "0 AS filled")
     counts = named.union(firsts.selectExpr("explode(filled_names)", "1")).groupBy("field_name")
     rows = F.lit(row_count).cast("bigint")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.csv_text import field_value, split_fields, split_records
+from reelmill.functions.expressions import constant_array
 from reelmill.operators.columns import quoted, require_columns, with_computed_once
 from reelmill.schemas import CATALOG_COLUMNS
 from reelmill.sources.text_files import require_input
@@ -18,7 +19,7 @@ CSV_DIALECT = {
 
 
 def scan_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a full catalog as text, with a unique `row_no`.
+    """Read a full catalog as text, with a `row_no` that sorts in file order.
 
     Columns are found by name, and all part files must have the same header. A short record is
     padded with nulls; an overlong one stops the job. Line breaks inside fields make a file
@@ -32,7 +33,9 @@ def scan_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     misfit = F.col("_misfit")
     fits = misfit.isNull() | (F.size(split_fields(misfit)) <= len(header))
     checked = rows.where(F.assert_true(fits, F.expr("'a catalog record has too many fields: ' || _misfit")).isNull())
-    return checked.selectExpr("monotonically_increasing_id() AS row_no", *CATALOG_COLUMNS)
+    return checked.selectExpr(
+        "struct(_metadata.file_path AS file, monotonically_increasing_id() AS record) AS row_no", *CATALOG_COLUMNS
+    )
 
 
 def split_catalog_files(catalog_files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -42,7 +45,7 @@ def split_catalog_files(catalog_files: DataFrame) -> tuple[DataFrame, DataFrame]
     fields than its header is refused alone (`too_many_fields`).
     """
     names = F.transform(split_fields(F.get("records", 0)), field_value)
-    positions = F.transform(F.lit(list(CATALOG_COLUMNS)), lambda name: F.array_position("header", name).cast("int"))
+    positions = F.transform(constant_array(CATALOG_COLUMNS), lambda name: F.array_position("header", name).cast("int"))
     parsed = (
         catalog_files.withColumn("records", split_records(F.col("content")))
         .withColumn("header", names)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill import files
-from reelmill.schemas import VOTE_COLUMNS, VOTE_HEADER
 from reelmill.sources.catalog import CSV_DIALECT
+from reelmill.sources.ratings import with_csv_names
 from reelmill.workspace import scratch_folder
 
 
@@ -27,10 +27,6 @@ def write_catalog_csv(catalog: DataFrame, path: str) -> None:
     catalog.drop("row_no").write.options(**CSV_DIALECT).csv(path, quoteAll=True)
 
 
-def with_csv_names(votes: DataFrame) -> DataFrame:
-    return votes.select(*VOTE_COLUMNS).toDF(*VOTE_HEADER)
-
-
 def write_ratings_csv(votes: DataFrame, path: str) -> None:
     with_csv_names(votes).write.csv(path, header=True)
 

@@ -2,12 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.operators.partitioning import spread
 from reelmill.schemas import TABLES
 
 # A declared schema would fill a lost column with nulls. The catalog's columns are known to drift,
 # so these tables are read as stored and checked when they are typed.
 _READ_AS_STORED = ("film_catalog", "catalog_updates")
 
+# Tables whose parsing costs far more than their scan, with their unique keys.
+_UNPARSED_TEXT = {
+    "wiki_records": ["record_no"],
+    "wiki_files": ["file_name"],
+    "catalog_files": ["file_name"],
+    "rating_lines": ["file_name", "line_no"],
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as_table(spark, f"{data_dir}/{name}.parquet", name)
@@ -16,4 +25,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_as_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet files that have the columns of the named table."""
     reader = spark.read if name in _READ_AS_STORED else spark.read.schema(TABLES[name])
-    return reader.parquet(path)
+    table = reader.parquet(path)
+    return spread(table, *_UNPARSED_TEXT[name]) if name in _UNPARSED_TEXT else table

@@ -10,7 +10,8 @@ from reelmill.plans.publishing.refresh import RATINGS
 from reelmill.schemas import VOTE_COLUMNS, VOTE_HEADER
 from reelmill.sinks.folder import Commit, FolderStore
 from reelmill.sinks.loads import BATCH_ROWS
-from reelmill.sources.replay import replay_files, with_csv_names
+from reelmill.sources.ratings import with_csv_names, with_vote_names
+from reelmill.sources.replay import replay_files
 from reelmill.sources.tables import read_table
 from reelmill.streaming.runner import FILES_PER_BATCH, backfill_feed, start_stream, stream_ratings_csv
 
@@ -56,7 +57,7 @@ def ratings_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     for inbox in replay_files(votes, F.pmod(F.xxhash64(*VOTE_HEADER), 3), "csv", header=True):
         microbatch_load(inbox, store)
     microbatch_load(inbox, store)
-    return store.read(RATINGS).toDF(*VOTE_COLUMNS).groupBy(*VOTE_COLUMNS).agg(F.count("*").alias("copies"))
+    return with_vote_names(store.read(RATINGS)).groupBy(*VOTE_COLUMNS).agg(F.count("*").alias("copies"))
 
 
 def stream_votes_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
