@@ -33,6 +33,12 @@ def last_name(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().getName() if found else None
 
 
+def size(spark: SparkSession, pattern: str) -> int:
+    """Bytes in all the files that match a glob pattern or lie below a match."""
+    system, _ = _locate(spark, pattern)
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in _glob(spark, pattern))
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a new, unique name. That folder is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

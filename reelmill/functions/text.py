@@ -31,7 +31,7 @@ def empty_to_null(text: Column) -> Column:
 
 
 def strip_byte_order_mark(text: Column) -> Column:
-    return F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def strip_carriage_return(line: Column) -> Column:

@@ -112,5 +112,6 @@ def fill_null_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def encode_nested_columns(df: DataFrame) -> DataFrame:
     """Turn every list, map, struct and variant column into JSON text, for targets with flat columns only."""
-    nested = [field.name for field in df.schema if isinstance(field.dataType, (ArrayType, MapType, StructType, VariantType))]
+    nested_types = (ArrayType, MapType, StructType, VariantType)
+    nested = [field.name for field in df.schema if isinstance(field.dataType, nested_types)]
     return df.withColumns({name: F.to_json(quoted(name)) for name in nested}) if nested else df

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from itertools import count
+from itertools import count, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.joins import NARROW_ROW_BYTES, join_lookup
-from reelmill.workspace import checkpoint, checkpoint_with_totals, stage
+from reelmill.operators.joins import Measured, join_lookup, measure
+from reelmill.workspace import checkpoint, stage, stage_with_totals
 
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECKPOINT = 5
 
 
 def _as_links(pairs: DataFrame) -> DataFrame:
@@ -19,36 +19,44 @@ def _as_links(pairs: DataFrame) -> DataFrame:
     return ordered.distinct()
 
 
-def _leaders(links: DataFrame, priority: Column) -> DataFrame:
-    """For each node the first, by `priority`, of itself and its neighbours."""
+def _leaders(links: DataFrame, level: int) -> DataFrame:
+    """For each node the first of itself and its neighbours, in an order that is shuffled from level to level.
+
+    On every other level a node with a single link follows that link whatever the order, which folds
+    a star at once. On all levels, the two ends of a lone link would swap places for ever.
+    """
     choices = links.selectExpr("stack(4, node, node, node, other, other, node, other, other) AS (node, leader)")
-    return choices.groupBy("node").agg(F.min(F.struct(priority.alias("priority"), "leader"))["leader"].alias("leader"))
+    leader = f"min(struct(xxhash64(leader, {level}), leader)).leader" if level else "min(leader)"
+    if level % 2:
+        leader = f"if(count(*) = 2, max(leader) FILTER (WHERE leader <> node), {leader})"
+    return choices.groupBy("node").agg(F.expr(leader).alias("leader"))
 
 
-def _relabel(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    joined = join_lookup(df, leaders.toDF(column, "_new"), column, "left")
-    return joined.withColumn(column, F.coalesce("_new", column)).select(*df.columns)
+def _relabel(df: DataFrame, column: str, leaders: Measured) -> DataFrame:
+    joined = join_lookup(df, leaders.with_table(leaders.table.toDF(column, "_new")), column, "left")
+    return joined.selectExpr(*(f"coalesce(_new, {name}) AS {name}" if name == column else name for name in df.columns))
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
     """`node`, `component` (its smallest node) and `size` for the undirected links between `node` and `other`.
 
     Links with a null end, and from a node to itself, are ignored. Every node is merged into a
-    leader among its neighbours until no link is left. Leaders are chosen in an order that is
-    shuffled for each level, so even a long chain needs only logarithmically many levels
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    leader among its neighbours until no link is left. With leaders chosen at random, even a long
+    chain needs only logarithmically many levels (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020).
     """
     links, levels = checkpoint(_as_links(pairs)), []
     for level in count():
-        leaders = checkpoint(_leaders(links, F.xxhash64("leader", F.lit(level)) if level else F.lit(0)))
+        leaders = measure(_leaders(links, level))
         levels.append(leaders)
-        links, left = checkpoint_with_totals(_as_links(_relabel(_relabel(links, "node", leaders), "other", leaders)))
+        # A checkpoint would keep the size estimate of the joins, whose digits triple with each level.
+        links, left = stage_with_totals(_as_links(_relabel(_relabel(links, "node", leaders), "other", leaders)))
         if not left["rows"]:
             break
-    roots = levels.pop()
+    above = levels.pop()
     for leaders in reversed(levels):
-        roots = _relabel(leaders, "leader", roots)
-    roots = checkpoint(roots)
+        above = leaders.with_table(_relabel(leaders.table, "leader", above))
+    roots = checkpoint(above.table)
     components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return join_lookup(roots, components, "leader").drop("leader")
 
@@ -64,14 +72,13 @@ def bipartite_rank(links: DataFrame, ranked: str, other: str, steps: int, dampin
     sides = [ranked if (steps - step) % 2 == 0 else other for step in range(steps + 1)]
     scores = links.groupBy(sides[0]).agg(F.count("*").alias("links"), F.lit(1.0).alias("score"))
     totals = [F.count("*").alias("links"), ((1 - damping) + damping * F.sum("share")).alias("score")]
-    sizes: dict[str, int] = {}
-    for step, (source, target) in enumerate(zip(sides, sides[1:])):
-        if source not in sizes:
-            size = F.expr(f"zeroifnull(sum(octet_length(string({source})) + {NARROW_ROW_BYTES}))")
-            scores, measured = checkpoint_with_totals(scores, size=size)
-            sizes[source] = measured["size"]
-        elif step % _STEPS_PER_CHECKPOINT == 1:
+    first_scores: dict[str, Measured] = {}
+    for step, (source, target) in enumerate(pairwise(sides)):
+        if source not in first_scores:
+            first_scores[source] = measure(scores)
+            scores = first_scores[source].table
+        elif step % _STEPS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
-        shares = scores.selectExpr(source, "score / links AS share")
-        scores = join_lookup(links, shares, source, lookup_bytes=sizes[source]).groupBy(target).agg(*totals)
+        shares = first_scores[source].with_table(scores.selectExpr(source, "score / links AS share"))
+        scores = join_lookup(links, shares, source).groupBy(target).agg(*totals)
     return scores

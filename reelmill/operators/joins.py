@@ -3,31 +3,56 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.columns import fill_null_counts, rename_columns, select_ordered, with_computed_once
+from reelmill.operators.columns import fill_null_counts, quoted, rename_columns, select_ordered, with_computed_once
+from reelmill.operators.partitioning import spread_by
+from reelmill.workspace import checkpoint_with_totals
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
-# What a row of up to four numbers takes in a broadcast hash table.
-NARROW_ROW_BYTES = 64
+# What a broadcast hash table takes per row and per column, besides the bytes of texts.
+_ROW_BYTES, _COLUMN_BYTES = 32, 8
+
+
+class Measured(NamedTuple):
+    """A stored table with its number of rows and the bytes that a broadcast of it takes."""
+
+    table: DataFrame
+    rows: int
+    size: int
+
+    def with_table(self, table: DataFrame) -> Measured:
+        """The same bounds for another table that is no larger, such as a projection of this one."""
+        return self._replace(table=table)
+
+
+def measure(df: DataFrame) -> Measured:
+    """Checkpoint a table of texts, numbers and dates, and measure it in the same pass."""
+    texts = [f"zeroifnull(octet_length({quoted(name)}))" for name, dtype in df.dtypes if dtype == "string"]
+    row_bytes = " + ".join([str(_ROW_BYTES + _COLUMN_BYTES * len(df.columns)), *texts])
+    table, totals = checkpoint_with_totals(df, size=F.expr(f"zeroifnull(sum({row_bytes}))"))
+    return Measured(table, totals["rows"], totals["size"])
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", lookup_bytes: int | None = None
+    facts: DataFrame, lookup: DataFrame | Measured, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows whose keys may be hot to a table with one row per key.
+    """Join rows whose keys may be hot to a table with few rows per key.
 
-    A lookup whose measured size is within the limit is broadcast, and the facts stay where they
+    A lookup that was measured and is within the limit is broadcast, and the facts stay where they
     are. Otherwise both sides are shuffled and adaptive execution splits the hot partitions. It does
     that only if the join shares its partitioning with no grouping before or after it, so the key is
     derived anew on both ends.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if lookup_bytes is not None and lookup_bytes <= BROADCAST_LIMIT_BYTES:
-        return facts.join(F.broadcast(lookup), keys, how)
+    if isinstance(lookup, Measured):
+        if lookup.size <= BROADCAST_LIMIT_BYTES:
+            return facts.join(F.broadcast(lookup.table), keys, how)
+        lookup = lookup.table
     key = F.col(keys[0])
     return with_computed_once(facts.join(with_computed_once(lookup, keys[0], key), keys, how), keys[0], key)
 
@@ -39,20 +64,20 @@ def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str], cell
     gets a grid with about `cell_rows` rows of either side per cell, and every pair meets in exactly
     one cell. Rare keys have one cell and are not copied. Both inputs are read twice.
     """
-    keys = list(on)
+    keys, cell = list(on), [*on, "_left", "_right"]
 
     def strips(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy(*keys).agg(F.ceil(F.count("*") / cell_rows).alias(name))
 
     grids = strips(left, "_left_strips").join(strips(right, "_right_strips"), keys)
 
-    def spread(side: DataFrame, own: str, other: str) -> DataFrame:
+    def in_cells(side: DataFrame, own: str, other: str) -> DataFrame:
         own_strip = F.pmod(F.xxhash64(*side.columns), F.col(f"{own}_strips"))
         other_strips = F.explode(F.sequence(F.lit(0), F.col(f"{other}_strips") - 1))
-        return join_lookup(side, grids, keys).select(*side.columns, own_strip.alias(own), other_strips.alias(other))
+        placed = join_lookup(side, grids, keys).select(*side.columns, own_strip.alias(own), other_strips.alias(other))
+        return spread_by(placed, *cell)
 
-    cells = spread(left, "_left", "_right").join(spread(right, "_right", "_left"), [*keys, "_left", "_right"])
-    return cells.drop("_left", "_right")
+    return in_cells(left, "_left", "_right").join(in_cells(right, "_right", "_left"), cell).drop("_left", "_right")
 
 
 def suffix_overlaps(

@@ -1,18 +1,22 @@
-"""Parallelism for inputs that are small in bytes but costly to parse."""
+"""Parallelism for steps whose work is large although their input is small."""
 
 from pyspark.sql import DataFrame
 
-_BYTES_PER_TASK = 128 * 1024
+_BYTES_PER_TASK = 256 * 1024
 _ROW_GROUP_BYTES = 32 * 1024 * 1024
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Hash a file scan over the cores by a unique key, if its row groups are too few to occupy them.
+def spread_small_scan(scan: DataFrame, size: int, *keys: str) -> DataFrame:
+    """Hash a scan of `size` bytes over the cores by a unique key, if its row groups are too few to occupy them.
 
     A task reads at least one whole row group, which can take it minutes to parse. A large input has
     row groups enough and is returned as it is, so only small inputs ever pay for this shuffle.
     """
-    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
     cores = scan.sparkSession.sparkContext.defaultParallelism
     tasks = min(size // _BYTES_PER_TASK, cores)
     return scan.repartition(tasks, *keys) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else scan
+
+
+def spread_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle ahead of a step that multiplies rows, into partitions that adaptive execution will not merge."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

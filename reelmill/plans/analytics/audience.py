@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.dates import epoch_to_date
 from reelmill.functions.votes import LIKED_FROM, is_valid_vote
-from reelmill.operators.joins import NARROW_ROW_BYTES, join_lookup
+from reelmill.operators.joins import join_lookup, measure
 from reelmill.operators.overlap import nearest_by_overlap
 from reelmill.plans.movies.table import unique_films
 from reelmill.plans.ratings.votes import ratings_latest_votes
 from reelmill.sources.tables import read_table
-from reelmill.workspace import checkpoint_with_totals, stage
+from reelmill.workspace import stage
 
 # With 2^14 registers a sketch's standard error is 0.8%, and it is exact for small audiences.
 _VOTER_SKETCH_BITS = 14
@@ -35,9 +35,9 @@ def votes_by_month(votes: DataFrame) -> DataFrame:
 
 def early_response(films: DataFrame, votes: DataFrame) -> DataFrame:
     """Each dated film's valid votes before its release, in its first month, in its first year and in all."""
-    released, totals = checkpoint_with_totals(films.where("release_date IS NOT NULL").select("kaggle_id", "release_date"))
+    released = measure(films.where("release_date IS NOT NULL").select("kaggle_id", "release_date"))
     valid = votes.where(is_valid_vote()).withColumnRenamed("movie_id", "kaggle_id")
-    aged = join_lookup(valid, released, "kaggle_id", lookup_bytes=totals["rows"] * NARROW_ROW_BYTES).withColumn(
+    aged = join_lookup(valid, released, "kaggle_id").withColumn(
         "age", F.datediff(epoch_to_date(F.col("rated_epoch")), "release_date")
     )
     counts = {
@@ -50,7 +50,7 @@ def early_response(films: DataFrame, votes: DataFrame) -> DataFrame:
         *(F.expr(f"{count} AS {name}") for name, count in counts.items()),
         F.expr("avg(rating) FILTER (WHERE age BETWEEN 0 AND 364) AS mean_rating_365"),
     )
-    return released.join(response, "kaggle_id", "left").fillna(0, list(counts))
+    return released.table.join(response, "kaggle_id", "left").fillna(0, list(counts))
 
 
 def estimated_voters(votes: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ def is_in_top_quarter() -> Column:
 
 def with_year_rank(films: DataFrame) -> DataFrame:
     """The films with a date and a popularity, with their `release_year`, their `year_rank` and its `year_films`."""
-    dated = checkpoint(films.withColumn("release_year", F.year("release_date")).dropna(subset=["release_year", "popularity"]))
+    complete = films.dropna(subset=["release_date", "popularity"])
+    dated = checkpoint(complete.withColumn("release_year", F.year("release_date")))
     # Dates have four-digit years, so this has fewer than 10,000 rows.
     years = F.broadcast(dated.groupBy("release_year").agg(F.count("*").alias("year_films")))
     return with_rank(dated, "popularity", "year_rank", ["release_year"]).join(years, "release_year")
@@ -58,7 +59,8 @@ def money_percentiles(films: DataFrame) -> DataFrame:
 
 def low_budget_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The low-budget films that became popular, with their return on the budget."""
-    return popular_low_budget_films(unique_films(spark, data_dir, "title", "release_date", "budget", "revenue", "popularity"))
+    films = unique_films(spark, data_dir, "title", "release_date", "budget", "revenue", "popularity")
+    return popular_low_budget_films(films)
 
 
 def approx_budget_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: movies_unique, film_credits
 WITH directed AS (
-    SELECT * FROM film_credits JOIN movies_unique USING (kaggle_id) WHERE credit = 'director' AND release_date IS NOT NULL
+    SELECT * FROM film_credits JOIN movies_unique USING (kaggle_id)
+    WHERE credit = 'director' AND release_date IS NOT NULL
 )
 SELECT film.kaggle_id, film.person,
     count(earlier.kaggle_id) AS prior_films,

@@ -4,7 +4,9 @@ WITH RECURSIVE links AS (
     FROM (SELECT id, imdb_id FROM catalog_clean UNION SELECT id, imdb_id FROM usable_updates)
     WHERE id IS NOT NULL AND regexp_full_match(imdb_id, 'tt\d{7,}')
     UNION
-    SELECT 'url:' || url, 'imdb:' || imdb_id FROM typed_pages WHERE record_no IS NOT NULL AND url <> '' AND imdb_id IS NOT NULL
+    SELECT 'url:' || url, 'imdb:' || imdb_id
+    FROM typed_pages
+    WHERE record_no IS NOT NULL AND url <> '' AND imdb_id IS NOT NULL
 ),
 steps AS (SELECT one, other FROM links UNION SELECT other, one FROM links),
 reach AS (

@@ -32,8 +32,9 @@ def distinct_names(text: Column) -> Column:
 def attribute_rows(films: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """One row per film, attribute and label, with the label's first place in its list."""
     texts = films.unpivot("kaggle_id", list(attributes), "attribute", "text")
-    labels = texts.select("kaggle_id", "attribute", F.posexplode(listed_names(F.col("text"))).alias("position", "label"))
-    return labels.where("label <> ''").groupBy("kaggle_id", "attribute", "label").agg(F.expr("min(position) + 1 AS list_no"))
+    names = F.posexplode(listed_names(F.col("text"))).alias("position", "label")
+    labels = texts.select("kaggle_id", "attribute", names).where("label <> ''")
+    return labels.groupBy("kaggle_id", "attribute", "label").agg(F.expr("min(position) + 1 AS list_no"))
 
 
 def _vote_totals(votes: DataFrame) -> DataFrame:
@@ -83,4 +84,5 @@ def genre_decade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_films_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's ten best-rated films, damping the means of films with few votes."""
-    return best_rated_per_genre(unique_films(spark, data_dir, "genres", "title"), read_table(spark, data_dir, "ratings"))
+    films = unique_films(spark, data_dir, "genres", "title")
+    return best_rated_per_genre(films, read_table(spark, data_dir, "ratings"))

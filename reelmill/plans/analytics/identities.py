@@ -14,8 +14,11 @@ from reelmill.sources.tables import read_table
 
 def identity_links(records: DataFrame, raw_catalog: DataFrame, updates: DataFrame) -> DataFrame:
     """Every link that a source makes from a catalog id or a page address to a well-formed title id."""
-    entries = clean_catalog(raw_catalog).select("id", "imdb_id").union(split_updates(updates)[0].select("id", "imdb_id"))
-    listed = entries.where(F.col("imdb_id").rlike(r"\Att[0-9]{7,}\z")).selectExpr("'kaggle:' || id", "'imdb:' || imdb_id")
+    usable, _ = split_updates(updates)
+    entries = clean_catalog(raw_catalog).select("id", "imdb_id").union(usable.select("id", "imdb_id"))
+    listed = entries.where(F.col("imdb_id").rlike(r"\Att[0-9]{7,}\z")).selectExpr(
+        "'kaggle:' || id", "'imdb:' || imdb_id"
+    )
     url = empty_to_null(string_value(field_value("url")))
     scraped = film_records(records).select(F.concat(F.lit("url:"), url), F.concat(F.lit("imdb:"), title_id()))
     return listed.union(scraped).toDF("node", "other")

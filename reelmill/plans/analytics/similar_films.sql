@@ -1,6 +1,8 @@
 -- uses: ratings_latest_votes
 WITH fans AS (
-    SELECT user_id, movie_id, count(*) OVER (PARTITION BY movie_id) AS audience FROM ratings_latest_votes WHERE rating >= 4
+    SELECT user_id, movie_id, count(*) OVER (PARTITION BY movie_id) AS audience
+    FROM ratings_latest_votes
+    WHERE rating >= 4
 ),
 pairs AS (
     SELECT own.movie_id, other.movie_id AS other_movie_id, count(*) AS shared_fans,

@@ -1,5 +1,7 @@
 -- uses: catalog_clean
-WITH versions AS (SELECT * EXCLUDE (row_no), count(*) AS copies, min(row_no) AS first_row FROM catalog_clean GROUP BY ALL)
+WITH versions AS (
+    SELECT * EXCLUDE (row_no), count(*) AS copies, min(row_no) AS first_row FROM catalog_clean GROUP BY ALL
+)
 SELECT key_name, key_value, sum(copies)::BIGINT AS entries, count(*) AS versions, min(first_row) AS first_row_no
 FROM (
     SELECT 'id' AS key_name, id::VARCHAR AS key_value, copies, first_row FROM versions

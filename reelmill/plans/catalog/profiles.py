@@ -33,7 +33,8 @@ def repeated_keys(entries: DataFrame) -> DataFrame:
 
     Entries are compared by their SHA-256 digest, which keeps long overviews out of the shuffle.
     """
-    keyed = entries.selectExpr("*", f"unhex(sha2(to_json(struct({', '.join(ENTRY_COLUMNS)})), 256)) AS version").selectExpr(
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*ENTRY_COLUMNS)), 256))
+    keyed = entries.withColumn("version", digest).selectExpr(
         "row_no", "version", "stack(2, 'id', string(id), 'imdb_id', imdb_id) AS (key_name, key_value)"
     )
     versions = (

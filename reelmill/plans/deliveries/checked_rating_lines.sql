@@ -1,10 +1,13 @@
 -- Every line of the daily ratings files with its unquoted fields and what becomes of it.
 WITH lines AS (SELECT *, regexp_replace(coalesce(line_text, ''), '\r$', '') AS line FROM rating_lines),
-accepted AS (SELECT file_name FROM lines WHERE line_no = 1 AND regexp_full_match(line, '\x{feff}?userId,movieId,rating,timestamp')),
+accepted AS (
+    SELECT file_name FROM lines WHERE line_no = 1 AND regexp_full_match(line, '\x{feff}?userId,movieId,rating,timestamp')
+),
 split AS (
     SELECT *,
         [regexp_replace(field, '(?s)^"(.*)"$', '\1') FOR field IN string_split(line, ',')] AS fields,
-        [f IN ('', 'NA') OR (regexp_full_match(f, '[+-]?\d+') AND try_cast(f AS BIGINT) IS NOT NULL) FOR f IN fields] AS is_whole,
+        [f IN ('', 'NA') OR (regexp_full_match(f, '[+-]?\d+') AND try_cast(f AS BIGINT) IS NOT NULL) FOR f IN fields]
+            AS is_whole,
         regexp_full_match(fields[3], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
             AND isfinite(try_cast(fields[3] AS DOUBLE)) IS TRUE AS is_decimal
     FROM lines

@@ -47,4 +47,5 @@ def check_formats(scrape_files: DataFrame, catalog_files: DataFrame, rating_line
 
 def delivery_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which delivered files have the agreed format, and how the others differ."""
-    return check_formats(*(read_table(spark, data_dir, name) for name in ("wiki_files", "catalog_files", "rating_lines")))
+    tables = ("wiki_files", "catalog_files", "rating_lines")
+    return check_formats(*(read_table(spark, data_dir, name) for name in tables))

@@ -56,11 +56,23 @@ def wiki_files_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_scrape_files(read_table(spark, data_dir, "wiki_files"), FolderStore.scratch(spark, "quarantine"))
 
 
+def wiki_files_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily scrape files and array elements that cannot be read, each with a reason."""
+    _, rejects = split_scrape_files(read_table(spark, data_dir, "wiki_files"))
+    return rejects
+
+
 def catalog_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the daily catalog extracts, as text."""
     return read_catalog_files(read_table(spark, data_dir, "catalog_files"), FolderStore.scratch(spark, "quarantine"))
 
 
+def catalog_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily catalog extracts and records that cannot be read, each with a reason."""
+    _, rejects = split_catalog_files(read_table(spark, data_dir, "catalog_files"))
+    return rejects
+
+
 def ratings_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The votes of the daily ratings files, typed."""
     return read_rating_lines(read_table(spark, data_dir, "rating_lines"), FolderStore.scratch(spark, "quarantine"))

@@ -41,7 +41,9 @@ def split_updates(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _as_first_version(entries: DataFrame) -> DataFrame:
     firsts = dedupe_keep_first(entries.where("id IS NOT NULL"), ["id"], ["row_no"]).drop("row_no")
-    return firsts.selectExpr("*", "bigint(NULL) AS update_no", "CAST(NULL AS timestamp_ntz) AS changed_at", "true AS listed")
+    return firsts.selectExpr(
+        "*", "bigint(NULL) AS update_no", "CAST(NULL AS timestamp_ntz) AS changed_at", "true AS listed"
+    )
 
 
 def starting_entries(raw_catalog: DataFrame) -> DataFrame:
@@ -99,6 +101,6 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored history of the catalog's entries, which each full reload would otherwise forget."""
     store = FolderStore.scratch(spark, "catalog-history")
-    versions = entry_versions(read_table(spark, data_dir, "film_catalog"), read_table(spark, data_dir, "catalog_updates"))
+    versions = entry_versions(*(read_table(spark, data_dir, name) for name in ("film_catalog", "catalog_updates")))
     sink_truncate_reload(versions, store, "catalog_history")
     return store.read("catalog_history")

@@ -54,10 +54,11 @@ def _update(commit: Commit, scrape_files: DataFrame, updates: DataFrame, votes:
     )
     # Any stored version that links to a changed page marks its id. That needs no merge of the catalog.
     rescraped = join_lookup(commit.read(CATALOG.name), new_pages.select("imdb_id"), "imdb_id", "left_semi")
-    ids = checkpoint(rescraped.select("id").union(new_entries.select("id")).union(new_counts.select("movie_id")).distinct())
+    affected = rescraped.select("id").union(new_entries.select("id")).union(new_counts.select("movie_id"))
+    ids = checkpoint(affected.distinct())
     entries = checkpoint(CATALOG.read(commit, only=ids))
     rebuilt = _film_rows(
-        PAGES.read(commit, only=entries.select("imdb_id").distinct()),
+        checkpoint(PAGES.read(commit, only=entries.select("imdb_id").distinct())),
         entries,
         HISTOGRAM.read(commit, only=ids.toDF("movie_id")),
     )
@@ -108,11 +109,16 @@ def film_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return changes.where("NOT changed_columns <=> ''")
 
 
-def preview_update(records: DataFrame, raw_catalog: DataFrame, scrape_files: DataFrame, updates: DataFrame) -> DataFrame:
+def preview_update(
+    records: DataFrame, raw_catalog: DataFrame, scrape_files: DataFrame, updates: DataFrame
+) -> DataFrame:
     """The `film_changes` that merging these deliveries would make. Nothing is stored."""
     wiki = clean_wiki(records)
-    pages = PAGES.combine(starting_pages(wiki).union(split_daily_pages(scrape_files)[0]))
-    entries = CATALOG.combine(starting_entries(raw_catalog).union(split_updates(updates)[0]))
+    pages, entries = run_together(
+        wiki.sparkSession,
+        lambda: checkpoint(PAGES.combine(starting_pages(wiki).union(split_daily_pages(scrape_files)[0]))),
+        lambda: checkpoint(CATALOG.combine(starting_entries(raw_catalog).union(split_updates(updates)[0]))),
+    )
     before = one_per_id(reconcile(wiki, clean_catalog(raw_catalog)))
     return film_changes(before, reconcile(pages, listed_entries(entries), keep=()))
 

@@ -49,15 +49,14 @@ def _label_effects(films: DataFrame) -> DataFrame:
     fold = F.expr(f"if(signal IS NULL, -1, pmod(xxhash64(kaggle_id), {_FOLDS})) AS fold")
     lists = films.select("kaggle_id", "signal", fold, F.posexplode(F.array(*_label_lists())).alias("kind", "labels"))
     labels = lists.selectExpr("kaggle_id", "signal", "fold", "kind", "explode(labels) AS label")
-    folds = labels.groupBy("kind", "label", "fold").agg(
-        F.expr("zeroifnull(sum(signal)) AS total"), F.expr("count(signal) AS films")
-    )
+    keys = ["kind", "label", "fold"]
+    folds = labels.groupBy(*keys).agg(F.expr("zeroifnull(sum(signal)) AS total"), F.expr("count(signal) AS films"))
 
     def in_other_folds(name: str) -> Column:
         return F.sum(name).over(Window.partitionBy("kind", "label")) - F.col(name)
 
     effect = in_other_folds("total") / (in_other_folds("films") + _PRIOR_FILMS)
-    effects = join_lookup(labels, folds.select("kind", "label", "fold", effect.alias("effect")), ["kind", "label", "fold"])
+    effects = join_lookup(labels, folds.select(*keys, effect.alias("effect")), keys)
     means = ", ".join(f"zeroifnull(avg(effect) FILTER (WHERE kind = {kind}))" for kind in range(len(_label_lists())))
     return effects.groupBy("kaggle_id").agg(F.expr(f"array({means}) AS effects"))
 

@@ -6,7 +6,6 @@ import logging
 import math
 from collections.abc import Sequence
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -14,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.plans.analytics.budgets import LOW_BUDGET_DOLLARS, is_in_top_quarter, is_low_budget, with_year_rank
+from reelmill.plans.models.evaluation import STABLE_DIGITS, Evaluated, evaluated
 from reelmill.plans.models.features import FEATURE_COLUMNS, log_within, with_features
 from reelmill.plans.movies.table import unique_films
 from reelmill.workspace import checkpoint, checkpoint_with_totals
@@ -22,25 +22,9 @@ log = logging.getLogger(__name__)
 
 HELD_OUT_FROM = date(2015, 1, 1)
 
-# Sums depend a little on the order in which tasks end. Cut to this many digits, reruns agree.
-STABLE_DIGITS = 6
-
 _RIDGE = 0.01
 
 
-class Evaluated(NamedTuple):
-    """Predictions for held-out rows, and measures of their quality."""
-
-    predictions: DataFrame
-    quality: dict[str, float | None]
-
-
-def evaluated(name: str, predictions: DataFrame, **measures: Column) -> Evaluated:
-    result = Evaluated(*checkpoint_with_totals(predictions, **measures))
-    log.info("%s on held-out rows: %s", name, result.quality)
-    return result
-
-
 def _predict(
     films: DataFrame, numbers: Sequence[Column], keep: Sequence[str], family: str, untrained: float
 ) -> tuple[DataFrame, dict[str, float]]:
@@ -53,7 +37,8 @@ def _predict(
         films, mean=F.avg("target"), median=F.percentile_approx("target", 0.5), signal=F.avg("signal")
     )
     if training["mean"] is None:
-        return films.select("kaggle_id", *keep, F.lit(untrained).alias("prediction")), dict.fromkeys(training, untrained)
+        constant = F.lit(untrained).alias("prediction")
+        return films.select("kaggle_id", *keep, constant), dict.fromkeys(training, untrained)
     centred = films.withColumn("signal", F.col("signal") - training["signal"])
     described = checkpoint(with_features(centred, numbers).select("kaggle_id", *keep, "target", "features"))
     learner = GeneralizedLinearRegression(family=family, labelCol="target", regParam=_RIDGE)
@@ -91,11 +76,14 @@ def predict_hits(films: DataFrame, held_out_from: date = HELD_OUT_FROM) -> Evalu
 def predict_popularity(films: DataFrame, held_out_from: date = HELD_OUT_FROM) -> Evaluated:
     """Each later film's popularity, from facts known before release. Errors are on the scale ln(1 + popularity)."""
     target = F.when(F.col("release_date") < held_out_from.isoformat(), F.log1p("popularity"))
-    labelled = films.where("release_date IS NOT NULL AND popularity >= 0").withColumns({"target": target, "signal": target})
+    measured = films.where("release_date IS NOT NULL AND popularity >= 0")
+    labelled = measured.withColumns({"target": target, "signal": target})
     scored, training = _predict(labelled, [_log_budget()], ["popularity"], "gaussian", 0.0)
     return evaluated(
         "popularity model",
-        scored.selectExpr("kaggle_id", "popularity", "expm1(least(greatest(prediction, 0), 700)) AS predicted_popularity"),
+        scored.selectExpr(
+            "kaggle_id", "popularity", "expm1(least(greatest(prediction, 0), 700)) AS predicted_popularity"
+        ),
         error=F.expr("sqrt(avg(pow(log1p(popularity) - log1p(predicted_popularity), 2)))"),
         baseline_error=F.sqrt(F.avg((F.log1p("popularity") - training["mean"]) ** 2)),
     )

@@ -3,37 +3,30 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.votes import RATING_SCALE
-from reelmill.operators.joins import NARROW_ROW_BYTES, join_lookup
-from reelmill.plans.models.films import STABLE_DIGITS, Evaluated, evaluated
+from reelmill.operators.joins import Measured, join_lookup, measure
+from reelmill.plans.models.evaluation import STABLE_DIGITS, Evaluated, evaluated
 from reelmill.plans.ratings.votes import ratings_latest_votes
-from reelmill.workspace import checkpoint, checkpoint_with_totals, stage_with_totals
+from reelmill.workspace import checkpoint, stage_with_totals
 
 HELD_OUT_FROM = datetime(2023, 1, 1, tzinfo=UTC)
 
-_SWEEPS_PER_CHECKPOINT = 3
+_SWEEPS_PER_CHECKPOINT = 4
 
 
-class Offsets(NamedTuple):
-    """One side's `offset`, `votes` and `mean_rating` per `key`, and how many keys there are."""
+def _attach(votes: DataFrame, offsets: Measured, name: str) -> DataFrame:
+    """Add each vote's offset, 0 for an unknown key. The votes are not shuffled while the offsets fit a broadcast."""
+    key = offsets.table.columns[0]
+    narrow = offsets.with_table(offsets.table.selectExpr(key, f"offset AS {name}"))
+    return join_lookup(votes, narrow, key, "left").withColumn(name, F.zeroifnull(name))
 
-    key: str
-    table: DataFrame
-    rows: int
 
-    def attach(self, votes: DataFrame, name: str) -> DataFrame:
-        """Add each vote's offset, 0 for an unknown key. The votes are not shuffled while the offsets fit a broadcast."""
-        offsets = self.table.selectExpr(self.key, f"offset AS {name}")
-        return join_lookup(votes, offsets, self.key, "left", self.rows * NARROW_ROW_BYTES).fillna(0, name)
-
-
-def _refit(votes: DataFrame, mean: float, key: str, damping: float, other: Offsets | None) -> DataFrame:
-    explained = other.attach(votes, "explained") if other else votes.withColumn("explained", F.lit(0.0))
+def _refit(votes: DataFrame, mean: float, key: str, damping: float, other: Measured | None) -> DataFrame:
+    explained = _attach(votes, other, "explained") if other else votes.withColumn("explained", F.lit(0.0))
     return explained.groupBy(key).agg(
         F.expr(f"sum(rating - {mean!r}D - explained) / (count(*) + {damping}) AS offset"),
         F.expr("count(*) AS votes"),
@@ -43,24 +36,20 @@ def _refit(votes: DataFrame, mean: float, key: str, damping: float, other: Offse
 
 def fit_offsets(
     votes: DataFrame, mean: float, sweeps: int, film_damping: float, user_damping: float
-) -> tuple[Offsets, Offsets]:
-    """Film and user offsets, refitted in turn from user offsets of 0.
+) -> tuple[Measured, Measured]:
+    """`offset`, `votes` and `mean_rating` per film and per user, refitted in turn from user offsets of 0.
 
     Damping is a number of imagined votes with no offset. `votes` is scanned twice per sweep, so it
     should be stored. Each refit is a sum, which tasks pre-aggregate however hot a film or user is.
+    The keys never change, so the first sweep's sizes hold for all others.
     """
-
-    def first_fit(key: str, damping: float, other: Offsets | None) -> Offsets:
-        table, totals = checkpoint_with_totals(_refit(votes, mean, key, damping, other))
-        return Offsets(key, table, totals["rows"])
-
-    films = first_fit("movie_id", film_damping, None)
-    users = first_fit("user_id", user_damping, films)
+    films = measure(_refit(votes, mean, "movie_id", film_damping, None))
+    users = measure(_refit(votes, mean, "user_id", user_damping, films))
     for sweep in range(1, sweeps):
         if sweep % _SWEEPS_PER_CHECKPOINT == 0:
-            users = users._replace(table=checkpoint(users.table.select("user_id", "offset")))
-        films = films._replace(table=_refit(votes, mean, "movie_id", film_damping, users))
-        users = users._replace(table=_refit(votes, mean, "user_id", user_damping, films))
+            users = users.with_table(checkpoint(users.table.select("user_id", "offset")))
+        films = films.with_table(_refit(votes, mean, "movie_id", film_damping, users))
+        users = users.with_table(_refit(votes, mean, "user_id", user_damping, films))
     return films, users
 
 
@@ -68,9 +57,12 @@ def bias_adjusted_ratings(
     latest: DataFrame, sweeps: int = 10, film_damping: float = 25, user_damping: float = 10
 ) -> DataFrame:
     """Each film's plain mean, and its rating once generous and harsh users are allowed for."""
-    votes, totals = stage_with_totals(latest.select("user_id", "movie_id", "rating"), mean=F.expr("zeroifnull(avg(rating))"))
+    votes, totals = stage_with_totals(
+        latest.select("user_id", "movie_id", "rating"), mean=F.expr("zeroifnull(avg(rating))")
+    )
     films, _ = fit_offsets(votes, totals["mean"], sweeps, film_damping, user_damping)
-    return films.table.select("movie_id", "votes", "mean_rating", (F.col("offset") + totals["mean"]).alias("adjusted_rating"))
+    adjusted = (F.col("offset") + totals["mean"]).alias("adjusted_rating")
+    return films.table.select("movie_id", "votes", "mean_rating", adjusted)
 
 
 def predict_ratings(latest: DataFrame, held_out_from: datetime = HELD_OUT_FROM) -> Evaluated:
@@ -82,7 +74,7 @@ def predict_ratings(latest: DataFrame, held_out_from: datetime = HELD_OUT_FROM)
         mean=F.expr(f"coalesce(avg(if(is_earlier, rating, NULL)), {(lowest + highest) / 2}D)"),
     )
     films, users = fit_offsets(votes.where("is_earlier"), totals["mean"], sweeps=2, film_damping=4, user_damping=2.5)
-    later = users.attach(films.attach(votes.where("NOT is_earlier"), "film_offset"), "user_offset")
+    later = _attach(_attach(votes.where("NOT is_earlier"), films, "film_offset"), users, "user_offset")
     rating = f"least(greatest({totals['mean']!r}D + film_offset + user_offset, {lowest}D), {highest}D)"
     return evaluated(
         "rating model",

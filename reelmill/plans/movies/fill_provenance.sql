@@ -1,5 +1,7 @@
 -- uses: movies_reconciled, wiki_films_clean, catalog_clean
-SELECT *, CASE WHEN coalesce(final_value, 0) = 0 THEN 'unknown' WHEN catalog_value = 0 THEN 'wiki' ELSE 'catalog' END AS origin
+SELECT *,
+    CASE WHEN coalesce(final_value, 0) = 0 THEN 'unknown' WHEN catalog_value = 0 THEN 'wiki' ELSE 'catalog' END
+        AS origin
 FROM (
     SELECT row_no,
         unnest(['runtime', 'budget', 'revenue']) AS metric,

@@ -25,7 +25,9 @@ def title_id_coverage(wiki: DataFrame, catalog: DataFrame) -> DataFrame:
         "imdb_id",
         "record_no",
         "zeroifnull(entries) AS catalog_rows",
-        "CASE WHEN entries IS NULL THEN 'wiki_only' WHEN record_no IS NULL THEN 'catalog_only' ELSE 'both' END AS status",
+        """CASE WHEN entries IS NULL THEN 'wiki_only'
+                WHEN record_no IS NULL THEN 'catalog_only'
+                ELSE 'both' END AS status""",
     )
 
 
@@ -58,7 +60,8 @@ def links_by_title(wiki: DataFrame, catalog: DataFrame, most_years_apart: int =
         keyed = side.select(
             number, "imdb_id", title_key(F.col("title")).alias("title_key"), F.year("release_date").alias("year")
         ).where("title_key <> '' AND year IS NOT NULL")
-        return checkpoint(join_lookup(keyed, other.select("imdb_id").distinct(), "imdb_id", "left_anti").drop("imdb_id"))
+        unmatched = join_lookup(keyed, other.select("imdb_id").distinct(), "imdb_id", "left_anti")
+        return checkpoint(unmatched.drop("imdb_id"))
 
     pages, entries = run_together(
         wiki.sparkSession, lambda: left_over(wiki, catalog, "record_no"), lambda: left_over(catalog, wiki, "row_no")

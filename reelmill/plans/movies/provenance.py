@@ -35,14 +35,17 @@ def agreement(origins: DataFrame) -> DataFrame:
     """How often each source knows a metric, and how close they are where both do."""
     both = "FILTER (WHERE catalog_value > 0 AND wiki_value > 0)"
     varies = " AND ".join(f"min({name}) {both} < max({name}) {both}" for name in ("catalog_value", "wiki_value"))
+    gap = "try_divide(abs(catalog_value - wiki_value), greatest(catalog_value, wiki_value))"
+    # Spark's own `corr` raises an error on a constant column.
+    covariance = f"covar_pop(catalog_value, wiki_value) {both}"
     spreads = f"stddev_pop(catalog_value) {both} * stddev_pop(wiki_value) {both}"
     return origins.groupBy("metric").agg(
         F.expr("count(*) AS pairs"),
         F.expr("count_if(catalog_value > 0) AS catalog_known"),
         F.expr("count_if(wiki_value > 0) AS wiki_known"),
         F.expr(f"count(*) {both} AS both_known"),
-        F.expr(f"avg(try_divide(abs(catalog_value - wiki_value), greatest(catalog_value, wiki_value))) {both} AS mean_gap"),
-        F.expr(f"if({varies}, try_divide(covar_pop(catalog_value, wiki_value) {both}, {spreads}), NULL) AS correlation"),
+        F.expr(f"avg({gap}) {both} AS mean_gap"),
+        F.expr(f"if({varies}, try_divide({covariance}, {spreads}), NULL) AS correlation"),
     )
 
 

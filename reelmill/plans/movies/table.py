@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelmill.operators.aggregates import dedupe_keep_first
 from reelmill.operators.columns import drop_columns, drop_date_conflicts, fill_zero_from, rename_columns, select_ordered
 from reelmill.operators.joins import attach_histogram, join_sources, suffix_overlaps
+from reelmill.operators.ordering import with_row_index
 from reelmill.plans.catalog.entries import catalog_clean
 from reelmill.plans.ratings.histograms import vote_histogram
 from reelmill.plans.wiki.films import wiki_films_clean
@@ -73,13 +74,18 @@ def true_matches(wiki: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def reconcile(wiki: DataFrame, catalog: DataFrame, keep: Sequence[str] = ("row_no",)) -> DataFrame:
-    """The `keep` columns and the `MOVIE_COLUMNS`. The catalog is the fuller source, so the scrape only fills its gaps."""
+    """The `keep` columns and the `MOVIE_COLUMNS`. The catalog is the fuller source; the scrape fills its gaps."""
     filled = fill_zero_from(true_matches(wiki, catalog), FALLBACKS)
     return select_ordered(rename_columns(filled, {"id": "kaggle_id", "url": "wikipedia_url"}), [*keep, *MOVIE_COLUMNS])
 
 
-def film_table(reconciled: DataFrame, votes: DataFrame) -> DataFrame:
-    """The published table. Votes are counted before the join, so it sees one row per film."""
+def film_table(reconciled: DataFrame, votes: DataFrame, index: str | None = None) -> DataFrame:
+    """The published table; with `index`, led by a column of that name that numbers the rows in catalog order.
+
+    Votes are counted before the join, so it sees one row per film.
+    """
+    if index:
+        reconciled = with_row_index(reconciled, ["row_no"], index)
     return attach_histogram(drop_columns(reconciled, ["row_no"]), vote_histogram(votes), "kaggle_id", "movie_id")
 
 
@@ -109,6 +115,11 @@ def movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return film_table(movies_reconciled(spark, data_dir), read_table(spark, data_dir, "ratings"))
 
 
+def movies_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published film table with a gapless row number, which gives repeated films a key."""
+    return film_table(movies_reconciled(spark, data_dir), read_table(spark, data_dir, "ratings"), "row_index")
+
+
 def movies_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reconciled films with one row per catalog id, for analyses that must not count a film twice."""
     return one_per_id(movies_reconciled(spark, data_dir))

@@ -4,6 +4,7 @@ FROM (SELECT count(COLUMNS(*)) FROM movies_with_ratings) UNPIVOT (non_null FOR c
 UNION ALL
 SELECT 'ratings', column_name, (SELECT count(*) FROM ratings), non_null
 FROM (
-    SELECT count(user_id) AS userId, count(movie_id) AS movieId, count(rating) AS rating, count(rated_epoch) AS "timestamp"
+    SELECT count(user_id) AS userId, count(movie_id) AS movieId, count(rating) AS rating,
+        count(rated_epoch) AS "timestamp"
     FROM ratings
 ) UNPIVOT (non_null FOR column_name IN (COLUMNS(*)))

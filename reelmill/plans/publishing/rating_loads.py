@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.operators.joins import join_lookup
+from reelmill.operators.joins import join_lookup, measure
 from reelmill.plans.deliveries.scans import RATINGS_QUARANTINE
 from reelmill.plans.publishing.refresh import RATINGS
 from reelmill.sinks.folder import FolderStore, Snapshot
@@ -11,7 +11,7 @@ from reelmill.sinks.loads import BATCH_ROWS, sink_bulk_load, sink_truncate_reloa
 from reelmill.sources.ratings import is_accepted_header, split_rating_lines, with_csv_names, with_vote_names
 from reelmill.sources.replay import write_ratings_csv
 from reelmill.sources.tables import read_table
-from reelmill.workspace import checkpoint_with_totals, run_together, scratch_folder
+from reelmill.workspace import run_together, scratch_folder
 
 SEEN_FILES = "ratings_files"
 
@@ -31,19 +31,16 @@ def append_daily_files(store: FolderStore, lines: DataFrame) -> int:
     The votes, the quarantined lines and the list of files seen change in one commit, so no file is
     loaded twice, wherever an earlier run stopped.
     """
-    new_files, totals = checkpoint_with_totals(
-        _unseen_files(store.snapshot(), lines), size=F.expr("sum(octet_length(file_name) + 48)")
-    )
-    if not totals["rows"]:
+    new_files = measure(_unseen_files(store.snapshot(), lines))
+    if not new_files.rows:
         return 0
-    new_lines = join_lookup(lines, new_files.select("file_name"), "file_name", "left_semi", lookup_bytes=totals["size"])
-    votes, rejects = split_rating_lines(new_lines)
+    votes, rejects = split_rating_lines(join_lookup(lines, new_files, "file_name", "left_semi"))
     with store.commit() as commit:
         run_together(
             store.spark,
             lambda: commit.append(RATINGS, with_csv_names(votes), maxRecordsPerFile=BATCH_ROWS),
             lambda: commit.append(RATINGS_QUARANTINE, rejects),
-            lambda: commit.append(SEEN_FILES, new_files),
+            lambda: commit.append(SEEN_FILES, new_files.table),
         )
     return commit.rows_written[RATINGS]
 

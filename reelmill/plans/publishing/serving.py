@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmill.operators.columns import encode_nested_columns
 from reelmill.plans.movies.table import movies_with_ratings
 from reelmill.plans.publishing.refresh import MOVIES, RATINGS
+from reelmill.sinks.embedded import can_embed_database, embedded_database_url
 from reelmill.sinks.folder import FolderStore
-from reelmill.sinks.jdbc import JdbcStore, can_embed_database, embedded_database_url
+from reelmill.sinks.jdbc import JdbcStore
 from reelmill.sinks.loads import Store, sink_append, sink_truncate_reload
 from reelmill.sources.ratings import with_csv_names
-from reelmill.workspace import checkpoint, run_together
+from reelmill.workspace import checkpoint, report_table, run_together
 
 
 def scratch_flat_target(spark: SparkSession) -> Store:
@@ -32,9 +33,12 @@ def reload_with_dependents(database: JdbcStore, movies: DataFrame, votes: DataFr
     before = measure()
     with database.commit() as commit:
         run_together(
-            database.spark, lambda: commit.replace(MOVIES, movies), lambda: commit.replace(RATINGS, with_csv_names(votes))
+            database.spark, lambda: commit.replace(MOVIES, movies), lambda: commit.replace(
+                RATINGS, with_csv_names(votes)
+            )
         )
-    return database.spark.createDataFrame(
+    return report_table(
+        database.spark,
         [(table.name.lower(), *old, *new) for table, old, new in zip(tables, before, measure())],
         "table_name string, rows_before bigint, constraints_before int, rows_after bigint, constraints_after int",
     )

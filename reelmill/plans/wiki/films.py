@@ -128,7 +128,10 @@ def type_films(films: DataFrame) -> DataFrame:
 @cache
 def _fill_totals() -> dict[str, Column]:
     counts = ", ".join(f"count_if(film.filled[{number}])" for number in _FIELD_NUMBERS.values())
-    return {"films": F.expr("count_if(malformed IS NULL)"), "filled": F.expr(f"to_json(array(count(imdb_id), {counts}))")}
+    return {
+        "films": F.expr("count_if(malformed IS NULL)"),
+        "filled": F.expr(f"to_json(array(count(imdb_id), {counts}))"),
+    }
 
 
 def split_scrape(records: DataFrame, **extra: Column) -> CleanedScrape:

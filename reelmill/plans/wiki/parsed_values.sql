@@ -23,7 +23,11 @@ found AS (
                 ['number', 'unit', 'digits']
             ) AS money,
         nullif(regexp_extract(raw_text, concat_ws(
-            '|', month_name || s || '[123]\d,' || s || '\d{4}', '\d{4}.[01]\d.[123]\d', month_name || s || '\d{4}', '\d{4}'
+            '|',
+            month_name || s || '[123]\d,' || s || '\d{4}',
+            '\d{4}.[01]\d.[123]\d',
+            month_name || s || '\d{4}',
+            '\d{4}'
         )), '') AS date_text,
         regexp_replace(date_text, s, ' ', 'g') AS spaced_date,
         raw_text

@@ -6,6 +6,7 @@ SELECT doc, record_no, file_name, delivered_on, element_no,
         WHEN count(*) FILTER (key = 'No. of episodes') > 0 THEN 'series'
         ELSE 'film'
     END AS verdict,
-    nullif(max(regexp_extract(value ->> '$', 'tt[0-9]{7}')) FILTER (key = 'imdb_link' AND type = 'VARCHAR'), '') AS imdb_id
+    nullif(max(regexp_extract(value ->> '$', 'tt[0-9]{7}')) FILTER (key = 'imdb_link' AND type = 'VARCHAR'), '')
+        AS imdb_id
 FROM scraped_objects LEFT JOIN scraped_keys USING (doc)
 GROUP BY doc, record_no, file_name, delivered_on, element_no

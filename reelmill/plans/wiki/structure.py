@@ -71,7 +71,8 @@ def wide_table(records: DataFrame) -> DataFrame:
     A dense field is filled in over a tenth of the records, so there are fewer than ten times as many
     as an average record has; only their names are collected.
     """
-    firsts, totals = checkpoint_with_totals(dedupe_keep_first(_with_derived_fields(records), ["imdb_id"], ["record_no"]))
+    films = _with_derived_fields(records)
+    firsts, totals = checkpoint_with_totals(dedupe_keep_first(films, ["imdb_id"], ["record_no"]))
     dense = _profile(firsts, firsts, totals["rows"]).where("kept").select("field_name").collect()
     keys = sorted(row.field_name for row in dense if row.field_name not in DERIVED_FIELDS)
     return records_to_table(firsts.select("record_no", "imdb_id", "rec"), keys)

@@ -16,7 +16,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def _is_query(function: Callable) -> bool:
     signature = inspect.signature(function)
-    return list(signature.parameters) == ["spark", "data_dir"] and signature.return_annotation in (DataFrame, "DataFrame")
+    returns_table = signature.return_annotation in (DataFrame, "DataFrame")
+    return returns_table and list(signature.parameters) == ["spark", "data_dir"]
 
 
 def find_queries() -> dict[str, Query]:

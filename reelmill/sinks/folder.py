@@ -103,7 +103,8 @@ class Commit(Snapshot):
 
     def _write(self, table: str, df: DataFrame, options: dict) -> str:
         folder, counter, started = uuid.uuid4().hex, Observation(), time.monotonic()
-        df.observe(counter, F.expr("count(*) AS rows")).write.save(f"{self.root}/{table}/{folder}", "parquet", **options)
+        counted = df.observe(counter, F.expr("count(*) AS rows"))
+        counted.write.save(f"{self.root}/{table}/{folder}", "parquet", **options)
         self.rows_written[table] = counter.get["rows"]
         log.info("%s: wrote %d rows in %.2f s", table, self.rows_written[table], time.monotonic() - started)
         return folder

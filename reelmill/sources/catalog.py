@@ -61,7 +61,8 @@ def split_catalog_files(catalog_files: DataFrame) -> tuple[DataFrame, DataFrame]
     )
     split = with_computed_once(records, "fields", F.when(F.col("accepted"), split_fields(F.col("raw_text"))))
     judged = split.withColumn(
-        "reason", F.expr("CASE WHEN NOT accepted THEN 'missing_column' WHEN size(fields) > width THEN 'too_many_fields' END")
+        "reason",
+        F.expr("CASE WHEN NOT accepted THEN 'missing_column' WHEN size(fields) > width THEN 'too_many_fields' END"),
     )
     picked = F.transform("positions", lambda position: field_value(F.try_element_at("fields", position)))
     rows = (

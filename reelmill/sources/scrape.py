@@ -43,7 +43,8 @@ def scrape_elements(scrape_files: DataFrame) -> DataFrame:
         "delivered_on",
         "if(element.is_object IS NULL, NULL, position) AS element_no",
         "element.elements AS record_json",
-        "CASE WHEN element.is_object IS NULL THEN 'not_array' WHEN NOT element.is_object THEN 'not_object' END AS reason",
+        """CASE WHEN element.is_object IS NULL THEN 'not_array'
+                WHEN NOT element.is_object THEN 'not_object' END AS reason""",
     )
 
 
@@ -66,7 +67,8 @@ def scan_json_records(spark: SparkSession, path: str, layout: str = "lines") ->
     if layout == "lines":
         return read_placed_lines(spark, path).selectExpr("place AS record_no", "line_text AS record_json")
     elements = scrape_elements(read_whole_files(spark, path))
-    is_complete = F.assert_true(F.expr("element_no IS NOT NULL"), F.expr("file_name || ' is not a complete JSON array'"))
+    complaint = F.expr("file_name || ' is not a complete JSON array'")
+    is_complete = F.assert_true(F.isnotnull("element_no"), complaint)
     records = elements.where(is_complete.isNull()).selectExpr(
         "struct(file_name, element_no) AS record_no", "if(reason IS NULL, record_json, NULL) AS record_json"
     )

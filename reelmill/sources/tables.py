@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.operators.partitioning import spread
+from reelmill import files
+from reelmill.operators.partitioning import spread_small_scan
 from reelmill.schemas import TABLES
 
 # A declared schema would fill a lost column with nulls. The catalog's columns are known to drift,
@@ -12,6 +13,7 @@ _READ_AS_STORED = ("film_catalog", "catalog_updates")
 # Tables whose parsing costs far more than their scan, with their unique keys.
 _UNPARSED_TEXT = {
     "wiki_records": ["record_no"],
+    "film_catalog": ["row_no"],
     "wiki_files": ["file_name"],
     "catalog_files": ["file_name"],
     "rating_lines": ["file_name", "line_no"],
@@ -26,4 +28,4 @@ def read_as_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet files that have the columns of the named table."""
     reader = spark.read if name in _READ_AS_STORED else spark.read.schema(TABLES[name])
     table = reader.parquet(path)
-    return spread(table, *_UNPARSED_TEXT[name]) if name in _UNPARSED_TEXT else table
+    return spread_small_scan(table, files.size(spark, path), *_UNPARSED_TEXT[name]) if name in _UNPARSED_TEXT else table

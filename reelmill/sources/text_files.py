@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reelmill import files
 from reelmill.errors import MissingInputError
-from reelmill.operators.joins import join_lookup
-from reelmill.workspace import checkpoint, checkpoint_with_totals
+from reelmill.operators.joins import join_lookup, measure
+from reelmill.workspace import stage
 
 
 def require_input(spark: SparkSession, path: str, what: str) -> None:
@@ -49,13 +49,9 @@ def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """`file_name`, `line_no` from 1 and `line_text`. Only one count per file block is sorted, never the lines."""
-    lines = checkpoint(read_placed_lines(spark, path).select("place.*", "file_name", "line_text"))
+    lines = stage(read_placed_lines(spark, path).select("place.*", "file_name", "line_text"))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    shifts, totals = checkpoint_with_totals(
-        lines.groupBy("file", "block")
-        .agg(F.count("*").alias("lines"), F.min("line").alias("first_line"))
-        .select("file", "block", (F.zeroifnull(F.sum("lines").over(earlier)) - F.col("first_line")).alias("shift")),
-        size=F.expr("zeroifnull(sum(octet_length(file) + 64))"),
-    )
-    numbered = join_lookup(lines, shifts, ["file", "block"], lookup_bytes=totals["size"])
+    blocks = lines.groupBy("file", "block").agg(F.count("*").alias("lines"), F.min("line").alias("first_line"))
+    shift = F.zeroifnull(F.sum("lines").over(earlier)) - F.col("first_line")
+    numbered = join_lookup(lines, measure(blocks.select("file", "block", shift.alias("shift"))), ["file", "block"])
     return numbered.selectExpr("file_name", "line + shift + 1 AS line_no", "line_text")

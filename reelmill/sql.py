@@ -20,7 +20,8 @@ def _text(name: str) -> str:
 
 
 def _uses(name: str) -> list[str]:
-    return [used for line in re.findall(r"^-- uses:(.*)", _text(name), re.MULTILINE) for used in re.findall(r"\w+", line)]
+    lines = re.findall(r"^-- uses:(.*)", _text(name), re.MULTILINE)
+    return re.findall(r"\w+", " ".join(lines))
 
 
 def has_statement(name: str) -> bool:

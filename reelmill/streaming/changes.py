@@ -63,7 +63,9 @@ def follow_catalog(updates: DataFrame, store: FolderStore, every: str | None = N
             fresh = fresh.join(commit.read(SEEN_UPDATES), "update_no", "left_anti")
         fresh = checkpoint(fresh)
         usable, unusable = split_updates(fresh)
-        changes = usable.selectExpr("id", "update_no", "changed_at", "listed", "title", "budget", "popularity", "1 AS updates")
+        changes = usable.selectExpr(
+            "id", "update_no", "changed_at", "listed", "title", "budget", "popularity", "1 AS updates"
+        )
         run_together(
             commit.spark,
             lambda: CHANGED_ENTRIES.merge(commit, changes),

@@ -92,9 +92,10 @@ def count_daily_votes(
 
     def write(commit: Commit, votes: DataFrame) -> None:
         counted = votes.where("reason IS NULL").withColumn("vote_day", epoch_to_date(F.col("rated_epoch")))
+        days = counted.selectExpr("movie_id", "vote_day", "1 AS votes", "rating AS stars")
         run_together(
             commit.spark,
-            lambda: DAILY_VOTES.merge(commit, counted.selectExpr("movie_id", "vote_day", "1 AS votes", "rating AS stars")),
+            lambda: DAILY_VOTES.merge(commit, days),
             lambda: commit.append(SET_ASIDE, votes.where("reason IS NOT NULL")),
         )
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmill import files
 
@@ -71,6 +73,12 @@ def stage_with_totals(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict[
     return _with_totals(stage, df, totals)
 
 
+def report_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A job's own few report rows. Sent as Arrow, they need no Python workers to be read."""
+    columns = dict(zip(StructType.fromDDL(schema).names, zip(*rows)))
+    return spark.createDataFrame(pa.table(columns) if rows else [], schema)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side. All of them end before a failure is raised."""
     in_session = inheritable_thread_target(spark)

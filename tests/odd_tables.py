@@ -22,20 +22,24 @@ MONEY = [
     "$12.5 million", "$1.5 Billion", "$3 millon", "$1,234,567", ["US$4 million", "(est.)"], "$10–12 million",
     "$5[1] million", "$2 million or $3 million", "$5 million (1990–91)", "$1.234", "$1.234.567", "$1,234 million",
     "$1,234,567 million", "$500", "£5 million", "$5-million", "$\xa02. MILLION", "$1-\n$2—3 million", "$ 750,000",
-    "$1,234\xa0million", "$1,234  million", "", [], None, 4000000, 2.5, True, {"usd": "$1 million"}, [7, "$1", None, "million"],
+    "$1,234\xa0million", "$1,234  million", "", [], None, 4000000, 2.5, True, {"usd": "$1 million"},
+    [7, "$1", None, "million"],
 ]
 DATES = [
-    "July 14, 1996", "1996-07-14", "1996/07/14", "14 July 1996", "1996", "July 4, 1996", "1995 (festival), July 14, 1996",
-    "unreleased", "February 30, 1996", "2004😀02😀29", "1999-13-10", "1999-00-10", "0000", "May 0000", "0001", "1582-10-10",
-    ["March\xa021,\xa02016", "(", "2016-03-21", ")"], "1996112125", "1996\n07\n14", "july 14, 2019", 2021, "", [], None,
+    "July 14, 1996", "1996-07-14", "1996/07/14", "14 July 1996", "1996", "July 4, 1996",
+    "1995 (festival), July 14, 1996", "unreleased", "February 30, 1996", "2004😀02😀29", "1999-13-10", "1999-00-10",
+    "0000", "May 0000", "0001", "1582-10-10", ["March\xa021,\xa02016", "(", "2016-03-21", ")"], "1996112125",
+    "1996\n07\n14", "july 14, 2019", 2021, "", [], None,
 ]
 DURATIONS = [
-    "102 minutes", "1 hour 45 minutes", "2h", ["98 min", "120 min"], "90–95 minutes", "1 hour and 30 minutes", "1.5 hours",
-    "unknown", "102 Minutes", "0 min", "1\xa0hr\xa005", "９０ min", "99999999999999999999 m", 95, "", [], None,
+    "102 minutes", "1 hour 45 minutes", "2h", ["98 min", "120 min"], "90–95 minutes", "1 hour and 30 minutes",
+    "1.5 hours", "unknown", "102 Minutes", "0 min", "1\xa0hr\xa005", "９０ min", "99999999999999999999 m", 95, "", [],
+    None,
 ]
 NAMES = [
-    "Ada Vell", ["Ada Vell", "Bo Quill[1]", " Ada Vell\xa0", "[2]", ""], ["Bo Quill", "Cy Ørn (uncredited)"], "ada vell",
-    '["Ada Vell"]', ["Ada Vell"], ['Dee "D" \\ Orr', "李 明", "tab\tname"], [], "", None, 7, [1, "Cy Ørn", None, ["x"]], "3",
+    "Ada Vell", ["Ada Vell", "Bo Quill[1]", " Ada Vell\xa0", "[2]", ""], ["Bo Quill", "Cy Ørn (uncredited)"],
+    "ada vell", '["Ada Vell"]', ["Ada Vell"], ['Dee "D" \\ Orr', "李 明", "tab\tname"], [], "", None, 7,
+    [1, "Cy Ørn", None, ["x"]], "3",
 ]
 KEYS = {
     "Box office": MONEY, "Budget": MONEY, "budget": MONEY,
@@ -43,18 +47,31 @@ KEYS = {
     "Running time": DURATIONS, "Length": DURATIONS,
 } | dict.fromkeys(
     [
-        "Language", "Production company(s)", "Productioncompany ", "Productioncompanies ", "Productioncompany", "Country",
-        "Country of origin", "Distributor", "Distributed by", "Producer(s)", "Producer", "Produced by", "Director", "Starring",
-        "Cinematography", "Editor(s)", "Edited by", "Writer(s)", "Written by", "Story by", "Screenplay by", "Screen story by",
-        "Adaptation by", "Composer(s)", "Theme music composer", "Music by", "Based on", "French", "french", "Hangul",
-        "McCune–Reischauer", "imdb_id", "alt_titles", "record_no", "rec", "Prod. `code`", "", "色",
+        "Language", "Production company(s)", "Productioncompany ", "Productioncompanies ", "Productioncompany",
+        "Country", "Country of origin", "Distributor", "Distributed by", "Producer(s)", "Producer", "Produced by",
+        "Director", "Starring", "Cinematography", "Editor(s)", "Edited by", "Writer(s)", "Written by", "Story by",
+        "Screenplay by", "Screen story by", "Adaptation by", "Composer(s)", "Theme music composer", "Music by",
+        "Based on", "French", "french", "Hangul", "McCune–Reischauer", "imdb_id", "alt_titles", "record_no", "rec",
+        "Prod. `code`", "", "色",
     ],
     NAMES,
 )
-TITLES = ["The Kiln", "the kiln (film)", " The Kiln (1996 film) ", "Thé Kiln", "Kiln ٢", "(film)", "?!", "Rook", "ROOK.", None]
+TITLES = [
+    "The Kiln",
+    "the kiln (film)",
+    " The Kiln (1996 film) ",
+    "Thé Kiln",
+    "Kiln ٢",
+    "(film)",
+    "?!",
+    "Rook",
+    "ROOK.",
+    None,
+]
 BROKEN_RECORDS = [
-    None, "", "null", "7", '["timeout"]', "{}", '{"Director": "x", "imdb_link": "tt00', "{'Director': 'x', 'imdb_link': 1}",
-    '{"Director": "x", "imdb_link": "tt0000900"} and more', '{"Director": "x", "imdb_link": "tt0000901"}, {}',
+    None, "", "null", "7", '["timeout"]', "{}", '{"Director": "x", "imdb_link": "tt00',
+    "{'Director': 'x', 'imdb_link': 1}", '{"Director": "x", "imdb_link": "tt0000900"} and more',
+    '{"Director": "x", "imdb_link": "tt0000901"}, {}',
     '{"Director": "x", "imdb_link": "tt0000902"}]', '[{"Director": "x", "imdb_link": "tt0000903"}]',
     '{"Director": "x", "imdb_link": "tt0000904", "imdb_link": "tt0000905", "Director": ["y"], "Budget": "$1 million"}',
     ' {\n"\\u0044irector": null,\r\n"imdb_link": null\n} ', '{"Director": "line\nbreak", "imdb_link": "tt0000906"}',
@@ -66,12 +83,22 @@ CATALOG_VALUES = {
     "budget": [None, "", "N/A", " 0 ", "5000000", "5000001", "-1", "1e6", "12,000", "\t5"],
     "revenue": [None, "n/a", "0.0", "-0.0", ".5", "5.", "1E3", "1e999", "Infinity", "1.5d", "0x10", "$4"],
     "runtime": [None, " nan ", "0", "95 min"],
-    "release_date": [None, "null", "1964-12-31", "1965-01-01", " 2001-02-03 ", "2023-02-30", "2001-2-3", "0000-01-01", "2001"],
+    "release_date": [
+        None,
+        "null",
+        "1964-12-31",
+        "1965-01-01",
+        " 2001-02-03 ",
+        "2023-02-30",
+        "2001-2-3",
+        "0000-01-01",
+        "2001",
+    ],
     "popularity": [None, "NaN", "2e-06", "-1", "3,75"],
     "vote_average": [None, "NULL", "7/10"],
     "vote_count": [None, "3.0", "0"],
     "video": ["True", "true", None],
-    "tagline": ["", " ", "NA", '"', '""', "# note", "back\\slash\\", "﻿marked"],
+    "tagline": ["", " ", "NA", '"', '""', "# note", "back\\slash\\", "\ufeffmarked"],
     "overview": ['Two,\n"quoted"\r\nlines\rmore ', "😀" * 9000, "\n", "\n\nblank lines\n\n"],
     "genres": [None, "[]", "Drama", """[{'name': ''}, {'name': "Kids' Fare"}, {'name': 'Drama'}, {'name': "Drama"}]"""],
 }
@@ -107,7 +134,9 @@ def _entry(rng: random.Random, films: int) -> tuple:
         "budget": rng.choice(["0", "40000", "9000000"]),
         "revenue": rng.choice(["0", "70000", "70000.00001"]),
         "runtime": rng.choice(["0.0", "88.0"]),
-        "release_date": rng.choice(["1950-05-05", "1995-01-01", "1996-07-14", "1997-01-02", "2025-01-02", "2025-01-02"]),
+        "release_date": rng.choice(
+            ["1950-05-05", "1995-01-01", "1996-07-14", "1997-01-02", "2025-01-02", "2025-01-02"]
+        ),
         "popularity": rng.choice(["1.5", "2", "2.0", "9", "0"]),
         "vote_average": "6.5",
         "vote_count": "12",
@@ -118,8 +147,10 @@ def _entry(rng: random.Random, films: int) -> tuple:
 
 
 def _vote(rng: random.Random) -> tuple:
-    user, film = rng.choice([1, rng.randrange(30), rng.randrange(400)]), rng.choice([2, rng.randrange(12), rng.randrange(FILMS + 9)])
-    usual = (user, film, rng.choice([0.5, 2.5, 3.0, 4.0, 4.5, 5.0]), NEW_YEAR + 1800 * rng.randrange(200) + rng.randrange(2))
+    user = rng.choice([1, rng.randrange(30), rng.randrange(400)])
+    film = rng.choice([2, rng.randrange(12), rng.randrange(FILMS + 9)])
+    epoch = NEW_YEAR + 1800 * rng.randrange(200) + rng.randrange(2)
+    usual = (user, film, rng.choice([0.5, 2.5, 3.0, 4.0, 4.5, 5.0]), epoch)
     odd = (
         [None, -1, 2**63 - 1],
         [None, -(2**63)],
@@ -152,8 +183,10 @@ def _scrape_files(rng: random.Random) -> list[tuple]:
     page = json.dumps({"Director": "x", "imdb_link": "tt0000800"})
     contents = [
         *(json.dumps([_page(rng, FILMS + 20) for _ in range(12)], indent=rng.choice([None, 2])) for _ in range(9)),
-        f'[null, 3, {page}, [{page}], {json.dumps(page)}, "\\u007b}}", {{}}, {page}, {{"a": 1, "a": null, "url": "[1]"}}]\n',
-        *("", " ", "[]", "null", '{"error": 503}', page, f"[{page}", f"[{page}] []", f"[{page}], []", f"[{page}]]", '"[]"'),
+        f'[null, 3, {page}, [{page}], {json.dumps(page)}, "\\u007b}}", {{}}, {page}]\n',
+        '[{"a": 1, "a": null, "url": "[1]"}]',
+        *("", " ", "[]", '"[]"', "null", '{"error": 503}'),
+        *(page, f"[{page}", f"[{page}] []", f"[{page}], []", f"[{page}]]"),
     ]
     return _as_files(rng, contents, "json")
 
@@ -165,7 +198,7 @@ def _catalog_files(rng: random.Random) -> list[tuple]:
     header = ",".join(CATALOG_COLUMNS)
     contents = [
         csv_text(table()),
-        "﻿" + csv_text(table(), quoting=csv.QUOTE_ALL, lineterminator="\n").rstrip("\n"),
+        "\ufeff" + csv_text(table(), quoting=csv.QUOTE_ALL, lineterminator="\n").rstrip("\n"),
         csv_text((*reversed(row), "extra") for row in table()),
         csv_text(row[1:] for row in table()),
         f'{header}\n\nshort,row\r\n\r\n""\n \n{"," * 20}\n{"," * 21}\nback\\,"slash\\"\n',
@@ -178,7 +211,16 @@ def _catalog_files(rng: random.Random) -> list[tuple]:
 
 def _rating_lines(rng: random.Random) -> list[tuple]:
     header = "userId,movieId,rating,timestamp"
-    headers = [header, f"﻿{header}\r", header, "movieId,userId,rating,timestamp", f"{header},", '"userId",x,x', "", None]
+    headers = [
+        header,
+        f"\ufeff{header}\r",
+        header,
+        "movieId,userId,rating,timestamp",
+        f"{header},",
+        '"userId",x,x',
+        "",
+        None,
+    ]
     rows = [("headless.csv", 2, "1,2,3,4"), ("header-only.csv", 1, header)]
     for number, first in enumerate(headers):
         lines = [first, *ODD_VOTE_LINES, *(csv_text([_vote(rng)], lineterminator="") for _ in range(20))]
@@ -214,6 +256,7 @@ def odd_rows(seed: int = 5) -> dict[str, list[tuple]]:
     pages = [json.dumps(_page(rng, FILMS + 10), ensure_ascii=rng.random() < 0.5) for _ in range(300)]
     votes = with_repeats([_vote(rng) for _ in range(2500)] + [(None,) * 4, (None, 500, 3.0, 0), (1, 501, 7.0, 0)])
     changes = [(datetime(2025, 1, rng.randint(1, 5)), *_entry(rng, rng.choice([3, FILMS + 20]))) for _ in range(200)]
+    changes += [(at + timedelta(hours=1), *row) for at, *row in changes[:60]]
     return {
         "wiki_records": numbered([(text,) for text in with_repeats(pages + BROKEN_RECORDS)]),
         "film_catalog": numbered(with_repeats([_entry(rng, FILMS) for _ in range(350)])),
@@ -221,7 +264,7 @@ def odd_rows(seed: int = 5) -> dict[str, list[tuple]]:
         "wiki_files": _scrape_files(rng),
         "catalog_files": _catalog_files(rng),
         "rating_lines": _rating_lines(rng),
-        "catalog_updates": with_repeats(numbered(changes + [(at + timedelta(hours=1), *row) for at, *row in changes[:60]])),
+        "catalog_updates": with_repeats(numbered(changes)),
         "rating_feed": [_arrival(rng, vote) for vote in with_repeats([_vote(rng) for _ in range(1500)] + votes[:100])],
     }
 

@@ -54,7 +54,9 @@ def test_start_and_update(inputs, store, tmp_path):
     assert run("start", **inputs, scrape_layout="array", target=store.root) == 0
     inputs["scrape"].write_text(json.dumps([PAGE | {"Budget": "$3 million"}]))
     day = datetime(2025, 1, 1)
-    write_tables(tmp_path, catalog_updates=[(1, day, *(ENTRY | {"title": "Kiln"}).values())], rating_feed=[(2, 7, 4.0, 0, day)])
+    write_tables(
+        tmp_path, catalog_updates=[(1, day, *(ENTRY | {"title": "Kiln"}).values())], rating_feed=[(2, 7, 4.0, 0, day)]
+    )
     changes = {"updates": tmp_path / "catalog_updates.parquet", "votes": tmp_path / "rating_feed.parquet"}
     assert run("update", batch_id="2025-01-01", scrape=inputs["scrape"], **changes, target=store.root) == 0
     assert rows_of(current_films(store.snapshot()).select("title", "budget", "rating_4_0")) == [("Kiln", 3e6, 2)]

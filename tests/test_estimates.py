@@ -3,7 +3,12 @@
 from collections import Counter, defaultdict
 
 from reelmill.operators.columns import value_column_name
-from reelmill.plans.analytics.audience import approx_distinct_voters, approx_most_voted_films, estimated_voters, most_voted
+from reelmill.plans.analytics.audience import (
+    approx_distinct_voters,
+    approx_most_voted_films,
+    estimated_voters,
+    most_voted,
+)
 from reelmill.plans.analytics.budgets import PERCENTILES, approx_budget_quantiles
 from reelmill.plans.ratings.histograms import rating_histogram_open_scale
 from reelmill.sql import statement
@@ -31,17 +36,22 @@ def test_voter_estimates_are_close(spark, data_dir):
         SELECT movie_id, count(*), count(DISTINCT user_id) FROM (FROM ratings UNION ALL BY NAME FROM rating_feed)
         WHERE movie_id IS NOT NULL AND user_id IS NOT NULL GROUP BY 1 ORDER BY 1
     """
-    for estimate, truth in zip(rows_of(approx_distinct_voters(spark, data_dir)), run_sql(data_dir, exact)[1], strict=True):
+    estimates = rows_of(approx_distinct_voters(spark, data_dir))
+    for estimate, truth in zip(estimates, run_sql(data_dir, exact)[1], strict=True):
         assert estimate[:2] == truth[:2] and abs(estimate[2] - truth[2]) <= max(0.03 * truth[2], 1)
 
 
 def test_a_large_audience_is_estimated_closely(spark):
-    ((_, votes, voters),) = rows_of(estimated_voters(spark.range(600_000).selectExpr("1L AS movie_id", "id div 2 AS user_id")))
+    ((_, votes, voters),) = rows_of(
+        estimated_voters(spark.range(600_000).selectExpr("1L AS movie_id", "id div 2 AS user_id"))
+    )
     assert votes == 600_000 and abs(voters - 300_000) < 9_000
 
 
 def test_the_most_voted_films_are_found(spark, data_dir):
-    counts = Counter(film for (film,) in run_sql(data_dir, "SELECT movie_id FROM ratings WHERE movie_id IS NOT NULL")[1])
+    counts = Counter(
+        film for (film,) in run_sql(data_dir, "SELECT movie_id FROM ratings WHERE movie_id IS NOT NULL")[1]
+    )
     assert_heavy_hitters(rows_of(approx_most_voted_films(spark, data_dir)), counts)
 
 
@@ -58,7 +68,9 @@ def test_percentiles_have_the_right_rank(spark, data_dir):
             if decade is not None and amount and amount > 0:
                 groups[metric, decade].append(amount)
     estimates = rows_of(approx_budget_quantiles(spark, data_dir))
-    assert [row[:3] for row in estimates] == [(*group, percentile) for group in sorted(groups) for percentile in PERCENTILES]
+    assert [row[:3] for row in estimates] == [
+        (*group, percentile) for group in sorted(groups) for percentile in PERCENTILES
+    ]
     for metric, decade, percentile, size, estimate in estimates:
         values = groups[metric, decade]
         assert size == len(values) and estimate in values

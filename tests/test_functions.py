@@ -103,7 +103,9 @@ def test_full_dates_read_back(spark, days):
 @few_large_examples
 @given(many(st.integers(0, 5000)))
 def test_hours_and_minutes_read_back(spark, minutes):
-    assert evaluate(spark, parse_duration, [f"{total // 60} hours {total % 60} minutes" for total in minutes]) == minutes
+    assert evaluate(
+        spark, parse_duration, [f"{total // 60} hours {total % 60} minutes" for total in minutes]
+    ) == minutes
 
 
 @few_large_examples
@@ -124,7 +126,7 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 def test_text_repairs(spark):
     check(spark, text.extract_id, {"/title/tt12345678/": "tt1234567", "TT1234567": None, "tt123456": None})
     check(spark, text.strip_citations, {"Ada[1]\xa0 Vell[a]": "AdaVell[a]"})
-    check(spark, text.trim_white_space, {"\xa0\t a b \n": "a b"})
+    check(spark, text.trim_white_space, {"\xa0\t a b\u2003\n": "a b"})
     check(spark, text.strip_carriage_return, {"a\r\r": "a\r", "a": "a"})
     assert evaluate(spark, text.flatten_text, [["a", "b"], [], None], "array<string>") == ["a b", "", None]
 
@@ -132,7 +134,9 @@ def test_text_repairs(spark):
 def test_lenient_casts(spark):
     check(spark, casts.parse_int, {"+007": 7, "-1": -1} | dict.fromkeys(["1.0", "1\n", " 1", "٣", str(2**63)]))
     check(spark, casts.parse_number, {"2e-06": 2e-6, ".5": 0.5} | dict.fromkeys(["1e999", "NaN", "1d", "0x1p3", "."]))
-    check(spark, casts.parse_date, {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(["2023-02-29", "2024-2-9", "2024"]))
+    check(
+        spark, casts.parse_date, {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(["2023-02-29", "2024-2-9", "2024"])
+    )
     check(spark, casts.to_number_or, {"3": 3, "": 0, "x": 0, None: 0})
     check(spark, casts.text_flag, {"True": True, "true": False, None: False})
 
@@ -168,7 +172,18 @@ def test_epoch_times_ignore_the_session_zone(spark):
 
 
 def test_only_one_complete_object_is_a_record(spark):
-    malformed = ['{"a":1} x', '{"a":1}{}', '{"a":1},{}', '{"a":1}]', '{"a":1,}', '{"a":NaN}', "{'a':1}", "[{}]", "null", ""]
+    malformed = [
+        '{"a":1} x',
+        '{"a":1}{}',
+        '{"a":1},{}',
+        '{"a":1}]',
+        '{"a":1,}',
+        '{"a":NaN}',
+        "{'a':1}",
+        "[{}]",
+        "null",
+        "",
+    ]
     sound = {" {} ": "{}", '{"a":1,"b":null,"a":[2]}': '{"b":null,"a":[2]}', '{"a":{"b":1,"b":2}}': '{"a":{"b":2}}'}
     check(spark, lambda column: F.to_json(json_text.parse_record(column)), sound | dict.fromkeys(malformed))
 

@@ -38,7 +38,9 @@ def test_catalog_updates_in_any_order(odd_dir, store, table):
 def test_scrape_files_in_any_order(spark, odd_dir, store, table):
     store.apply_once("start", scrape.PAGES.start, scrape.starting_pages(wiki_films_clean(spark, odd_dir)))
     merge_with_a_replay(store, scrape.merge_scrape_files, table("wiki_files"))
-    assert_matches_sql(scrape.PAGES.read(store.snapshot()).drop("file_name", "element_no"), odd_dir, "wiki_rescrape_merge")
+    assert_matches_sql(
+        scrape.PAGES.read(store.snapshot()).drop("file_name", "element_no"), odd_dir, "wiki_rescrape_merge"
+    )
     assert store.count(SCRAPE_QUARANTINE) > 0
 
 

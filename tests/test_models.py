@@ -33,7 +33,9 @@ def rms(values: np.ndarray) -> float:
 
 
 def with_other_answers(films, *names):
-    return films.withColumns({name: F.expr(f"if({LATER_FILM}, {name} * (1 + kaggle_id % 5), {name})") for name in names})
+    return films.withColumns(
+        {name: F.expr(f"if({LATER_FILM}, {name} * (1 + kaggle_id % 5), {name})") for name in names}
+    )
 
 
 def test_hit_scores_separate_hits_without_seeing_later_outcomes(films):
@@ -51,7 +53,9 @@ def test_popularity_beats_the_mean_without_seeing_later_outcomes(films):
     (training,) = columns(films.where(f"NOT {LATER_FILM}"), "popularity")
     assert quality["error"] == pytest.approx(rms(truth - predicted))
     assert quality["error"] <= 0.85 * rms(truth - np.log1p(training).mean())
-    blind = film_models.predict_popularity(with_other_answers(films, "popularity", "revenue", "vote_average", "vote_count"))
+    blind = film_models.predict_popularity(
+        with_other_answers(films, "popularity", "revenue", "vote_average", "vote_count")
+    )
     assert rows_of(blind.predictions.drop("popularity")) == rows_of(predictions.drop("popularity"))
 
 
@@ -115,7 +119,9 @@ def test_recommendations_equal_scoring_every_film_for_every_user(spark, odd_dir)
     expected = []
     for user, seen in rated.items():
         ranked = sorted((-scores[user][film], -fans[film], film) for film in set(titles) - seen)
-        expected += [(user, place, film, titles[film], -score / 1e6) for place, (score, _, film) in enumerate(ranked[:10], 1)]
+        expected += [
+            (user, place, film, titles[film], -score / 1e6) for place, (score, _, film) in enumerate(ranked[:10], 1)
+        ]
     assert_same_rows(film_recommendations(spark, odd_dir), expected)
 
 

@@ -23,7 +23,9 @@ def as_objects(df, column="rec"):
 
 
 def test_a_key_holding_null_is_present(spark):
-    df = make_records(spark, {"a": None, "id": 1}, {"b": 1, "id": None}, {"a": 1}, {"A": 1, "id": 1}, {"a": 1, "id": 1, "x": None}, [])
+    df = make_records(
+        spark, {"a": None, "id": 1}, {"b": 1, "id": None}, {"a": 1}, {"A": 1, "id": 1}, {"a": 1, "id": 1, "x": None}, []
+    )
     assert rows_of(records.filter_key_presence(df, ["a", "b"], ["id"], ["x"]).select("record_no")) == [(0,), (1,)]
 
 
@@ -41,7 +43,9 @@ def test_the_strongest_synonym_wins_even_with_null(spark):
 
 
 def test_keys_that_look_alike_get_their_own_columns(spark):
-    table = records.records_to_table(make_records(spark, {"Budget": "a", "budget": ["b"]}, {"Budget ": 3, "record_no": "x"}))
+    table = records.records_to_table(
+        make_records(spark, {"Budget": "a", "budget": ["b"]}, {"Budget ": 3, "record_no": "x"})
+    )
     assert table.columns == ["record_no", "budget", "budget_2", "budget_3", "record_no_2"]
     assert rows_of(records.table_to_cells(table, ["record_no"]).dropna()) == [
         (0, "Budget", ["a"]),
@@ -58,7 +62,9 @@ def test_a_column_that_is_exactly_nine_tenths_null_is_pruned(spark):
 
 
 def test_deduplication_keeps_whole_rows_and_groups_null_keys(spark):
-    df = spark.createDataFrame([(2, "a", "x"), (1, "a", None), (4, None, "y"), (3, None, "z")], "n int, key string, v string")
+    df = spark.createDataFrame(
+        [(2, "a", "x"), (1, "a", None), (4, None, "y"), (3, None, "z")], "n int, key string, v string"
+    )
     first = aggregates.dedupe_keep_first(df, ["key"], ["n"], copies=F.count("*"))
     assert rows_of(first) == [(1, "a", None, 2), (3, None, "z", 2)]
     assert rows_of(aggregates.dedupe_keep_last(df, ["key"], ["n"])) == [(2, "a", "x"), (4, None, "y")]
@@ -74,7 +80,11 @@ def test_counts_pivot_and_attach(spark):
     assert histogram.columns == ["film", "rating_0.5", "rating_4.0"]
     assert rows_of(histogram) == [(1, 1, 2), (3, 0, None)]
     films = spark.createDataFrame([(None, 1), (None, 2), (5, None)], "budget int, id int")
-    assert rows_of(joins.attach_histogram(films, histogram, "id", "film")) == [(None, 1, 1, 2), (None, 2, 0, 0), (5, None, 0, 0)]
+    assert rows_of(joins.attach_histogram(films, histogram, "id", "film")) == [
+        (None, 1, 1, 2),
+        (None, 2, 0, 0),
+        (5, None, 0, 0),
+    ]
 
 
 def test_too_many_pivot_values_are_an_error_not_a_cut(spark):

@@ -15,8 +15,9 @@ from reelmill.plans.publishing.refresh import RefreshFailed, refresh, restore_de
 from reelmill.plans.wiki.fields import FILM_FIELDS
 from reelmill.plans.wiki.films import clean_wiki
 from reelmill.schemas import TABLES, VOTES
+from reelmill.sinks.embedded import embedded_database_url
 from reelmill.sinks.folder import FolderStore
-from reelmill.sinks.jdbc import JdbcStore, embedded_database_url
+from reelmill.sinks.jdbc import JdbcStore
 from reelmill.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, expected_rows, rows_of
 
@@ -130,4 +131,7 @@ def test_a_second_export_replaces_the_first_whole(spark, store):
     export(1999, 0)
     export(2001, -1)
     assert rows_of(export_manifest(store)) == [("movies", 0, 1), ("movies", 2001, 1), ("ratings", 0, 1)]
-    assert sorted(Path(file).parent.name for file in store.read("movies").inputFiles()) == ["folder_year=0", "folder_year=2001"]
+    assert sorted(Path(file).parent.name for file in store.read("movies").inputFiles()) == [
+        "folder_year=0",
+        "folder_year=2001",
+    ]

@@ -1,5 +1,7 @@
 """Every query that has an SQL statement, against that statement, on the sample tables and the odd ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelmill.queries import find_queries
@@ -11,9 +13,24 @@ QUERIES = find_queries()
 EXACT = [name for name in QUERIES if has_statement(name)]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, started a few at a time. One small query alone leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name)
+
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+    with ThreadPoolExecutor(3) as batches, ThreadPoolExecutor(1) as streams:
+        yield {
+            name: (streams if "streaming" in QUERIES[name].__module__ else batches).submit(compare, name)
+            for name in sorted(selected)
+        }
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", EXACT)

@@ -54,21 +54,27 @@ def test_query_gives_the_same_rows_without_broadcasts_and_in_many_slices(spark,
 
 
 def test_a_hot_key_is_split_between_groupings_by_the_same_key(skewed):
-    joined = joins.join_lookup(skewed, skewed.groupBy("key").count(), "key", "left", lookup_bytes=101)
+    joined = joins.join_lookup(skewed, skewed.groupBy("key").count(), "key", "left")
     plan = final_plan(joined.groupBy("key").agg(F.max("noise"), F.max("count")))
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
-def test_a_measured_small_lookup_leaves_the_facts_unshuffled(spark, skewed):
-    plan = final_plan(joins.join_lookup(skewed, spark.range(3).toDF("key"), "key", lookup_bytes=100))
-    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+def test_only_a_lookup_measured_as_small_is_broadcast(spark, skewed):
+    def plan_with(text_bytes: int) -> str:
+        lookup = joins.measure(spark.range(1).selectExpr("id AS key", f"repeat('x', {text_bytes}) AS text"))
+        return final_plan(joins.join_lookup(skewed, lookup, "key"))
+
+    assert "Exchange hashpartitioning" not in plan_with(10)
+    assert "Broadcast" not in plan_with(100)
 
 
 def test_equal_rows_are_spread_over_slices_and_numbered_without_gaps(skewed):
     keys = skewed.select("key")
     sizes = ordering.sort_into_slices(keys, ["key"]).groupBy(ordering.SLICE).count()
     assert max(size for _, size in rows_of(sizes)) < 5_000
-    assert rows_of(ordering.with_row_index(keys, ["key"])) == [(index, key) for index, (key,) in enumerate(rows_of(keys))]
+    assert rows_of(ordering.with_row_index(keys, ["key"])) == [
+        (index, key) for index, (key,) in enumerate(rows_of(keys))
+    ]
 
 
 def test_running_aggregates_cross_slice_borders(skewed):
@@ -82,9 +88,12 @@ def test_running_aggregates_cross_slice_borders(skewed):
         least_ahead=ordering.Running(F.min, noise, ahead=True),
     )
     before, after = (
-        Window.partitionBy("key").orderBy(order).rowsBetween(Window.unboundedPreceding, -1) for order in ("id", F.desc("id"))
+        Window.partitionBy("key").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        for order in ("id", F.desc("id"))
+    )
+    plain = sliced.select(
+        "id", F.zeroifnull(F.sum("id").over(before)), F.max(noise).over(before), F.min(noise).over(after)
     )
-    plain = sliced.select("id", F.zeroifnull(F.sum("id").over(before)), F.max(noise).over(before), F.min(noise).over(after))
     assert_same_rows(running.select("id", "total", "best", "least_ahead"), plain)
 
 
@@ -93,7 +102,7 @@ def test_the_top_of_a_group_is_cut_before_the_shuffle(skewed):
 
 
 def test_components_of_a_long_chain_a_star_and_odd_links(spark):
-    chain = [(f"c{number:04}", f"c{number + 1:04}") for number in range(300)]
+    chain = [(f"c{number:04}", f"c{number + 1:04}") for number in range(3000)]
     star = [(f"s{number:04}", "s_hub") for number in range(300)]
     odd = [("x", "y"), ("y", "x"), ("x", "y"), ("x", None), ("lone", "lone")]
     expected = [
@@ -120,6 +129,8 @@ def test_nearest_sets_equal_a_search_over_all_pairs(spark, least_shared, block_w
             for partner, other in members.items()
             if partner != item and len(own & other) >= least_shared
         )
-        expected += [(item, partner, place, shared, -score) for place, (score, partner, shared) in enumerate(partners[:5], 1)]
+        expected += [
+            (item, partner, place, shared, -score) for place, (score, partner, shared) in enumerate(partners[:5], 1)
+        ]
     df = spark.createDataFrame(sorted(pairs), "film bigint, fan bigint").coalesce(2)
     assert_same_rows(nearest_by_overlap(df, "film", "fan", 5, least_shared, block_work, chunk_items), expected)

@@ -43,18 +43,22 @@ def test_scrape_files_are_read_as_a_json_parser_reads_them(spark, data_dir, stor
                 continue
             kinds = [type(value) for value in page.values()]
             url = page.get("url") if isinstance(page.get("url"), str) else None
-            expected.append((name, number, day, len(expected), len(page), kinds.count(type(None)), kinds.count(list), url, page))
+            expected.append(
+                (name, number, day, len(expected), len(page), kinds.count(type(None)), kinds.count(list), url, page)
+            )
 
     scanned = scans.wiki_files_scan(spark, data_dir).orderBy("scan_no").collect()
     assert [(*row[:-1], json.loads(row.record_json)) for row in scanned] == expected
     scans.read_scrape_files(read_table(spark, data_dir, "wiki_files"), store)
-    assert_same_rows(store.read(scans.SCRAPE_QUARANTINE).select("file_name", "element_no", "reason"), rejects)
+    for listed in (store.read(scans.SCRAPE_QUARANTINE), scans.wiki_files_rejects(spark, data_dir)):
+        assert_same_rows(listed.select("file_name", "element_no", "reason"), rejects)
 
 
 def test_catalog_files_are_read_as_a_csv_parser_reads_them(spark, data_dir, store):
     expected, rejects = [], []
     for name, _, content in run_sql(data_dir, "FROM catalog_files")[1]:
-        header, *records = list(filter(None, csv.reader(io.StringIO(content.removeprefix("﻿"), newline="")))) or [[]]
+        reader = csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""))
+        header, *records = [record for record in reader if record] or [[]]
         if not set(CATALOG_COLUMNS) <= set(header):
             rejects.append((name, "missing_column"))
             continue
@@ -66,7 +70,8 @@ def test_catalog_files_are_read_as_a_csv_parser_reads_them(spark, data_dir, stor
 
     assert_same_rows(scans.catalog_csv_scan(spark, data_dir), expected)
     scans.read_catalog_files(read_table(spark, data_dir, "catalog_files"), store)
-    assert_same_rows(store.read(scans.CATALOG_QUARANTINE).select("file_name", "reason"), rejects)
+    for listed in (store.read(scans.CATALOG_QUARANTINE), scans.catalog_csv_rejects(spark, data_dir)):
+        assert_same_rows(listed.select("file_name", "reason"), rejects)
 
 
 def test_the_catalog_survives_being_written_and_read_as_csv(spark, data_dir, tmp_path):
@@ -77,7 +82,7 @@ def test_the_catalog_survives_being_written_and_read_as_csv(spark, data_dir, tmp
 
 
 def test_catalog_columns_are_found_by_name_and_short_records_padded(spark, tmp_path):
-    path = write(tmp_path, "catalog.csv", f'﻿{",".join(reversed(CATALOG_COLUMNS))},homepage\r\n12,"7,5"\r\n')
+    path = write(tmp_path, "catalog.csv", f'\ufeff{",".join(reversed(CATALOG_COLUMNS))},homepage\r\n12,"7,5"\r\n')
     assert rows_of(scan_catalog_csv(spark, path).select("vote_count", "vote_average", "adult")) == [("12", "7,5", None)]
 
 
@@ -101,7 +106,9 @@ def test_a_missing_file_or_column_is_named(spark, tmp_path, scan, column):
 
 
 def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path):
-    contents = {name: [f'{{"n": "{name}{number}"}}\r' for number in range(size)] for name, size in (("a", 90), ("b", 200))}
+    contents = {
+        name: [f'{{"n": "{name}{number}"}}\r' for number in range(size)] for name, size in (("a", 90), ("b", 200))
+    }
     for name, lines in contents.items():
         write(tmp_path, name, "\n".join(lines))
     with settings(spark, TINY_SPLITS):
@@ -109,7 +116,9 @@ def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path):
         numbered = rows_of(read_numbered_lines(spark, str(tmp_path)))
     assert len({record.record_no.block for record in records}) > 3
     assert [record.record_json for record in records] == contents["a"] + contents["b"]
-    assert numbered == [(name, number, line) for name, lines in contents.items() for number, line in enumerate(lines, 1)]
+    assert numbered == [
+        (name, number, line) for name, lines in contents.items() for number, line in enumerate(lines, 1)
+    ]
 
 
 def test_a_scrape_can_be_one_array(spark, tmp_path):

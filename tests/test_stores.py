@@ -8,8 +8,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from reelmill.errors import DefinitionError
+from reelmill.sinks.embedded import embedded_database_url
 from reelmill.sinks.folder import FolderStore
-from reelmill.sinks.jdbc import JdbcStore, embedded_database_url
+from reelmill.sinks.jdbc import JdbcStore
 from reelmill.sinks.keyed import KeyedTable
 from reelmill.sinks.loads import sink_append, sink_bulk_load, sink_truncate_reload
 from reelmill.workspace import scratch_folder, shared_folder

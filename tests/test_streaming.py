@@ -115,9 +115,12 @@ def test_new_films_are_registered_from_json_files(spark, store, tmp_path):
     inbox, known = tmp_path / "inbox", spark.sql("SELECT 'tt0000001' AS imdb_id")
     inbox.mkdir()
     (inbox / "cut-2025-01-02.json").write_text("[{")
-    for name, pages in (("b-2025-01-02.json", [page(1, "Old"), page(2, "Later")]), ("a-2025-01-01.json", [page(2, "First")])):
+    arrivals = {"b-2025-01-02.json": [page(1, "Old"), page(2, "Later")], "a-2025-01-01.json": [page(2, "First")]}
+    for name, pages in arrivals.items():
         (inbox / name).write_text(json.dumps(pages, indent=1))
         changes.register_new_films(stream_whole_files(spark, str(inbox)), store, known).awaitTermination()
     registered = rows_of(changes.NEW_FILMS.read(store.snapshot()))
     assert registered == [("tt0000002", date(2025, 1, 1), "a-2025-01-01.json", 0, "First", None, None, 2)]
-    assert rows_of(store.read(SCRAPE_QUARANTINE).select("file_name", "reason")) == [("cut-2025-01-02.json", "not_array")]
+    assert rows_of(store.read(SCRAPE_QUARANTINE).select("file_name", "reason")) == [
+        ("cut-2025-01-02.json", "not_array")
+    ]
