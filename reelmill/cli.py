@@ -62,8 +62,9 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load_ratings(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append a ratings CSV to the ratings table, unchanged."""
-    sink_bulk_load(args.ratings, _target(spark, args), RATINGS)
+    """Append a ratings CSV to the ratings table, unchanged, and show the last batches."""
+    report = sink_bulk_load(args.ratings, _target(spark, args), RATINGS)
+    report.batches().orderBy("batch_no", ascending=False).show()
 
 
 def _resume_ratings(spark: SparkSession, args: argparse.Namespace) -> None:

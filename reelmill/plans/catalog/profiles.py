@@ -11,20 +11,26 @@ from reelmill.sources.tables import read_table
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
-    """Nulls, zeros, distinct values and the longest text of each raw column, from one scan."""
+    """Nulls, zeros, distinct values and the longest text of each raw column, from one scan.
+
+    Long texts are shuffled as their SHA-256 digest.
+    """
     require_columns(raw.columns, CATALOG_COLUMNS, "the catalog")
     cells = raw.unpivot([], list(CATALOG_COLUMNS), "column_name", "value").withColumn("copies", F.lit(1))
     # A row of no weight per column, so that an empty catalog is profiled too.
     columns = raw.sparkSession.range(1, numPartitions=1).select(
         F.explode(constant_array(CATALOG_COLUMNS)), F.lit(""), F.lit(0)
     )
-    values = cells.union(columns).groupBy("column_name", "value").agg(F.sum("copies").alias("copies"))
+    shortened = cells.union(columns).withColumns(
+        {"length": F.length("value"), "value": F.expr("if(length(value) > 64, sha2(value, 256), value)")}
+    )
+    values = shortened.groupBy("column_name", "length", "value").agg(F.sum("copies").alias("copies"))
     return values.groupBy("column_name").agg(
         F.expr("sum(copies) AS row_count"),
         F.expr("sum(if(value <> '', 0, copies)) AS nulls"),
         F.expr("sum(if(value IN ('0', '0.0'), copies, 0)) AS zeros"),
         F.expr("count_if(value <> '') AS distinct_values"),
-        F.expr("max(length(value)) AS max_length"),
+        F.expr("max(length) AS max_length"),
     )
 
 

@@ -32,11 +32,11 @@ def _unusable_reason() -> Column:
 
 def split_updates(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed updates that can be applied, and the others, raw, with a reason. An adult film is not `listed`."""
-    judged = with_typed_values(updates, "the update log").withColumn("reason", _unusable_reason())
-    usable = judged.where("reason IS NULL").select(
+    checked = with_typed_values(updates, "the update log").withColumn("reason", _unusable_reason())
+    usable = checked.where("reason IS NULL").select(
         *typed_columns(), "update_no", "changed_at", F.expr("adult = 'False' AS listed")
     )
-    return usable, judged.where("reason IS NOT NULL").drop("typed")
+    return usable, checked.where("reason IS NOT NULL").drop("typed")
 
 
 def _as_first_version(entries: DataFrame) -> DataFrame:
@@ -63,13 +63,10 @@ def listed_entries(entries: DataFrame) -> DataFrame:
 CATALOG = KeyedTable("catalog", newest_entries)
 
 
-def merge_updates(commit: Commit, updates: DataFrame) -> DataFrame:
-    """Merge a batch of updates into the stored catalog and quarantine the unusable ones. Returns the changes."""
-    usable, unusable = split_updates(updates)
-    changes, _ = run_together(
-        commit.spark, lambda: CATALOG.merge(commit, usable), lambda: commit.append(UPDATE_QUARANTINE, unusable)
-    )
-    return changes
+def merge_updates(commit: Commit, updates: DataFrame) -> None:
+    """Merge a batch of updates into the stored catalog and quarantine the unusable ones."""
+    usable, rejects = split_updates(updates)
+    run_together(commit.spark, lambda: CATALOG.merge(commit, usable), lambda: commit.append(UPDATE_QUARANTINE, rejects))
 
 
 def entry_versions(raw_catalog: DataFrame, updates: DataFrame) -> DataFrame:

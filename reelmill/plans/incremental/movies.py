@@ -36,26 +36,31 @@ def _stamped(commit: Commit, films: DataFrame) -> DataFrame:
 
 
 def _start(commit: Commit, records: DataFrame, raw_catalog: DataFrame, votes: DataFrame) -> None:
-    sources = run_together(
+    run_together(
         commit.spark,
         lambda: PAGES.start(commit, starting_pages(clean_wiki(records))),
         lambda: CATALOG.start(commit, starting_entries(raw_catalog)),
         lambda: HISTOGRAM.start(commit, vote_histogram(votes)),
     )
-    FILMS.start(commit, _stamped(commit, _film_rows(*sources)))
+    films = _film_rows(PAGES.read(commit), CATALOG.read(commit), HISTOGRAM.read(commit))
+    FILMS.start(commit, _stamped(commit, films))
+
+
+def _affected_ids(commit: Commit) -> DataFrame:
+    """Catalog ids with an update, new votes or a new page. Any stored version's link counts, which saves a merge."""
+    rescraped = join_lookup(commit.read(CATALOG.name), PAGES.changes(commit).select("imdb_id"), "imdb_id", "left_semi")
+    updated, voted = CATALOG.changes(commit).select("id"), HISTOGRAM.changes(commit).select("movie_id")
+    return rescraped.select("id").union(updated).union(voted).distinct()
 
 
 def _update(commit: Commit, scrape_files: DataFrame, updates: DataFrame, votes: DataFrame) -> None:
-    new_pages, new_entries, new_counts = run_together(
+    run_together(
         commit.spark,
         lambda: merge_scrape_files(commit, scrape_files),
         lambda: merge_updates(commit, updates),
         lambda: merge_into_histogram(commit, votes),
     )
-    # Any stored version that links to a changed page marks its id. That needs no merge of the catalog.
-    rescraped = join_lookup(commit.read(CATALOG.name), new_pages.select("imdb_id"), "imdb_id", "left_semi")
-    affected = rescraped.select("id").union(new_entries.select("id")).union(new_counts.select("movie_id"))
-    ids = checkpoint(affected.distinct())
+    ids = checkpoint(_affected_ids(commit))
     entries = checkpoint(CATALOG.read(commit, only=ids))
     rebuilt = _film_rows(
         checkpoint(PAGES.read(commit, only=entries.select("imdb_id").distinct())),

@@ -38,13 +38,10 @@ def newest_pages(pages: DataFrame) -> DataFrame:
 PAGES = KeyedTable("pages", newest_pages)
 
 
-def merge_scrape_files(commit: Commit, scrape_files: DataFrame) -> DataFrame:
-    """Merge daily files into the stored scrape and quarantine what is unreadable. Returns the changes."""
+def merge_scrape_files(commit: Commit, scrape_files: DataFrame) -> None:
+    """Merge daily files into the stored scrape and quarantine what is unreadable."""
     pages, rejects = split_daily_pages(scrape_files)
-    changes, _ = run_together(
-        commit.spark, lambda: PAGES.merge(commit, pages), lambda: commit.append(SCRAPE_QUARANTINE, rejects)
-    )
-    return changes
+    run_together(commit.spark, lambda: PAGES.merge(commit, pages), lambda: commit.append(SCRAPE_QUARANTINE, rejects))
 
 
 def wiki_rescrape_merge(spark: SparkSession, data_dir: str) -> DataFrame:

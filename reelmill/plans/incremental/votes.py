@@ -17,9 +17,9 @@ INVALID_VOTES = "invalid_votes"
 HISTOGRAM = KeyedTable("histogram", add_histograms)
 
 
-def merge_into_histogram(commit: Commit, votes: DataFrame) -> DataFrame:
-    """Add a batch of votes to the stored histogram. Returns the batch's own counts."""
-    return HISTOGRAM.merge(commit, vote_histogram(votes), combined=True)
+def merge_into_histogram(commit: Commit, votes: DataFrame) -> None:
+    """Add a batch of votes to the stored histogram. Only its batch id keeps it from being added twice."""
+    HISTOGRAM.merge(commit, vote_histogram(votes), combined=True)
 
 
 def _current_votes(votes: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Models of a film's success and cost. Each trains on earlier films and is judged on later ones."""
+"""Models of a film's success and cost. Each trains on earlier films and is measured on later ones."""
 
 from __future__ import annotations
 

@@ -36,13 +36,13 @@ def append_daily_files(store: FolderStore, lines: DataFrame) -> int:
         return 0
     votes, rejects = split_rating_lines(join_lookup(lines, new_files, "file_name", "left_semi"))
     with store.commit() as commit:
-        run_together(
+        loaded, *_ = run_together(
             store.spark,
             lambda: commit.append(RATINGS, with_csv_names(votes), maxRecordsPerFile=BATCH_ROWS),
             lambda: commit.append(RATINGS_QUARANTINE, rejects),
             lambda: commit.append(SEEN_FILES, new_files.table),
         )
-    return commit.rows_written[RATINGS]
+    return loaded
 
 
 def rows_per_film(snapshot: Snapshot) -> DataFrame:

@@ -76,24 +76,28 @@ class Commit(Snapshot):
     def __init__(self, spark: SparkSession, root: str, tables: dict[str, TableFolders], version: int = 1):
         super().__init__(spark, root, tables)
         self.version = version
-        self.rows_written: dict[str, int] = {}
+        self._last_written: dict[str, str] = {}
 
-    def replace(self, table: str, df: DataFrame, redefine: bool = False, **options) -> DataFrame:
-        """Make `df` the table's only rows and return them as written. The columns stay unless `redefine`."""
+    def replace(self, table: str, df: DataFrame, redefine: bool = False, **options) -> int:
+        """Make `df` the table's only rows and return their number. The columns must stay unless `redefine`."""
         if not redefine:
             self._check_definition(table, df)
-        folder = self._write(table, df, options)
+        folder, rows = self._write(table, df, options)
         self.tables[table] = TableFolders(df.schema.jsonValue(), folder)
-        return self._read(table, [folder])
+        return rows
 
-    def append(self, table: str, df: DataFrame, **options) -> DataFrame:
-        """Add rows to the table, creating it if need be, and return them as written."""
+    def append(self, table: str, df: DataFrame, **options) -> int:
+        """Add rows to the table, creating it if need be, and return their number."""
         self._check_definition(table, df)
-        folder = self._write(table, df, options)
-        before = self.tables.get(table) or TableFolders(df.schema.jsonValue())
-        added = [folder] if self.rows_written[table] else []
-        self.tables[table] = TableFolders(before.schema, before.base, [*before.appended, *added])
-        return self._read(table, [folder])
+        folder, rows = self._write(table, df, options)
+        before = self.tables.setdefault(table, TableFolders(df.schema.jsonValue()))
+        if rows:
+            self.tables[table] = TableFolders(before.schema, before.base, [*before.appended, folder])
+        return rows
+
+    def read_written(self, table: str) -> DataFrame:
+        """The rows of this commit's last write to the table."""
+        return self._read(table, [self._last_written[table]])
 
     def _check_definition(self, table: str, df: DataFrame) -> None:
         if table in self.tables:
@@ -101,13 +105,13 @@ class Commit(Snapshot):
             if defined != offered:
                 raise DefinitionError(f"{table} is defined as {defined}, but the new rows are {offered}")
 
-    def _write(self, table: str, df: DataFrame, options: dict) -> str:
+    def _write(self, table: str, df: DataFrame, options: dict) -> tuple[str, int]:
         folder, counter, started = uuid.uuid4().hex, Observation(), time.monotonic()
         counted = df.observe(counter, F.expr("count(*) AS rows"))
         counted.write.save(f"{self.root}/{table}/{folder}", "parquet", **options)
-        self.rows_written[table] = counter.get["rows"]
-        log.info("%s: wrote %d rows in %.2f s", table, self.rows_written[table], time.monotonic() - started)
-        return folder
+        self._last_written[table], rows = folder, counter.get["rows"]
+        log.info("%s: wrote %d rows in %.2f s", table, rows, time.monotonic() - started)
+        return folder, rows
 
 
 class FolderStore:

@@ -24,17 +24,21 @@ class KeyedTable:
     combine: Callable[[DataFrame], DataFrame]
     most_batches: int = 16
 
-    def start(self, commit: Commit, combined: DataFrame) -> DataFrame:
+    def start(self, commit: Commit, combined: DataFrame) -> int:
         """Replace the table by rows that are in merged form already."""
         return commit.replace(self.name, combined)
 
-    def merge(self, commit: Commit, rows: DataFrame, combined: bool = False) -> DataFrame:
-        """Merge a batch and return it as stored. `combined` says that it is in merged form already."""
+    def merge(self, commit: Commit, rows: DataFrame, combined: bool = False) -> int:
+        """Merge a batch and return the number of rows stored. `combined` says that it is in merged form already."""
         stored = commit.tables.get(self.name)
         if stored and len(stored.appended) >= self.most_batches:
             commit.replace(self.name, self.read(commit))
         return commit.append(self.name, rows if combined else self.combine(rows))
 
+    def changes(self, commit: Commit) -> DataFrame:
+        """The batch that this commit merged, in merged form."""
+        return commit.read_written(self.name)
+
     def read(self, snapshot: Snapshot, only: DataFrame | Column | None = None) -> DataFrame:
         """The merged table. `only` narrows it first, by a table of keys or a condition on the keys."""
         rows = snapshot.read(self.name)

@@ -60,14 +60,14 @@ def split_catalog_files(catalog_files: DataFrame) -> tuple[DataFrame, DataFrame]
         "explode(if(accepted, slice(records, 2, size(records)), array(content))) AS raw_text",
     )
     split = with_computed_once(records, "fields", F.when(F.col("accepted"), split_fields(F.col("raw_text"))))
-    judged = split.withColumn(
+    checked = split.withColumn(
         "reason",
         F.expr("CASE WHEN NOT accepted THEN 'missing_column' WHEN size(fields) > width THEN 'too_many_fields' END"),
     )
     picked = F.transform("positions", lambda position: field_value(F.try_element_at("fields", position)))
     rows = (
-        judged.where("reason IS NULL")
+        checked.where("reason IS NULL")
         .select("file_name", picked.alias("picked"))
         .selectExpr("file_name", *(f"picked[{index}] AS {name}" for index, name in enumerate(CATALOG_COLUMNS)))
     )
-    return rows, judged.where("reason IS NOT NULL").select("file_name", "raw_text", "reason")
+    return rows, checked.where("reason IS NOT NULL").select("file_name", "raw_text", "reason")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,12 +32,16 @@ def write_ratings_csv(votes: DataFrame, path: str) -> None:
     with_csv_names(votes).write.csv(path, header=True)
 
 
+def _periods(df: DataFrame, position: Column, periods: int) -> list[Column]:
+    """Conditions for consecutive, about equally long ranges of a whole-number position, such as a day."""
+    first, last = (bound or 0 for bound in df.agg(F.min(position), F.max(position)).first())
+    ends = [first + (last - first) * number // periods for number in range(1, periods + 1)]
+    return [position <= ends[0], *((position > start) & (position <= end) for start, end in pairwise(ends))]
+
+
 def period_number(df: DataFrame, position: Column, periods: int) -> Column:
-    """Which of `periods` equally long ranges of a whole-number position, such as a day, a row falls in."""
-    first, last = df.agg(F.min(position), F.max(position)).first()
-    if first is None:
-        return F.lit(0)
-    return F.width_bucket(position, F.lit(first), F.lit(last + 1), periods).cast("int") - 1
+    """Which of `periods` consecutive ranges of the position a row falls in."""
+    return F.coalesce(*(F.when(period, number) for number, period in enumerate(_periods(df, position, periods))))
 
 
 def day_number(column: str) -> Column:
@@ -48,8 +53,7 @@ def replay_batches(df: DataFrame, position: Column, periods: int = 2) -> list[tu
 
     Delivery is at least once, as from the live sources: the last batch is offered a second time.
     """
-    period = period_number(df, position, periods)
-    batches = [(f"period-{number}", df.where(period == number)) for number in range(periods)]
+    batches = [(f"period-{number}", df.where(period)) for number, period in enumerate(_periods(df, position, periods))]
     return [*batches, batches[-1]]
 
 

@@ -48,10 +48,16 @@ def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`file_name`, `line_no` from 1 and `line_text`. Only one count per file block is sorted, never the lines."""
+    """`file_name`, `line_no` from 1 and `line_text`. Only one count per file block is sorted, never the lines.
+
+    Files are known by name from here on, so two with the same name stop the job.
+    """
     lines = stage(read_placed_lines(spark, path).select("place.*", "file_name", "line_text"))
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy("file", "block").agg(F.count("*").alias("lines"), F.min("line").alias("first_line"))
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.expr("if(min(file) = max(file), count(*), raise_error('two files are named ' || file_name)) AS lines"),
+        F.min("line").alias("first_line"),
+    )
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.zeroifnull(F.sum("lines").over(earlier)) - F.col("first_line")
-    numbered = join_lookup(lines, measure(blocks.select("file", "block", shift.alias("shift"))), ["file", "block"])
+    numbered = join_lookup(lines, measure(blocks.withColumn("shift", shift)), ["file_name", "block"])
     return numbered.selectExpr("file_name", "line + shift + 1 AS line_no", "line_text")

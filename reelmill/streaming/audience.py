@@ -61,7 +61,8 @@ def track_milestones(feed: DataFrame, store: FolderStore, every: str | None = No
     """Record when each film reached each of the `VOTER_MILESTONES`, and correct that for late votes."""
 
     def write(commit: Commit, votes: DataFrame) -> None:
-        voted = FIRST_VOTERS.merge(commit, votes).where("voter_no = 1").select("movie_id")
+        FIRST_VOTERS.merge(commit, votes)
+        voted = FIRST_VOTERS.changes(commit).where("voter_no = 1").select("movie_id")
         reached = FIRST_VOTERS.read(commit, only=voted).where(F.col("voter_no").isin(*VOTER_MILESTONES))
         times = reached.select("movie_id", "voter_no", epoch_to_timestamp(F.col("rated_epoch")))
         MILESTONES.merge(commit, times.toDF("movie_id", "milestone", "reached_at"), combined=True)

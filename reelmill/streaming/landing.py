@@ -23,8 +23,7 @@ def microbatch_load(inbox: str, store: FolderStore, files_per_batch: int = FILES
     loaded = []
 
     def append(commit: Commit, votes: DataFrame) -> None:
-        commit.append(RATINGS, votes, maxRecordsPerFile=BATCH_ROWS)
-        loaded.append(commit.rows_written[RATINGS])
+        loaded.append(commit.append(RATINGS, votes, maxRecordsPerFile=BATCH_ROWS))
 
     start_stream(stream_ratings_csv(store.spark, inbox, files_per_batch), store, RATINGS, append).awaitTermination()
     return loaded

@@ -86,7 +86,7 @@ def count_daily_votes(
 ) -> StreamingQuery:
     """Count votes per film and day of voting; invalid and too late ones go to `SET_ASIDE`.
 
-    Lateness is judged from each vote's own two times. A watermark would judge it from whatever
+    Lateness follows from each vote's own two times. A watermark would make it depend on whatever
     other votes came first, and drop rows without a trace.
     """
 
@@ -112,7 +112,8 @@ def rank_trending_films(feed: DataFrame, store: FolderStore, every: str | None =
 
     def write(commit: Commit, arrivals: DataFrame) -> None:
         reach, day = TRENDING_DAYS - 1, F.col("received_on")
-        span = DAILY_ARRIVALS.merge(commit, arrivals).agg(F.min(day) - reach, F.max(day), F.max(day) + reach).first()
+        DAILY_ARRIVALS.merge(commit, arrivals)
+        span = DAILY_ARRIVALS.changes(commit).agg(F.min(day) - reach, F.max(day), F.max(day) + reach).first()
         first_window, last_window, last_day = (F.lit(bound).cast("date") for bound in span)
         counts = (
             DAILY_ARRIVALS.read(commit, only=day.between(first_window, last_day))

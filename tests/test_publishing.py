@@ -34,8 +34,8 @@ def published(spark, delivery, tmp_path_factory) -> FolderStore:
     return store
 
 
-def test_a_second_refresh_leaves_the_same_tables_and_reports_its_stages(spark, odd_dir, delivery, published):
-    rows = {stage.name: stage.rows for stage in refresh(delivery, published).stages}
+def test_a_second_refresh_leaves_the_same_tables_and_reports_its_steps(spark, odd_dir, delivery, published):
+    rows = {step.name: step.rows for step in refresh(delivery, published).steps}
     assert_matches_sql(published.read("movies"), odd_dir, "movies_with_ratings")
     assert_same_rows(published.read("ratings"), read_table(spark, odd_dir, "ratings"))
     funnel = dict(expected_rows(odd_dir, "refresh_row_funnel"))

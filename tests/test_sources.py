@@ -131,3 +131,11 @@ def test_a_scrape_can_be_one_array(spark, tmp_path):
 def test_the_day_of_delivery_comes_from_the_file_name(spark, tmp_path):
     path = write(tmp_path, "pages-2025-01-09-003.json", "[\n]\n")
     assert rows_of(read_whole_files(spark, path)) == [("pages-2025-01-09-003.json", date(2025, 1, 9), "[\n]\n")]
+
+
+def test_two_daily_files_cannot_share_a_name(spark, tmp_path):
+    for day in ("monday", "tuesday"):
+        (tmp_path / day).mkdir()
+        write(tmp_path / day, "votes.csv", "1\n")
+    with pytest.raises(Exception, match="two files are named votes.csv"):
+        read_numbered_lines(spark, f"{tmp_path}/*")

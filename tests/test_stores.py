@@ -75,9 +75,8 @@ def test_a_bulk_load_takes_all_lines_or_none(target, tmp_path):
 def test_bulk_batches_are_bounded(store, tmp_path):
     path = tmp_path / "ratings.csv"
     path.write_text("userId,movieId,rating,timestamp\n" + "1,2,3.5,4\n" * 25)
-    sink_bulk_load(str(path), store, batch_rows=10)
-    batches = store.read("ratings").groupBy("_metadata.file_name").count()
-    assert sorted(size for _, size in rows_of(batches)) == [5, 10, 10]
+    batches = sink_bulk_load(str(path), store, batch_rows=10).batches()
+    assert rows_of(batches.select("batch_no", "row_from", "row_to")) == [(1, 0, 10), (2, 10, 20), (3, 20, 25)]
 
 
 def test_a_table_keeps_its_definition(spark, store):
@@ -114,8 +113,8 @@ def test_merged_batches_are_folded_into_the_table_in_time(spark, store):
     totals = KeyedTable("totals", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), most_batches=2)
     for size in range(1, 6):
         with store.commit() as commit:
-            totals.merge(commit, spark.range(size).withColumn("n", F.lit(1)))
-        assert commit.rows_written["totals"] == size and len(commit.tables["totals"].appended) <= 2
+            assert totals.merge(commit, spark.range(size).withColumn("n", F.lit(1))) == size
+        assert len(commit.tables["totals"].appended) <= 2
     assert rows_of(totals.read(store.snapshot())) == [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)]
     assert rows_of(totals.read(store.snapshot(), only=spark.range(1, 2))) == [(1, 4)]
 
