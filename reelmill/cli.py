@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 
 from reelmill.errors import DeliveryError
 from reelmill.plans.deliveries.formats import check_formats
-from reelmill.plans.incremental.movies import start_film_tables, update_film_tables
+from reelmill.plans.incremental.movies import current_films, start_film_tables, update_film_tables
+from reelmill.plans.incremental.scrape import PAGES
 from reelmill.plans.publishing.export import export_by_year
 from reelmill.plans.publishing.rating_loads import append_daily_files
 from reelmill.plans.publishing.refresh import MOVIES, RATINGS, Delivery, RefreshFailed, refresh
@@ -26,10 +27,11 @@ from reelmill.sources.scrape import SCRAPE_LAYOUTS
 from reelmill.sources.tables import read_as_table
 from reelmill.sources.text_files import read_numbered_lines, read_whole_files
 from reelmill.streaming.audience import track_milestones, track_sessions
-from reelmill.streaming.changes import follow_catalog
+from reelmill.streaming.changes import follow_catalog, register_new_films
 from reelmill.streaming.landing import land_distinct_votes, microbatch_load
-from reelmill.streaming.runner import stream_table
-from reelmill.streaming.tallies import count_daily_votes, keep_histogram, rank_trending_films
+from reelmill.streaming.runner import stream_table, stream_whole_files
+from reelmill.streaming.tallies import count_daily_votes, keep_histogram, rank_trending_films, tally_low_budget_films
+from reelmill.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -115,6 +117,20 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job(stream_table(spark, args.inbox, table), FolderStore(spark, args.target), every=args.every).awaitTermination()
 
 
+def _watch_new_films(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Register the films in arriving JSON scrape files that the tables built by `start` do not know."""
+    known = FolderStore(spark, args.source).read(PAGES.name).select("imdb_id")
+    scrape_files = stream_whole_files(spark, args.inbox)
+    register_new_films(scrape_files, FolderStore(spark, args.target), known, args.every).awaitTermination()
+
+
+def _watch_low_budgets(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Tally arriving votes for the low-budget films of the tables built by `start`."""
+    films = checkpoint(current_films(FolderStore(spark, args.source).snapshot()).select("kaggle_id", "title", "budget"))
+    feed = stream_table(spark, args.inbox, "rating_feed")
+    tally_low_budget_films(feed, FolderStore(spark, args.target), films, args.every).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query on a folder of archived tables, and show or write its result."""
     result = find_queries()[args.name](spark, args.data)
@@ -148,10 +164,13 @@ def _parser() -> argparse.ArgumentParser:
     command("export", _export, "source", "target")
     stream = command("stream", _stream, "inbox", "target")
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--every", help="keep running, with a batch every such interval, for example '5 minutes'")
+    new_films = command("watch-new-films", _watch_new_films, "inbox", "source", "target")
+    low_budgets = command("watch-low-budgets", _watch_low_budgets, "inbox", "source", "target")
     query = command("query", _query, "data")
     query.add_argument("name", choices=find_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", help="a new folder for the result, as Parquet")
+    for sub in (stream, new_films, low_budgets):
+        sub.add_argument("--every", help="keep running, with a batch every such interval, for example '5 minutes'")
     for sub in (full, start):
         sub.add_argument("--scrape-layout", default="lines", choices=SCRAPE_LAYOUTS)
     for sub in (full, load):

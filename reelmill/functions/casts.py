@@ -38,6 +38,7 @@ def parse_date(text: Column) -> Column:
 
 
 def is_missing(text: Column) -> Column:
+    """Whether a text is null or one of the `MISSING_TEXTS`, ignoring surrounding spaces."""
     return text.isNull() | F.trim(text).isin(*MISSING_TEXTS)
 
 

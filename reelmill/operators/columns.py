@@ -37,7 +37,14 @@ def with_computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
+def stack_columns(df: DataFrame, ids: Sequence[str], cols: Sequence[str], name: str, value: str) -> DataFrame:
+    """Like `unpivot`, but Spark still knows the partitioning, so grouping by the ids needs no new shuffle."""
+    pairs = ", ".join(f"'{column}', {column}" for column in cols)
+    return df.selectExpr(*ids, f"stack({len(cols)}, {pairs}) AS ({name}, {value})")
+
+
 def select_ordered(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Exactly these columns, in this order. An unknown name is an error."""
     require_columns(df.columns, cols)
     return df.selectExpr(*map(quoted, cols))
 

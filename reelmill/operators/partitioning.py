@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-_BYTES_PER_TASK = 256 * 1024
+_BYTES_PER_TASK = 192 * 1024
 _ROW_GROUP_BYTES = 32 * 1024 * 1024
 
 

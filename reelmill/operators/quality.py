@@ -15,6 +15,7 @@ Checks = Mapping[str, tuple[Column, Column]]
 
 
 def sound_rows(df: DataFrame, checks: Checks) -> DataFrame:
+    """The rows that fail no check."""
     return df.where(F.coalesce(*(reason for _, reason in checks.values())).isNull())
 
 

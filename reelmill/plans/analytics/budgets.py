@@ -14,10 +14,12 @@ PERCENTILES = (10, 25, 50, 75, 90)
 
 
 def is_low_budget() -> Column:
+    """A known `budget` of at most `LOW_BUDGET_DOLLARS`."""
     return F.expr(f"budget > 0 AND budget <= {LOW_BUDGET_DOLLARS}")
 
 
 def is_in_top_quarter() -> Column:
+    """Whether a row of `with_year_rank` is in the most popular quarter of its year."""
     return F.expr("4 * (year_rank - 1) < year_films")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.dates import decade_of
 from reelmill.functions.votes import is_counted_vote
+from reelmill.operators.columns import stack_columns
 from reelmill.operators.ordering import top_per_group
 from reelmill.plans.analytics.budgets import is_low_budget
 from reelmill.plans.movies.table import unique_films
@@ -31,7 +32,7 @@ def distinct_names(text: Column) -> Column:
 
 def attribute_rows(films: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """One row per film, attribute and label, with the label's first place in its list."""
-    texts = films.unpivot("kaggle_id", list(attributes), "attribute", "text")
+    texts = stack_columns(films, ["kaggle_id"], attributes, "attribute", "text")
     names = F.posexplode(listed_names(F.col("text"))).alias("position", "label")
     labels = texts.select("kaggle_id", "attribute", names).where("label <> ''")
     return labels.groupBy("kaggle_id", "attribute", "label").agg(F.expr("min(position) + 1 AS list_no"))
@@ -47,6 +48,7 @@ def _by_genre(films: DataFrame) -> DataFrame:
 
 
 def genres_by_decade(films: DataFrame, votes: DataFrame) -> DataFrame:
+    """Each dated film counts once under each of its genres. Means leave out unknown amounts."""
     dated = films.where("release_date IS NOT NULL").join(_vote_totals(votes), "kaggle_id", "left")
     return (
         _by_genre(dated)

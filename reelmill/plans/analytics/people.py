@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions.text import strip_citations, trim_white_space
+from reelmill.operators.columns import stack_columns, with_computed_once
 from reelmill.operators.graphs import bipartite_rank
 from reelmill.operators.joins import join_lookup
 from reelmill.plans.movies.table import unique_films
@@ -22,8 +23,8 @@ def person_name(credit: Column) -> Column:
 def credit_rows(films: DataFrame, credits: Sequence[str] = CREDITS, keep: Sequence[str] = ()) -> DataFrame:
     """One row per film, credit and person, with the person's first place in that list and the `keep` columns."""
     ids = ["kaggle_id", *keep]
-    names = films.unpivot(ids, list(credits), "credit", "names").selectExpr(*ids, "credit", "posexplode(names)")
-    people = names.withColumn("person", person_name(F.col("col"))).where("person <> ''")
+    names = stack_columns(films, ids, credits, "credit", "names").selectExpr(*ids, "credit", "posexplode(names)")
+    people = with_computed_once(names, "person", person_name(F.col("col"))).where("person <> ''")
     return people.groupBy(*ids, "credit", "person").agg(F.expr("min(pos) + 1 AS billing"))
 
 

@@ -101,6 +101,7 @@ def split_catalog(raw: DataFrame, keys: Sequence[str] = ("row_no",)) -> tuple[Da
 
 
 def stop_on_fault(rejects: DataFrame) -> None:
+    """Stop, naming column and value, if the rejects of `split_catalog` hold anything."""
     fault = rejects.first()
     if fault:
         raise BadValueError(f"catalog column {fault.column_name} holds {fault.raw_value!r} ({fault.reason})")

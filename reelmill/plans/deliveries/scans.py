@@ -40,12 +40,14 @@ def read_scrape_files(scrape_files: DataFrame, quarantine: FolderStore) -> DataF
 
 
 def read_catalog_files(catalog_files: DataFrame, quarantine: FolderStore) -> DataFrame:
+    """The text rows of catalog extracts. Refused files and records go to the quarantine."""
     rows, rejects = split_catalog_files(catalog_files)
     sink_append(rejects, quarantine, CATALOG_QUARANTINE)
     return rows
 
 
 def read_rating_lines(lines: DataFrame, quarantine: FolderStore) -> DataFrame:
+    """The votes in the lines of ratings files. Lines that cannot be loaded go to the quarantine."""
     votes, rejects = split_rating_lines(lines)
     sink_append(rejects, quarantine, RATINGS_QUARANTINE)
     return votes

@@ -57,6 +57,7 @@ def newest_entries(versions: DataFrame) -> DataFrame:
 
 
 def listed_entries(entries: DataFrame) -> DataFrame:
+    """The merged catalog as its readers see it: without the ids that turned adult."""
     return entries.where("listed").selectExpr(*ENTRY_COLUMNS, "update_no")
 
 

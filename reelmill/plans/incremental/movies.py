@@ -28,7 +28,8 @@ FILMS = KeyedTable("films", lambda rows: dedupe_keep_last(rows, ["kaggle_id"], [
 
 
 def _film_rows(pages: DataFrame, entries: DataFrame, histogram: DataFrame) -> DataFrame:
-    return attach_histogram(reconcile(pages, listed_entries(entries), keep=()), histogram, "kaggle_id", "movie_id")
+    films = reconcile(pages, listed_entries(entries), MOVIE_COLUMNS)
+    return attach_histogram(films, histogram, "kaggle_id", "movie_id")
 
 
 def _stamped(commit: Commit, films: DataFrame) -> DataFrame:
@@ -87,6 +88,7 @@ def update_film_tables(
 
 
 def current_films(snapshot: Snapshot) -> DataFrame:
+    """The film table of a store that `start_film_tables` built, with all its updates."""
     return FILMS.read(snapshot).where("imdb_id IS NOT NULL").drop("version")
 
 
@@ -125,7 +127,7 @@ def preview_update(
         lambda: checkpoint(CATALOG.combine(starting_entries(raw_catalog).union(split_updates(updates)[0]))),
     )
     before = one_per_id(reconcile(wiki, clean_catalog(raw_catalog)))
-    return film_changes(before, reconcile(pages, listed_entries(entries), keep=()))
+    return film_changes(before, reconcile(pages, listed_entries(entries), MOVIE_COLUMNS))
 
 
 def movies_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

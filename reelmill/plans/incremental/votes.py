@@ -37,6 +37,7 @@ CURRENT_VOTES = KeyedTable("current_votes", _current_votes)
 
 
 def start_current_votes(commit: Commit, votes: DataFrame) -> None:
+    """Start the table from each user's latest valid vote per film."""
     CURRENT_VOTES.start(commit, latest_per_pair(votes.where(is_valid_vote())).withColumn("outcome", F.lit("unchanged")))
 
 

@@ -32,6 +32,7 @@ def title_id_coverage(wiki: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def false_matches(wiki: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The pairs with equal title id that `reconcile` drops for their dates."""
     conflicts = match_sources(wiki, catalog).where(is_date_conflict(**FALSE_MATCH))
     return conflicts.selectExpr(
         "row_no",
@@ -97,7 +98,7 @@ def unpublished_films(wiki: DataFrame, catalog: DataFrame, votes: DataFrame) ->
 
 def row_funnel(records: DataFrame, raw_catalog: DataFrame, votes: DataFrame) -> DataFrame:
     """The rows that are left after each stage of a refresh."""
-    wiki = clean_wiki(records)
+    wiki = clean_wiki(records, ["release_date"])
     voted = votes.groupBy("movie_id").agg(F.expr("count(*) AS votes"), F.count_if(is_counted_vote()).alias("counted"))
     per_id = voted.join(_fate_per_id(wiki, clean_catalog(raw_catalog)), "movie_id", "full")
     stages = [
@@ -126,17 +127,18 @@ def source_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def false_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches dropped because a recent page carries the title id of an old film."""
-    return false_matches(*cleaned_sources(spark, data_dir))
+    return false_matches(*cleaned_sources(spark, data_dir, ["title", "release_date"]))
 
 
 def title_year_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed links, by title and year, between rows that the title id failed to match."""
-    return links_by_title(*cleaned_sources(spark, data_dir))
+    return links_by_title(*cleaned_sources(spark, data_dir, ["title", "release_date"]))
 
 
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films that have votes but are not published, and why."""
-    return unpublished_films(*cleaned_sources(spark, data_dir), read_table(spark, data_dir, "ratings"))
+    wiki, catalog = cleaned_sources(spark, data_dir, ["release_date"])
+    return unpublished_films(wiki, catalog, read_table(spark, data_dir, "ratings"))
 
 
 def refresh_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.aggregates import value_counts
 from reelmill.operators.ordering import with_rank
-from reelmill.plans.catalog.entries import catalog_clean
-from reelmill.plans.movies.table import FALLBACKS, cleaned_sources, true_matches
-from reelmill.plans.wiki.films import clean_wiki, field_value
-from reelmill.sources.tables import read_table
+from reelmill.plans.movies.table import FALLBACKS, cleaned_sources, scraped_columns, true_matches
+from reelmill.plans.wiki.films import field_value
 from reelmill.workspace import checkpoint
 
 
@@ -49,16 +47,15 @@ def agreement(origins: DataFrame) -> DataFrame:
     )
 
 
-def language_frequencies(records: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Published rows per scraped `Language` value, ranked. A list is one value, compared as JSON text."""
-    matches = true_matches(clean_wiki(records, language_json=field_value("Language")), catalog)
-    counts = checkpoint(value_counts(matches, "language_json", "films"))
+def language_frequencies(wiki: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Published rows per value of the scrape's `language_json`, ranked. A list is one value, compared as JSON text."""
+    counts = checkpoint(value_counts(true_matches(wiki, catalog), "language_json", "films"))
     return with_rank(counts, "films", "place").select("language_json", "films", "place")
 
 
 def fill_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each film's runtime, budget and revenue came from the catalog or the scrape."""
-    return value_origins(*cleaned_sources(spark, data_dir))
+    return value_origins(*cleaned_sources(spark, data_dir, scraped_columns(FALLBACKS)))
 
 
 def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +65,5 @@ def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency table of the scraped languages of the published films."""
-    return language_frequencies(read_table(spark, data_dir, "wiki_records"), catalog_clean(spark, data_dir))
+    sources = cleaned_sources(spark, data_dir, ["release_date"], language_json=field_value("Language"))
+    return language_frequencies(*sources)

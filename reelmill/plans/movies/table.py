@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.operators.aggregates import dedupe_keep_first
 from reelmill.operators.columns import drop_columns, drop_date_conflicts, fill_zero_from, rename_columns, select_ordered
 from reelmill.operators.joins import attach_histogram, join_sources, suffix_overlaps
 from reelmill.operators.ordering import with_row_index
-from reelmill.plans.catalog.entries import catalog_clean
+from reelmill.plans.catalog.entries import ENTRY_COLUMNS, catalog_clean
 from reelmill.plans.ratings.histograms import vote_histogram
-from reelmill.plans.wiki.films import wiki_films_clean
+from reelmill.plans.wiki.fields import FILM_FIELDS
+from reelmill.plans.wiki.films import clean_wiki
 from reelmill.sources.tables import read_table
 from reelmill.workspace import run_together
 
@@ -51,6 +52,7 @@ MOVIE_COLUMNS = (
     "composers",
     "based_on",
 )
+RECONCILED_COLUMNS = ("row_no", *MOVIE_COLUMNS)
 
 # A recent page that carries the title id of an old catalog film links to the wrong film.
 FALSE_MATCH = {
@@ -63,6 +65,15 @@ FALSE_MATCH = {
 # Catalog columns in which 0 means unknown, and the scraped columns that stand in for them.
 FALLBACKS = {"runtime": "running_time", "budget": "budget_wiki", "revenue": "box_office"}
 
+_PUBLISHED_NAMES = {"id": "kaggle_id", "url": "wikipedia_url"}
+_SCRAPED_AS = {
+    "runtime": "running_time",
+    "budget": "budget",
+    "revenue": "box_office",
+    "wikipedia_url": "url",
+    **{name: name for name in MOVIE_COLUMNS if name in FILM_FIELDS and name not in ENTRY_COLUMNS},
+}
+
 
 def match_sources(wiki: DataFrame, catalog: DataFrame) -> DataFrame:
     """All pairs with the same title id. Where both have a column, the scraped one ends in `_wiki`."""
@@ -70,13 +81,20 @@ def match_sources(wiki: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def true_matches(wiki: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The pairs of `match_sources` whose release dates do not conflict."""
     return drop_date_conflicts(match_sources(wiki, catalog), **FALSE_MATCH)
 
 
-def reconcile(wiki: DataFrame, catalog: DataFrame, keep: Sequence[str] = ("row_no",)) -> DataFrame:
-    """The `keep` columns and the `MOVIE_COLUMNS`. The catalog is the fuller source; the scrape fills its gaps."""
-    filled = fill_zero_from(true_matches(wiki, catalog), FALLBACKS)
-    return select_ordered(rename_columns(filled, {"id": "kaggle_id", "url": "wikipedia_url"}), [*keep, *MOVIE_COLUMNS])
+def reconcile(wiki: DataFrame, catalog: DataFrame, columns: Sequence[str] = RECONCILED_COLUMNS) -> DataFrame:
+    """One row per true match. The catalog is the fuller source; the scrape adds the credits and fills its gaps."""
+    fallbacks = {name: fallback for name, fallback in FALLBACKS.items() if name in columns}
+    names = {old: new for old, new in _PUBLISHED_NAMES.items() if new in columns}
+    return select_ordered(rename_columns(fill_zero_from(true_matches(wiki, catalog), fallbacks), names), columns)
+
+
+def scraped_columns(columns: Iterable[str]) -> set[str]:
+    """The columns of the cleaned scrape that `reconcile` needs for these columns of its own."""
+    return {"release_date", *(_SCRAPED_AS[name] for name in columns if name in _SCRAPED_AS)}
 
 
 def film_table(reconciled: DataFrame, votes: DataFrame, index: str | None = None) -> DataFrame:
@@ -94,20 +112,24 @@ def one_per_id(reconciled: DataFrame) -> DataFrame:
     return dedupe_keep_first(reconciled.where("kaggle_id IS NOT NULL"), ["kaggle_id"], ["row_no"], copies=F.count("*"))
 
 
-def cleaned_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The cleaned scrape and the typed catalog of a data folder."""
-    return run_together(spark, lambda: wiki_films_clean(spark, data_dir), lambda: catalog_clean(spark, data_dir))
+def cleaned_sources(spark: SparkSession, data_dir: str, scraped: Collection[str], **extra: Column) -> list[DataFrame]:
+    """The cleaned scrape of a data folder, with only the `scraped` and `extra` columns, and its typed catalog."""
+    return run_together(
+        spark,
+        lambda: clean_wiki(read_table(spark, data_dir, "wiki_records"), scraped, **extra),
+        lambda: catalog_clean(spark, data_dir),
+    )
 
 
 def unique_films(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """`kaggle_id` and some columns of `movies_unique`. Only those columns are read and shuffled."""
-    narrow = movies_reconciled(spark, data_dir).select("row_no", "kaggle_id", *columns)
+    """`kaggle_id` and some columns of `movies_unique`. Only those are read, parsed and shuffled."""
+    narrow = reconcile(*cleaned_sources(spark, data_dir, scraped_columns(columns)), ["row_no", "kaggle_id", *columns])
     return one_per_id(narrow).drop("row_no", "copies")
 
 
 def movies_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scrape and catalog matched by title id, without false matches, with unknown figures filled in."""
-    return reconcile(*cleaned_sources(spark, data_dir))
+    return reconcile(*cleaned_sources(spark, data_dir, scraped_columns(MOVIE_COLUMNS)))
 
 
 def movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from reelmill.operators.joins import join_lookup, measure
 from reelmill.plans.deliveries.scans import RATINGS_QUARANTINE
 from reelmill.plans.publishing.refresh import RATINGS
 from reelmill.sinks.folder import FolderStore, Snapshot
-from reelmill.sinks.loads import BATCH_ROWS, sink_bulk_load, sink_truncate_reload
+from reelmill.sinks.loads import sink_bulk_load, sink_truncate_reload
 from reelmill.sources.ratings import is_accepted_header, split_rating_lines, with_csv_names, with_vote_names
 from reelmill.sources.replay import write_ratings_csv
 from reelmill.sources.tables import read_table
@@ -38,7 +38,7 @@ def append_daily_files(store: FolderStore, lines: DataFrame) -> int:
     with store.commit() as commit:
         loaded, *_ = run_together(
             store.spark,
-            lambda: commit.append(RATINGS, with_csv_names(votes), maxRecordsPerFile=BATCH_ROWS),
+            lambda: commit.append(RATINGS, with_csv_names(votes)),
             lambda: commit.append(RATINGS_QUARANTINE, rejects),
             lambda: commit.append(SEEN_FILES, new_files.table),
         )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import json
+from collections.abc import Collection, Iterable
 from functools import cache
 from typing import NamedTuple
 
@@ -23,10 +23,10 @@ from reelmill.sources.scrape import parse_records
 from reelmill.sources.tables import read_table
 from reelmill.workspace import checkpoint_with_totals
 
-_FIELD_NUMBERS = {name: number for number, name in enumerate(fields.FILM_FIELDS)}
-
 
 class CleanedScrape(NamedTuple):
+    """The typed films, the records that are not JSON objects, and the number of films."""
+
     films: DataFrame
     malformed: DataFrame
     film_count: int
@@ -61,6 +61,7 @@ def field_cell(field: str) -> Column:
 
 @cache
 def title_id() -> Column:
+    """The id in the record's link, on which the scrape and the catalog are matched."""
     return extract_id(string_value(field_value(fields.LINK_KEY)))
 
 
@@ -74,92 +75,103 @@ def normalize_records(films: DataFrame) -> DataFrame:
     return merge_synonym_keys(fold_keys_to_map(films, fields.ALT_TITLE_KEYS, "alt_titles"), fields.SYNONYMS)
 
 
-def _parsed_values(cells: Column) -> Column:
-    box_office, budget, release_date, running_time = (
-        flatten_text(cells[_FIELD_NUMBERS[name]]) for name in fields.PARSED_FIELDS
-    )
-    return F.struct(
-        cells.alias("cells"),
-        F.transform(F.array(box_office, budget), parse_money).alias("amounts"),
-        let(extract_date_text(release_date), parse_mixed_dates).alias("release_date"),
-        let(running_time, parse_duration).alias("running_time"),
-    )
+def _field_values(columns: Iterable[str]) -> Column:
+    """The values behind some film columns, as one array."""
+    keys = constant_array([_keys_of(fields.FILM_FIELDS[column]) for column in columns], "array<string>")
+    return F.transform(keys, lambda synonyms: first_present(F.col("rec"), synonyms))
+
+
+def _read_amount(value: Column) -> Column:
+    return parse_money(flatten_text(to_cell(value)))
+
+
+def _read_date(value: Column) -> Column:
+    return let(extract_date_text(flatten_text(to_cell(value))), parse_mixed_dates)
+
+
+def _read_duration(value: Column) -> Column:
+    return let(flatten_text(to_cell(value)), parse_duration)
+
+
+# Each kind of value: how it is read, and which columns hold it.
+_KINDS = {
+    "texts": (string_value, list(fields.TEXT_FIELDS)),
+    "amounts": (_read_amount, ["box_office", "budget"]),
+    "dates": (_read_date, ["release_date"]),
+    "durations": (_read_duration, ["running_time"]),
+    "lists": (to_cell, list(fields.LIST_FIELDS)),
+}
+
+
+def _by_kind(columns: Collection[str]) -> dict[str, tuple[str, ...]]:
+    wanted = {kind: tuple(name for name in names if name in columns) for kind, (_, names) in _KINDS.items()}
+    return {kind: names for kind, names in wanted.items() if names}
 
 
 @cache
-def _packed_film() -> Column:
-    """A record's typed values, packed into a few arrays.
+def _typed_values(kind: str, columns: tuple[str, ...]) -> Column:
+    read, _ = _KINDS[kind]
+    return F.transform(_field_values(columns), read)
 
-    The same rules written out for each of the columns make a generated method too long for the JVM
-    to compile, and every sort and shuffle would copy the columns one by one.
-    """
-    keys = constant_array([_keys_of(field) for field in fields.FILM_FIELDS.values()], "array<string>")
-    return let(
-        F.transform(keys, lambda synonyms: first_present(F.col("rec"), synonyms)),
-        lambda values: F.struct(
-            F.transform(values, is_filled).alias("filled"),
-            F.transform(F.slice(values, 1, len(fields.TEXT_FIELDS)), string_value).alias("texts"),
-            let(F.transform(values, to_cell), _parsed_values).alias("parsed"),
-        ),
-    )
 
+def _pack(films: DataFrame, columns: Collection[str], **extra: Column) -> DataFrame:
+    """Replace the record by its title id and one array of typed values per kind.
 
-def _pack(films: DataFrame, **extra: Column) -> DataFrame:
-    return films.withColumns({"imdb_id": title_id(), "film": _packed_film(), **extra}).drop("rec", "record_json")
+    The same rules written out column by column make a generated method too long for the JVM to compile.
+    """
+    arrays = {kind: _typed_values(kind, names) for kind, names in _by_kind(columns).items()}
+    return films.withColumns({"imdb_id": title_id(), **arrays, **extra}).drop("rec", "record_json")
 
 
-def _unpack(packed: DataFrame) -> DataFrame:
-    places = {
-        **{name: f"texts[{_FIELD_NUMBERS[name]}]" for name in fields.TEXT_FIELDS},
-        "box_office": "parsed.amounts[0]",
-        "budget": "parsed.amounts[1]",
-        "release_date": "parsed.release_date",
-        "running_time": "parsed.running_time",
-        **{name: f"parsed.cells[{_FIELD_NUMBERS[name]}]" for name in fields.LIST_FIELDS},
-    }
-    return packed.selectExpr("* EXCEPT (film)", *(f"film.{place} AS {name}" for name, place in places.items()))
+def _unpack(packed: DataFrame, columns: Collection[str]) -> DataFrame:
+    kinds = _by_kind(columns)
+    values = [f"{kind}[{index}] AS {name}" for kind, names in kinds.items() for index, name in enumerate(names)]
+    return packed.selectExpr(*(name for name in packed.columns if name not in kinds), *values)
 
 
 def type_films(films: DataFrame) -> DataFrame:
     """Replace the record by the typed `FILM_COLUMNS`, row by row."""
-    return _unpack(_pack(films))
+    return _unpack(_pack(films, fields.FILM_FIELDS), fields.FILM_FIELDS)
 
 
 @cache
-def _fill_totals() -> dict[str, Column]:
-    counts = ", ".join(f"count_if(film.filled[{number}])" for number in _FIELD_NUMBERS.values())
+def _bookkeeping() -> dict[str, Column]:
     return {
-        "films": F.expr("count_if(malformed IS NULL)"),
-        "filled": F.expr(f"to_json(array(count(imdb_id), {counts}))"),
+        "filled": F.transform(_field_values(fields.FILM_FIELDS), is_filled),
+        "malformed": F.expr("if(rec IS NULL, struct(record_no, record_json), NULL)"),
     }
 
 
-def split_scrape(records: DataFrame, **extra: Column) -> CleanedScrape:
+@cache
+def _fill_totals() -> dict[str, Column]:
+    filled = {field: F.expr(f"count_if(filled[{index}])") for index, field in enumerate(fields.FILM_FIELDS.values())}
+    return {"imdb_id": F.count("imdb_id"), **filled}
+
+
+def split_scrape(records: DataFrame, columns: Collection[str] = fields.FILM_FIELDS, **extra: Column) -> CleanedScrape:
     """Clean a full scrape: the first record of each title id, typed, and the malformed records aside.
 
-    Stops if a needed field is too sparse, which means that the scrape's format has changed. The
-    JSON is parsed once: both outputs and the null counts come from one checkpointed pass.
-    `extra` adds columns computed from `rec`.
+    Stops if any film field is too sparse, which means that the scrape's format has changed. The
+    JSON is parsed once: both outputs and the null counts come from one checkpointed pass. Spark
+    cannot prune across that, so `columns` says which to type. `extra` adds columns made from `rec`.
     """
     kept = parse_records(records).where(verdict().isin("film", "malformed"))
-    packed = _pack(kept, malformed=F.expr("if(rec IS NULL, struct(record_no, record_json), NULL)"), **extra)
-    rows, totals = checkpoint_with_totals(
-        dedupe_keep_first(packed, ["imdb_id", "malformed"], ["record_no"]), **_fill_totals()
-    )
-    films, filled = totals["films"], zip(("imdb_id", *fields.FILM_FIELDS.values()), json.loads(totals["filled"]))
-    sparse = [field for field, count in filled if not is_dense(films - count, films)]
+    firsts = dedupe_keep_first(_pack(kept, columns, **_bookkeeping(), **extra), ["imdb_id", "malformed"], ["record_no"])
+    rows, totals = checkpoint_with_totals(firsts, films=F.expr("count_if(malformed IS NULL)"), **_fill_totals())
+    films = totals["films"]
+    sparse = [field for field in _fill_totals() if not is_dense(films - totals[field], films)]
     if sparse:
         raise SparseFieldError(f"at least {MAX_NULL_SHARE:.0%} of the {films} scraped films lack: {', '.join(sparse)}")
     return CleanedScrape(
-        _unpack(rows.where("malformed IS NULL").drop("malformed")),
+        _unpack(rows.where("malformed IS NULL").drop(*_bookkeeping()), columns),
         rows.where("malformed IS NOT NULL").select("malformed.*"),
         films,
     )
 
 
-def clean_wiki(records: DataFrame, **extra: Column) -> DataFrame:
+def clean_wiki(records: DataFrame, columns: Collection[str] = fields.FILM_FIELDS, **extra: Column) -> DataFrame:
     """The films of `split_scrape`."""
-    return split_scrape(records, **extra).films
+    return split_scrape(records, columns, **extra).films
 
 
 def first_per_film(records: DataFrame) -> DataFrame:

@@ -21,17 +21,20 @@ def _cells(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def money_amounts(records: DataFrame) -> DataFrame:
+    """`box_office` and `budget` per film record; null where no amount can be read."""
     cells = _cells(records, "box_office", "budget")
     return clean_money_column(clean_money_column(cells, "box_office", "box_office"), "budget", "budget")
 
 
 def release_dates(records: DataFrame) -> DataFrame:
+    """The `date_text` found in each film record, and the `release_date` that it stands for."""
     cells = _cells(records, "release_date")
     found = derive_where_present(cells, "release_date", "date_text", lambda cell: extract_date_text(flatten_text(cell)))
     return found.withColumn("release_date", parse_mixed_dates(F.col("date_text")))
 
 
 def running_times(records: DataFrame) -> DataFrame:
+    """`running_time` per film record: 0 if unreadable, null if absent."""
     cells = _cells(records, "running_time")
     return derive_where_present(cells, "running_time", "running_time", lambda cell: parse_duration(flatten_text(cell)))
 

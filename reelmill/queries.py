@@ -21,6 +21,7 @@ def _is_query(function: Callable) -> bool:
 
 
 def find_queries() -> dict[str, Query]:
+    """All queries by name."""
     modules = [
         importlib.import_module(found.name)
         for package in (plans, streaming)

@@ -143,7 +143,7 @@ class FolderStore:
         return files.exists(self.spark, self._manifest_path("?" * _DIGITS, batch_id))
 
     @contextmanager
-    def commit(self, batch_id: str = "") -> Iterator[Commit]:
+    def commit(self, batch_id: str = "unnamed") -> Iterator[Commit]:
         """Publish all the writes of a `with` block at its end, or none of them if it raises."""
         latest = self._latest()
         commit = Commit(self.spark, self.root, self._tables(latest), int(latest[:_DIGITS]) + 1 if latest else 1)

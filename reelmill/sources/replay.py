@@ -25,10 +25,12 @@ def write_scrape_lines(records: DataFrame, path: str) -> None:
 
 
 def write_catalog_csv(catalog: DataFrame, path: str) -> None:
+    """Headed CSV that `scan_catalog_csv` reads back unchanged, except that empty text becomes null."""
     catalog.drop("row_no").write.options(**CSV_DIALECT).csv(path, quoteAll=True)
 
 
 def write_ratings_csv(votes: DataFrame, path: str) -> None:
+    """Headed CSV with nulls as empty fields."""
     with_csv_names(votes).write.csv(path, header=True)
 
 

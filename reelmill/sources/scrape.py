@@ -49,10 +49,13 @@ def scrape_elements(scrape_files: DataFrame) -> DataFrame:
 
 
 def split_scrape_files(scrape_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The objects in JSON array files, and the files and elements that belong in quarantine."""
+    """The objects in JSON array files, and the files and elements that belong in quarantine.
+
+    The objects are shuffled, so that those of one large file are parsed by many tasks.
+    """
     elements = scrape_elements(scrape_files)
     rejects = elements.where("reason IS NOT NULL").withColumnRenamed("record_json", "raw_text")
-    return elements.where("reason IS NULL").drop("reason"), rejects
+    return elements.where("reason IS NULL").drop("reason").repartition("file_name", "element_no"), rejects
 
 
 def scan_json_records(spark: SparkSession, path: str, layout: str = "lines") -> DataFrame:

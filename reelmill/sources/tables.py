@@ -14,13 +14,13 @@ _READ_AS_STORED = ("film_catalog", "catalog_updates")
 _UNPARSED_TEXT = {
     "wiki_records": ["record_no"],
     "film_catalog": ["row_no"],
-    "wiki_files": ["file_name"],
     "catalog_files": ["file_name"],
     "rating_lines": ["file_name", "line_no"],
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the `TABLES` of a data folder."""
     return read_as_table(spark, f"{data_dir}/{name}.parquet", name)
 
 

@@ -79,6 +79,7 @@ def track_sessions(feed: DataFrame, store: FolderStore, every: str | None = None
 
 
 def user_sessions(snapshot: Snapshot) -> DataFrame:
+    """The stored sessions with their times in UTC and their mean rating."""
     return SESSIONS.read(snapshot).select(
         "user_id",
         epoch_to_timestamp(F.col("first_epoch")).alias("started_at"),

@@ -13,7 +13,7 @@ from reelmill.plans.deliveries.scans import SCRAPE_QUARANTINE
 from reelmill.plans.incremental.catalog import UPDATE_QUARANTINE, split_updates
 from reelmill.plans.incremental.scrape import split_daily_pages
 from reelmill.plans.wiki.films import wiki_first_per_film
-from reelmill.sinks.folder import Commit, FolderStore
+from reelmill.sinks.folder import Commit, FolderStore, Snapshot
 from reelmill.sinks.keyed import KeyedTable
 from reelmill.sources.replay import day_number
 from reelmill.streaming.runner import backfill, start_stream
@@ -54,14 +54,20 @@ def register_new_films(
     return start_stream(scrape_files, store, NEW_FILMS.name, write, every)
 
 
+def _unseen_updates(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
+    """Update numbers grow with time, so the batch's own range skips most files of numbers seen."""
+    if SEEN_UPDATES not in snapshot.tables:
+        return batch.distinct()
+    first, last = batch.agg(F.min("update_no"), F.max("update_no")).first()
+    seen = snapshot.read(SEEN_UPDATES).where(F.col("update_no").between(first, last))
+    return batch.distinct().join(seen, "update_no", "left_anti")
+
+
 def follow_catalog(updates: DataFrame, store: FolderStore, every: str | None = None) -> StreamingQuery:
     """Keep the newest state of each changed entry and count its updates. An update sent again counts once."""
 
     def write(commit: Commit, batch: DataFrame) -> None:
-        fresh = batch.distinct()
-        if SEEN_UPDATES in commit.tables:
-            fresh = fresh.join(commit.read(SEEN_UPDATES), "update_no", "left_anti")
-        fresh = checkpoint(fresh)
+        fresh = checkpoint(_unseen_updates(commit, batch))
         usable, unusable = split_updates(fresh)
         changes = usable.selectExpr(
             "id", "update_no", "changed_at", "listed", "title", "budget", "popularity", "1 AS updates"

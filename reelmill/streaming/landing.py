@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmill.plans.publishing.refresh import RATINGS
 from reelmill.schemas import VOTE_COLUMNS, VOTE_HEADER
 from reelmill.sinks.folder import Commit, FolderStore
-from reelmill.sinks.loads import BATCH_ROWS
 from reelmill.sources.ratings import with_csv_names, with_vote_names
 from reelmill.sources.replay import replay_files
 from reelmill.sources.tables import read_table
@@ -23,7 +22,7 @@ def microbatch_load(inbox: str, store: FolderStore, files_per_batch: int = FILES
     loaded = []
 
     def append(commit: Commit, votes: DataFrame) -> None:
-        loaded.append(commit.append(RATINGS, votes, maxRecordsPerFile=BATCH_ROWS))
+        loaded.append(commit.append(RATINGS, votes))
 
     start_stream(stream_ratings_csv(store.spark, inbox, files_per_batch), store, RATINGS, append).awaitTermination()
     return loaded

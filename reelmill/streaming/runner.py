@@ -71,4 +71,5 @@ def backfill(
 
 
 def backfill_feed(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery]) -> Snapshot:
+    """`backfill` for the vote feed, by day of arrival."""
     return backfill(spark, data_dir, "rating_feed", day_number("received_at"), job)

@@ -104,6 +104,7 @@ def count_daily_votes(
 
 
 def daily_votes(snapshot: Snapshot) -> DataFrame:
+    """The stored counts per film and day, with their mean rating."""
     return DAILY_VOTES.read(snapshot).selectExpr("movie_id", "vote_day", "votes", "stars / votes AS mean_rating")
 
 

@@ -50,7 +50,7 @@ def test_refused_input_sets_the_exit_status_and_logs_why(inputs, store, caplog):
     assert "imdb_id" in caplog.text and not store.has_table("movies")
 
 
-def test_start_and_update(inputs, store, tmp_path):
+def test_start_update_and_watch(spark, inputs, store, tmp_path):
     assert run("start", **inputs, scrape_layout="array", target=store.root) == 0
     inputs["scrape"].write_text(json.dumps([PAGE | {"Budget": "$3 million"}]))
     day = datetime(2025, 1, 1)
@@ -61,6 +61,15 @@ def test_start_and_update(inputs, store, tmp_path):
     assert run("update", batch_id="2025-01-01", scrape=inputs["scrape"], **changes, target=store.root) == 0
     assert rows_of(current_films(store.snapshot()).select("title", "budget", "rating_4_0")) == [("Kiln", 3e6, 2)]
 
+    watched = FolderStore(spark, str(tmp_path / "watched"))
+    (tmp_path / "pages").mkdir()
+    (tmp_path / "pages" / "new.json").write_text(json.dumps([PAGE, PAGE | {"imdb_link": "tt0000002"}]))
+    spark.read.parquet(str(changes["votes"])).write.parquet(str(tmp_path / "feed"))
+    assert run("watch-new-films", inbox=tmp_path / "pages", source=store.root, target=watched.root) == 0
+    assert run("watch-low-budgets", inbox=tmp_path / "feed", source=store.root, target=watched.root) == 0
+    assert rows_of(watched.read("new_films").select("imdb_id")) == [("tt0000002",)]
+    assert rows_of(watched.read("low_budget_tally").select("title", "votes")) == [("Kiln", 1)]
+
 
 def test_stream_and_query(spark, odd_dir, store, tmp_path):
     spark.read.parquet(f"{odd_dir}/rating_feed.parquet").write.parquet(str(tmp_path / "inbox"))

@@ -1,7 +1,11 @@
 """What the plans must look like to hold at scale."""
 
+import re
+
 import pytest
 
+from reelmill.plans.analytics.genres import film_attributes
+from reelmill.plans.analytics.people import film_credits
 from reelmill.plans.catalog.entries import catalog_clean
 from reelmill.plans.movies.table import movies_with_ratings, unique_films
 from reelmill.plans.ratings.histograms import rating_histogram
@@ -37,3 +41,9 @@ def test_votes_are_reduced_by_hashing_with_one_shuffle(spark, sample_dir, query)
 
 def test_each_record_is_parsed_once(spark, sample_dir):
     assert final_plan(wiki_first_per_film(spark, sample_dir)).count("from_json(") == 1
+
+
+@pytest.mark.parametrize("query", [film_credits, film_attributes])
+def test_unfolded_lists_are_grouped_where_their_film_already_is(spark, sample_dir, query):
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", final_plan(query(spark, sample_dir)))
+    assert shuffles and not any("person" in keys or "label" in keys for keys in shuffles)

@@ -11,13 +11,15 @@ from reelmill.plans.catalog.entries import clean_catalog
 from reelmill.plans.deliveries.scans import RATINGS_QUARANTINE
 from reelmill.plans.publishing.export import export_by_year, export_manifest
 from reelmill.plans.publishing.rating_loads import append_daily_files
-from reelmill.plans.publishing.refresh import RefreshFailed, refresh, restore_delivery
+from reelmill.plans.publishing.refresh import RefreshFailed, refresh, refresh_attempts, restore_delivery
+from reelmill.plans.publishing.serving import reload_with_dependents
 from reelmill.plans.wiki.fields import FILM_FIELDS
 from reelmill.plans.wiki.films import clean_wiki
 from reelmill.schemas import TABLES, VOTES
 from reelmill.sinks.embedded import embedded_database_url
 from reelmill.sinks.folder import FolderStore
 from reelmill.sinks.jdbc import JdbcStore
+from reelmill.sources.ratings import with_csv_names
 from reelmill.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, expected_rows, rows_of
 
@@ -77,6 +79,27 @@ def test_a_strict_refresh_stops_on_a_faulty_value(delivery, published):
     assert published.snapshot().tables == before
 
 
+def test_a_backlog_goes_on_after_a_failed_delivery(delivery, published, store):
+    failed, done = rows_of(refresh_attempts([("monday", delivery, True), ("tuesday", delivery, False)], store))
+    assert failed[:4] == ("monday", False, 0, 0) and "catalog column" in failed[4]
+    assert done == ("tuesday", True, published.count("movies"), published.count("ratings"), None)
+
+
+def test_a_reload_reports_every_table_that_it_reaches(spark):
+    database = JdbcStore(spark, embedded_database_url(spark), cascade=True)
+    votes = spark.createDataFrame([(1, 2, float("nan"), 4)], VOTES)
+    database.create_missing({"ratings": with_csv_names(votes)})
+    database.execute(
+        'CREATE TABLE movies ("id" BIGINT PRIMARY KEY)',
+        "CREATE TABLE notes (movie BIGINT REFERENCES movies)",
+        "INSERT INTO movies VALUES (9)",
+        "INSERT INTO notes VALUES (9)",
+    )
+    report = rows_of(reload_with_dependents(database, spark.range(3), votes))
+    assert report == [("movies", 1, 1, 3, 1), ("notes", 1, 1, 0, 1), ("ratings", 0, 0, 1, 0)]
+    assert rows_of(database.read("ratings")) == [(1, 2, None, 4)]
+
+
 def test_a_refresh_into_a_database_with_row_numbers(spark, data_root):
     data_dir, database = str(data_root / "sf0.001"), JdbcStore(spark, embedded_database_url(spark))
     refresh(restore_delivery(spark, data_dir), database, indexed=True)

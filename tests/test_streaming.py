@@ -1,6 +1,7 @@
 """Streams give the same result whatever the order of rows and wherever a run is stopped."""
 
 import json
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
@@ -83,6 +84,17 @@ def test_every_vote_is_counted_or_set_aside_exactly_once(spark, odd_dir, tmp_pat
     assert counted + store.count(tallies.SET_ASIDE) == read_table(spark, odd_dir, "rating_feed").count()
 
 
+def test_a_running_stream_folds_its_batches_and_stays_right(spark, odd_dir, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(tallies, "LIVE_HISTOGRAM", replace(tallies.LIVE_HISTOGRAM, most_batches=2))
+    read_table(spark, odd_dir, "rating_feed").repartition(4).write.parquet(str(tmp_path / "inbox"))
+    feed = stream_table(spark, str(tmp_path / "inbox"), "rating_feed", files_per_batch=1)
+    query = tallies.keep_histogram(feed, store, every="100 milliseconds")
+    query.processAllAvailable()
+    query.stop()
+    assert store.snapshot().tables[tallies.LIVE_HISTOGRAM.name].base
+    assert_matches_sql(tallies.LIVE_HISTOGRAM.read(store.snapshot()), odd_dir, "stream_rating_histogram")
+
+
 def test_a_stopped_ratings_load_goes_on_with_what_is_left(spark, tmp_path):
     inbox, store = tmp_path / "inbox", UnluckyStore(spark, str(tmp_path / "store"))
     inbox.mkdir()
