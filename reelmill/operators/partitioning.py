@@ -1,20 +1,25 @@
 """Parallelism for steps whose work is large although their input is small."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 _BYTES_PER_TASK = 192 * 1024
-_ROW_GROUP_BYTES = 32 * 1024 * 1024
+
+# About the least that one task of a scan reads.
+ROW_GROUP_BYTES = 32 * 1024 * 1024
+TEXT_SPLIT_BYTES = 4 * 1024 * 1024
 
 
-def spread_small_scan(scan: DataFrame, size: int, *keys: str) -> DataFrame:
-    """Hash a scan of `size` bytes over the cores by a unique key, if its row groups are too few to occupy them.
+def spread_small_scan(scan: DataFrame, keys: Sequence[str], size: int, split_bytes: int) -> DataFrame:
+    """Hash a scan of `size` bytes over the cores by a unique key, if it has too few splits to occupy them.
 
-    A task reads at least one whole row group, which can take it minutes to parse. A large input has
-    row groups enough and is returned as it is, so only small inputs ever pay for this shuffle.
+    One split can take a task minutes to parse. A large input has splits enough and is returned as
+    it is, so only small inputs ever pay for this shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     tasks = min(size // _BYTES_PER_TASK, cores)
-    return scan.repartition(tasks, *keys) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else scan
+    return scan.repartition(tasks, *keys) if tasks > 1 and size < cores * split_bytes else scan
 
 
 def spread_by(df: DataFrame, *keys: str) -> DataFrame:

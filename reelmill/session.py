@@ -18,6 +18,11 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A refresh generates more classes than the default cache holds, and streams repeat them with every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Long-running streams checkpoint in every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

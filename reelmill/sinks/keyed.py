@@ -32,9 +32,14 @@ class KeyedTable:
         """Merge a batch and return the number of rows stored. `combined` says that it is in merged form already."""
         stored = commit.tables.get(self.name)
         if stored and len(stored.appended) >= self.most_batches:
-            commit.replace(self.name, self.read(commit))
+            self.fold(commit)
         return commit.append(self.name, rows if combined else self.combine(rows))
 
+    def fold(self, commit: Commit) -> int:
+        """Rewrite the table with all its batches merged in, sorted so that a filter on its first column skips data."""
+        merged = self.read(commit)
+        return commit.replace(self.name, merged.sortWithinPartitions(merged.columns[0]))
+
     def changes(self, commit: Commit) -> DataFrame:
         """The batch that this commit merged, in merged form."""
         return commit.read_written(self.name)

@@ -5,8 +5,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill import files
 from reelmill.functions.json_text import array_elements, object_flags, parse_record
 from reelmill.operators.columns import with_computed_once
+from reelmill.operators.partitioning import TEXT_SPLIT_BYTES, spread_small_scan
 from reelmill.sources.text_files import read_placed_lines, read_whole_files, require_input
 
 SCRAPE_LAYOUTS = ("lines", "array")
@@ -68,7 +70,8 @@ def scan_json_records(spark: SparkSession, path: str, layout: str = "lines") ->
         raise ValueError(f"layout must be one of {SCRAPE_LAYOUTS}, not {layout!r}")
     require_input(spark, path, "scrape")
     if layout == "lines":
-        return read_placed_lines(spark, path).selectExpr("place AS record_no", "line_text AS record_json")
+        lines = read_placed_lines(spark, path).selectExpr("place AS record_no", "line_text AS record_json")
+        return spread_small_scan(lines, ["record_no"], files.size(spark, path), TEXT_SPLIT_BYTES)
     elements = scrape_elements(read_whole_files(spark, path))
     complaint = F.expr("file_name || ' is not a complete JSON array'")
     is_complete = F.assert_true(F.isnotnull("element_no"), complaint)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill import files
-from reelmill.operators.partitioning import spread_small_scan
+from reelmill.operators.partitioning import ROW_GROUP_BYTES, spread_small_scan
 from reelmill.schemas import TABLES
 
 # A declared schema would fill a lost column with nulls. The catalog's columns are known to drift,
@@ -28,4 +28,6 @@ def read_as_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet files that have the columns of the named table."""
     reader = spark.read if name in _READ_AS_STORED else spark.read.schema(TABLES[name])
     table = reader.parquet(path)
-    return spread_small_scan(table, files.size(spark, path), *_UNPARSED_TEXT[name]) if name in _UNPARSED_TEXT else table
+    if name not in _UNPARSED_TEXT:
+        return table
+    return spread_small_scan(table, _UNPARSED_TEXT[name], files.size(spark, path), ROW_GROUP_BYTES)

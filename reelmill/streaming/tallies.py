@@ -28,6 +28,12 @@ def _newest_histograms(rows: DataFrame) -> DataFrame:
     return dedupe_keep_last(rows, ["movie_id"], [F.expr(" + ".join(COUNT_COLUMNS))])
 
 
+def _add_tallies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("kaggle_id", "title", "budget").agg(
+        F.expr("sum(votes) AS votes"), F.expr("sum(stars) AS stars"), F.expr("max(last_epoch) AS last_epoch")
+    )
+
+
 def _add_days(rows: DataFrame) -> DataFrame:
     return rows.groupBy("movie_id", "vote_day").agg(F.expr("sum(votes) AS votes"), F.expr("sum(stars) AS stars"))
 
@@ -47,9 +53,9 @@ def _newest_rankings(rows: DataFrame) -> DataFrame:
 
 # Counts only grow, so of two stored totals the larger one is the newer.
 LIVE_HISTOGRAM = KeyedTable("live_histogram", _newest_histograms)
-LOW_BUDGET_TALLY = KeyedTable("low_budget_tally", lambda rows: dedupe_keep_last(rows, ["kaggle_id"], ["votes"]))
 TRENDING = KeyedTable("trending_films", _newest_rankings)
 
+LOW_BUDGET_TALLY = KeyedTable("low_budget_tally", _add_tallies)
 DAILY_VOTES = KeyedTable("daily_votes", _add_days)
 DAILY_ARRIVALS = KeyedTable("daily_arrivals", _add_arrivals)
 
@@ -66,19 +72,30 @@ def tally_low_budget_films(
 ) -> StreamingQuery:
     """Keep a tally for the low-budget ones among `films`, which has one row per `kaggle_id`.
 
-    Votes are counted before the join, so a hot film reaches it as one row per batch.
+    A batch's votes are counted before the join, so a hot film reaches it as one row. The totals are
+    kept in the stored table: a join may skip partitions, whose stream state would then go unsaved.
     """
-    totals = (
-        feed.where(is_valid_vote())
-        .groupBy(F.col("movie_id").alias("kaggle_id"))
-        .agg(
-            F.count("*").alias("votes"),
-            F.avg("rating").alias("mean_rating"),
-            epoch_to_timestamp(F.max("rated_epoch")).alias("last_rated_at"),
+    low_budget = films.where(is_low_budget()).select("kaggle_id", "title", "budget")
+
+    def write(commit: Commit, votes: DataFrame) -> None:
+        totals = votes.groupBy(F.col("movie_id").alias("kaggle_id")).agg(
+            F.expr("count(*) AS votes"), F.expr("sum(rating) AS stars"), F.expr("max(rated_epoch) AS last_epoch")
         )
+        LOW_BUDGET_TALLY.merge(commit, low_budget.join(totals, "kaggle_id"), combined=True)
+
+    return start_stream(feed.where(is_valid_vote()), store, LOW_BUDGET_TALLY.name, write, every)
+
+
+def low_budget_tally(snapshot: Snapshot) -> DataFrame:
+    """The stored tally with each film's mean rating and the time of its last vote."""
+    return LOW_BUDGET_TALLY.read(snapshot).select(
+        "kaggle_id",
+        "title",
+        "budget",
+        "votes",
+        F.expr("stars / votes AS mean_rating"),
+        epoch_to_timestamp(F.col("last_epoch")).alias("last_rated_at"),
     )
-    tally = films.where(is_low_budget()).select("kaggle_id", "title", "budget").join(totals, "kaggle_id")
-    return start_stream(tally, store, LOW_BUDGET_TALLY.name, partial(LOW_BUDGET_TALLY.merge, combined=True), every)
 
 
 def count_daily_votes(
@@ -138,7 +155,7 @@ def stream_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_low_budget_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live tally of low-budget films at the end of the feed."""
     films = checkpoint(unique_films(spark, data_dir, "title", "budget"))
-    return LOW_BUDGET_TALLY.read(backfill_feed(spark, data_dir, partial(tally_low_budget_films, films=films)))
+    return low_budget_tally(backfill_feed(spark, data_dir, partial(tally_low_budget_films, films=films)))
 
 
 def stream_daily_votes(spark: SparkSession, data_dir: str) -> DataFrame:

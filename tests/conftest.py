@@ -18,8 +18,6 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             "spark.default.parallelism": "2",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

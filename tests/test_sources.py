@@ -93,7 +93,7 @@ def test_an_overlong_catalog_record_stops_the_scan(spark, tmp_path):
 
 
 def test_ratings_columns_are_found_by_name(spark, tmp_path):
-    path = write(tmp_path, "ratings.csv", "rating,note,timestamp,movieId,userId\n4.5,x,9,2,1\nNA,,,,\n")
+    path = write(tmp_path, "ratings.csv", 'rating,note,timestamp,movieId,userId\n4.5,x,9,2,"1"\nNA,,"",,\n')
     assert rows_of(scan_ratings_csv(spark, path)) == [(None, None, None, None), (1, 2, 4.5, 9)]
 
 

@@ -16,9 +16,9 @@ from reelmill.sinks.folder import FolderStore
 from reelmill.sources.replay import replay_files
 from reelmill.sources.tables import read_table
 from reelmill.streaming import audience, changes, landing, tallies
-from reelmill.streaming.runner import stream_table, stream_whole_files
+from reelmill.streaming.runner import backfill_feed, stream_table, stream_whole_files
 from reelmill.workspace import checkpoint
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, expected_rows, rows_of, settings
 
 
 class UnluckyStore(FolderStore):
@@ -73,7 +73,16 @@ def test_stream_survives_stops_and_disorder(spark, odd_dir, tmp_path, name, tabl
 def test_the_low_budget_tally_survives_stops_and_disorder(spark, odd_dir, tmp_path):
     job = partial(tallies.tally_low_budget_films, films=checkpoint(unique_films(spark, odd_dir, "title", "budget")))
     store = run_with_stops(spark, odd_dir, tmp_path, "rating_feed", job)
-    assert_matches_sql(tallies.LOW_BUDGET_TALLY.read(store.snapshot()), odd_dir, "stream_low_budget_votes")
+    assert_matches_sql(tallies.low_budget_tally(store.snapshot()), odd_dir, "stream_low_budget_votes")
+
+
+@pytest.mark.parametrize("film_count", [0, 1])
+def test_the_low_budget_tally_needs_no_film_in_every_partition(spark, odd_dir, film_count):
+    films = checkpoint(spark.range(film_count).selectExpr("id AS kaggle_id", "'Kiln' AS title", "1e6 AS budget"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stored = backfill_feed(spark, odd_dir, partial(tallies.tally_low_budget_films, films=films))
+    votes = sum(row[1] == 0 for row in expected_rows(odd_dir, "valid_feed"))
+    assert rows_of(tallies.low_budget_tally(stored).select("votes")) == [(votes,)] * film_count
 
 
 def test_every_vote_is_counted_or_set_aside_exactly_once(spark, odd_dir, tmp_path):
