@@ -21,6 +21,12 @@ def split_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 
 
+def is_well_quoted(record: Column) -> Column:
+    """Whether each field of a record stands wholly in quotes or has none."""
+    field = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+    return record.rlike(rf"\A{field}(?:,{field})*+\z")
+
+
 def strip_quotes(field: Column) -> Column:
     """Remove one pair of enclosing double quotes."""
     return F.when(field.like('"%"'), field.substr(F.lit(2), F.length(field) - 2)).otherwise(field)
@@ -30,3 +36,8 @@ def field_value(field: Column) -> Column:
     """The text that a field stands for. An empty field, quoted or not, is null."""
     unescaped = F.replace(strip_quotes(field), F.lit('""'), F.lit('"'))
     return empty_to_null(F.when(field.startswith('"'), unescaped).otherwise(field))
+
+
+def pick_fields(fields: Column, positions: Column) -> Column:
+    """The values of the fields at some positions, counted from 1; null beyond the end of a short record."""
+    return F.transform(positions, lambda position: field_value(F.try_element_at(fields, position)))

@@ -1,4 +1,4 @@
-"""Helpers that keep expression trees small."""
+"""General helpers for building expressions."""
 
 import json
 from collections.abc import Callable, Iterable
@@ -15,3 +15,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def constant_array(values: Iterable, element_type: str = "string") -> Column:
     """A literal array, sent to the JVM as one text where `lit` would make a call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def holds(condition: Column, complaint: Column) -> Column:
+    """A filter that keeps every row but stops the job where the condition fails. As a column it could be pruned."""
+    return F.assert_true(condition, complaint).isNull()

@@ -81,8 +81,9 @@ def with_totals_before(df: DataFrame, order_by: Sequence[str | Column], **weight
 def with_running(sliced: DataFrame, groups: Sequence[str], **columns: Running) -> DataFrame:
     """Add running aggregates within groups, whose keys must not be null.
 
-    `sliced` comes from `sort_into_slices`, ordered by the groups and then by the order within
-    them. It may have been filtered since. A sum over no rows is 0; a minimum or maximum is null.
+    `SLICE` and then `POSITION` must give the order within each group, as they do after
+    `sort_into_slices` by the groups and that order. Rows may have been filtered out since. A sum
+    over no rows is 0; a minimum or maximum is null.
     """
 
     def over(value: Column, running: Running, partition: Sequence[str], order: str) -> Column:

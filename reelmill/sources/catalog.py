@@ -1,13 +1,15 @@
 """The film catalog: headed CSV whose quoted fields hold commas, quotes and line breaks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.functions.csv_text import field_value, split_fields, split_records
-from reelmill.functions.expressions import constant_array
+from reelmill.functions.csv_text import field_value, pick_fields, split_fields, split_records
+from reelmill.functions.expressions import constant_array, holds
 from reelmill.operators.columns import quoted, require_columns, with_computed_once
 from reelmill.schemas import CATALOG_COLUMNS
-from reelmill.sources.text_files import require_input
+from reelmill.sources.text_files import has_file_above, read_csv_records, require_input
 
 CSV_DIALECT = {
     "header": True,
@@ -17,25 +19,50 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark's reader gives a file with quoted line breaks to one task. Beyond this size, splitting it pays.
+SPLIT_ABOVE_BYTES = 1024**3
+
+
+def _fits(record: Column, header: Sequence[str]) -> Column:
+    complaint = F.concat(F.lit("a catalog record has too many fields: "), record)
+    return holds(record.isNull() | (F.size(split_fields(record)) <= len(header)), complaint)
+
+
+def _as_columns(df: DataFrame, keep: str, values: Column) -> DataFrame:
+    columns = [f"picked[{index}] AS {name}" for index, name in enumerate(CATALOG_COLUMNS)]
+    return df.withColumn("picked", values).selectExpr(keep, *columns)
 
-def scan_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
+
+def _read_by_file(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    schema = ", ".join(f"{quoted(name)} string" for name in [*header, "_misfit"])
+    rows = spark.read.options(**CSV_DIALECT).csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord="_misfit")
+    return rows.where(_fits(F.col("_misfit"), header)).selectExpr(
+        "struct(_metadata.file_path AS file, monotonically_increasing_id() AS record) AS row_no", *CATALOG_COLUMNS
+    )
+
+
+def _read_by_split(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    record = F.col("record")
+    is_header = F.transform(split_fields(record), field_value) == constant_array(header)
+    # False for a file's first line, once that has been checked.
+    is_data = F.when(F.col("line_no") == 0, ~holds(is_header, F.expr("file || ' has another header'"))).otherwise(True)
+    records = read_csv_records(spark, path).where(is_data & _fits(record, header))
+    positions = constant_array([header.index(name) + 1 for name in CATALOG_COLUMNS], "int")
+    split = records.withColumns({"row_no": F.expr("struct(file, line_no AS record)"), "fields": split_fields(record)})
+    return _as_columns(split, "row_no", pick_fields(F.col("fields"), positions))
+
+
+def scan_catalog_csv(spark: SparkSession, path: str, split_above: int = SPLIT_ABOVE_BYTES) -> DataFrame:
     """Read a full catalog as text, with a `row_no` that sorts in file order.
 
     Columns are found by name, and all part files must have the same header. A short record is
-    padded with nulls; an overlong one stops the job. Line breaks inside fields make a file
-    unsplittable, so a large catalog should come as many part files.
+    padded with nulls; an overlong one stops the job. If a file is larger than `split_above` bytes,
+    the files are split between tasks, and a stray quote stops the job as well.
     """
     require_input(spark, path, "catalog")
-    header = spark.read.options(**CSV_DIALECT).csv(path).columns
+    header = spark.read.csv(path, header=True, escape='"').columns
     require_columns(header, CATALOG_COLUMNS, "the catalog")
-    schema = ", ".join(f"{quoted(name)} string" for name in [*header, "_misfit"])
-    rows = spark.read.options(**CSV_DIALECT).csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord="_misfit")
-    misfit = F.col("_misfit")
-    fits = misfit.isNull() | (F.size(split_fields(misfit)) <= len(header))
-    checked = rows.where(F.assert_true(fits, F.expr("'a catalog record has too many fields: ' || _misfit")).isNull())
-    return checked.selectExpr(
-        "struct(_metadata.file_path AS file, monotonically_increasing_id() AS record) AS row_no", *CATALOG_COLUMNS
-    )
+    return (_read_by_split if has_file_above(spark, path, split_above) else _read_by_file)(spark, path, header)
 
 
 def split_catalog_files(catalog_files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -64,10 +91,5 @@ def split_catalog_files(catalog_files: DataFrame) -> tuple[DataFrame, DataFrame]
         "reason",
         F.expr("CASE WHEN NOT accepted THEN 'missing_column' WHEN size(fields) > width THEN 'too_many_fields' END"),
     )
-    picked = F.transform("positions", lambda position: field_value(F.try_element_at("fields", position)))
-    rows = (
-        checked.where("reason IS NULL")
-        .select("file_name", picked.alias("picked"))
-        .selectExpr("file_name", *(f"picked[{index}] AS {name}" for index, name in enumerate(CATALOG_COLUMNS)))
-    )
+    rows = _as_columns(checked.where("reason IS NULL"), "file_name", pick_fields(F.col("fields"), F.col("positions")))
     return rows, checked.where("reason IS NOT NULL").select("file_name", "raw_text", "reason")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill import files
+from reelmill.functions.expressions import holds
 from reelmill.functions.json_text import array_elements, object_flags, parse_record
 from reelmill.operators.columns import with_computed_once
 from reelmill.operators.partitioning import TEXT_SPLIT_BYTES, spread_small_scan
@@ -74,8 +75,7 @@ def scan_json_records(spark: SparkSession, path: str, layout: str = "lines") ->
         return spread_small_scan(lines, ["record_no"], files.size(spark, path), TEXT_SPLIT_BYTES)
     elements = scrape_elements(read_whole_files(spark, path))
     complaint = F.expr("file_name || ' is not a complete JSON array'")
-    is_complete = F.assert_true(F.isnotnull("element_no"), complaint)
-    records = elements.where(is_complete.isNull()).selectExpr(
+    records = elements.where(holds(F.isnotnull("element_no"), complaint)).selectExpr(
         "struct(file_name, element_no) AS record_no", "if(reason IS NULL, record_json, NULL) AS record_json"
     )
     return records.repartition("record_no")

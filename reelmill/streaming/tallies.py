@@ -125,23 +125,27 @@ def daily_votes(snapshot: Snapshot) -> DataFrame:
     return DAILY_VOTES.read(snapshot).selectExpr("movie_id", "vote_day", "votes", "stars / votes AS mean_rating")
 
 
+def _affected_windows(commit: Commit) -> DataFrame:
+    """Votes per film in all the windows that hold a day of the batch just merged."""
+    reach, day = TRENDING_DAYS - 1, F.col("received_on")
+    span = DAILY_ARRIVALS.changes(commit).agg(F.unix_date(F.min(day)) - reach, F.unix_date(F.max(day))).first()
+    first_window, last_window = (F.date_from_unix_date(F.lit(bound)) for bound in span)
+    return (
+        DAILY_ARRIVALS.read(commit, only=day.between(first_window, last_window + reach))
+        .withColumn("days_before", F.explode(F.sequence(F.lit(0), F.lit(reach))))
+        .withColumn("window_start", F.date_sub(day, "days_before"))
+        .where(F.col("window_start").between(first_window, last_window))
+        .groupBy("window_start", "movie_id")
+        .agg(F.sum("votes").alias("votes"))
+    )
+
+
 def rank_trending_films(feed: DataFrame, store: FolderStore, every: str | None = None) -> StreamingQuery:
     """Keep the most voted films of every sliding week. A batch ranks only the weeks around its own days again."""
 
     def write(commit: Commit, arrivals: DataFrame) -> None:
-        reach, day = TRENDING_DAYS - 1, F.col("received_on")
         DAILY_ARRIVALS.merge(commit, arrivals)
-        span = DAILY_ARRIVALS.changes(commit).agg(F.min(day) - reach, F.max(day), F.max(day) + reach).first()
-        first_window, last_window, last_day = (F.lit(bound).cast("date") for bound in span)
-        counts = (
-            DAILY_ARRIVALS.read(commit, only=day.between(first_window, last_day))
-            .withColumn("days_before", F.explode(F.sequence(F.lit(0), F.lit(reach))))
-            .withColumn("window_start", F.date_sub(day, "days_before"))
-            .where(F.col("window_start").between(first_window, last_window))
-            .groupBy("window_start", "movie_id")
-            .agg(F.sum("votes").alias("votes"))
-        )
-        TRENDING.merge(commit, _rank_windows(counts), combined=True)
+        TRENDING.merge(commit, _rank_windows(_affected_windows(commit)), combined=True)
 
     arrivals = feed.where(is_valid_vote()).selectExpr("date(received_at) AS received_on", "movie_id", "1 AS votes")
     return start_stream(arrivals, store, TRENDING.name, write, every)

@@ -1,6 +1,7 @@
 """Every query that has an SQL statement, against that statement, on the sample tables and the odd ones."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 
@@ -59,5 +60,11 @@ def test_query_takes_empty_tables(spark, tmp_path, name):
     assert_matches_sql(QUERIES[name](spark, folder), folder, name)
 
 
+@pytest.mark.parametrize("name", ["late_votes_report", "stream_trending_films"])
+def test_query_takes_arrivals_at_both_ends_of_the_calendar(spark, tmp_path, name):
+    folder = write_tables(tmp_path, rating_feed=[(1, 2, 3.0, 4, datetime(year, 2, 1)) for year in (1, 1960, 9999)])
+    assert_matches_sql(QUERIES[name](spark, folder), folder, name)
+
+
 def test_every_query_says_what_it_is_for():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []

@@ -10,12 +10,12 @@ import pytest
 from reelmill.errors import MissingColumnError, MissingInputError
 from reelmill.plans.deliveries import scans
 from reelmill.schemas import CATALOG_COLUMNS
-from reelmill.sources.catalog import scan_catalog_csv
+from reelmill.sources.catalog import SPLIT_ABOVE_BYTES, scan_catalog_csv
 from reelmill.sources.ratings import scan_ratings_csv
 from reelmill.sources.replay import write_catalog_csv
 from reelmill.sources.scrape import scan_json_records
 from reelmill.sources.tables import read_table
-from reelmill.sources.text_files import read_numbered_lines, read_whole_files
+from reelmill.sources.text_files import read_csv_records, read_numbered_lines, read_whole_files
 from tests.support import assert_same_rows, rows_of, run_sql, settings
 
 HEADER = ",".join(CATALOG_COLUMNS)
@@ -74,22 +74,50 @@ def test_catalog_files_are_read_as_a_csv_parser_reads_them(spark, data_dir, stor
         assert_same_rows(listed.select("file_name", "reason"), rejects)
 
 
-def test_the_catalog_survives_being_written_and_read_as_csv(spark, data_dir, tmp_path):
-    catalog = read_table(spark, data_dir, "film_catalog")
-    write_catalog_csv(catalog, str(tmp_path / "csv"))
-    expected = [tuple(value or None for value in row) for row in catalog.drop("row_no").collect()]
-    assert_same_rows(scan_catalog_csv(spark, str(tmp_path / "csv")).drop("row_no"), expected)
+by_file_and_by_split = pytest.mark.parametrize("split_above", [SPLIT_ABOVE_BYTES, 0])
 
 
-def test_catalog_columns_are_found_by_name_and_short_records_padded(spark, tmp_path):
-    path = write(tmp_path, "catalog.csv", f'\ufeff{",".join(reversed(CATALOG_COLUMNS))},homepage\r\n12,"7,5"\r\n')
-    assert rows_of(scan_catalog_csv(spark, path).select("vote_count", "vote_average", "adult")) == [("12", "7,5", None)]
+@by_file_and_by_split
+def test_the_catalog_survives_being_written_and_read_as_csv(spark, data_dir, tmp_path, split_above):
+    catalog = read_table(spark, data_dir, "film_catalog").coalesce(1).sortWithinPartitions("row_no")
+    write_catalog_csv(catalog, str(tmp_path / "csv"))
+    expected = [tuple(value or None for value in row[1:]) for row in catalog.collect()]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        assert [row[1:] for row in rows_of(scan_catalog_csv(spark, str(tmp_path / "csv"), split_above))] == expected
+
+
+@by_file_and_by_split
+def test_catalog_columns_are_found_by_name_and_short_records_padded(spark, tmp_path, split_above):
+    path = write(tmp_path, "catalog.csv", f'\ufeff{",".join(reversed(CATALOG_COLUMNS))},homepage\r\n\r\n12,"7,5"\r\n')
+    rows = scan_catalog_csv(spark, path, split_above).select("vote_count", "vote_average", "adult")
+    assert rows_of(rows) == [("12", "7,5", None)]
+
+
+@by_file_and_by_split
+@pytest.mark.parametrize(
+    ("content", "cause"),
+    [(f'{HEADER}\n"two\nlines"{",x" * 21}\n', "too many fields"), (HEADER.replace("adult", "age"), "spoiled.csv")],
+    ids=["overlong record", "other header"],
+)
+def test_a_misfit_in_one_catalog_file_stops_the_scan(spark, tmp_path, split_above, content, cause):
+    write(tmp_path, "sound.csv", f"{HEADER}\n{'x' * 500}\n")
+    write(tmp_path, "spoiled.csv", content)
+    with pytest.raises(Exception, match=cause):
+        scan_catalog_csv(spark, str(tmp_path), split_above).select("id").collect()
+
+
+def test_a_record_may_span_many_splits(spark, tmp_path):
+    records = ["a,b", '1,"' + 'a ""long"" line\r\n\n' * 300 + '"', '"x\ny","z\n"', "2,"]
+    path = write(tmp_path, "long.csv", "\r\n".join(records))
+    with settings(spark, TINY_SPLITS):
+        assert [record for *_, record in rows_of(read_csv_records(spark, path))] == records
 
 
-def test_an_overlong_catalog_record_stops_the_scan(spark, tmp_path):
-    path = write(tmp_path, "catalog.csv", f'{HEADER}\n"two\nlines"{",x" * 21}\n')
-    with pytest.raises(Exception, match="too many fields"):
-        scan_catalog_csv(spark, path).select("id").collect()
+@pytest.mark.parametrize("most_lines", [2, 100])
+def test_a_stray_quote_stops_a_split_scan(spark, tmp_path, most_lines):
+    path = write(tmp_path, "stray.csv", 'a,b\n5" disk,1\nx,2\ny,3\n7" disk,4\n')
+    with pytest.raises(Exception, match="broken quoting in .*stray.csv near line 2"):
+        read_csv_records(spark, path, most_lines).count()
 
 
 def test_ratings_columns_are_found_by_name(spark, tmp_path):
