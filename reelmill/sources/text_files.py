@@ -67,13 +67,6 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("file_name", "line + shift + 1 AS line_no", "line_text")
 
 
-def has_file_above(spark: SparkSession, path: str, size: int) -> bool:
-    """Whether any one file of an input is larger than `size` bytes. No content is read."""
-    if files.size(spark, path) <= size:
-        return False
-    return not spark.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
-
-
 def read_csv_records(spark: SparkSession, path: str, most_lines: int = 10_000) -> DataFrame:
     """`file`, `line_no` from 0 and `record` for CSV with quoted line breaks, with large files split between tasks.
 

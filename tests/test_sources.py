@@ -10,7 +10,7 @@ import pytest
 from reelmill.errors import MissingColumnError, MissingInputError
 from reelmill.plans.deliveries import scans
 from reelmill.schemas import CATALOG_COLUMNS
-from reelmill.sources.catalog import SPLIT_ABOVE_BYTES, scan_catalog_csv
+from reelmill.sources.catalog import scan_catalog_csv
 from reelmill.sources.ratings import scan_ratings_csv
 from reelmill.sources.replay import write_catalog_csv
 from reelmill.sources.scrape import scan_json_records
@@ -74,22 +74,22 @@ def test_catalog_files_are_read_as_a_csv_parser_reads_them(spark, data_dir, stor
         assert_same_rows(listed.select("file_name", "reason"), rejects)
 
 
-by_file_and_by_split = pytest.mark.parametrize("split_above", [SPLIT_ABOVE_BYTES, 0])
+by_file_and_by_split = pytest.mark.parametrize("split", [False, True])
 
 
 @by_file_and_by_split
-def test_the_catalog_survives_being_written_and_read_as_csv(spark, data_dir, tmp_path, split_above):
+def test_the_catalog_survives_being_written_and_read_as_csv(spark, data_dir, tmp_path, split):
     catalog = read_table(spark, data_dir, "film_catalog").coalesce(1).sortWithinPartitions("row_no")
     write_catalog_csv(catalog, str(tmp_path / "csv"))
     expected = [tuple(value or None for value in row[1:]) for row in catalog.collect()]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
-        assert [row[1:] for row in rows_of(scan_catalog_csv(spark, str(tmp_path / "csv"), split_above))] == expected
+        assert [row[1:] for row in rows_of(scan_catalog_csv(spark, str(tmp_path / "csv"), split))] == expected
 
 
 @by_file_and_by_split
-def test_catalog_columns_are_found_by_name_and_short_records_padded(spark, tmp_path, split_above):
+def test_catalog_columns_are_found_by_name_and_short_records_padded(spark, tmp_path, split):
     path = write(tmp_path, "catalog.csv", f'\ufeff{",".join(reversed(CATALOG_COLUMNS))},homepage\r\n\r\n12,"7,5"\r\n')
-    rows = scan_catalog_csv(spark, path, split_above).select("vote_count", "vote_average", "adult")
+    rows = scan_catalog_csv(spark, path, split).select("vote_count", "vote_average", "adult")
     assert rows_of(rows) == [("12", "7,5", None)]
 
 
@@ -99,11 +99,22 @@ def test_catalog_columns_are_found_by_name_and_short_records_padded(spark, tmp_p
     [(f'{HEADER}\n"two\nlines"{",x" * 21}\n', "too many fields"), (HEADER.replace("adult", "age"), "spoiled.csv")],
     ids=["overlong record", "other header"],
 )
-def test_a_misfit_in_one_catalog_file_stops_the_scan(spark, tmp_path, split_above, content, cause):
+def test_a_misfit_in_one_catalog_file_stops_the_scan(spark, tmp_path, split, content, cause):
     write(tmp_path, "sound.csv", f"{HEADER}\n{'x' * 500}\n")
     write(tmp_path, "spoiled.csv", content)
     with pytest.raises(Exception, match=cause):
-        scan_catalog_csv(spark, str(tmp_path), split_above).select("id").collect()
+        scan_catalog_csv(spark, str(tmp_path), split).select("id").collect()
+
+
+@pytest.mark.parametrize(("records_per_file", "is_split"), [([900, 1, 1], True), ([300, 300, 300], False)])
+def test_only_an_outsized_file_makes_the_scan_split(spark, tmp_path, monkeypatch, records_per_file, is_split):
+    monkeypatch.setattr("reelmill.sources.catalog._LEAST_SPLIT_BYTES", 100)
+    monkeypatch.setattr("reelmill.sources.catalog._SPLIT_COST", spark.sparkContext.defaultParallelism // 2)
+    for number, records in enumerate(records_per_file):
+        write(tmp_path, f"{number}.csv", HEADER + "\nFalse" * records)
+    scan = scan_catalog_csv(spark, str(tmp_path))
+    assert scan.count() == sum(records_per_file)
+    assert all(name.endswith(".parquet" if is_split else ".csv") for name in scan.inputFiles())
 
 
 def test_a_record_may_span_many_splits(spark, tmp_path):
