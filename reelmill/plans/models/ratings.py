@@ -57,9 +57,9 @@ def bias_adjusted_ratings(
     latest: DataFrame, sweeps: int = 10, film_damping: float = 25, user_damping: float = 10
 ) -> DataFrame:
     """Each film's plain mean, and its rating once generous and harsh users are allowed for."""
-    votes, totals = stage_with_totals(
-        latest.select("user_id", "movie_id", "rating"), mean=F.expr("zeroifnull(avg(rating))")
-    )
+    # With a user's votes side by side, every sweep shuffles about one row per user instead of one per vote.
+    by_user = latest.select("user_id", "movie_id", "rating").hint("rebalance", "user_id")
+    votes, totals = stage_with_totals(by_user, mean=F.expr("zeroifnull(avg(rating))"))
     films, _ = fit_offsets(votes, totals["mean"], sweeps, film_damping, user_damping)
     adjusted = (F.col("offset") + totals["mean"]).alias("adjusted_rating")
     return films.table.select("movie_id", "votes", "mean_rating", adjusted)
