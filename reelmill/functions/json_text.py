@@ -35,7 +35,11 @@ def _keep_last_values(record: Column) -> Column:
 
 
 def parse_record(text: Column) -> Column:
-    """The record in a text that is one complete JSON object, else null. A repeated key keeps its last value."""
+    """The record in a text that is one complete JSON object, else null.
+
+    A repeated key keeps its last value. Inside a nested object that takes the session setting
+    `spark.sql.variant.allowDuplicateKeys`; without it such a text gives null.
+    """
     return let(
         _parse_then(text, f'{{"{_END}":0}}', "map<string,variant>"),
         lambda pair: F.when(F.map_contains_key(F.get(pair, 1), _END), _keep_last_values(pair[0])),

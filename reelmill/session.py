@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. The library itself works in any session."""
+"""The Spark session that the command line uses. The library changes no setting of a session it is given."""
 
 from __future__ import annotations
 

@@ -57,15 +57,7 @@ KEYS = {
     NAMES,
 )
 TITLES = [
-    "The Kiln",
-    "the kiln (film)",
-    " The Kiln (1996 film) ",
-    "Thé Kiln",
-    "Kiln ٢",
-    "(film)",
-    "?!",
-    "Rook",
-    "ROOK.",
+    "The Kiln", "the kiln (film)", " The Kiln (1996 film) ", "Thé Kiln", "Kiln ٢", "(film)", "?!", "Rook", "ROOK.",
     None,
 ]
 BROKEN_RECORDS = [
@@ -84,15 +76,7 @@ CATALOG_VALUES = {
     "revenue": [None, "n/a", "0.0", "-0.0", ".5", "5.", "1E3", "1e999", "Infinity", "1.5d", "0x10", "$4"],
     "runtime": [None, " nan ", "0", "95 min"],
     "release_date": [
-        None,
-        "null",
-        "1964-12-31",
-        "1965-01-01",
-        " 2001-02-03 ",
-        "2023-02-30",
-        "2001-2-3",
-        "0000-01-01",
-        "2001",
+        None, "null", "1964-12-31", "1965-01-01", " 2001-02-03 ", "2023-02-30", "2001-2-3", "0000-01-01", "2001",
     ],
     "popularity": [None, "NaN", "2e-06", "-1", "3,75"],
     "vote_average": [None, "NULL", "7/10"],

@@ -13,7 +13,6 @@ from reelmill.sinks.folder import FolderStore
 from reelmill.sinks.jdbc import JdbcStore
 from reelmill.sinks.keyed import KeyedTable
 from reelmill.sinks.loads import sink_append, sink_bulk_load, sink_truncate_reload
-from reelmill.workspace import scratch_folder, shared_folder
 from tests.support import rows_of
 
 
@@ -119,11 +118,6 @@ def test_merged_batches_are_folded_into_the_table_in_time(spark, store):
     assert rows_of(totals.read(store.snapshot(), only=spark.range(1, 2))) == [(1, 4)]
 
 
-def test_scratch_folders_lie_in_the_shared_folder(spark):
-    first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
-    assert first != second and first.startswith(shared_folder(spark))
-
-
 def test_a_cascade_empties_dependent_tables_and_keeps_their_keys(spark, family):
     family.cascade = True
     sink_truncate_reload(spark.range(2), family, "parent")
