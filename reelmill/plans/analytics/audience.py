@@ -60,10 +60,19 @@ def estimated_voters(votes: DataFrame) -> DataFrame:
     return films.agg(F.count("*").alias("votes"), F.least(voters, F.count("*")).alias("voters"))
 
 
-def most_voted(votes: DataFrame, least_share: float = 0.0015) -> DataFrame:
-    """Films with at least about `least_share` of all votes, from one frequent-items sketch per task."""
-    sketch = votes.where("movie_id IS NOT NULL").selectExpr(
-        f"approx_top_k(movie_id, {_TRACKED_FILMS}, {_TRACKED_FILMS}) AS films", "count(*) AS total_votes"
+def most_voted(votes: DataFrame, least_share: float = 0.0015, fan_in: int = 1024) -> DataFrame:
+    """Films with at least about `least_share` of all votes, from one frequent-items sketch per task.
+
+    The sketches are merged in groups of `fan_in` first, so that no task has to read them all.
+    """
+    groups = votes.where("movie_id IS NOT NULL").withColumn("tasks", F.expr(f"spark_partition_id() div {fan_in}"))
+    merged = groups.groupBy("tasks").agg(
+        F.expr(f"approx_top_k_accumulate(movie_id, {_TRACKED_FILMS}) AS sketch"), F.expr("count(*) AS votes")
+    )
+    # Grouping by a constant gives no row for no votes; Spark cannot combine zero sketches.
+    sketch = merged.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_FILMS}), {_TRACKED_FILMS}) AS films"),
+        F.expr("sum(votes) AS total_votes"),
     )
     films = sketch.selectExpr("inline(films) AS (movie_id, estimated_votes)", "total_votes")
     return films.where(F.col("estimated_votes") >= least_share * F.col("total_votes"))

@@ -48,12 +48,12 @@ def popular_low_budget_films(films: DataFrame) -> DataFrame:
 
 
 def money_percentiles(films: DataFrame) -> DataFrame:
-    """Budget and revenue percentiles per decade, from mergeable sketches with a rank error of 0.01%."""
+    """Budget and revenue percentiles per decade, from mergeable sketches with a rank error of 0.1%."""
     amounts = films.select(
         decade_of(F.col("release_date")).alias("decade"),
         F.expr("stack(2, 'budget', budget, 'revenue', revenue) AS (metric, amount)"),
     ).where("amount > 0 AND decade IS NOT NULL")
-    estimates = F.percentile_approx("amount", [percentile / 100 for percentile in PERCENTILES], accuracy=10_000)
+    estimates = F.percentile_approx("amount", [percentile / 100 for percentile in PERCENTILES], accuracy=1000)
     groups = amounts.groupBy("metric", "decade").agg(F.count("*").alias("films"), estimates.alias("estimates"))
     unfolded = groups.select("*", F.explode(F.map_from_arrays(constant_array(PERCENTILES, "int"), "estimates")))
     return unfolded.selectExpr("metric", "decade", "key AS percentile", "films", "value AS estimate")

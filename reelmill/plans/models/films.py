@@ -34,7 +34,7 @@ def _predict(
     and median; without training films these, and every prediction, are `untrained`.
     """
     films, training = checkpoint_with_totals(
-        films, mean=F.avg("target"), median=F.percentile_approx("target", 0.5), signal=F.avg("signal")
+        films, mean=F.avg("target"), median=F.percentile_approx("target", 0.5, 1000), signal=F.avg("signal")
     )
     if training["mean"] is None:
         constant = F.lit(untrained).alias("prediction")

@@ -9,7 +9,7 @@ from reelmill.plans.analytics.audience import (
     estimated_voters,
     most_voted,
 )
-from reelmill.plans.analytics.budgets import PERCENTILES, approx_budget_quantiles
+from reelmill.plans.analytics.budgets import PERCENTILES, approx_budget_quantiles, money_percentiles
 from reelmill.plans.ratings.histograms import rating_histogram_open_scale
 from reelmill.sql import statement
 from tests.support import assert_same_rows, expected_rows, rows_of, run_sql
@@ -57,7 +57,20 @@ def test_the_most_voted_films_are_found(spark, data_dir):
 
 def test_the_most_voted_films_are_found_among_more_than_a_sketch_holds(spark):
     votes = spark.range(400_000).selectExpr("if(id % 4 = 0, -bigint(sqrt(id div 4 % 20000)), id) AS movie_id")
-    assert_heavy_hitters(rows_of(most_voted(votes)), Counter(votes.toArrow()["movie_id"].to_pylist()))
+    counts = Counter(votes.toArrow()["movie_id"].to_pylist())
+    assert_heavy_hitters(rows_of(most_voted(votes, fan_in=1)), counts)
+    assert_heavy_hitters(rows_of(most_voted(votes)), counts)
+
+
+def test_no_votes_give_no_most_voted_film(spark):
+    assert rows_of(most_voted(spark.range(9).selectExpr("if(id < 0, id, NULL) AS movie_id"))) == []
+
+
+def test_percentiles_of_groups_that_outgrow_their_sketch(spark):
+    films = spark.range(1, 200_001).selectExpr("DATE'2001-01-01' AS release_date", "double(id) AS budget")
+    estimates = rows_of(money_percentiles(films.selectExpr("*", "if(budget <= 700, budget, 0) AS revenue")))
+    assert len(estimates) == 2 * len(PERCENTILES)
+    assert all(abs(100 * estimate / size - percentile) < 0.5 for _, _, percentile, size, estimate in estimates)
 
 
 def test_percentiles_have_the_right_rank(spark, data_dir):
