@@ -101,10 +101,11 @@ def split_catalog(raw: DataFrame, keys: Sequence[str] = ("row_no",)) -> tuple[Da
 
 
 def stop_on_fault(rejects: DataFrame) -> None:
-    """Stop, naming column and value, if the rejects of `split_catalog` hold anything."""
-    fault = rejects.first()
-    if fault:
-        raise BadValueError(f"catalog column {fault.column_name} holds {fault.raw_value!r} ({fault.reason})")
+    """Stop if the rejects of `split_catalog` hold anything, naming a value for each faulty column and reason."""
+    kinds = rejects.groupBy("column_name", "reason").agg(F.min("raw_value"), F.count("*")).collect()
+    faults = [f"{name} holds {value!r} ({reason} in {rows} row(s))" for name, reason, value, rows in kinds]
+    if faults:
+        raise BadValueError(f"catalog column {', '.join(sorted(faults))}")
 
 
 def clean_catalog(raw: DataFrame, strict: bool = False) -> DataFrame:

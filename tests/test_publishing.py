@@ -79,6 +79,12 @@ def test_a_strict_refresh_stops_on_a_faulty_value(delivery, published):
     assert published.snapshot().tables == before
 
 
+def test_two_spoiled_inputs_are_both_named(delivery, store, tmp_path):
+    (tmp_path / "scrape").write_text('{"Director": "x", "imdb_link": "tt0000001"}\n')
+    with pytest.raises(RefreshFailed, match="^clean the catalog: .*release_date.*; clean the scrape: .*Box office"):
+        refresh(replace(delivery, scrape=str(tmp_path / "scrape")), store, strict=True)
+
+
 def test_a_backlog_goes_on_after_a_failed_delivery(delivery, published, store):
     failed, done = rows_of(refresh_attempts([("monday", delivery, True), ("tuesday", delivery, False)], store))
     assert failed[:4] == ("monday", False, 0, 0) and "catalog column" in failed[4]
