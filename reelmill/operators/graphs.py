@@ -23,7 +23,7 @@ def _leaders(links: DataFrame, level: int) -> DataFrame:
     """For each node the first of itself and its neighbours, in an order that is shuffled from level to level.
 
     On every other level a node with a single link follows that link whatever the order, which folds
-    a star at once. On all levels, the two ends of a lone link would swap places for ever.
+    a star at once. If it always did, the two ends of a lone link would swap places for ever.
     """
     choices = links.selectExpr("stack(4, node, node, node, other, other, node, other, other) AS (node, leader)")
     leader = f"min(struct(xxhash64(leader, {level}), leader)).leader" if level else "min(leader)"

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from reelmill.plans.models import films as film_models
 from reelmill.plans.models import ratings as rating_models
 from reelmill.plans.models.recommendations import film_recommendations, recommend
-from reelmill.plans.movies.table import movies_unique
+from reelmill.plans.movies.table import movies_unique, unique_films
 from reelmill.plans.ratings.votes import ratings_latest_votes
 from reelmill.schemas import VOTES
+from reelmill.sources.tables import read_table
 from reelmill.workspace import stage
 from tests.support import assert_same_rows, expected_rows, rows_of
 
@@ -118,13 +119,24 @@ def test_recommendations_equal_scoring_every_film_for_every_user(spark, odd_dir)
             scores[user].update(dict(neighbours[film]))
     expected = []
     for user, seen in rated.items():
-        ranked = sorted((-scores[user][film], -fans[film], film) for film in set(titles) - seen)
-        expected += [
-            (user, place, film, titles[film], -score / 1e6) for place, (score, _, film) in enumerate(ranked[:10], 1)
-        ]
+        affinity = {film: scores[user][film] / 1e6 for film in set(titles) - seen}
+        ranked = sorted((-fans[film] * (1 + 20 * affinity[film]), -fans[film], film) for film in affinity)
+        for place, (score, _, film) in enumerate(ranked[:10], 1):
+            expected.append((user, place, film, titles[film], affinity[film], -score))
     assert_same_rows(film_recommendations(spark, odd_dir), expected)
 
 
+def test_personal_lists_find_about_as_many_favourites_as_the_chart(spark, sample_dir):
+    films, votes = stage(unique_films(spark, sample_dir, "title")), read_table(spark, sample_dir, "ratings")
+    is_held_out = F.expr("pmod(xxhash64(user_id, movie_id), 5) = 0")
+    favourites = set(rows_of(votes.where(is_held_out & F.col("rating").between(4, 5)).select("user_id", "movie_id")))
+    chart, personal = (
+        set(rows_of(recommend(films, votes.where(~is_held_out), **options).select("user_id", "kaggle_id")))
+        for options in ({"boost": 0}, {})
+    )
+    assert personal != chart and len(personal & favourites) >= 0.9 * len(chart & favourites)
+
+
 def test_a_held_out_favourite_is_recommended_first(spark):
     def held_out(user: int) -> int:
         return user % 3 * 5 + user // 3 % 5
