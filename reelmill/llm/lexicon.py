@@ -45,6 +45,9 @@ SIGNS = {"@": "a", "$": "s", "!": "i"}
 
 STEM_MARK = "*"
 
+# The log odds that a text without any term is toxic.
+PRIOR = -4.0
+
 _DROPPED, _SPACE = 0, ord(" ")
 _PLAIN = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
 
@@ -104,7 +107,7 @@ class Lexicon:
     """`weights` of words, phrases and stems (`insult*`), and `exceptions`: phrases inside which none of them counts.
 
     A term's exposure grows with the logarithm of its count, and falls with the square root of the text's
-    length beyond about `pivot_words`. The score is 1 - exp(-sum of weight times exposure).
+    length beyond about `pivot_words`. Each term adds its weight times its exposure to the log odds.
     """
 
     weights: Mapping[str, float]
@@ -145,4 +148,5 @@ class Lexicon:
         return {term: (1 + math.log(count)) / length for term, count in counts.items()}
 
     def score(self, exposures: Mapping[str, float]) -> float:
-        return 1 - math.exp(-sum(self.weights[term] * exposure for term, exposure in exposures.items()))
+        evidence = sum(self.weights[term] * exposure for term, exposure in exposures.items())
+        return (1 + math.tanh((PRIOR + evidence) / 2)) / 2

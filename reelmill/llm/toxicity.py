@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm.batches import text_slices
-from reelmill.llm.lexicon import STEM_MARK, Folder, Lexicon
+from reelmill.llm.lexicon import PRIOR, STEM_MARK, Folder, Lexicon
 from reelmill.workspace import stage_with_totals
 
 # Common English abuse. One strong term flags a short text; a mild one, which has harmless senses, needs company.
@@ -33,11 +33,11 @@ EXCEPTIONS = (
     "trash can",
 )
 
-ENGLISH = Lexicon(dict.fromkeys(STRONG_TERMS, 1.0) | dict.fromkeys(MILD_TERMS, 0.3), EXCEPTIONS)
+ENGLISH = Lexicon(dict.fromkeys(STRONG_TERMS, 4.0) | dict.fromkeys(MILD_TERMS, 2.5), EXCEPTIONS)
 
 _STEM_LENGTHS, _LEAST_STEM_FORMS = (3, 4, 5, 6, 7), 4
 _LEAST_TOXIC_DOCUMENTS, _LEAST_ODDS_RATIO = 2, 5
-_FIT_STEPS, _PENALTY, _LEAST_WEIGHT = 60, 0.5, 0.05
+_FIT_STEPS, _FIT_RATE, _PENALTY, _LEAST_WEIGHT = 150, 0.2, 0.125, 0.2
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
@@ -98,24 +98,23 @@ def _exposures(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def _fit_weights(exposures: DataFrame, floors: dict[str, float]) -> dict[str, float]:
-    """The likeliest weights under a penalty on their sum, by expectation maximisation.
+    """Logistic regression with positive weights, by multiplicative steps, under a penalty on their sum and squares.
 
     The terms of a toxic example compete for the credit. A rare word that only happens to stand in one,
     however often that is copied, loses to the terms that also explain other examples.
     """
-    # Clean examples matter only through each term's total, so they are merged into one.
-    merged = exposures.groupBy(F.expr("if(toxic, doc_id, NULL) AS example"), "term").agg(F.sum("exposure").alias("sum"))
-    cells = merged.toArrow().sort_by([("example", "ascending"), ("term", "ascending")])
+    cells = exposures.toArrow().sort_by([("doc_id", "ascending"), ("term", "ascending")])
     term = pc.index_in(cells["term"], pa.array(floors, pa.string())).to_numpy()
-    exposure, toxic = cells["sum"].to_numpy(), cells["example"].is_valid().to_numpy()
-    totals = np.bincount(term, exposure, len(floors)) + _PENALTY
-    _, example = np.unique(cells["example"].drop_null().to_numpy(), return_inverse=True)
-    term, exposure, least = term[toxic], exposure[toxic], np.array(list(floors.values()))
+    _, example = np.unique(cells["doc_id"].to_numpy(), return_inverse=True)
+    exposure, toxic, least = cells["exposure"].to_numpy(), cells["toxic"].to_numpy(), np.array([*floors.values()])
 
-    weights = np.maximum(np.bincount(term, exposure, len(floors)) / totals, least)
+    weights = np.maximum(least, 1.0)
     for _ in range(_FIT_STEPS):
-        scores = -np.expm1(-np.bincount(example, weights[term] * exposure))
-        weights = np.maximum(weights * np.bincount(term, exposure / scores[example], len(floors)) / totals, least)
+        scores = (1 / (1 + np.exp(-PRIOR - np.bincount(example, weights[term] * exposure))))[example]
+        missed = np.bincount(term, exposure * toxic * (1 - scores), len(floors))
+        overrated = np.bincount(term, exposure * ~toxic * scores, len(floors))
+        pull = missed / (overrated + _PENALTY * (1 + weights))
+        weights = np.maximum(weights * np.clip(pull, 0.25, 4) ** _FIT_RATE, least)
     return {name: round(weight, 4) for name, weight in zip(floors, weights.tolist()) if weight >= _LEAST_WEIGHT}
 
 
