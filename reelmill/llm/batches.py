@@ -45,3 +45,8 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     begins = np.ones(len(values), bool)
     np.not_equal(values[1:], values[:-1], out=begins[1:])
     return np.flatnonzero(begins)
+
+
+def places_in_runs(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, 2 and so on within each of some consecutive runs."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
