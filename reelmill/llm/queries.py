@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.llm.bpe import decode_ids, encode_texts, load_vocabulary
+from reelmill.llm.jaccard import jaccard_join
 from reelmill.llm.licenses import scan_licenses
 from reelmill.llm.mixing import mix_sources
+from reelmill.llm.neighbours import nearest_neighbours
 from reelmill.llm.quality import BASE, apply_policy, quality_ledger
+from reelmill.llm.repeats import remove_repeats
 from reelmill.llm.secret_scan import BASE_RULES, find_secrets
 from reelmill.llm.toxicity import learn_lexicon, score_toxicity
 from reelmill.llm.urls import ALLOW, BLOCK, UrlRule, filter_urls
@@ -27,6 +30,17 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings, among all, for those whose id is a multiple of 20."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of exact and near copies."""
+    return jaccard_join(read_corpus(spark, data_dir)).components()
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a lexicon learnt without the labels of the `held_out` quarter."""
     docs = read_corpus(spark, data_dir)
@@ -48,6 +62,17 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in passages of 200 bytes that occur twice, with a digest of the rest."""
+    return remove_repeats(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measurements and failure bits, with the verdicts of the base and the standard policy."""
     ledger = apply_policy(quality_ledger(read_corpus(spark, data_dir).select("doc_id", "text")))
