@@ -21,12 +21,6 @@ def split_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 
 
-def is_well_quoted(record: Column) -> Column:
-    """Whether each field of a record stands wholly in quotes or has none."""
-    field = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-    return record.rlike(rf"\A{field}(?:,{field})*+\z")
-
-
 def strip_quotes(field: Column) -> Column:
     """Remove one pair of enclosing double quotes."""
     return F.when(field.like('"%"'), field.substr(F.lit(2), F.length(field) - 2)).otherwise(field)

@@ -1,40 +1,17 @@
 """The film catalog: headed CSV whose quoted fields hold commas, quotes and line breaks."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill import files
 from reelmill.functions.csv_text import field_value, pick_fields, split_fields, split_records
 from reelmill.functions.expressions import constant_array, holds
+from reelmill.functions.text import strip_carriage_return
 from reelmill.operators.columns import quoted, require_columns, with_computed_once
 from reelmill.schemas import CATALOG_COLUMNS
-from reelmill.sources.text_files import read_csv_records, require_input
-
-CSV_DIALECT = {
-    "header": True,
-    "multiLine": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-# Spark's reader gives a file with quoted line breaks to one task. Splitting it takes about 20 times the work.
-_SPLIT_COST = 20
-_LEAST_SPLIT_BYTES = 1024**3
-
+from reelmill.sources.split_records import CSV_RECORDS, read_records
+from reelmill.sources.text_files import require_input
 
-def _splitting_pays(spark: SparkSession, path: str) -> bool:
-    """Whether one task would need longer for the largest file than all cores need to split the whole input."""
-    total = files.size(spark, path)
-    limit = max(_LEAST_SPLIT_BYTES, _SPLIT_COST * total // spark.sparkContext.defaultParallelism)
-    return total > limit and not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()
-
-
-def _fits(record: Column, header: Sequence[str], label: str) -> Column:
-    complaint = F.format_string(f"the catalog record with {label} %s has too many fields: %s", label, record)
-    return holds(record.isNull() | (F.size(split_fields(record)) <= len(header)), complaint)
+CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _as_columns(df: DataFrame, keep: str, values: Column) -> DataFrame:
@@ -42,39 +19,27 @@ def _as_columns(df: DataFrame, keep: str, values: Column) -> DataFrame:
     return df.withColumn("picked", values).selectExpr(keep, *columns)
 
 
-def _read_by_file(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
-    schema = ", ".join(f"{quoted(name)} string" for name in [*header, "_misfit"])
-    rows = spark.read.options(**CSV_DIALECT).csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord="_misfit")
-    # Naming the id also keeps a real column in every scan; Spark refuses to read only the misfits.
-    return rows.where(_fits(F.col("_misfit"), header, "id")).selectExpr(
-        "struct(_metadata.file_path AS file, monotonically_increasing_id() AS record) AS row_no", *CATALOG_COLUMNS
-    )
-
-
-def _read_by_split(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
-    record = F.col("record")
-    is_header = F.transform(split_fields(record), field_value) == constant_array(header)
-    # False for a file's first line, once that has been checked.
-    is_data = F.when(F.col("line_no") == 0, ~holds(is_header, F.expr("file || ' has another header'"))).otherwise(True)
-    records = read_csv_records(spark, path).where(is_data & _fits(record, header, "line_no"))
-    positions = constant_array([header.index(name) + 1 for name in CATALOG_COLUMNS], "int")
-    split = records.withColumns({"row_no": F.expr("struct(file, line_no AS record)"), "fields": split_fields(record)})
-    return _as_columns(split, "row_no", pick_fields(F.col("fields"), positions))
-
-
-def scan_catalog_csv(spark: SparkSession, path: str, split: bool | None = None) -> DataFrame:
-    """Read a full catalog as text, with a `row_no` that sorts in file order.
+def scan_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a full catalog as text, with a `row_no` that sorts in file order. Tasks share large files.
 
     Columns are found by name, and all part files must have the same header. A short record is
-    padded with nulls; an overlong one stops the job. With `split`, which by default follows from
-    the sizes of the files and the cluster, tasks share each file and a stray quote stops the job too.
+    padded with nulls; an overlong one stops the job.
     """
     require_input(spark, path, "catalog")
     header = spark.read.csv(path, header=True, escape='"').columns
     require_columns(header, CATALOG_COLUMNS, "the catalog")
-    if split is None:
-        split = _splitting_pays(spark, path)
-    return (_read_by_split if split else _read_by_file)(spark, path, header)
+    record = strip_carriage_return(F.col("record"))
+    is_header = F.transform(split_fields(record), field_value) == constant_array(header)
+    # False for a file's first record, once that has been checked.
+    is_data = F.when(F.col("is_first"), ~holds(is_header, F.expr("place.file || ' has another header'"))).otherwise(True)
+
+    schema = ", ".join(f"{quoted(name)} string" for name in [*header, "_misfit"])
+    parsed = F.from_csv(record, schema, {**CSV_DIALECT, "columnNameOfCorruptRecord": "_misfit"})
+    rows = with_computed_once(read_records(spark, path, CSV_RECORDS).where(is_data), "row", parsed)
+    misfit = F.col("row._misfit")
+    complaint = F.format_string("a record in %s has too many fields: %s", "place.file", misfit)
+    fitting = rows.where(holds(misfit.isNull() | (F.size(split_fields(misfit)) <= len(header)), complaint))
+    return fitting.selectExpr("place AS row_no", *(f"row.{name}" for name in CATALOG_COLUMNS))
 
 
 def split_catalog_files(catalog_files: DataFrame) -> tuple[DataFrame, DataFrame]:

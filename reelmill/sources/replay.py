@@ -25,8 +25,8 @@ def write_scrape_lines(records: DataFrame, path: str) -> None:
 
 
 def write_catalog_csv(catalog: DataFrame, path: str) -> None:
-    """Headed CSV that `scan_catalog_csv` reads back unchanged, except that empty text becomes null."""
-    catalog.drop("row_no").write.options(**CSV_DIALECT).csv(path, quoteAll=True)
+    """Headed CSV, in `row_no` order, that `scan_catalog_csv` reads back unchanged but for empty text becoming null."""
+    catalog.orderBy("row_no").drop("row_no").write.options(**CSV_DIALECT).csv(path, header=True, quoteAll=True)
 
 
 def write_ratings_csv(votes: DataFrame, path: str) -> None:

@@ -10,7 +10,8 @@ from reelmill.functions.expressions import holds
 from reelmill.functions.json_text import array_elements, object_flags, parse_record
 from reelmill.operators.columns import with_computed_once
 from reelmill.operators.partitioning import TEXT_SPLIT_BYTES, spread_small_scan
-from reelmill.sources.text_files import read_placed_lines, read_whole_files, require_input
+from reelmill.sources.split_records import JSON_ELEMENTS, read_records
+from reelmill.sources.text_files import read_placed_lines, require_input
 
 SCRAPE_LAYOUTS = ("lines", "array")
 
@@ -61,21 +62,29 @@ def split_scrape_files(scrape_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return elements.where("reason IS NULL").drop("reason").repartition("file_name", "element_no"), rejects
 
 
+def _array_elements(spark: SparkSession, path: str) -> DataFrame:
+    """A file is a complete array if each element is one, once it has the brackets that it lacks."""
+    bracketed = read_records(spark, path, JSON_ELEMENTS).selectExpr(
+        "place", "is_first AND is_last AS is_alone", "if(is_first, '', '[') || record || if(is_last, '', ']') AS text"
+    )
+    parsed = with_computed_once(bracketed, "elements", array_elements(F.col("text")))
+    is_complete = F.expr("elements IS NOT NULL AND (is_alone OR size(elements) = 1)")
+    checked = parsed.where(holds(is_complete, F.expr("place.file || ' is not a complete JSON array'")))
+    objects = F.transform("elements", lambda element: F.when(F.col("text").rlike(r"\A\s*\[\s*\{"), element))
+    return checked.select(F.col("place").alias("record_no"), F.explode(objects).alias("record_json"))
+
+
 def scan_json_records(spark: SparkSession, path: str, layout: str = "lines") -> DataFrame:
     """Read a full scrape as `record_json` and a `record_no` that sorts in file order.
 
-    With one record per line (`lines`) large files are split between tasks. With top-level arrays
-    (`array`) each file is one task, and a file that is not a complete array stops the job.
+    Files have one record per line (`lines`) or one top-level array (`array`), and tasks share large ones.
+    A file that should be an array and is not a complete one stops the job.
     """
     if layout not in SCRAPE_LAYOUTS:
         raise ValueError(f"layout must be one of {SCRAPE_LAYOUTS}, not {layout!r}")
     require_input(spark, path, "scrape")
     if layout == "lines":
-        lines = read_placed_lines(spark, path).selectExpr("place AS record_no", "line_text AS record_json")
-        return spread_small_scan(lines, ["record_no"], files.size(spark, path), TEXT_SPLIT_BYTES)
-    elements = scrape_elements(read_whole_files(spark, path))
-    complaint = F.expr("file_name || ' is not a complete JSON array'")
-    records = elements.where(holds(F.isnotnull("element_no"), complaint)).selectExpr(
-        "struct(file_name, element_no) AS record_no", "if(reason IS NULL, record_json, NULL) AS record_json"
-    )
-    return records.repartition("record_no")
+        records = read_placed_lines(spark, path).selectExpr("place AS record_no", "line_text AS record_json")
+    else:
+        records = _array_elements(spark, path)
+    return spread_small_scan(records, ["record_no"], files.size(spark, path), TEXT_SPLIT_BYTES)

@@ -5,11 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmill import files
 from reelmill.errors import MissingInputError
-from reelmill.functions.csv_text import is_well_quoted
-from reelmill.functions.expressions import holds
-from reelmill.functions.text import strip_carriage_return
 from reelmill.operators.joins import join_lookup, measure
-from reelmill.operators.ordering import POSITION, SLICE, Running, with_running
 from reelmill.workspace import stage
 
 
@@ -65,38 +61,3 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     shift = F.zeroifnull(F.sum("lines").over(earlier)) - F.col("first_line")
     numbered = join_lookup(lines, measure(blocks.withColumn("shift", shift)), ["file_name", "block"])
     return numbered.selectExpr("file_name", "line + shift + 1 AS line_no", "line_text")
-
-
-def read_csv_records(spark: SparkSession, path: str, most_lines: int = 10_000) -> DataFrame:
-    """`file`, `line_no` from 0 and `record` for CSV with quoted line breaks, with large files split between tasks.
-
-    A line continues a record if an odd number of quotes comes before it in its file, which a running
-    sum tells. That holds only if every quote opens, closes or doubles another, so a record with any
-    other quote, or of more than `most_lines` lines, stops the job.
-    """
-    lines = stage(
-        read_placed_lines(spark, path).selectExpr(
-            "place.file",
-            f"place.block AS {SLICE}",
-            f"place.line AS {POSITION}",
-            "line_text",
-            """octet_length(line_text) - octet_length(replace(line_text, '"')) AS quotes""",
-        )
-    )
-    counted = stage(
-        with_running(lines, ["file"], line_no=Running(F.sum, F.lit(1)), quotes_before=Running(F.sum, F.col("quotes")))
-    )
-    opens, is_whole = F.expr("quotes_before % 2 = 0"), F.expr("quotes_before % 2 = 0 AND quotes % 2 = 0")
-    own_start = F.when(opens, F.col("line_no"))
-    parts = with_running(counted.where(~is_whole), ["file"], start=Running(F.max, own_start))
-    complaint = F.expr("'broken quoting in ' || file || ' near line ' || string(start + 1)")
-    joined = (
-        parts.withColumn("start", F.coalesce(own_start, "start"))
-        .where(holds(F.col("line_no") - F.col("start") < most_lines, complaint))
-        .groupBy("file", "start")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n"))
-    )
-    texts = counted.where(is_whole).selectExpr("file", "line_no AS start", "line_text").union(joined)
-    records = texts.withColumn("record", strip_carriage_return(F.col("line_text"))).where("record <> ''")
-    well_quoted = records.where(holds(is_well_quoted(F.col("record")), complaint))
-    return well_quoted.selectExpr("file", "start AS line_no", "record")

@@ -14,8 +14,9 @@ from reelmill.sources.catalog import scan_catalog_csv
 from reelmill.sources.ratings import scan_ratings_csv
 from reelmill.sources.replay import write_catalog_csv
 from reelmill.sources.scrape import scan_json_records
+from reelmill.sources.split_records import CSV_RECORDS, read_records
 from reelmill.sources.tables import read_table
-from reelmill.sources.text_files import read_csv_records, read_numbered_lines, read_whole_files
+from reelmill.sources.text_files import read_numbered_lines, read_whole_files
 from tests.support import assert_same_rows, rows_of, run_sql, settings
 
 HEADER = ",".join(CATALOG_COLUMNS)
@@ -74,61 +75,51 @@ def test_catalog_files_are_read_as_a_csv_parser_reads_them(spark, data_dir, stor
         assert_same_rows(listed.select("file_name", "reason"), rejects)
 
 
-by_file_and_by_split = pytest.mark.parametrize("split", [False, True])
+@pytest.fixture(params=[{}, TINY_SPLITS], ids=["whole files", "many blocks"])
+def any_block_size(request, spark):
+    with settings(spark, request.param):
+        yield
 
 
-@by_file_and_by_split
-def test_the_catalog_survives_being_written_and_read_as_csv(spark, data_dir, tmp_path, split):
-    catalog = read_table(spark, data_dir, "film_catalog").coalesce(1).sortWithinPartitions("row_no")
+def test_the_catalog_survives_being_written_and_read_as_csv(spark, data_dir, tmp_path):
+    catalog = read_table(spark, data_dir, "film_catalog").repartition(3, "id")
     write_catalog_csv(catalog, str(tmp_path / "csv"))
-    expected = [tuple(value or None for value in row[1:]) for row in catalog.collect()]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
-        assert [row[1:] for row in rows_of(scan_catalog_csv(spark, str(tmp_path / "csv"), split))] == expected
+    expected = [tuple(value or None for value in row[1:]) for row in rows_of(catalog)]
+    for block_bytes in ("20k", "128m"):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+            assert [row[1:] for row in rows_of(scan_catalog_csv(spark, str(tmp_path / "csv")))] == expected
 
 
-@by_file_and_by_split
-def test_catalog_columns_are_found_by_name_and_short_records_padded(spark, tmp_path, split):
+def test_catalog_columns_are_found_by_name_and_short_records_padded(spark, tmp_path):
     path = write(tmp_path, "catalog.csv", f'\ufeff{",".join(reversed(CATALOG_COLUMNS))},homepage\r\n\r\n12,"7,5"\r\n')
-    rows = scan_catalog_csv(spark, path, split).select("vote_count", "vote_average", "adult")
+    rows = scan_catalog_csv(spark, path).select("vote_count", "vote_average", "adult")
     assert rows_of(rows) == [("12", "7,5", None)]
 
 
-@by_file_and_by_split
 @pytest.mark.parametrize(
     ("content", "cause"),
     [(f'{HEADER}\n"two\nlines"{",x" * 21}\n', "too many fields"), (HEADER.replace("adult", "age"), "spoiled.csv")],
     ids=["overlong record", "other header"],
 )
-def test_a_misfit_in_one_catalog_file_stops_the_scan(spark, tmp_path, split, content, cause):
+def test_a_misfit_in_one_catalog_file_stops_the_scan(spark, tmp_path, content, cause):
     write(tmp_path, "sound.csv", f"{HEADER}\n{'x' * 500}\n")
     write(tmp_path, "spoiled.csv", content)
     with pytest.raises(Exception, match=cause):
-        scan_catalog_csv(spark, str(tmp_path), split).select("id").collect()
+        scan_catalog_csv(spark, str(tmp_path)).select("id").collect()
 
 
-@pytest.mark.parametrize(("records_per_file", "is_split"), [([900, 1, 1], True), ([300, 300, 300], False)])
-def test_only_an_outsized_file_makes_the_scan_split(spark, tmp_path, monkeypatch, records_per_file, is_split):
-    monkeypatch.setattr("reelmill.sources.catalog._LEAST_SPLIT_BYTES", 100)
-    monkeypatch.setattr("reelmill.sources.catalog._SPLIT_COST", spark.sparkContext.defaultParallelism // 2)
-    for number, records in enumerate(records_per_file):
-        write(tmp_path, f"{number}.csv", HEADER + "\nFalse" * records)
-    scan = scan_catalog_csv(spark, str(tmp_path))
-    assert scan.count() == sum(records_per_file)
-    assert all(name.endswith(".parquet" if is_split else ".csv") for name in scan.inputFiles())
+def test_the_catalog_reads_the_same_however_it_is_cut(spark, tmp_path, any_block_size):
+    tall, wide = "\n" * 10_050 + "x", "y" * 3000
+    content = f'\n{HEADER}\nThe 12" Single,1\n"{tall}",2\n\r\n{wide},3\n7" disk,"a ""b"",\nc"'
+    rows = scan_catalog_csv(spark, write(tmp_path, "catalog.csv", content))
+    expected = [('The 12" Single', "1"), (tall, "2"), (wide, "3"), ('7" disk', 'a "b",\nc')]
+    assert [row[1:3] for row in rows_of(rows)] == expected
 
 
-def test_a_record_may_span_many_splits(spark, tmp_path):
-    records = ["a,b", '1,"' + 'a ""long"" line\r\n\n' * 300 + '"', '"x\ny","z\n"', "2,"]
-    path = write(tmp_path, "long.csv", "\r\n".join(records))
-    with settings(spark, TINY_SPLITS):
-        assert [record for *_, record in rows_of(read_csv_records(spark, path))] == records
-
-
-@pytest.mark.parametrize("most_lines", [2, 100])
-def test_a_stray_quote_stops_a_split_scan(spark, tmp_path, most_lines):
-    path = write(tmp_path, "stray.csv", 'a,b\n5" disk,1\nx,2\ny,3\n7" disk,4\n')
-    with pytest.raises(Exception, match="broken quoting in .*stray.csv near line 2"):
-        read_csv_records(spark, path, most_lines).count()
+def test_a_record_may_span_many_blocks(spark, tmp_path, any_block_size):
+    records = ["a,b\r", '1,"' + 'a ""long"" line\r\n\n' * 300 + '"\r', '"x\ny","z\n"', "2,", '"left\nopen']
+    found = rows_of(read_records(spark, write(tmp_path, "long.csv", "\n".join(records)), CSV_RECORDS))
+    assert [row[1:] for row in found] == [(text == records[0], text == records[-1], text) for text in records]
 
 
 def test_ratings_columns_are_found_by_name(spark, tmp_path):
@@ -167,6 +158,19 @@ def test_a_scrape_can_be_one_array(spark, tmp_path):
         scan_json_records(spark, write(tmp_path, "cut.json", '[{"n": 1}'), "array").collect()
 
 
+def test_tasks_share_a_large_array(spark, tmp_path, any_block_size):
+    pages = [{"n": n, "text": '"},{\\' * (n % 7), "list": [[n], {"a": "]"}] * (n % 40)} for n in range(120)]
+    write(tmp_path, "a.json", json.dumps(pages, indent=1))
+    write(tmp_path, "b.json", " [ ] ")
+    assert [json.loads(text) for _, text in rows_of(scan_json_records(spark, str(tmp_path), "array"))] == pages
+
+
+@pytest.mark.parametrize("content", ['[{"n": 1},]', "[1,,2]", "[1],[2]", '{"a": 1, "b": 2}', '[{"n": "1}, {}]'])
+def test_a_broken_array_stops_the_scan(spark, tmp_path, content):
+    with pytest.raises(Exception, match="broken.json is not a complete JSON array"):
+        scan_json_records(spark, write(tmp_path, "broken.json", content), "array").collect()
+
+
 def test_the_day_of_delivery_comes_from_the_file_name(spark, tmp_path):
     path = write(tmp_path, "pages-2025-01-09-003.json", "[\n]\n")
     assert rows_of(read_whole_files(spark, path)) == [("pages-2025-01-09-003.json", date(2025, 1, 9), "[\n]\n")]
