@@ -1,10 +1,12 @@
 """Types for CSV text.
 
 Spark's own casts accept more than these do, such as `1.5d`, `Infinity` and `2001-1`. The `parse_`
-functions give null for text that they cannot read; the `strict_` ones stop the job instead.
+functions give null for text that they cannot read; the `strict_` casts also say what is wrong with it.
 """
 
 import math
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,21 +54,27 @@ def text_flag(text: Column, true_text: str = "True") -> Column:
     return text.eqNullSafe(true_text)
 
 
-def _or_stop(text: Column, value: Column, expected: str) -> Column:
-    return F.coalesce(value, F.raise_error(F.format_string(f"'%s' is not {expected}", text)))
+class StrictCast(NamedTuple):
+    """A cast that accepts no unreadable text, and no missing one if the value is `required`.
 
+    It yields faults for the job to set aside or stop on. An error raised by a column would vanish
+    whenever Spark prunes that column.
+    """
 
-def strict_int(text: Column) -> Column:
-    """An integer that must be there."""
-    return _or_stop(text, parse_int(F.trim(text)), "an integer")
+    parse: Callable[[Column], Column]
+    unreadable: str
+    required: bool = False
 
+    def value(self, text: Column) -> Column:
+        return self.parse(F.trim(text))
 
-def strict_number(text: Column, dtype: str = "double") -> Column:
-    """A `double` or `bigint` that may be missing but not unreadable."""
-    parse = {"double": parse_number, "bigint": parse_int}[dtype]
-    return F.when(~is_missing(text), _or_stop(text, parse(F.trim(text)), f"a {dtype}"))
+    def fault(self, text: Column, value: Column) -> Column:
+        """Why `text` has no `value`; null if it has one or needs none."""
+        reason = F.when(is_missing(text), "missing" if self.required else None).otherwise(self.unreadable)
+        return F.when(value.isNull(), reason)
 
 
-def strict_date(text: Column) -> Column:
-    """A date that may be missing but not unreadable."""
-    return F.when(~is_missing(text), _or_stop(text, parse_date(F.trim(text)), "a date"))
+strict_int = StrictCast(parse_int, "not_integer", required=True)
+strict_optional_int = StrictCast(parse_int, "not_integer")
+strict_number = StrictCast(parse_number, "not_number")
+strict_date = StrictCast(parse_date, "not_date")

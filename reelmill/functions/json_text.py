@@ -14,16 +14,25 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # Types that `schema_of_variant` reports for a string and for an integer of any length.
 _TEXT_TYPES = r"^(?:STRING|BIGINT|DECIMAL\((?:19|[23][0-9]),0\))$"
 
-_END = "end of the parsed text"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_TAG = "s"
 
+# A variant holds an integer of more than 38 digits only as an approximate number.
+_LONG_INTEGER = "-?[0-9]{39,}"
 
-def _parse_then(text: Column, end_marker: str, dtype: str) -> Column:
-    """Parse `[text, end_marker]`.
 
-    Spark's parser stops after the first value and ignores what follows it. The marker comes out as
-    the second of two elements only if the text was one complete value and nothing more.
+def _parse_whole(text: Column, dtype: str) -> Column:
+    """Parse a text that is one complete map or array and nothing more, else give null.
+
+    Spark's parser stops after the first value and ignores what follows it. So `[text, marker]` is parsed,
+    and the marker must come out second. Being the text's own hash, it cannot be part of the text.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{end_marker}]")), f"array<{dtype}>", _STANDARD_JSON)
+    marker, is_map = F.xxhash64(text).cast("string"), dtype.startswith("map")
+    opening, closing = (',{"', '":0}]') if is_map else (',["', '"]]')
+    marked = F.concat(F.lit("["), text, F.lit(opening), marker, F.lit(closing))
+    both = F.from_json(marked, f"array<{dtype}>", _STANDARD_JSON)
+    has = F.map_contains_key if is_map else F.array_contains
+    return let(both, lambda pair: F.when(has(F.get(pair, 1), marker), pair[0]))
 
 
 def _keep_last_values(record: Column) -> Column:
@@ -34,24 +43,39 @@ def _keep_last_values(record: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), record).otherwise(F.map_from_entries(last_entries))
 
 
+def _as_variant(value: Column, tagged: Column) -> Column:
+    """A value from its text. In `tagged`, the same value, every string begins with `_TAG`."""
+    strings = F.filter(F.from_json(tagged, "array<string>"), lambda element: element.startswith(_TAG))
+    untagged = F.to_json(F.transform(strings, lambda element: F.substr(element, F.lit(len(_TAG) + 1))))
+    outline = F.when(value.isNull(), "null").when(value.startswith("["), untagged).otherwise("{}")
+    is_text = tagged.startswith(_TAG) | value.rlike(f"^{_LONG_INTEGER}$")
+    return F.when(is_text, value.cast("variant")).otherwise(F.coalesce(F.try_parse_json(value), F.parse_json(outline)))
+
+
+def _parse_value_by_value(text: Column) -> Column:
+    def as_texts(source: Column) -> Column:
+        return let(_parse_whole(source, "map<string,string>"), _keep_last_values)
+
+    def with_tags(plain: Column) -> Column:
+        tagged = F.map_values(as_texts(F.regexp_replace(text, _STRING, f'"{_TAG}$1"')))
+        return F.map_from_arrays(F.map_keys(plain), F.zip_with(F.map_values(plain), tagged, _as_variant))
+
+    return let(as_texts(text), with_tags)
+
+
 def parse_record(text: Column) -> Column:
-    """The record in a text that is one complete JSON object, else null.
+    """The record in a text that is one complete JSON object, else null. A repeated key keeps its last value.
 
-    A repeated key keeps its last value. Inside a nested object that takes the session setting
-    `spark.sql.variant.allowDuplicateKeys`; without it such a text gives null.
+    What a variant cannot hold is parsed a second time: an overlong integer becomes its digits, and a
+    value in which a nested object repeats a key keeps only its kind and, if it is a list, its strings.
     """
-    return let(
-        _parse_then(text, f'{{"{_END}":0}}', "map<string,variant>"),
-        lambda pair: F.when(F.map_contains_key(F.get(pair, 1), _END), _keep_last_values(pair[0])),
-    )
+    direct = let(_parse_whole(text, "map<string,variant>"), _keep_last_values)
+    return F.coalesce(F.when(~text.rlike(rf":\s*{_LONG_INTEGER}"), direct), _parse_value_by_value(text))
 
 
 def array_elements(text: Column) -> Column:
     """The elements, as texts, of a text that is one complete JSON array, else null."""
-    return let(
-        _parse_then(text, f'["{_END}"]', "array<string>"),
-        lambda pair: F.when(F.array_contains(F.get(pair, 1), _END), pair[0]),
-    )
+    return _parse_whole(text, "array<string>")
 
 
 def object_flags(text: Column, elements: Column) -> Column:

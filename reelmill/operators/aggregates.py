@@ -60,12 +60,6 @@ def is_dense(nulls, rows, max_null_share: float = MAX_NULL_SHARE):
     return nulls * limit.denominator < rows * limit.numerator
 
 
-def prune_sparse_columns(df: DataFrame, max_null_share: float = MAX_NULL_SHARE) -> DataFrame:
-    """Drop the columns whose share of nulls reaches the limit."""
-    profile = null_profile(df).collect()
-    return df.drop(*(row.column_name for row in profile if not is_dense(row.nulls, row.row_count, max_null_share)))
-
-
 def column_values(df: DataFrame, column: str) -> list:
     """The sorted distinct values that are to become columns. More than a table can hold is an error."""
     most = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues"))

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.expressions import constant_array
-from reelmill.functions.json_text import first_present, to_cell
-from reelmill.operators.aggregates import column_values
+from reelmill.functions.json_text import first_present, is_filled, to_cell
+from reelmill.operators.aggregates import MAX_NULL_SHARE, column_values, is_dense
 
 # Name of the column metadata in which `records_to_table` keeps each exact key.
 KEY_METADATA = "record_key"
@@ -91,6 +91,18 @@ def records_to_table(df: DataFrame, keys: Sequence[str] | None = None) -> DataFr
     return cells.select(*others, *fields)
 
 
+def prune_sparse_columns(df: DataFrame, max_null_share: float = MAX_NULL_SHARE, skip: Sequence[str] = ()) -> DataFrame:
+    """`records_to_table` without the keys to `skip` and those whose share of nulls reaches the limit.
+
+    `df` is read three times. A key that stays is filled in a fixed share of the records, so the names
+    that are collected are at most a multiple of the keys that an average record has.
+    """
+    rows = F.lit(df.count()).cast("bigint")
+    filled = df.select(F.explode("rec")).where(is_filled(F.col("value"))).groupBy("key").count()
+    dense = filled.where(is_dense(rows - F.col("count"), rows, max_null_share)).collect()
+    return records_to_table(df, sorted(row.key for row in dense if row.key not in skip))
+
+
 def table_to_cells(table: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Undo `records_to_table`: one row of `field_name` and `cell` per record and key column."""
     pairs = [

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.errors import BadValueError
-from reelmill.functions.casts import is_missing, parse_date, parse_int, parse_number, text_flag
+from reelmill.functions.casts import strict_date, strict_int, strict_number, strict_optional_int, text_flag
 from reelmill.functions.text import empty_to_null
 from reelmill.operators.columns import filter_adult, require_columns, with_computed_once
 from reelmill.operators.quality import faulty_values, sound_rows, split_rejects
@@ -41,23 +41,21 @@ ENTRY_COLUMNS = (
     "production_countries",
 )
 
-# How each typed column is read, and the reason given when that fails.
 _TYPED = {
-    "id": (parse_int, "not_integer"),
-    "budget": (parse_int, "not_integer"),
-    "revenue": (parse_number, "not_number"),
-    "runtime": (parse_number, "not_number"),
-    "release_date": (parse_date, "not_date"),
-    "popularity": (parse_number, "not_number"),
-    "vote_average": (parse_number, "not_number"),
-    "vote_count": (parse_int, "not_integer"),
+    "id": strict_optional_int,
+    "budget": strict_int,
+    "revenue": strict_number,
+    "runtime": strict_number,
+    "release_date": strict_date,
+    "popularity": strict_number,
+    "vote_average": strict_number,
+    "vote_count": strict_optional_int,
 }
-_REQUIRED = ("budget",)
 
 
 @cache
 def _typed_values() -> Column:
-    return F.struct(*(parse(F.trim(name)).alias(name) for name, (parse, _) in _TYPED.items()))
+    return F.struct(*(cast.value(F.col(name)).alias(name) for name, cast in _TYPED.items()))
 
 
 def with_typed_values(raw: DataFrame, source: str) -> DataFrame:
@@ -81,12 +79,7 @@ def typed_columns() -> list[Column]:
 @cache
 def value_checks() -> dict[str, tuple[Column, Column]]:
     """Each typed column's raw value and what is wrong with it, in the form that `split_rejects` takes."""
-
-    def fault(name: str, unreadable: str) -> Column:
-        reason = F.when(is_missing(F.col(name)), "missing" if name in _REQUIRED else None).otherwise(unreadable)
-        return F.when(F.isnull(f"typed.{name}"), reason)
-
-    return {name: (F.col(name), fault(name, reason)) for name, (_, reason) in _TYPED.items()}
+    return {name: (F.col(name), cast.fault(F.col(name), F.col(f"typed.{name}"))) for name, cast in _TYPED.items()}
 
 
 def _not_adult(raw: DataFrame) -> DataFrame:

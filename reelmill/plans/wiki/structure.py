@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.expressions import constant_array
 from reelmill.functions.json_text import is_filled, to_cell, value_kind
 from reelmill.operators.aggregates import dedupe_keep_first, is_dense
-from reelmill.operators.records import fold_keys_to_map, records_to_table, table_to_cells
+from reelmill.operators.records import fold_keys_to_map, prune_sparse_columns, table_to_cells
 from reelmill.plans.wiki.fields import ALT_TITLE_KEYS
 from reelmill.plans.wiki.films import film_records, normalize_records, title_id
 from reelmill.sinks.folder import FolderStore
@@ -66,16 +66,9 @@ def field_profile(records: DataFrame) -> DataFrame:
 
 
 def wide_table(records: DataFrame) -> DataFrame:
-    """The first record of each film with one column per dense field.
-
-    A dense field is filled in over a tenth of the records, so there are fewer than ten times as many
-    as an average record has; only their names are collected.
-    """
-    films = _with_derived_fields(records)
-    firsts, totals = checkpoint_with_totals(dedupe_keep_first(films, ["imdb_id"], ["record_no"]))
-    dense = _profile(firsts, firsts, totals["rows"]).where("kept").select("field_name").collect()
-    keys = sorted(row.field_name for row in dense if row.field_name not in DERIVED_FIELDS)
-    return records_to_table(firsts.select("record_no", "imdb_id", "rec"), keys)
+    """The first record of each film with one column per dense field."""
+    films = _with_derived_fields(records).select("record_no", "imdb_id", "rec")
+    return prune_sparse_columns(checkpoint(dedupe_keep_first(films, ["imdb_id"], ["record_no"])), skip=DERIVED_FIELDS)
 
 
 def key_drift(base: DataFrame, daily: DataFrame) -> DataFrame:

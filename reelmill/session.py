@@ -11,8 +11,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of hot join keys even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # In objects nested inside a scraped value, a repeated key keeps its last value.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state grows with the films and votes seen, so it lives on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -9,7 +9,6 @@ from datetime import date, datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from reelmill.functions import casts, csv_text, dates, json_text, patterns, text
@@ -141,25 +140,17 @@ def test_lenient_casts(spark):
     check(spark, casts.text_flag, {"True": True, "true": False, None: False})
 
 
-def test_strict_casts_pass_sound_and_missing_values(spark):
-    check(spark, casts.strict_int, {" 12 ": 12})
-    check(spark, casts.strict_number, {"1.5": 1.5, "NA": None, None: None})
-    check(spark, lambda column: casts.strict_number(column, "bigint"), {"7": 7, "": None})
-    check(spark, casts.strict_date, {"2001-02-03": date(2001, 2, 3), "null": None})
-
-
 @pytest.mark.parametrize(
-    ("cast", "value", "message"),
+    ("cast", "cases"),
     [
-        (casts.strict_int, "3.5", "'3.5' is not an integer"),
-        (casts.strict_int, None, "'null' is not an integer"),
-        (casts.strict_number, "rising", "'rising' is not a double"),
-        (casts.strict_date, "soon", "'soon' is not a date"),
+        (casts.strict_int, {" 12 ": (12, None), "3.5": (None, "not_integer"), None: (None, "missing")}),
+        (casts.strict_optional_int, {"7": (7, None), "": (None, None), "x": (None, "not_integer")}),
+        (casts.strict_number, {"1.5": (1.5, None), "NA": (None, None), "rising": (None, "not_number")}),
+        (casts.strict_date, {"2001-02-03": (date(2001, 2, 3), None), "null": (None, None), "soon": (None, "not_date")}),
     ],
 )
-def test_strict_casts_name_the_bad_value(spark, cast, value, message):
-    with pytest.raises(SparkRuntimeException, match=message):
-        evaluate(spark, cast, [value])
+def test_strict_casts_give_a_value_or_name_the_fault(spark, cast, cases):
+    check(spark, lambda column: F.struct(cast.value(column), cast.fault(column, cast.value(column))), cases)
 
 
 def test_epoch_times_ignore_the_session_zone(spark):
@@ -177,6 +168,9 @@ def test_only_one_complete_object_is_a_record(spark):
         '{"a":1}{}',
         '{"a":1},{}',
         '{"a":1}]',
+        '{"a":1},{"end of the parsed text":0}',
+        '{"a":1},{"end of the parsed text":0}]',
+        '{"a":{"b":1,"b":2}} x',
         '{"a":1,}',
         '{"a":NaN}',
         "{'a':1}",
@@ -184,10 +178,20 @@ def test_only_one_complete_object_is_a_record(spark):
         "null",
         "",
     ]
-    sound = {" {} ": "{}", '{"a":1,"b":null,"a":[2]}': '{"b":null,"a":[2]}', '{"a":{"b":1,"b":2}}': '{"a":{"b":2}}'}
+    sound = {" {} ": "{}", '{"a":1,"b":null,"a":[2]}': '{"b":null,"a":[2]}'}
     check(spark, lambda column: F.to_json(json_text.parse_record(column)), sound | dict.fromkeys(malformed))
 
 
+def test_a_key_repeated_in_a_nested_object_spoils_no_other_value(spark):
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    others = r'"text":"{\"s\":1}","list":["x",2],"none":null,"number":2.5,"digits":"12"'
+    cases = {
+        f'{{"a":0,"a":{{"b":1,"b":2}},{others}}}': f'{{"a":{{}},{others}}}',
+        '{"a":["so",{"b":1,"b":2},3,""]}': '{"a":["so",""]}',
+    }
+    check(spark, lambda column: F.to_json(json_text.parse_record(column)), cases)
+
+
 def test_cells_keep_kinds_of_values_apart(spark):
     def describe(column):
         value = json_text.parse_record(column)["key"]
@@ -199,6 +203,7 @@ def test_cells_keep_kinds_of_values_apart(spark):
         ([], ("list", [], None)),
         (1984, ("scalar", ["1984"], None)),
         (10**25, ("scalar", [str(10**25)], None)),
+        (-(10**45), ("scalar", [str(-(10**45))], str(-(10**45)))),
         (2.0, ("scalar", None, None)),
         (True, ("scalar", None, None)),
         (None, ("null", None, None)),

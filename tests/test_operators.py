@@ -58,7 +58,8 @@ def test_keys_that_look_alike_get_their_own_columns(spark):
 def test_a_column_that_is_exactly_nine_tenths_null_is_pruned(spark):
     df = spark.range(10).selectExpr("if(id < 2, id, NULL) AS `eight.nulls`", "if(id < 1, id, NULL) AS `nine.nulls`")
     assert rows_of(aggregates.null_profile(df)) == [("eight.nulls", 10, 8), ("nine.nulls", 10, 9)]
-    assert aggregates.prune_sparse_columns(df).columns == ["eight.nulls"]
+    ragged = make_records(spark, {"eight": 1, "nine": 1}, {"eight": "", "nine": None}, *[{}] * 8)
+    assert records.prune_sparse_columns(ragged).columns == ["record_no", "eight"]
 
 
 def test_deduplication_keeps_whole_rows_and_groups_null_keys(spark):

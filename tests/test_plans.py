@@ -40,7 +40,9 @@ def test_votes_are_reduced_by_hashing_with_one_shuffle(spark, sample_dir, query)
 
 
 def test_each_record_is_parsed_once(spark, sample_dir):
-    assert final_plan(wiki_first_per_film(spark, sample_dir)).count("from_json(") == 1
+    plan = final_plan(wiki_first_per_film(spark, sample_dir))
+    assert plan.count("from_json(ArrayType(MapType(StringType,VariantType") == 1
+    assert sum("from_json(" in step for step in plan.splitlines()) == 1
 
 
 @pytest.mark.parametrize("query", [film_credits, film_attributes])
