@@ -25,19 +25,13 @@ _FOLDS = 10
 _PRIOR_FILMS = 3
 
 
-def log_within(column: str, low: float, high: float) -> Column:
-    """The logarithm of a positive value, clipped so that a typing error cannot steer a fit; else null."""
-    return F.expr(f"if({column} > 0, ln(least(greatest({column}, {low}D), {high}D)), NULL)")
-
-
 @cache
 def _label_lists() -> list[Column]:
-    """All of a film's genres, its language, and the leading name of each other list."""
+    """A film's language, and every name in each of its lists."""
     return [
-        distinct_names(F.col("genres")),
         F.array("original_language"),
-        *(F.slice(distinct_names(F.col(name)), 1, 1) for name in LIST_COLUMNS),
-        *(F.array(person_name(F.get(name, 0))) for name in CREDIT_COLUMNS),
+        *(distinct_names(F.col(name)) for name in ("genres", *LIST_COLUMNS)),
+        *(F.array_remove(F.array_distinct(F.transform(name, person_name)), "") for name in CREDIT_COLUMNS),
     ]
 
 
@@ -67,8 +61,7 @@ def with_features(films: DataFrame, numbers: Sequence[Column]) -> DataFrame:
     `films` needs a `signal`: how far a training film's target lies from the training mean, and null
     for all other films. `numbers` are further features; each gets a flag for being missing.
     """
-    decades = F.expr("(least(greatest(year(release_date), 1900), 2100) - 2000) / 10")
-    measures = [F.when(F.col("release_date").isNotNull(), decades), log_within("runtime", 30, 300), *numbers]
+    measures = [F.expr("(year(release_date) - 2000) / 10"), F.ln("runtime"), *numbers]
     values = [part for measure in measures for part in (F.zeroifnull(measure), measure.isNull().cast("double"))]
     effects = F.expr(f"coalesce(effects, array_repeat(0D, {len(_label_lists())}))")
     vector = F.concat(F.array(F.expr("double(belongs_to_collection IS NOT NULL)"), *values), effects)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelmill.plans.analytics.budgets import LOW_BUDGET_DOLLARS, is_in_top_quarter, is_low_budget, with_year_rank
 from reelmill.plans.models.evaluation import STABLE_DIGITS, Evaluated, evaluated
-from reelmill.plans.models.features import FEATURE_COLUMNS, log_within, with_features
+from reelmill.plans.models.features import FEATURE_COLUMNS, with_features
 from reelmill.plans.movies.table import unique_films
 from reelmill.workspace import checkpoint, checkpoint_with_totals
 
@@ -46,8 +46,9 @@ def _predict(
     return predicted.select("kaggle_id", *keep, F.round("prediction", STABLE_DIGITS).alias("prediction")), training
 
 
-def _log_budget() -> Column:
-    return log_within("budget", 1e4, 1e9)
+def _unlogged() -> Column:
+    """The exponential of the prediction, as far as a double can hold it."""
+    return F.expr("exp(least(greatest(prediction, -700), 700))")
 
 
 def predict_hits(films: DataFrame, held_out_from: date = HELD_OUT_FROM) -> Evaluated:
@@ -63,7 +64,7 @@ def predict_hits(films: DataFrame, held_out_from: date = HELD_OUT_FROM) -> Evalu
             "signal": F.when(is_earlier, F.expr("1 - (year_rank - 0.5D) / year_films")),
         }
     )
-    scored, _ = _predict(labelled.where(is_earlier | is_low_budget()), [_log_budget()], ["is_hit"], "binomial", 0.25)
+    scored, _ = _predict(labelled.where(is_earlier | is_low_budget()), [F.ln("budget")], ["is_hit"], "binomial", 0.25)
     result = evaluated("hit model", scored.withColumnRenamed("prediction", "hit_score"), hits=F.count_if("is_hit"))
     area = None
     if 0 < result.quality["hits"] < result.quality["rows"]:
@@ -78,12 +79,10 @@ def predict_popularity(films: DataFrame, held_out_from: date = HELD_OUT_FROM) ->
     target = F.when(F.col("release_date") < held_out_from.isoformat(), F.log1p("popularity"))
     measured = films.where("release_date IS NOT NULL AND popularity >= 0")
     labelled = measured.withColumns({"target": target, "signal": target})
-    scored, training = _predict(labelled, [_log_budget()], ["popularity"], "gaussian", 0.0)
+    scored, training = _predict(labelled, [F.ln("budget")], ["popularity"], "gaussian", 0.0)
     return evaluated(
         "popularity model",
-        scored.selectExpr(
-            "kaggle_id", "popularity", "expm1(least(greatest(prediction, 0), 700)) AS predicted_popularity"
-        ),
+        scored.select("kaggle_id", "popularity", F.greatest(_unlogged() - 1, F.lit(0.0)).alias("predicted_popularity")),
         error=F.expr("sqrt(avg(pow(log1p(popularity) - log1p(predicted_popularity), 2)))"),
         baseline_error=F.sqrt(F.avg((F.log1p("popularity") - training["mean"]) ** 2)),
     )
@@ -95,8 +94,8 @@ def estimate_budgets(films: DataFrame, held_out_from: date = HELD_OUT_FROM) -> E
     These films are already out, so their takings and audience serve as features too.
     """
     known = films.withColumn("known_budget", F.expr("if(budget > 0, budget, NULL)"))
-    target = F.when(F.col("release_date") < held_out_from.isoformat(), _log_budget())
-    numbers = [log_within("revenue", 1e4, 1e10), log_within("popularity", 0.01, 1e4), log_within("vote_count", 1, 1e7)]
+    target = F.when(F.col("release_date") < held_out_from.isoformat(), F.ln("budget"))
+    numbers = [F.ln("revenue"), F.ln("popularity"), F.ln("vote_count")]
     scored, training = _predict(
         known.withColumns({"target": target, "signal": target}),
         numbers,
@@ -106,7 +105,7 @@ def estimate_budgets(films: DataFrame, held_out_from: date = HELD_OUT_FROM) -> E
     )
     return evaluated(
         "budget model",
-        scored.selectExpr("kaggle_id", "known_budget", "exp(least(greatest(prediction, 0), 30)) AS estimated_budget"),
+        scored.select("kaggle_id", "known_budget", _unlogged().alias("estimated_budget")),
         error=F.expr("avg(abs(ln(known_budget) - ln(estimated_budget)))"),
         baseline_error=F.avg(F.abs(F.ln("known_budget") - training["median"])),
     )
