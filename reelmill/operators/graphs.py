@@ -7,7 +7,7 @@ from itertools import count, pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.joins import Measured, join_lookup, measure
+from reelmill.operators.joins import Measured, RepeatedLookup, join_lookup, measure
 from reelmill.workspace import checkpoint, stage, stage_with_totals
 
 _STEPS_PER_CHECKPOINT = 5
@@ -66,9 +66,10 @@ def bipartite_rank(links: DataFrame, ranked: str, other: str, steps: int, dampin
 
     `links` holds each pair once. A side's scores depend only on the other side's previous ones, so
     just one side is computed per step. The first scores of each side are measured, which decides
-    whether later ones are broadcast or joined by a shuffle.
+    whether later ones are broadcast or sent to the links' buckets.
     """
     links = stage(links.select(ranked, other))
+    links_by = {side: RepeatedLookup(links, side) for side in (ranked, other)}
     sides = [ranked if (steps - step) % 2 == 0 else other for step in range(steps + 1)]
     scores = links.groupBy(sides[0]).agg(F.count("*").alias("links"), F.lit(1.0).alias("score"))
     totals = [F.count("*").alias("links"), ((1 - damping) + damping * F.sum("share")).alias("score")]
@@ -79,6 +80,6 @@ def bipartite_rank(links: DataFrame, ranked: str, other: str, steps: int, dampin
             scores = first_scores[source].table
         elif step % _STEPS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
-        shares = first_scores[source].with_table(scores.selectExpr(source, "score / links AS share"))
-        scores = join_lookup(links, shares, source).groupBy(target).agg(*totals)
+        shares = first_scores[source].with_table(scores.selectExpr(source, "links", "score / links AS share"))
+        scores = links_by[source].join(shares, "links").groupBy(target).agg(*totals)
     return scores

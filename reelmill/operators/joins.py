@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.columns import fill_null_counts, quoted, rename_columns, select_ordered, with_computed_once
 from reelmill.operators.partitioning import spread_by
-from reelmill.workspace import checkpoint_with_totals
+from reelmill.workspace import checkpoint_with_totals, stage_by
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+SALT_ROWS = 500_000
 
 # What a broadcast hash table takes per row and per column, besides the bytes of texts.
 _ROW_BYTES, _COLUMN_BYTES = 32, 8
@@ -29,6 +31,10 @@ class Measured(NamedTuple):
         """The same bounds for another table that is no larger, such as a projection of this one."""
         return self._replace(table=table)
 
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.size <= BROADCAST_LIMIT_BYTES
+
 
 def measure(df: DataFrame) -> Measured:
     """Checkpoint a table of texts, numbers and dates, and measure it in the same pass."""
@@ -50,13 +56,39 @@ def join_lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     if isinstance(lookup, Measured):
-        if lookup.size <= BROADCAST_LIMIT_BYTES:
+        if lookup.fits_broadcast:
             return facts.join(F.broadcast(lookup.table), keys, how)
         lookup = lookup.table
     key = F.col(keys[0])
     return with_computed_once(facts.join(with_computed_once(lookup, keys[0], key), keys, how), keys[0], key)
 
 
+class RepeatedLookup:
+    """Joins the same stored facts to one lookup after another, as an iteration does, without moving them each time.
+
+    Lookups too large to broadcast meet facts that were bucketed once. A key with more than `SALT_ROWS`
+    facts is salted over several buckets, and its lookup row is copied to each.
+    """
+
+    def __init__(self, facts: DataFrame, key: str):
+        self.facts, self.key = facts, key
+
+    @cached_property
+    def _bucketed(self) -> DataFrame:
+        salts = self.facts.groupBy(self.key).agg(F.ceil(F.count("*") / SALT_ROWS).alias("_salt")).where("_salt > 1")
+        salt = F.pmod(F.xxhash64(*self.facts.columns), F.coalesce("_salt", F.lit(1)))
+        salted = join_lookup(self.facts, measure(salts), self.key, "left").withColumn("_salt", salt)
+        return stage_by(salted, self.key, "_salt")
+
+    def join(self, lookup: Measured, fact_count: str) -> DataFrame:
+        """An inner join. The lookup's column `fact_count` must hold the number of facts with each key."""
+        if lookup.fits_broadcast:
+            return join_lookup(self.facts, lookup, self.key)
+        salts = F.explode(F.sequence(F.lit(0), F.ceil(F.col(fact_count) / SALT_ROWS) - 1))
+        copies = lookup.table.withColumn("_salt", salts).hint("shuffle_hash")
+        return self._bucketed.join(copies, [self.key, "_salt"]).drop("_salt")
+
+
 def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str], cell_rows: int = 1000) -> DataFrame:
     """An inner join in which a key that is frequent on both sides is spread over many tasks.
 

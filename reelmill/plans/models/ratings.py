@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.votes import RATING_SCALE
-from reelmill.operators.joins import Measured, join_lookup, measure
+from reelmill.operators.joins import Measured, RepeatedLookup, join_lookup, measure
 from reelmill.plans.models.evaluation import STABLE_DIGITS, Evaluated, evaluated
 from reelmill.plans.ratings.votes import ratings_latest_votes
 from reelmill.workspace import checkpoint, stage_with_totals
@@ -25,8 +25,11 @@ def _attach(votes: DataFrame, offsets: Measured, name: str) -> DataFrame:
     return join_lookup(votes, narrow, key, "left").withColumn(name, F.zeroifnull(name))
 
 
-def _refit(votes: DataFrame, mean: float, key: str, damping: float, other: Measured | None) -> DataFrame:
-    explained = _attach(votes, other, "explained") if other else votes.withColumn("explained", F.lit(0.0))
+def _explained(votes: RepeatedLookup, offsets: Measured) -> DataFrame:
+    return votes.join(offsets.with_table(offsets.table.selectExpr(votes.key, "votes", "offset AS explained")), "votes")
+
+
+def _refit(explained: DataFrame, mean: float, key: str, damping: float) -> DataFrame:
     return explained.groupBy(key).agg(
         F.expr(f"sum(rating - {mean!r}D - explained) / (count(*) + {damping}) AS offset"),
         F.expr("count(*) AS votes"),
@@ -43,13 +46,14 @@ def fit_offsets(
     should be stored. Each refit is a sum, which tasks pre-aggregate however hot a film or user is.
     The keys never change, so the first sweep's sizes hold for all others.
     """
-    films = measure(_refit(votes, mean, "movie_id", film_damping, None))
-    users = measure(_refit(votes, mean, "user_id", user_damping, films))
+    by_film, by_user = RepeatedLookup(votes, "movie_id"), RepeatedLookup(votes, "user_id")
+    films = measure(_refit(votes.withColumn("explained", F.lit(0.0)), mean, "movie_id", film_damping))
+    users = measure(_refit(_explained(by_film, films), mean, "user_id", user_damping))
     for sweep in range(1, sweeps):
         if sweep % _SWEEPS_PER_CHECKPOINT == 0:
-            users = users.with_table(checkpoint(users.table.select("user_id", "offset")))
-        films = films.with_table(_refit(votes, mean, "movie_id", film_damping, users))
-        users = users.with_table(_refit(votes, mean, "user_id", user_damping, films))
+            users = users.with_table(checkpoint(users.table.select("user_id", "votes", "offset")))
+        films = films.with_table(_refit(_explained(by_user, users), mean, "movie_id", film_damping))
+        users = users.with_table(_refit(_explained(by_film, films), mean, "user_id", user_damping))
     return films, users
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -57,6 +58,18 @@ def stage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stage_by(df: DataFrame, *keys: str) -> DataFrame:
+    """`stage` in buckets, which lets Spark join and group the result by these keys without shuffling it."""
+    spark, table = df.sparkSession, f"staged_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer.saveAsTable(table, "parquet", path=f"{scratch_folder(spark, 'stage')}/rows")
+    staged = spark.table(table)
+    # Only a named table can have buckets, but a DataFrame that has been read no longer needs the name.
+    spark.sql(f"DROP TABLE {table}")
+    return staged
+
+
 def _with_totals(save: Callable[[DataFrame], DataFrame], df: DataFrame, totals: dict[str, Column]):
     observation = Observation()
     metrics = [total.alias(name) for name, total in {"rows": F.count("*"), **totals}.items()]
