@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from reelmill.plans.models import films as film_models
 from reelmill.plans.models import ratings as rating_models
-from reelmill.plans.models.recommendations import film_recommendations, recommend
+from reelmill.plans.models.features import FEATURE_COLUMNS
+from reelmill.plans.models.recommendations import film_recommendations, in_baskets, recommend
 from reelmill.plans.movies.table import movies_unique, unique_films
 from reelmill.plans.ratings.votes import ratings_latest_votes
 from reelmill.schemas import VOTES
@@ -71,6 +72,19 @@ def test_budgets_beat_the_median_without_seeing_later_budgets(films):
     assert rows_of(blind.predictions.drop("known_budget")) == rows_of(predictions.drop("known_budget"))
 
 
+def test_a_second_billed_name_moves_a_prediction(films):
+    has_star = F.expr(f"if({LATER_FILM}, kaggle_id % 2 = 0, popularity > 10)")
+    same = {name: F.lit(None).cast(dtype) for name, dtype in films.dtypes if name in (*FEATURE_COLUMNS[1:], "budget")}
+    cast = films.withColumns(same | {"starring": F.array(F.lit("Lead"), F.when(has_star, "Star").otherwise("Extra"))})
+    film, predicted = columns(film_models.predict_popularity(cast).predictions, "kaggle_id", "predicted_popularity")
+    assert predicted[film % 2 == 0].min() > predicted[film % 2 == 1].max()
+
+
+def test_tiny_budgets_are_learnt_as_they_are(films):
+    (estimated,) = columns(film_models.estimate_budgets(films.withColumn("budget", F.lit(50.0)))[0], "estimated_budget")
+    assert estimated == pytest.approx(50, rel=0.01)
+
+
 def test_film_models_answer_for_odd_films(spark, odd_dir):
     hits = {row[0] for row in expected_rows(odd_dir, "low_budget_hits")}
     scores = rows_of(film_models.low_budget_hit_model(spark, odd_dir))
@@ -137,6 +151,12 @@ def test_personal_lists_find_about_as_many_favourites_as_the_chart(spark, sample
     assert personal != chart and len(personal & favourites) >= 0.9 * len(chart & favourites)
 
 
+def test_every_like_of_a_busy_user_lands_in_a_small_basket(spark):
+    baskets = in_baskets(spark.range(5000).selectExpr("1L AS user_id", "id AS movie_id"), size=50)
+    (sizes,) = columns(baskets.groupBy("basket").count(), "count")
+    assert sizes.sum() == 5000 and sizes.max() < 100
+
+
 def test_a_held_out_favourite_is_recommended_first(spark):
     def held_out(user: int) -> int:
         return user % 3 * 5 + user // 3 % 5

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelmill.operators import joins, ordering
+from reelmill.operators import joins, ordering, overlap
 from reelmill.operators.graphs import connected_components
 from reelmill.operators.overlap import nearest_by_overlap
 from reelmill.queries import find_queries
@@ -26,6 +26,7 @@ AS_IF_LARGE = {
 @pytest.fixture(autouse=True)
 def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 100)
+    monkeypatch.setattr(joins, "SALT_ROWS", 50)
     with settings(spark, AS_IF_LARGE):
         yield
 
@@ -44,6 +45,7 @@ def skewed(spark):
         "language_counts",
         "low_budget_hits",
         "movies_with_ratings",
+        "people_rank",
         "rating_bias_scores",
         "ratings_load_audit",
         "ratings_row_index",
@@ -59,6 +61,15 @@ def test_a_hot_key_is_split_between_groupings_by_the_same_key(skewed):
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
+def test_facts_that_are_joined_again_and_again_are_not_shuffled_again(skewed):
+    facts = joins.RepeatedLookup(skewed, "key")
+    joined = facts.join(joins.measure(skewed.groupBy("key").count()), "count")
+    plan = final_plan(joined)
+    assert plan.count("Exchange ") == 1 and "Bucketed: true" in plan and "noise" not in plan.partition("Exchange ")[2]
+    per_task = [rows for _, rows in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 20_000 and max(per_task) < 5000
+
+
 def test_only_a_lookup_measured_as_small_is_broadcast(spark, skewed):
     def plan_with(text_bytes: int) -> str:
         lookup = joins.measure(spark.range(1).selectExpr("id AS key", f"repeat('x', {text_bytes}) AS text"))
@@ -134,3 +145,18 @@ def test_nearest_sets_equal_a_search_over_all_pairs(spark, least_shared, block_w
         ]
     df = spark.createDataFrame(sorted(pairs), "film bigint, fan bigint").coalesce(2)
     assert_same_rows(nearest_by_overlap(df, "film", "fan", 5, least_shared, block_work, chunk_items), expected)
+
+
+def test_smaller_blocks_of_work_shuffle_no_more(spark, monkeypatch):
+    member_lists, shuffled = overlap._member_lists, []
+
+    def measured(*arguments):
+        lists = member_lists(*arguments)
+        shuffled.append(lists.agg(F.sum(F.size("partners.item"))).first()[0])
+        return lists
+
+    monkeypatch.setattr(overlap, "_member_lists", measured)
+    fans = spark.range(6000).selectExpr("id % 300 AS film", "id DIV 200 AS fan")
+    for block_work in (10**7, 100):
+        nearest_by_overlap(fans, "film", "fan", 5, block_work=block_work)
+    assert shuffled[0] == shuffled[1] <= 6000 * spark.sparkContext.defaultParallelism
