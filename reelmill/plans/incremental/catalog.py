@@ -39,7 +39,8 @@ def split_updates(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     return usable, checked.where("reason IS NOT NULL").drop("typed")
 
 
-def _as_first_version(entries: DataFrame) -> DataFrame:
+def first_versions(entries: DataFrame) -> DataFrame:
+    """The first typed entry of each id, in the shape of an update that is older than all others."""
     firsts = dedupe_keep_first(entries.where("id IS NOT NULL"), ["id"], ["row_no"]).drop("row_no")
     return firsts.selectExpr(
         "*", "bigint(NULL) AS update_no", "CAST(NULL AS timestamp_ntz) AS changed_at", "true AS listed"
@@ -47,8 +48,8 @@ def _as_first_version(entries: DataFrame) -> DataFrame:
 
 
 def starting_entries(raw_catalog: DataFrame) -> DataFrame:
-    """The first typed entry of each id, in the shape of an update that is older than all others."""
-    return _as_first_version(clean_catalog(raw_catalog))
+    """The raw catalog as the versions that updates are merged into."""
+    return first_versions(clean_catalog(raw_catalog))
 
 
 def newest_entries(versions: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def listed_entries(entries: DataFrame) -> DataFrame:
     return entries.where("listed").selectExpr(*ENTRY_COLUMNS, "update_no")
 
 
-CATALOG = KeyedTable("catalog", newest_entries)
+CATALOG = KeyedTable("catalog", "id", newest_entries)
 
 
 def merge_updates(commit: Commit, updates: DataFrame) -> None:
@@ -72,7 +73,7 @@ def merge_updates(commit: Commit, updates: DataFrame) -> None:
 
 def entry_versions(raw_catalog: DataFrame, updates: DataFrame) -> DataFrame:
     """Each id's successive versions with the period in which each was valid."""
-    first = _as_first_version(clean_catalog(raw_catalog).select("row_no", "id", *TRACKED_COLUMNS[1:]))
+    first = first_versions(clean_catalog(raw_catalog).select("row_no", "id", *TRACKED_COLUMNS[1:]))
     later, _ = split_updates(updates)
     candidates = dedupe_keep_last(first.union(later.select(*first.columns)), ["id", "changed_at"], ["update_no"])
     sliced = sort_into_slices(

@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.aggregates import dedupe_keep_last
 from reelmill.operators.columns import select_ordered
-from reelmill.operators.joins import attach_histogram, join_lookup
-from reelmill.plans.catalog.entries import clean_catalog
-from reelmill.plans.incremental.catalog import CATALOG, listed_entries, merge_updates, split_updates, starting_entries
+from reelmill.operators.joins import attach_histogram
+from reelmill.plans.catalog.entries import clean_catalog, split_catalog
+from reelmill.plans.incremental.catalog import (
+    CATALOG,
+    first_versions,
+    listed_entries,
+    merge_updates,
+    split_updates,
+    starting_entries,
+)
 from reelmill.plans.incremental.scrape import PAGES, merge_scrape_files, split_daily_pages, starting_pages
 from reelmill.plans.incremental.votes import HISTOGRAM, merge_into_histogram
 from reelmill.plans.movies.table import MOVIE_COLUMNS, one_per_id, reconcile
+from reelmill.plans.publishing.refresh import CATALOG_FAULTS, store_malformed
 from reelmill.plans.ratings.histograms import COUNT_COLUMNS, vote_histogram
-from reelmill.plans.wiki.films import clean_wiki
+from reelmill.plans.wiki.films import clean_wiki, split_scrape
 from reelmill.sinks.folder import Commit, FolderStore, Snapshot
 from reelmill.sinks.keyed import KeyedTable
 from reelmill.sources.tables import read_table
@@ -24,7 +32,10 @@ from reelmill.workspace import checkpoint, run_together
 RELATIVE_TOLERANCE = 1e-9
 
 # Every update adds a row per affected film, with the store's `version`; a film that left has no title id.
-FILMS = KeyedTable("films", lambda rows: dedupe_keep_last(rows, ["kaggle_id"], ["version"]))
+FILMS = KeyedTable("films", "kaggle_id", lambda rows: dedupe_keep_last(rows, ["kaggle_id"], ["version"]))
+
+# Every catalog id that has ever had a title id, so that a new page finds its films without a scan of the catalog.
+LINKS = KeyedTable("catalog_links", "imdb_id", lambda rows: rows.distinct())
 
 
 def _film_rows(pages: DataFrame, entries: DataFrame, histogram: DataFrame) -> DataFrame:
@@ -36,11 +47,28 @@ def _stamped(commit: Commit, films: DataFrame) -> DataFrame:
     return select_ordered(films, [*MOVIE_COLUMNS, *COUNT_COLUMNS]).withColumn("version", F.lit(commit.version))
 
 
+def _links(entries: DataFrame) -> DataFrame:
+    return entries.select("imdb_id", "id").dropna()
+
+
+def _start_pages(commit: Commit, records: DataFrame) -> None:
+    films, malformed, _ = split_scrape(records)
+    PAGES.start(commit, starting_pages(films))
+    store_malformed(commit, malformed)
+
+
+def _start_catalog(commit: Commit, raw_catalog: DataFrame) -> None:
+    entries, faults = split_catalog(raw_catalog)
+    CATALOG.start(commit, first_versions(entries))
+    LINKS.start(commit, _links(CATALOG.changes(commit)))
+    commit.replace(CATALOG_FAULTS, faults)
+
+
 def _start(commit: Commit, records: DataFrame, raw_catalog: DataFrame, votes: DataFrame) -> None:
     run_together(
         commit.spark,
-        lambda: PAGES.start(commit, starting_pages(clean_wiki(records))),
-        lambda: CATALOG.start(commit, starting_entries(raw_catalog)),
+        lambda: _start_pages(commit, records),
+        lambda: _start_catalog(commit, raw_catalog),
         lambda: HISTOGRAM.start(commit, vote_histogram(votes)),
     )
     films = _film_rows(PAGES.read(commit), CATALOG.read(commit), HISTOGRAM.read(commit))
@@ -48,8 +76,8 @@ def _start(commit: Commit, records: DataFrame, raw_catalog: DataFrame, votes: Da
 
 
 def _affected_ids(commit: Commit) -> DataFrame:
-    """Catalog ids with an update, new votes or a new page. Any stored version's link counts, which saves a merge."""
-    rescraped = join_lookup(commit.read(CATALOG.name), PAGES.changes(commit).select("imdb_id"), "imdb_id", "left_semi")
+    """Catalog ids with an update, new votes or a new page."""
+    rescraped = LINKS.read(commit, only=PAGES.changes(commit))
     updated, voted = CATALOG.changes(commit).select("id"), HISTOGRAM.changes(commit).select("movie_id")
     return rescraped.select("id").union(updated).union(voted).distinct()
 
@@ -61,6 +89,7 @@ def _update(commit: Commit, scrape_files: DataFrame, updates: DataFrame, votes:
         lambda: merge_updates(commit, updates),
         lambda: merge_into_histogram(commit, votes),
     )
+    LINKS.merge(commit, _links(CATALOG.changes(commit)), combined=True)
     ids = checkpoint(_affected_ids(commit))
     entries = checkpoint(CATALOG.read(commit, only=ids))
     rebuilt = _film_rows(
@@ -73,7 +102,10 @@ def _update(commit: Commit, scrape_files: DataFrame, updates: DataFrame, votes:
 
 
 def start_film_tables(store: FolderStore, records: DataFrame, raw_catalog: DataFrame, votes: DataFrame) -> bool:
-    """Build the film table, and the three tables it is kept current from, unless the store has them."""
+    """Build the film table, and the tables it is kept current from, unless the store has them.
+
+    Malformed records and faulty catalog values are stored beside them, as in a full refresh.
+    """
     return store.apply_once("start", _start, records, raw_catalog, votes)
 
 
@@ -82,7 +114,7 @@ def update_film_tables(
 ) -> bool:
     """Merge one batch of deliveries and rewrite only the films that it affects.
 
-    All four tables change in one commit. Returns false if the batch was merged before.
+    All tables change in one commit. Returns false if the batch was merged before.
     """
     return store.apply_once(batch_id, _update, scrape_files, updates, votes)
 

@@ -35,7 +35,7 @@ def newest_pages(pages: DataFrame) -> DataFrame:
     return dedupe_keep_first(pages, ["imdb_id"], [*newest_day_first, "file_name", "element_no"])
 
 
-PAGES = KeyedTable("pages", newest_pages)
+PAGES = KeyedTable("pages", "imdb_id", newest_pages)
 
 
 def merge_scrape_files(commit: Commit, scrape_files: DataFrame) -> None:

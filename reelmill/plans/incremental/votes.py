@@ -14,7 +14,7 @@ from reelmill.workspace import run_together
 
 INVALID_VOTES = "invalid_votes"
 
-HISTOGRAM = KeyedTable("histogram", add_histograms)
+HISTOGRAM = KeyedTable("histogram", "movie_id", add_histograms)
 
 
 def merge_into_histogram(commit: Commit, votes: DataFrame) -> None:
@@ -33,7 +33,7 @@ def _current_votes(votes: DataFrame) -> DataFrame:
     return pairs.withColumn("outcome", outcome.otherwise("inserted")).drop("was_there", "started_as")
 
 
-CURRENT_VOTES = KeyedTable("current_votes", _current_votes)
+CURRENT_VOTES = KeyedTable("current_votes", "user_id", _current_votes)
 
 
 def start_current_votes(commit: Commit, votes: DataFrame) -> None:

@@ -5,9 +5,11 @@ a half-finished or repeated batch. So every write here goes to a new folder, and
 written last, says which folders make up each table:
 
     root/movies/<id>/part-*.parquet
-    root/_manifests/000000002-<batch id>.json
+    root/_manifests/000000002.json
+    root/_batches/id-<batch id>/2
 
-A job that stops before its manifest has changed nothing. One job writes to a store at a time.
+A job that stops before its manifest has changed nothing. Of two jobs that write at the same time,
+the second to reach the manifest's name fails.
 """
 
 from __future__ import annotations
@@ -16,8 +18,9 @@ import json
 import logging
 import time
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field
 from urllib.parse import quote
 
@@ -36,11 +39,15 @@ _DIGITS = 9
 
 @dataclass(frozen=True)
 class TableFolders:
-    """A table's schema, the folder it was last replaced by, and the folders appended since."""
+    """A table's schema, the folder it was last replaced by, and the folders appended since.
+
+    A keyed table has a number of `shards`, and lists the subfolders that hold them as appended.
+    """
 
     schema: dict
     base: str | None = None
     appended: list[str] = field(default_factory=list)
+    shards: int | None = None
 
     @property
     def folders(self) -> list[str]:
@@ -54,18 +61,18 @@ class Snapshot:
         self.spark, self.root, self.tables = spark, root, tables
 
     def read(self, table: str) -> DataFrame:
-        return self._read(table, self._entry(table).folders)
+        return self.read_folders(table, self._entry(table).folders)
 
     def read_appended(self, table: str) -> DataFrame:
         """The rows appended since the table was last replaced."""
-        return self._read(table, self._entry(table).appended)
+        return self.read_folders(table, self._entry(table).appended)
 
     def _entry(self, table: str) -> TableFolders:
         if table not in self.tables:
             raise LookupError(f"{self.root} has no table {table}")
         return self.tables[table]
 
-    def _read(self, table: str, folders: Sequence[str]) -> DataFrame:
+    def read_folders(self, table: str, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._entry(table).schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{table}/{folder}" for folder in folders))
 
@@ -76,7 +83,7 @@ class Commit(Snapshot):
     def __init__(self, spark: SparkSession, root: str, tables: dict[str, TableFolders], version: int = 1):
         super().__init__(spark, root, tables)
         self.version = version
-        self._last_written: dict[str, str] = {}
+        self.last_written: dict[str, str] = {}
 
     def replace(self, table: str, df: DataFrame, redefine: bool = False, **options) -> int:
         """Make `df` the table's only rows and return their number. The columns must stay unless `redefine`."""
@@ -86,18 +93,22 @@ class Commit(Snapshot):
         self.tables[table] = TableFolders(df.schema.jsonValue(), folder)
         return rows
 
-    def append(self, table: str, df: DataFrame, **options) -> int:
-        """Add rows to the table, creating it if need be, and return their number."""
-        self._check_definition(table, df)
-        folder, rows = self._write(table, df, options)
-        before = self.tables.setdefault(table, TableFolders(df.schema.jsonValue()))
+    def append(self, table: str, df: DataFrame, hidden_partition: str | None = None, **options) -> int:
+        """Add rows to the table, creating it if need be, and return their number.
+
+        `hidden_partition` names a column that only sorts the rows into subfolders and is no part of the table.
+        """
+        visible = df.drop(hidden_partition) if hidden_partition else df
+        self._check_definition(table, visible)
+        folder, rows = self._write(table, df, {"partitionBy": hidden_partition, **options})
+        before = self.tables.setdefault(table, TableFolders(visible.schema.jsonValue()))
         if rows:
             self.tables[table] = TableFolders(before.schema, before.base, [*before.appended, folder])
         return rows
 
     def read_written(self, table: str) -> DataFrame:
         """The rows of this commit's last write to the table."""
-        return self._read(table, [self._last_written[table]])
+        return self.read_folders(table, [self.last_written[table]])
 
     def _check_definition(self, table: str, df: DataFrame) -> None:
         if table in self.tables:
@@ -109,7 +120,7 @@ class Commit(Snapshot):
         folder, counter, started = uuid.uuid4().hex, Observation(), time.monotonic()
         counted = df.observe(counter, F.expr("count(*) AS rows"))
         counted.write.save(f"{self.root}/{table}/{folder}", "parquet", **options)
-        self._last_written[table], rows = folder, counter.get["rows"]
+        self.last_written[table], rows = folder, counter.get["rows"]
         log.info("%s: wrote %d rows in %.2f s", table, rows, time.monotonic() - started)
         return folder, rows
 
@@ -119,7 +130,6 @@ class FolderStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self._manifests = f"{self.root}/_manifests"
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> FolderStore:
@@ -127,7 +137,7 @@ class FolderStore:
         return cls(spark, scratch_folder(spark, purpose))
 
     def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self.root, self._tables(self._latest()))
+        return Snapshot(self.spark, self.root, self._tables(self._latest_version()))
 
     def read(self, table: str) -> DataFrame:
         return self.snapshot().read(table)
@@ -140,18 +150,22 @@ class FolderStore:
 
     def has_batch(self, batch_id: str) -> bool:
         """Whether a commit with this id was ever published."""
-        return files.exists(self.spark, self._manifest_path("?" * _DIGITS, batch_id))
+        attempts = map(int, files.names(self.spark, f"{self._attempts(batch_id)}/[0-9]*"))
+        return any(self._is_published(version) and self._manifest(version)["batch"] == batch_id for version in attempts)
 
     @contextmanager
     def commit(self, batch_id: str = "unnamed") -> Iterator[Commit]:
         """Publish all the writes of a `with` block at its end, or none of them if it raises."""
-        latest = self._latest()
-        commit = Commit(self.spark, self.root, self._tables(latest), int(latest[:_DIGITS]) + 1 if latest else 1)
+        latest = self._latest_version()
+        commit = Commit(self.spark, self.root, self._tables(latest), latest + 1)
         yield commit
-        if self._latest() != latest:
-            raise RuntimeError(f"another job wrote to {self.root} in the meantime")
-        manifest = json.dumps({name: asdict(table) for name, table in commit.tables.items()})
-        files.write_text(self.spark, self._manifest_path(f"{commit.version:0{_DIGITS}}", batch_id), manifest)
+        manifest = {"batch": batch_id, "tables": {name: asdict(table) for name, table in commit.tables.items()}}
+        with suppress(FileExistsError):
+            files.write_text(self.spark, f"{self._attempts(batch_id)}/{commit.version}", "")
+        try:
+            files.write_text(self.spark, self._manifest_path(commit.version), json.dumps(manifest))
+        except FileExistsError as taken:
+            raise RuntimeError(f"another job wrote to {self.root} in the meantime") from taken
 
     def apply_once(self, batch_id: str, write: Callable[..., object], *batch: DataFrame) -> bool:
         """Run `write(commit, *batch)` in one commit, unless that batch id is published already."""
@@ -169,15 +183,29 @@ class FolderStore:
             f"{self.root}/{name}/{folder}"
             for name, table in tables.items()
             for folder in files.names(self.spark, f"{self.root}/{name}/*")
-            if folder not in table.folders
+            if not any(used.startswith(folder) for used in table.folders)
         ]
 
-    def _manifest_path(self, version: str, batch_id: str) -> str:
-        return f"{self._manifests}/{version}-{quote(batch_id, safe='')}.json"
+    def _attempts(self, batch_id: str) -> str:
+        """The folder that names the versions as which a batch has tried to publish."""
+        return f"{self.root}/_batches/id-{quote(batch_id, safe='')}"
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_manifests/{version:0{_DIGITS}}.json"
+
+    def _is_published(self, version: int) -> bool:
+        return files.exists(self.spark, self._manifest_path(version))
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so the last is found by bisection, without listing them."""
+        beyond = 1
+        while self._is_published(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda version: not self._is_published(version)) - 1
 
-    def _latest(self) -> str | None:
-        return files.last_name(self.spark, f"{self._manifests}/[0-9]*.json")
+    def _manifest(self, version: int) -> dict:
+        return json.loads(files.read_text(self.spark, self._manifest_path(version)))
 
-    def _tables(self, manifest: str | None) -> dict[str, TableFolders]:
-        entries = json.loads(files.read_text(self.spark, f"{self._manifests}/{manifest}")) if manifest else {}
+    def _tables(self, version: int) -> dict[str, TableFolders]:
+        entries = self._manifest(version)["tables"] if version else {}
         return {name: TableFolders(**entry) for name, entry in entries.items()}

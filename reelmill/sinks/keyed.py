@@ -1,54 +1,100 @@
-"""Upserts whose cost follows the size of the batch, not that of the table."""
+"""Upserts that read and rewrite only the parts of a table that a batch touches."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from reelmill import files
+from reelmill.operators.joins import join_lookup, measure
 from reelmill.sinks.folder import Commit, Snapshot
 
+SHARDS_SETTING = "spark.reelmill.shards"
+
+_SHARD = "shard"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table into which batches are merged by key.
 
-    `combine` reduces any rows of the table to their merged form, such as the sum or the latest row
-    per key, and must not care how they were batched. A merge stores only the combined batch, and
-    readers combine it with what was there. Once `most_batches` have piled up they are folded into
-    the table, which spreads the cost of that rewrite over all of them.
+    `combine` reduces any rows of the table to their merged form, such as the sum or the latest row.
+    It must not care how they were batched, nor mix rows that differ in `key`.
+
+    Rows lie in shard folders by the hash of their key. A new table gets `SHARDS_SETTING` shards, by default
+    one per core. A merge stores only the combined batch, and readers combine the keys that it has with
+    what was there. A shard on which more than `most_batches` have piled up is rewritten, alone.
     """
 
     name: str
+    key: str
     combine: Callable[[DataFrame], DataFrame]
     most_batches: int = 16
 
     def start(self, commit: Commit, combined: DataFrame) -> int:
         """Replace the table by rows that are in merged form already."""
-        return commit.replace(self.name, combined)
+        return self._write(commit, combined, kept=[])
 
     def merge(self, commit: Commit, rows: DataFrame, combined: bool = False) -> int:
         """Merge a batch and return the number of rows stored. `combined` says that it is in merged form already."""
-        stored = commit.tables.get(self.name)
-        if stored and len(stored.appended) >= self.most_batches:
-            self.fold(commit)
-        return commit.append(self.name, rows if combined else self.combine(rows))
-
-    def fold(self, commit: Commit) -> int:
-        """Rewrite the table with all its batches merged in, sorted so that a filter on its first column skips data."""
-        merged = self.read(commit)
-        return commit.replace(self.name, merged.sortWithinPartitions(merged.columns[0]))
+        piles = self.piles(commit).values()
+        if full := [pile for pile in piles if len(pile) > self.most_batches]:
+            kept = [folder for pile in piles if len(pile) <= self.most_batches for folder in pile]
+            self._write(commit, self._merged(commit, full), kept)
+        stored = [folder for pile in self.piles(commit).values() for folder in pile]
+        return self._write(commit, rows if combined else self.combine(rows), stored)
 
     def changes(self, commit: Commit) -> DataFrame:
         """The batch that this commit merged, in merged form."""
-        return commit.read_written(self.name)
+        return commit.read_written(self.name).drop(_SHARD)
 
     def read(self, snapshot: Snapshot, only: DataFrame | Column | None = None) -> DataFrame:
-        """The merged table. `only` narrows it first, by a table of keys or a condition on the keys."""
-        rows = snapshot.read(self.name)
-        if isinstance(only, DataFrame):
-            rows = rows.join(only, only.columns, "left_semi").select(*rows.columns)
-        elif only is not None:
-            rows = rows.where(only)
-        return self.combine(rows) if len(snapshot.tables[self.name].folders) > 1 else rows
+        """The merged table. `only` narrows it first, by a table of keys or by a condition on the key."""
+        piles = self.piles(snapshot)
+        if only is None:
+            return self._merged(snapshot, list(piles.values()))
+        if isinstance(only, Column):
+            return self.combine(snapshot.read(self.name).where(only))
+        keys = measure(only.select(self.key))
+        shards = keys.table.select(self._shard(snapshot.tables[self.name].shards)).distinct().collect()
+        rows = snapshot.read_folders(self.name, [folder for (shard,) in shards for folder in piles.get(shard, [])])
+        return self.combine(join_lookup(rows, keys, self.key, "left_semi").select(*rows.columns))
+
+    def piles(self, snapshot: Snapshot) -> dict[int, list[str]]:
+        """The folders of each shard, oldest first."""
+        piles = defaultdict(list)
+        for folder in snapshot.tables[self.name].folders if self.name in snapshot.tables else []:
+            piles[int(folder.rpartition("=")[2])].append(folder)
+        return dict(piles)
+
+    def _shard(self, shards: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key).cast("string")), F.lit(shards))
+
+    def _merged(self, snapshot: Snapshot, piles: list[list[str]]) -> DataFrame:
+        """Combine the keys that have later batches, or their whole shards if they are too many to broadcast."""
+        settled = snapshot.read_folders(self.name, [pile[0] for pile in piles if len(pile) == 1])
+        if all(len(pile) == 1 for pile in piles):
+            return settled
+        oldest = snapshot.read_folders(self.name, [pile[0] for pile in piles if len(pile) > 1])
+        later = snapshot.read_folders(self.name, [folder for pile in piles for folder in pile[1:]])
+        changed = measure(later.select(self.key).distinct())
+        if changed.fits_broadcast:
+            settled = settled.unionByName(join_lookup(oldest, changed, self.key, "left_anti"))
+            oldest = join_lookup(oldest, changed, self.key, "left_semi")
+        return settled.unionByName(self.combine(later.unionByName(oldest)))
+
+    def _write(self, commit: Commit, rows: DataFrame, kept: list[str]) -> int:
+        """Store rows by shard, sorted so that a filter on the key skips data, after the folders that are `kept`."""
+        spark, before = commit.spark, commit.tables.get(self.name)
+        cores = spark.sparkContext.defaultParallelism
+        shards = before.shards if before else int(spark.conf.get(SHARDS_SETTING, str(cores)))
+        placed = rows.withColumn(_SHARD, self._shard(shards)).hint("rebalance", _SHARD)
+        count = commit.append(self.name, placed.sortWithinPartitions(_SHARD, self.key), hidden_partition=_SHARD)
+        written = commit.last_written[self.name]
+        added = [f"{written}/{name}" for name in files.names(spark, f"{commit.root}/{self.name}/{written}/{_SHARD}=*")]
+        commit.tables[self.name] = replace(commit.tables[self.name], appended=[*kept, *added], shards=shards)
+        return count

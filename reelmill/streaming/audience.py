@@ -52,9 +52,9 @@ def _join_sessions(parts: DataFrame) -> DataFrame:
     return numbered.groupBy("user_id", "session_no").agg(*totals).drop("session_no")
 
 
-FIRST_VOTERS = KeyedTable("first_voters", _numbered_voters)
-MILESTONES = KeyedTable("milestones", _earliest_milestones)
-SESSIONS = KeyedTable("sessions", _join_sessions)
+FIRST_VOTERS = KeyedTable("first_voters", "movie_id", _numbered_voters)
+MILESTONES = KeyedTable("milestones", "movie_id", _earliest_milestones)
+SESSIONS = KeyedTable("sessions", "user_id", _join_sessions)
 
 
 def track_milestones(feed: DataFrame, store: FolderStore, every: str | None = None) -> StreamingQuery:

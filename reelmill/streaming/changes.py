@@ -32,8 +32,8 @@ def _newest_changes(rows: DataFrame) -> DataFrame:
     return dedupe_keep_last(rows, ["id"], ["changed_at", "update_no"], updates=F.sum("updates"))
 
 
-NEW_FILMS = KeyedTable("new_films", _first_sightings)
-CHANGED_ENTRIES = KeyedTable("changed_entries", _newest_changes)
+NEW_FILMS = KeyedTable("new_films", "imdb_id", _first_sightings)
+CHANGED_ENTRIES = KeyedTable("changed_entries", "id", _newest_changes)
 
 
 def register_new_films(

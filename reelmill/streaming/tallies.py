@@ -29,9 +29,9 @@ def _newest_histograms(rows: DataFrame) -> DataFrame:
 
 
 def _add_tallies(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("kaggle_id", "title", "budget").agg(
-        F.expr("sum(votes) AS votes"), F.expr("sum(stars) AS stars"), F.expr("max(last_epoch) AS last_epoch")
-    )
+    """A film's totals, under the title and budget that it had in the latest batch."""
+    totals = {"votes": F.sum("votes"), "stars": F.sum("stars"), "last_epoch": F.max("last_epoch")}
+    return dedupe_keep_last(rows, ["kaggle_id"], ["version"], **totals)
 
 
 def _add_days(rows: DataFrame) -> DataFrame:
@@ -52,12 +52,12 @@ def _newest_rankings(rows: DataFrame) -> DataFrame:
 
 
 # Counts only grow, so of two stored totals the larger one is the newer.
-LIVE_HISTOGRAM = KeyedTable("live_histogram", _newest_histograms)
-TRENDING = KeyedTable("trending_films", _newest_rankings)
+LIVE_HISTOGRAM = KeyedTable("live_histogram", "movie_id", _newest_histograms)
+TRENDING = KeyedTable("trending_films", "window_start", _newest_rankings)
 
-LOW_BUDGET_TALLY = KeyedTable("low_budget_tally", _add_tallies)
-DAILY_VOTES = KeyedTable("daily_votes", _add_days)
-DAILY_ARRIVALS = KeyedTable("daily_arrivals", _add_arrivals)
+LOW_BUDGET_TALLY = KeyedTable("low_budget_tally", "kaggle_id", _add_tallies)
+DAILY_VOTES = KeyedTable("daily_votes", "movie_id", _add_days)
+DAILY_ARRIVALS = KeyedTable("daily_arrivals", "received_on", _add_arrivals)
 
 
 def keep_histogram(feed: DataFrame, store: FolderStore, every: str | None = None) -> StreamingQuery:
@@ -81,7 +81,8 @@ def tally_low_budget_films(
         totals = votes.groupBy(F.col("movie_id").alias("kaggle_id")).agg(
             F.expr("count(*) AS votes"), F.expr("sum(rating) AS stars"), F.expr("max(rated_epoch) AS last_epoch")
         )
-        LOW_BUDGET_TALLY.merge(commit, low_budget.join(totals, "kaggle_id"), combined=True)
+        tallies = low_budget.join(totals, "kaggle_id").withColumn("version", F.lit(commit.version))
+        LOW_BUDGET_TALLY.merge(commit, tallies, combined=True)
 
     return start_stream(feed.where(is_valid_vote()), store, LOW_BUDGET_TALLY.name, write, every)
 

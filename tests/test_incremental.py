@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmill.plans.deliveries.scans import SCRAPE_QUARANTINE
 from reelmill.plans.incremental import catalog, movies, scrape, votes
+from reelmill.plans.publishing.refresh import CATALOG_FAULTS, MALFORMED_RECORDS
 from reelmill.plans.wiki.films import wiki_films_clean
 from reelmill.sources.tables import read_table
 from tests.support import assert_matches_sql, expected_rows
@@ -56,6 +57,9 @@ def test_daily_updates_equal_a_rebuild_despite_a_stop(spark, odd_dir, store, tab
         raise InterruptedError
 
     movies.start_film_tables(store, table("wiki_records"), table("film_catalog"), table("ratings"))
+    malformed = sum(verdict == "malformed" for _, verdict in expected_rows(odd_dir, "wiki_film_filter"))
+    faults = sum(origin == "catalog" for origin, *_ in expected_rows(odd_dir, "catalog_rejects"))
+    assert (store.count(MALFORMED_RECORDS), store.count(CATALOG_FAULTS)) == (malformed, faults)
     first, second = zip(*(scrambled(table(name)) for name in ("wiki_files", "catalog_updates", "rating_feed")))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(movies, "attach_histogram", stop)

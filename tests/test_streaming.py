@@ -85,6 +85,15 @@ def test_the_low_budget_tally_needs_no_film_in_every_partition(spark, odd_dir, f
     assert rows_of(tallies.low_budget_tally(stored).select("votes")) == [(votes,)] * film_count
 
 
+def test_the_low_budget_tally_keeps_one_row_when_a_budget_changes(spark, store, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    for budget in (2e6, 1e6):
+        spark.createDataFrame([(1, 7, 3.0, 0, datetime(2025, 1, 1))], TABLES["rating_feed"]).write.parquet(inbox, "append")
+        films = spark.createDataFrame([(7, "Kiln", budget)], "kaggle_id bigint, title string, budget double")
+        tallies.tally_low_budget_films(stream_table(spark, inbox, "rating_feed"), store, films).awaitTermination()
+    assert [row[:4] for row in rows_of(tallies.low_budget_tally(store.snapshot()))] == [(7, "Kiln", 1e6, 2)]
+
+
 def test_every_vote_is_counted_or_set_aside_exactly_once(spark, odd_dir, tmp_path):
     store = run_with_stops(spark, odd_dir, tmp_path, "rating_feed", tallies.count_daily_votes)
     days = tallies.daily_votes(store.snapshot())
@@ -100,7 +109,8 @@ def test_a_running_stream_folds_its_batches_and_stays_right(spark, odd_dir, stor
     query = tallies.keep_histogram(feed, store, every="100 milliseconds")
     query.processAllAvailable()
     query.stop()
-    assert store.snapshot().tables[tallies.LIVE_HISTOGRAM.name].base
+    assert store.has_batch(f"{tallies.LIVE_HISTOGRAM.name}-3")
+    assert max(map(len, tallies.LIVE_HISTOGRAM.piles(store.snapshot()).values())) <= 3
     assert_matches_sql(tallies.LIVE_HISTOGRAM.read(store.snapshot()), odd_dir, "stream_rating_histogram")
 
 
