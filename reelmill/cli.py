@@ -51,7 +51,7 @@ def _target(spark: SparkSession, args: argparse.Namespace) -> Store:
     if not args.target.startswith("jdbc:"):
         return FolderStore(spark, args.target)
     properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
-    return JdbcStore(spark, args.target, properties, cascade=args.cascade)
+    return JdbcStore(spark, args.target, properties, cascade=args.cascade, connections=args.connections)
 
 
 def _delivery(args: argparse.Namespace) -> Delivery:
@@ -108,7 +108,13 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the published tables as folders by year."""
     published = FolderStore(spark, args.source).snapshot()
-    export_by_year(FolderStore(spark, args.target), published.read(MOVIES), with_vote_names(published.read(RATINGS)))
+    export_by_year(args.target, published.read(MOVIES), with_vote_names(published.read(RATINGS)))
+
+
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders of a store that its current tables no longer use, for a retention job."""
+    for folder in FolderStore(spark, args.source).unused_folders():
+        print(folder)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -162,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     start = command("start", _start, "scrape", "catalog", "ratings", "target")
     command("update", _update, "batch-id", "scrape", "updates", "votes", "target")
     command("export", _export, "source", "target")
+    command("unused", _unused, "source")
     stream = command("stream", _stream, "inbox", "target")
     stream.add_argument("job", choices=STREAMS)
     new_films = command("watch-new-films", _watch_new_films, "inbox", "source", "target")
@@ -176,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (full, load):
         sub.add_argument("--jdbc-properties", type=Path, help="JSON file with the user and password for a jdbc: target")
         sub.add_argument("--cascade", action="store_true", help="also empty tables that refer to a replaced one")
+        sub.add_argument("--connections", type=int, default=8, help="how many tasks insert into a jdbc: target at once")
     return parser
 
 

@@ -54,6 +54,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     _, new = _locate(spark, target)
     if system.exists(new):
         raise FileExistsError(target)
+    system.mkdirs(new.getParent())
     if not system.rename(old, new):
         raise OSError(f"cannot rename {source} to {target}")
 

@@ -1,39 +1,54 @@
 """The prepared data set for analysts, in folders by year."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill import files
 from reelmill.plans.movies.table import movies_with_ratings
 from reelmill.plans.publishing.refresh import MOVIES, RATINGS
 from reelmill.plans.ratings.votes import with_time
-from reelmill.sinks.folder import FolderStore
 from reelmill.sources.tables import read_table
-from reelmill.workspace import run_together
+from reelmill.workspace import run_together, scratch_folder
 
 
-def _by_year(df: DataFrame, dated_by: str) -> DataFrame:
+def _write_by_year(df: DataFrame, dated_by: str, path: str) -> None:
     """Rebalancing gives each year a few large files, and still spreads a large year over many tasks."""
-    return df.withColumn("folder_year", F.zeroifnull(F.year(dated_by))).hint("rebalance", "folder_year")
-
-
-def export_by_year(store: FolderStore, movies: DataFrame, votes: DataFrame) -> None:
-    """Replace the export by films per release year and votes per year of voting. Undated rows go to year 0."""
-    with store.commit() as commit:
-        run_together(
-            store.spark,
-            lambda: commit.replace(MOVIES, _by_year(movies, "release_date"), partitionBy="folder_year"),
-            lambda: commit.replace(RATINGS, _by_year(with_time(votes), "rated_at"), partitionBy="folder_year"),
-        )
-
-
-def export_manifest(store: FolderStore) -> DataFrame:
+    dated = df.withColumn("folder_year", F.zeroifnull(F.year(dated_by)))
+    dated.hint("rebalance", "folder_year").write.parquet(path, partitionBy="folder_year")
+
+
+def export_by_year(root: str, movies: DataFrame, votes: DataFrame) -> None:
+    """Make `root/movies` the films by release year and `root/ratings` the votes by year. Undated rows go to year 0.
+
+    Both are plain partitioned Parquet. They are written in full before either takes its place, and an
+    earlier export moves to `root/_replaced`, where Parquet readers do not look.
+    """
+    spark, export = movies.sparkSession, uuid.uuid4().hex
+    incoming, replaced = f"{root}/_incoming/{export}", f"{root}/_replaced/{export}"
+    run_together(
+        spark,
+        lambda: _write_by_year(movies, "release_date", f"{incoming}-{MOVIES}"),
+        lambda: _write_by_year(with_time(votes), "rated_at", f"{incoming}-{RATINGS}"),
+    )
+    for name in (MOVIES, RATINGS):
+        if files.exists(spark, f"{root}/{name}"):
+            files.rename(spark, f"{root}/{name}", f"{replaced}-{name}")
+        files.rename(spark, f"{incoming}-{name}", f"{root}/{name}")
+
+
+def export_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Rows per data set and year, counted from the exported files."""
-    movies, ratings = (store.read(name).selectExpr(f"'{name}' AS dataset", "folder_year") for name in (MOVIES, RATINGS))
+    movies, ratings = (
+        spark.read.schema("folder_year int").parquet(f"{root}/{name}").selectExpr(f"'{name}' AS dataset", "folder_year")
+        for name in (MOVIES, RATINGS)
+    )
     return movies.union(ratings).groupBy("dataset", "folder_year").agg(F.count("*").alias("row_count"))
 
 
 def dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export films and votes by year and list what the folders hold."""
-    store = FolderStore.scratch(spark, "export")
-    export_by_year(store, movies_with_ratings(spark, data_dir), read_table(spark, data_dir, "ratings"))
-    return export_manifest(store)
+    root = scratch_folder(spark, "export")
+    export_by_year(root, movies_with_ratings(spark, data_dir), read_table(spark, data_dir, "ratings"))
+    return export_manifest(spark, root)

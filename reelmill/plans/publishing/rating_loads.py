@@ -7,11 +7,11 @@ from reelmill.operators.joins import join_lookup, measure
 from reelmill.plans.deliveries.scans import RATINGS_QUARANTINE
 from reelmill.plans.publishing.refresh import RATINGS
 from reelmill.sinks.folder import FolderStore, Snapshot
-from reelmill.sinks.loads import sink_bulk_load, sink_truncate_reload
+from reelmill.sinks.loads import LoadReport, sink_bulk_load, sink_truncate_reload
 from reelmill.sources.ratings import is_accepted_header, split_rating_lines, with_csv_names, with_vote_names
 from reelmill.sources.replay import write_ratings_csv
 from reelmill.sources.tables import read_table
-from reelmill.workspace import run_together, scratch_folder
+from reelmill.workspace import report_table, run_together, scratch_folder
 
 SEEN_FILES = "ratings_files"
 
@@ -52,14 +52,24 @@ def rows_per_film(snapshot: Snapshot) -> DataFrame:
     return both.groupBy("movie_id").agg(F.sum("stored").alias("stored_rows"), F.sum("appended").alias("appended_rows"))
 
 
-def ratings_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the ratings, as CSV, into a new table and read it back."""
+def _load_archived_ratings(spark: SparkSession, data_dir: str) -> tuple[FolderStore, LoadReport]:
     path, store = f"{scratch_folder(spark, 'delivery')}/ratings", FolderStore.scratch(spark, "published")
     write_ratings_csv(read_table(spark, data_dir, "ratings"), path)
-    sink_bulk_load(path, store, RATINGS)
+    return store, sink_bulk_load(path, store, RATINGS)
+
+
+def ratings_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the ratings, as CSV, into a new table and read it back."""
+    store, _ = _load_archived_ratings(spark, data_dir)
     return with_vote_names(store.read(RATINGS))
 
 
+def ratings_load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the ratings, as CSV, and list the reports that the load made after every million votes."""
+    _, load = _load_archived_ratings(spark, data_dir)
+    return report_table(spark, load.progress, "report_no bigint, row_from bigint, row_to bigint, elapsed_seconds double")
+
+
 def ratings_daily_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ratings, run the daily append twice over the same files, and count each film's rows."""
     store, lines = FolderStore.scratch(spark, "published"), read_table(spark, data_dir, "rating_lines")

@@ -5,19 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmill.operators.columns import encode_nested_columns
 from reelmill.plans.movies.table import movies_with_ratings
 from reelmill.plans.publishing.refresh import MOVIES, RATINGS
-from reelmill.sinks.embedded import can_embed_database, embedded_database_url
-from reelmill.sinks.folder import FolderStore
+from reelmill.sinks.embedded import embedded_database_url
 from reelmill.sinks.jdbc import JdbcStore
-from reelmill.sinks.loads import Store, sink_append, sink_truncate_reload
+from reelmill.sinks.loads import sink_append, sink_truncate_reload
 from reelmill.sources.ratings import with_csv_names
 from reelmill.workspace import checkpoint, report_table, run_together
 
+DATABASE_SETTING = "spark.reelmill.database.url"
 
-def scratch_flat_target(spark: SparkSession) -> Store:
-    """A new, empty target: an embedded database where all tasks can reach one, else Parquet folders."""
-    if can_embed_database(spark):
-        return JdbcStore(spark, embedded_database_url(spark))
-    return FolderStore.scratch(spark, "flat-tables")
+
+def serving_database(spark: SparkSession, cascade: bool = False) -> JdbcStore:
+    """The database whose JDBC URL is in `DATABASE_SETTING`.
+
+    Without that setting it is a new embedded one, which is refused if executors could not reach it.
+    """
+    return JdbcStore(spark, spark.conf.get(DATABASE_SETTING, None) or embedded_database_url(spark), cascade=cascade)
 
 
 def reload_with_dependents(database: JdbcStore, movies: DataFrame, votes: DataFrame) -> DataFrame:
@@ -33,9 +35,9 @@ def reload_with_dependents(database: JdbcStore, movies: DataFrame, votes: DataFr
     before = measure()
     with database.commit() as commit:
         run_together(
-            database.spark, lambda: commit.replace(MOVIES, movies), lambda: commit.replace(
-                RATINGS, with_csv_names(votes)
-            )
+            database.spark,
+            lambda: commit.replace(MOVIES, movies),
+            lambda: commit.replace(RATINGS, with_csv_names(votes)),
         )
     return report_table(
         database.spark,
@@ -48,7 +50,7 @@ def movies_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the film table into flat columns, lists as JSON text; then empty it, reload it and read it back."""
     target, movies = run_together(
         spark,
-        lambda: scratch_flat_target(spark),
+        lambda: serving_database(spark),
         lambda: checkpoint(encode_nested_columns(movies_with_ratings(spark, data_dir))),
     )
     sink_append(movies, target, MOVIES)

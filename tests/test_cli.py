@@ -40,7 +40,8 @@ def test_refresh_append_and_export(spark, inputs, store, tmp_path):
     assert run("append-ratings", ratings=inputs["ratings"], target=store.root) == 0
     assert run("load-ratings", ratings=inputs["ratings"], target=store.root) == 0
     assert run("export", source=store.root, target=tmp_path / "export") == 0
-    assert FolderStore(spark, str(tmp_path / "export")).count("ratings") == 3
+    assert spark.read.parquet(str(tmp_path / "export" / "ratings")).count() == 3
+    assert run("unused", source=store.root) == 0
 
 
 def test_refused_input_sets_the_exit_status_and_logs_why(inputs, store, caplog):

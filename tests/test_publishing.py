@@ -12,7 +12,7 @@ from reelmill.plans.deliveries.scans import RATINGS_QUARANTINE
 from reelmill.plans.publishing.export import export_by_year, export_manifest
 from reelmill.plans.publishing.rating_loads import append_daily_files
 from reelmill.plans.publishing.refresh import RefreshFailed, refresh, refresh_attempts, restore_delivery
-from reelmill.plans.publishing.serving import reload_with_dependents
+from reelmill.plans.publishing.serving import DATABASE_SETTING, movies_table_load, reload_with_dependents
 from reelmill.plans.wiki.fields import FILM_FIELDS
 from reelmill.plans.wiki.films import clean_wiki
 from reelmill.schemas import TABLES, VOTES
@@ -21,7 +21,7 @@ from reelmill.sinks.folder import FolderStore
 from reelmill.sinks.jdbc import JdbcStore
 from reelmill.sources.ratings import with_csv_names
 from reelmill.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, expected_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, expected_rows, rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -155,12 +155,18 @@ def test_a_file_is_loaded_once_and_a_refused_one_may_come_back(spark, store):
 def test_a_second_export_replaces_the_first_whole(spark, store):
     def export(year: int, epoch: int):
         movies = spark.range(2).selectExpr("id", f"if(id = 0, NULL, DATE'{year}-05-05') AS release_date")
-        export_by_year(store, movies, spark.createDataFrame([(1, 2, 3.0, epoch)], VOTES))
+        export_by_year(store.root, movies, spark.createDataFrame([(1, 2, 3.0, epoch)], VOTES))
 
     export(1999, 0)
     export(2001, -1)
-    assert rows_of(export_manifest(store)) == [("movies", 0, 1), ("movies", 2001, 1), ("ratings", 0, 1)]
-    assert sorted(Path(file).parent.name for file in store.read("movies").inputFiles()) == [
-        "folder_year=0",
-        "folder_year=2001",
-    ]
+    assert rows_of(export_manifest(spark, store.root)) == [("movies", 0, 1), ("movies", 2001, 1), ("ratings", 0, 1)]
+    for reader in (spark.read, spark.read.option("recursiveFileLookup", True)):
+        assert rows_of(reader.parquet(f"{store.root}/ratings").select("rated_epoch")) == [(-1,)]
+    assert sorted(path.name for path in Path(store.root, "movies").glob("*=*")) == ["folder_year=0", "folder_year=2001"]
+
+
+def test_the_film_table_is_loaded_into_the_database_that_is_set(spark, odd_dir):
+    url = embedded_database_url(spark)
+    with settings(spark, {DATABASE_SETTING: url}):
+        loaded = movies_table_load(spark, odd_dir).count()
+    assert JdbcStore(spark, url).count("movies") == loaded > 0

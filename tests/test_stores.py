@@ -1,5 +1,7 @@
 """Tables in folders and in a database change whole or not at all."""
 
+import logging
+import time
 from pathlib import Path
 
 import pytest
@@ -7,13 +9,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from reelmill import files
 from reelmill.errors import DefinitionError
 from reelmill.sinks.embedded import embedded_database_url
 from reelmill.sinks.folder import FolderStore
 from reelmill.sinks.jdbc import JdbcStore
-from reelmill.sinks.keyed import KeyedTable
+from reelmill.sinks.keyed import SHARDS_SETTING, KeyedTable
 from reelmill.sinks.loads import sink_append, sink_bulk_load, sink_truncate_reload
-from tests.support import rows_of
+from reelmill.sinks.progress import LoadProgress
+from tests.support import rows_of, settings
 
 
 @pytest.fixture
@@ -78,6 +82,24 @@ def test_bulk_batches_are_bounded(store, tmp_path):
     assert rows_of(batches.select("batch_no", "row_from", "row_to")) == [(1, 0, 10), (2, 10, 20), (3, 20, 25)]
 
 
+def test_a_bulk_load_reports_every_range_of_rows(target, tmp_path):
+    path = tmp_path / "ratings.csv"
+    path.write_text("userId,movieId,rating,timestamp\n" + "1,2,3.5,4\n" * 25)
+    *ranges, seconds = zip(*sink_bulk_load(str(path), target, batch_rows=10).progress)
+    assert ranges == [(1, 2, 3), (0, 10, 20), (10, 20, 25)] and 0 <= seconds[0] <= seconds[1] <= seconds[2]
+
+
+def test_progress_is_reported_during_a_load_and_a_failed_one_never_finishes(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "reelmill")
+    with pytest.raises(InterruptedError), LoadProgress(spark, "numbers", every=10) as progress:
+        progress.counted(spark.range(30)).write.parquet(str(tmp_path / "numbers"))
+        deadline = time.monotonic() + 30
+        while "rows 10 to 20" not in caplog.text and time.monotonic() < deadline:
+            time.sleep(0.05)
+        raise InterruptedError
+    assert [report.row_to for report in progress.reports] == [10, 20]
+
+
 def test_a_table_keeps_its_definition(spark, store):
     sink_append(spark.range(1), store, "numbers")
     with pytest.raises(DefinitionError, match="numbers"):
@@ -108,16 +130,51 @@ def test_a_second_writer_is_noticed(spark, store):
     assert ids(store, "numbers") == [0]
 
 
+def test_two_writers_cannot_both_publish_one_version(spark, store, monkeypatch):
+    write_text = files.write_text
+
+    def let_a_rival_in_first(*arguments):
+        monkeypatch.undo()
+        store.apply_once("rival", lambda commit: commit.append("numbers", spark.range(1)))
+        write_text(*arguments)
+
+    monkeypatch.setattr(files, "write_text", let_a_rival_in_first)
+    with pytest.raises(RuntimeError, match="another job"):
+        store.apply_once("mine", lambda commit: commit.append("numbers", spark.range(5)))
+    assert ids(store, "numbers") == [0] and store.has_batch("rival") and not store.has_batch("mine")
+
+
+def add_up(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+
 def test_merged_batches_are_folded_into_the_table_in_time(spark, store):
-    totals = KeyedTable("totals", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), most_batches=2)
+    totals = KeyedTable("totals", "id", add_up, most_batches=2)
     for size in range(1, 6):
         with store.commit() as commit:
             assert totals.merge(commit, spark.range(size).withColumn("n", F.lit(1))) == size
-        assert len(commit.tables["totals"].appended) <= 2
+        assert all(len(batches) <= 2 for _, *batches in totals.piles(commit).values())
     assert rows_of(totals.read(store.snapshot())) == [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)]
     assert rows_of(totals.read(store.snapshot(), only=spark.range(1, 2))) == [(1, 4)]
 
 
+def test_a_batch_of_one_key_reads_and_rewrites_only_its_shard(spark, store):
+    regrouped = []
+    totals = KeyedTable("totals", "id", lambda rows: regrouped.append(rows) or add_up(rows), most_batches=1)
+    with settings(spark, {SHARDS_SETTING: "6"}), store.commit() as commit:
+        totals.start(commit, spark.range(200).selectExpr("id", "1L AS n"))
+    before, seven = totals.piles(store.snapshot()), spark.range(7, 8)
+    for batch_id in "ab":
+        store.apply_once(batch_id, totals.merge, seven.selectExpr("id", "1L AS n"))
+    (touched,) = (shard for shard, pile in totals.piles(store.snapshot()).items() if pile != before[shard])
+    assert len(before) == 6 and before[touched][0] not in store.snapshot().tables["totals"].folders
+
+    narrow = totals.read(store.snapshot(), only=seven)
+    assert rows_of(narrow) == [(7, 3)] and {Path(file).parent.name for file in narrow.inputFiles()} == {f"shard={touched}"}
+    assert rows_of(totals.read(store.snapshot())) == [(key, 3 if key == 7 else 1) for key in range(200)]
+    assert {key for rows in regrouped for key, _ in rows_of(rows)} == {7}
+
+
 def test_a_cascade_empties_dependent_tables_and_keeps_their_keys(spark, family):
     family.cascade = True
     sink_truncate_reload(spark.range(2), family, "parent")
