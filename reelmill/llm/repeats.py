@@ -1,12 +1,12 @@
 """Remove every long passage that occurs more than once in a corpus, exactly, with a sparse suffix array.
 
 1. Suffixes are taken at anchors (see `suffixes`). One whose lead occurs nowhere else cannot match, and is
-   set aside while it is still only a hash.
+   set aside while it is still only a hash. So are those of all but one of several equal texts.
 2. The others are cut out, range-partitioned by their leading bytes with sampled splitters, and sorted in
    buckets of bounded size by multikey quicksort.
-3. A splitter may fall among suffixes with the same lead, which is how a hot passage is spread. So the first
-   and last run of each bucket, less their copies, are compared across the boundaries: they are sorted again
-   under longer leads, until a lead is a whole window and equal leads are repeats.
+3. Splitters may fall among the suffixes of a hot lead, which is how a common passage is spread. Such runs at
+   the ends of buckets, less their copies, are compared across the boundaries: they are sorted again under
+   longer leads, until a lead is a whole window and equal leads are repeats.
 """
 
 from __future__ import annotations
@@ -44,11 +44,20 @@ def _anchors(texts: DataFrame, length: int, span: int) -> DataFrame:
     return texts.mapInArrow(find, f"key {ROW_KEY_TYPE}, hash bigint, {_ANCHOR_TYPES}")
 
 
-def _shared_anchors(anchors: DataFrame) -> DataFrame:
-    """Per `key`, the `anchors` whose lead occurs again."""
-    shared = anchors.groupBy("hash").agg(F.expr("count(*) > 1 OR max(echo) > 0 AS again")).where("again").drop("again")
+def _shared_anchors(anchors: DataFrame, hot_from: int) -> DataFrame:
+    """Per `key`, the `anchors` whose lead occurs again. It is `hot` if it occurs more than `hot_from` times."""
+    leads = anchors.groupBy("hash").agg(F.count("*").alias("copies"), F.max("echo").alias("echo"))
+    shared = leads.where("copies > 1 OR echo > 0").selectExpr("hash", f"copies > {hot_from} AS hot")
     kept = join_lookup(anchors, shared, "hash")
-    return kept.groupBy("key").agg(F.collect_set(F.struct(*_ANCHOR)).alias("anchors"))
+    return kept.groupBy("key").agg(F.collect_set(F.struct(*_ANCHOR, "hot")).alias("anchors"))
+
+
+def _whole_copies(texts: DataFrame, length: int) -> DataFrame:
+    """The texts that occur twice, as spans. All but one of each are `spare`: they hold no other suffixes."""
+    digests = stage(texts.selectExpr("key", "0 AS start", "octet_length(text) AS end", "unhex(sha2(text, 256)) digest"))
+    groups = digests.where(F.col("end") >= length).groupBy("digest").agg(F.min("key"), F.count("*"))
+    copied = groups.toDF("digest", "first", "copies").where("copies > 1")
+    return join_lookup(digests, copied, "digest").selectExpr("key", "start", "end", "key <> first AS spare")
 
 
 def _cut_suffixes(data: Column, origin: Column, anchors: Column, length: int, span: int) -> Column:
@@ -57,7 +66,7 @@ def _cut_suffixes(data: Column, origin: Column, anchors: Column, length: int, sp
     def cut(source: Column, anchor: Column) -> Column:
         at, nearest, farthest = anchor["place"] - origin + 1, anchor["nearest"], anchor["farthest"]
         return F.struct(
-            *(anchor[name].alias(name) for name in _ANCHOR),
+            *(anchor[name].alias(name) for name in (*_ANCHOR, "hot")),
             source.substr(at, F.lit(length - span + 1)).alias("lead"),
             source.substr(at - farthest, farthest - nearest + length).alias("piece"),
         )
@@ -70,20 +79,25 @@ def _with_longer_leads(suffixes: DataFrame, length: int, span: int) -> DataFrame
     anchors = F.expr(
         f"""transform(sequence(int(nearest DIV {span}) * {span}, farthest, {span}), back -> struct(
             place - back AS place, greatest(nearest - back, 0) AS nearest,
-            least(farthest - back, {span - 1}) AS farthest, 0 AS echo))"""
+            least(farthest - back, {span - 1}) AS farthest, 0 AS echo, true AS hot))"""
     )
     return suffixes.select("key", _cut_suffixes(F.col("piece"), F.expr("place - farthest"), anchors, length, span))
 
 
 def _buckets(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Regroup suffixes, sorted by lead, into about `rows` at a time. Only the run of a hot lead is ever cut."""
     pending = []
     for batch in batches:
         pending.append(batch)
-        while sum(map(len, pending)) >= rows:
+        while sum(map(len, pending)) > rows:
             gathered = pa.concat_batches(pending)
-            yield gathered.slice(0, rows)
-            pending = [gathered.slice(rows)]
-    if any(map(len, pending)):
+            leads = gathered["lead"]
+            size = rows if gathered["hot"][rows].as_py() else pc.index(leads, leads[rows]).as_py()
+            if not size:
+                break
+            yield gathered.slice(0, size)
+            pending = [gathered.slice(size)]
+    if pending:
         yield pa.concat_batches(pending)
 
 
@@ -96,7 +110,7 @@ def _sort_suffixes(suffixes: DataFrame, length: int, span: int, bucket_rows: int
         low, high, is_first = repeated_windows(data, offsets[:-1] + farthest, nearest, farthest, length, span)
         low, high = np.where(echo > 0, nearest - echo, low), np.where(echo > 0, farthest, high)
         leads = bucket["lead"]
-        at_boundary = is_first & np.asarray(pc.is_in(leads, leads.take([0, len(leads) - 1])))
+        at_boundary = is_first & np.asarray(pc.and_(bucket["hot"], pc.is_in(leads, leads.take([0, len(leads) - 1]))))
         passed_on = pa.array(np.arange(len(bucket)), mask=~at_boundary)
         settled = {
             **{name: bucket[name] for name in ("key", *_ANCHOR)},
@@ -106,7 +120,7 @@ def _sort_suffixes(suffixes: DataFrame, length: int, span: int, bucket_rows: int
         }
         return pa.record_batch(settled).filter(at_boundary | (high >= 0))
 
-    ranged = suffixes.repartitionByRange("lead", "key", "place").sortWithinPartitions("lead")
+    ranged = suffixes.repartitionByRange("lead", F.expr("if(hot, xxhash64(key, place), 0)")).sortWithinPartitions("lead")
     schema = f"key {ROW_KEY_TYPE}, {_ANCHOR_TYPES}, lead binary, piece binary, start int, end int"
     return ranged.mapInArrow(lambda batches: map(settle, _buckets(batches, bucket_rows)), schema)
 
@@ -114,17 +128,20 @@ def _sort_suffixes(suffixes: DataFrame, length: int, span: int, bucket_rows: int
 def _repeated_spans(texts: DataFrame, length: int, bucket_rows: int) -> DataFrame:
     """`key`, `start` and `end` of overlapping spans that together cover exactly the repeated windows."""
     fan = max(math.isqrt(length * 3 // 4), 1)
-    anchored = texts.join(end_phase(_shared_anchors(stage(_anchors(texts, length, fan**2)))), "key")
+    copies = stage(_whole_copies(texts, length))
+    shared = _shared_anchors(stage(_anchors(texts, length, fan**2)), hot_from=bucket_rows // 8)
+    anchored = texts.dropDuplicates(["key"]).join(end_phase(shared.join(copies.where("spare"), "key", "anti")), "key")
     cut = _cut_suffixes(F.col("text").cast("binary"), F.lit(0), F.col("anchors"), length, fan**2)
-    passes = [end_phase(_sort_suffixes(anchored.select("key", cut), length, fan**2, bucket_rows))]
+    passes = [end_phase(_sort_suffixes(end_phase(anchored.select("key", cut)), length, fan**2, bucket_rows))]
     for span in (fan, 1):
         longer = _with_longer_leads(passes[-1].dropna(subset="lead"), length, span)
-        passes.append(stage(_sort_suffixes(longer, length, span, bucket_rows)))
+        passes.append(end_phase(_sort_suffixes(longer, length, span, bucket_rows)))
 
     # At most two whole windows per bucket are left.
     last = passes[-1].dropna(subset="lead").withColumn("copies", F.count("*").over(Window.partitionBy("lead")))
     across = last.where("copies > 1").selectExpr("key", "place AS start", f"place + {length} AS end")
-    return reduce(DataFrame.union, (done.dropna(subset="start").select(across.columns) for done in passes), across)
+    found = (spans.dropna(subset="start").select(across.columns) for spans in (copies, *passes))
+    return reduce(DataFrame.union, found, across)
 
 
 def _merged(starts: Column, ends: Column) -> Column:
