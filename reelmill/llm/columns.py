@@ -40,8 +40,11 @@ def shingle_hashes(tokens: Column, width: int) -> Column:
 
 
 def row_key() -> Column:
-    """Joins a result back to its document even where ids are null or repeated. Repeated rows share a key."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    """Joins a result back to its document even where ids are null or repeated. Repeated rows share a key.
+
+    Its fields are nullable, as they are once stored. A join would cast one side otherwise, and shuffle it again.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast(ROW_KEY_TYPE)
 
 
 def with_fields(df: DataFrame, record: Column) -> DataFrame:

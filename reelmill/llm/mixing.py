@@ -33,7 +33,8 @@ _POINTS_PER_STRIP = 1 << 16
 def _content_key(docs: DataFrame) -> Column:
     """Equal only for rows that are equal in every column, and so can stand in for each other."""
     others = F.to_json(F.struct(*(quoted(name) for name in docs.columns if name != "text")))
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"), F.xxhash64(others).alias("rest_hash"))
+    key = F.struct("doc_id", F.xxhash64("text"), F.xxhash64(others))
+    return key.cast("struct<doc_id: bigint, text_hash: bigint, rest_hash: bigint>")
 
 
 @dataclass(frozen=True)
