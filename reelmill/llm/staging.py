@@ -4,12 +4,18 @@ from pyspark.sql import DataFrame
 
 from reelmill.workspace import stage
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def end_phase(df: DataFrame) -> DataFrame:
-    """Store a result in the shared folder, and let Spark drop the shuffle files that led to it.
+    """Store a result in the shared folder, and have Spark drop the shuffle files that led to it at once.
 
-    Spark drops them when their plan is garbage collected, which otherwise may take half an hour.
+    Otherwise they stay until their plan is garbage collected. The session's setting is put back afterwards.
     """
-    stored = stage(df)
-    df.sparkSession._jvm.System.gc()
-    return stored
+    settings = df.sparkSession.conf
+    before = settings.get(_CLEAN_UP)
+    settings.set(_CLEAN_UP, "true")
+    try:
+        return stage(df)
+    finally:
+        settings.set(_CLEAN_UP, before)
