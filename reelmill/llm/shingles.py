@@ -8,30 +8,57 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.batches import list_array, run_starts, text_slices
+from reelmill.llm.batches import joined_bytes, list_array, run_starts, text_slices
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_HASHED_TEXT_BYTES = 256 * 1024
 _PACKED_TEXT_BYTES = 8 * 1024 * 1024
 _BUCKET_SHINGLES = 1_000_000
 
 
-def shingle_set(text: bytes, width: int) -> np.ndarray:
-    """The sorted hashes of the distinct runs of `width` words, or of all words if there are fewer. A-Z are lowered."""
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
-    count = max(len(words) - width + 1, 1)
-    hashes = words[:count]
-    for step in range(1, min(width, len(words))):
-        hashes = (hashes ^ hashes >> 29) * _MIXER + words[step : step + count]
-    hashes = np.sort(hashes.view(np.int64))
-    return hashes[run_starts(hashes)]
+def _scramble(hashes: np.ndarray) -> np.ndarray:
+    """A one-to-one map in which every bit affects all others."""
+    for shift in (32, 29):
+        hashes = (hashes ^ hashes >> shift) * _MIXER
+    return hashes ^ hashes >> 32
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all the texts' words, and where each text's begin, followed by the end.
+
+    A word of under 16 bytes is read as two integers, with its length in the last byte. Longer ones are hashed singly.
+    """
+    data, offsets = joined_bytes(pc.binary_replace_slice(pc.ascii_lower(texts), 0, 0, " "))
+    data = np.pad(data, (0, 16), constant_values=0x20)
+    is_space = (data == 0x20) | (data - 0x09 <= 0x0D - 0x09)
+    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    lengths, integers = ends - starts, np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    head, tail = (integers[starts + skip] & _FIRST_BYTES.take(lengths - skip, mode="clip") for skip in (0, 8))
+    hashes = _scramble(_scramble(head) + (tail | lengths.astype(np.uint64) << 56))
+    long, raw = lengths >= 16, data.tobytes()
+    hashes[long] = [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts[long].tolist(), ends[long].tolist())]
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def _sets_of(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
-    return [shingle_set(text or b"", width) for text in batch["text"].cast(pa.large_binary()).to_pylist()]
+    """Per text, the sorted hashes of its distinct runs of `width` words, or of all its words if it has fewer."""
+    sets = []
+    for part in text_slices([batch], _HASHED_TEXT_BYTES):
+        words, bounds = _word_hashes(part["text"])
+        runs = [words]
+        for step in range(1, width):
+            runs.append((runs[-1] ^ runs[-1] >> 29)[:-1] * _MIXER + words[step:])
+        for first, end in pairwise(bounds.tolist()):
+            extra = max(min(width, end - first) - 1, 0)
+            hashes = np.sort(runs[extra][first : end - extra].view(np.int64))
+            sets.append(hashes[run_starts(hashes)])
+    return sets
 
 
 def with_shingles(texts: DataFrame, width: int) -> DataFrame:
