@@ -21,7 +21,9 @@ RIVAL_DAYS = 7
 def _careers(films: DataFrame) -> DataFrame:
     """Each film's distinct people, with the dates of every person's `first_release` and `last_release`."""
     roles = credit_rows(films, keep=["release_date"]).select("kaggle_id", "release_date", "person").distinct()
-    spans = roles.groupBy("person").agg(F.expr("min(release_date) first_release"), F.expr("max(release_date) last_release"))
+    spans = roles.groupBy("person").agg(
+        F.min("release_date").alias("first_release"), F.max("release_date").alias("last_release")
+    )
     return checkpoint(join_lookup(roles, spans, "person"))
 
 
@@ -35,7 +37,9 @@ def _audiences(roles: DataFrame, votes: DataFrame) -> DataFrame:
     days = votes.where(is_valid_vote()).groupBy(F.col("movie_id"), epoch_to_date(F.col("rated_epoch")))
     daily = days.agg(F.count("*"), F.sum("rating")).toDF("kaggle_id", "voted_on", "votes", "stars")
     gains = join_lookup(daily, roles.where("release_date < last_release"), "kaggle_id").where("voted_on < last_release")
-    events = gains.selectExpr("person", "greatest(voted_on, release_date) AS day", "votes", "stars", "false AS is_release")
+    events = gains.selectExpr(
+        "person", "greatest(voted_on, release_date) AS day", "votes", "stars", "false AS is_release"
+    )
     timeline = events.union(roles.selectExpr("person", "release_date", "0", "0", "true")).groupBy("person", "day")
     earlier = Window.partitionBy("person").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     running = {name: F.zeroifnull(F.sum(name).over(earlier)) for name in ("votes", "stars")}
@@ -44,7 +48,8 @@ def _audiences(roles: DataFrame, votes: DataFrame) -> DataFrame:
 
 
 def _rivals(films: DataFrame) -> DataFrame:
-    days = films.groupBy("release_date").count().selectExpr("*", f"explode(sequence(-{RIVAL_DAYS}, {RIVAL_DAYS})) AS gap")
+    gaps = F.explode(F.sequence(F.lit(-RIVAL_DAYS), F.lit(RIVAL_DAYS)))
+    days = films.groupBy("release_date").count().withColumn("gap", gaps)
     near = days.groupBy(F.date_add("release_date", "gap").alias("release_date"))
     return near.agg((F.sum("count") - 1).alias("rival_releases"))
 

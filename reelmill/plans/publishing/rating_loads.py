@@ -67,7 +67,8 @@ def ratings_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ratings, as CSV, and list the reports that the load made after every million votes."""
     _, load = _load_archived_ratings(spark, data_dir)
-    return report_table(spark, load.progress, "report_no bigint, row_from bigint, row_to bigint, elapsed_seconds double")
+    schema = "report_no bigint, row_from bigint, row_to bigint, elapsed_seconds double"
+    return report_table(spark, load.progress, schema)
 
 
 def ratings_daily_append(spark: SparkSession, data_dir: str) -> DataFrame:

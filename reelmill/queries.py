@@ -5,7 +5,8 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,12 +21,15 @@ def _is_query(function: Callable) -> bool:
     return returns_table and list(signature.parameters) == ["spark", "data_dir"]
 
 
+def queries_in(modules: Iterable[ModuleType]) -> dict[str, Query]:
+    functions = dict(member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
+    return {name: functions[name] for name in sorted(functions) if _is_query(functions[name])}
+
+
 def find_queries() -> dict[str, Query]:
-    """All queries by name."""
-    modules = [
+    """All film queries by name."""
+    return queries_in(
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
-    ]
-    functions = dict(member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
-    return {name: functions[name] for name in sorted(functions) if _is_query(functions[name])}
+    )

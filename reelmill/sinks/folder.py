@@ -201,7 +201,8 @@ class FolderStore:
         beyond = 1
         while self._is_published(beyond):
             beyond *= 2
-        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda version: not self._is_published(version)) - 1
+        unknown = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(unknown, True, key=lambda version: not self._is_published(version))
 
     def _manifest(self, version: int) -> dict:
         return json.loads(files.read_text(self.spark, self._manifest_path(version)))

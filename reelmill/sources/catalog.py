@@ -30,8 +30,8 @@ def scan_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     require_columns(header, CATALOG_COLUMNS, "the catalog")
     record = strip_carriage_return(F.col("record"))
     is_header = F.transform(split_fields(record), field_value) == constant_array(header)
-    # False for a file's first record, once that has been checked.
-    is_data = F.when(F.col("is_first"), ~holds(is_header, F.expr("place.file || ' has another header'"))).otherwise(True)
+    checked_header = holds(is_header, F.expr("place.file || ' has another header'"))
+    is_data = F.when(F.col("is_first"), ~checked_header).otherwise(True)
 
     schema = ", ".join(f"{quoted(name)} string" for name in [*header, "_misfit"])
     parsed = F.from_csv(record, schema, {**CSV_DIALECT, "columnNameOfCorruptRecord": "_misfit"})

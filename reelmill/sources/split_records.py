@@ -74,7 +74,7 @@ class _State(NamedTuple):
         return self.quoted or self.depth > syntax.depth
 
 
-def _map_blocks(pieces: DataFrame, convert: Callable[[Block, Iterator[str]], Iterable[tuple]], columns: str) -> DataFrame:
+def _map_blocks(pieces: DataFrame, convert: Callable[[Block, Iterator[str]], Iterable], columns: str) -> DataFrame:
     """Stream each block's pieces through `convert`, where they were read. Its rows follow `file` and `block`."""
     schema = StructType.fromDDL(f"file string, block bigint, {columns}")
     arrow_schema = to_arrow_schema(schema)
@@ -145,7 +145,7 @@ def read_records(spark: SparkSession, path: str, syntax: Syntax) -> DataFrame:
     )
     entries = _entry_states(pieces, syntax)
     last_blocks = set(dict(entries.keys()).items())
-    parts = _map_blocks(pieces, lambda block, texts: _assemble(texts, entries[block], block in last_blocks, syntax), _PART)
+    parts = _map_blocks(pieces, lambda at, texts: _assemble(texts, entries[at], at in last_blocks, syntax), _PART)
     columns = ["struct(file, block, piece) AS place", "is_first", "is_last", "record"]
     if not any(state.is_open(syntax) for state in entries.values()):
         return parts.selectExpr(*columns)

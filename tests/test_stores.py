@@ -170,7 +170,8 @@ def test_a_batch_of_one_key_reads_and_rewrites_only_its_shard(spark, store):
     assert len(before) == 6 and before[touched][0] not in store.snapshot().tables["totals"].folders
 
     narrow = totals.read(store.snapshot(), only=seven)
-    assert rows_of(narrow) == [(7, 3)] and {Path(file).parent.name for file in narrow.inputFiles()} == {f"shard={touched}"}
+    assert rows_of(narrow) == [(7, 3)]
+    assert {Path(file).parent.name for file in narrow.inputFiles()} == {f"shard={touched}"}
     assert rows_of(totals.read(store.snapshot())) == [(key, 3 if key == 7 else 1) for key in range(200)]
     assert {key for rows in regrouped for key, _ in rows_of(rows)} == {7}
 

@@ -87,8 +87,9 @@ def test_the_low_budget_tally_needs_no_film_in_every_partition(spark, odd_dir, f
 
 def test_the_low_budget_tally_keeps_one_row_when_a_budget_changes(spark, store, tmp_path):
     inbox = str(tmp_path / "inbox")
+    vote = spark.createDataFrame([(1, 7, 3.0, 0, datetime(2025, 1, 1))], TABLES["rating_feed"])
     for budget in (2e6, 1e6):
-        spark.createDataFrame([(1, 7, 3.0, 0, datetime(2025, 1, 1))], TABLES["rating_feed"]).write.parquet(inbox, "append")
+        vote.write.parquet(inbox, "append")
         films = spark.createDataFrame([(7, "Kiln", budget)], "kaggle_id bigint, title string, budget double")
         tallies.tally_low_budget_films(stream_table(spark, inbox, "rating_feed"), store, films).awaitTermination()
     assert [row[:4] for row in rows_of(tallies.low_budget_tally(store.snapshot()))] == [(7, "Kiln", 1e6, 2)]
