@@ -50,7 +50,8 @@ class Curve:
     def fit(cls, sample: np.ndarray, random: np.random.Generator) -> Curve:
         directions = random.standard_normal((sample.shape[1], AXES))
         projection = directions / np.maximum((sample @ directions).std(axis=0), 1e-9)
-        return cls(projection, random.uniform(-_LARGEST_SHIFT, _LARGEST_SHIFT, AXES) - (sample @ projection).mean(axis=0))
+        shift = random.uniform(-_LARGEST_SHIFT, _LARGEST_SHIFT, AXES)
+        return cls(projection, shift - (sample @ projection).mean(axis=0))
 
     def keys(self, points: np.ndarray) -> np.ndarray:
         # Close to the normal distribution function, so that the cells of an axis are about equally full.

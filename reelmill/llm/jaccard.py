@@ -43,7 +43,8 @@ def _open_sets(texts: DataFrame, classes: DataFrame, shingles: int, width: int,
     """`set_id`, `size` and `shingles` of the classes that share enough shingles to have a partner."""
     owner = F.coalesce("key.doc_id", "key.text_hash")
     bounds = shared_shingle_bounds(texts.withColumn("owner", owner), width, shingles)
-    hopeful = join_lookup(classes.withColumn("owner", owner), bounds, "owner").where(f"100 * shared >= {percent} * size")
+    bounded = join_lookup(classes.withColumn("owner", owner), bounds, "owner")
+    hopeful = bounded.where(f"100 * shared >= {percent} * size")
     chosen = texts.dropDuplicates(["key"]).join(end_phase(hopeful.select("key", "set_id", "size")), "key")
     return end_phase(with_shingles(chosen.drop("key"), width))
 
@@ -70,7 +71,8 @@ def _with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     gathered = join_lookup(postings, frequencies, "token").repartition("set_id").groupBy("set_id")
     ordered = gathered.agg(F.expr("sort_array(collect_list(struct(frequency, token))) AS shared"))
     viable = ordered.join(sets.select("set_id", "size"), "set_id").where(f"100 * size(shared) >= {percent} * size")
-    chosen = viable.selectExpr("set_id", "size", "shared.token AS tokens", "shared.frequency AS frequencies").mapInArrow(
+    lists = viable.selectExpr("set_id", "size", "shared.token AS tokens", "shared.frequency AS frequencies")
+    chosen = lists.mapInArrow(
         choose,
         "set_id bigint, size bigint, tokens array<bigint>, "
         "choice struct<prefix: int, matches: int, badge: int, typicality: double>",
@@ -89,9 +91,9 @@ def _around_hubs(sets: DataFrame, block_sets: int) -> DataFrame:
         "hub", "pmod(xxhash64(set_id), parts) AS part", "stack(2, set_id, false, hub, true) AS (set_id, visitor)"
     )
     seats = seats.groupBy("hub", "part", "set_id").agg(F.min("visitor").alias("visitor"))
-    member = F.expr("struct(set_id <> hub AS follower, set_id, set_id AS label, visitor, size, prefix, matches, tokens)")
+    member = "struct(set_id <> hub AS follower, set_id, set_id AS label, visitor, size, prefix, matches, tokens)"
     seated = spread_by(join_lookup(seats, sets, "set_id"), "hub", "part").groupBy("hub", "part")
-    return seated.agg(F.sort_array(F.collect_list(member)).alias("members"))
+    return seated.agg(F.sort_array(F.collect_list(F.expr(member))).alias("members"))
 
 
 def _blocks(gathered: DataFrame, percent: int) -> DataFrame:
@@ -120,9 +122,8 @@ def _meetings(blocks: DataFrame, percent: int) -> DataFrame:
 
     If a token is the first that two sets share, the tokens left from there bound the size of either partner.
     """
-    postings = blocks.selectExpr("party", "inline(members)").selectExpr(
-        "party", "size", "size(tokens) AS shared", "posexplode(slice(tokens, 1, prefix - matches + 1)) AS (place, token)"
-    )
+    members = blocks.selectExpr("party", "inline(members)").withColumn("shared", F.size("tokens"))
+    postings = members.selectExpr("*", "posexplode(slice(tokens, 1, prefix - matches + 1)) AS (place, token)")
     largest = F.expr(f"max((shared - place) * {100 + percent}L DIV {percent} - size) AS largest")
     offers = stage(postings.groupBy("token", "party").agg(F.min("size").alias("smallest"), largest))
     replies = offers.toDF("token", "other", "other_smallest", "other_largest")
@@ -136,7 +137,7 @@ def _meetings(blocks: DataFrame, percent: int) -> DataFrame:
 
 
 def _compare(blocks: DataFrame, meetings: DataFrame, percent: int, rows: int, thin: Callable[..., Links]) -> DataFrame:
-    """`node`, `other` and `similarity` of linked labels. A host is sent once for many guests, taken `rows` at a time."""
+    """`node`, `other` and `similarity` of linked labels. A host meets many guests, `rows` sets at a time."""
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("is_host", "descending")])

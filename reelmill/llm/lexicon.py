@@ -123,7 +123,7 @@ class Lexicon:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        patterns = {self._fold(term).removesuffix(" " if term.endswith(STEM_MARK) else ""): term for term in self.weights}
+        patterns = {self._fold(term).removesuffix(" " * term.endswith(STEM_MARK)): term for term in self.weights}
         # The digit 1 is folded to i, but may have been typed for l.
         patterns = {pattern.replace("l", "i"): term for pattern, term in patterns.items()} | patterns
         automaton = ahocorasick.Automaton()

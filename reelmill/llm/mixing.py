@@ -137,8 +137,8 @@ def _slots(sources: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode(sequence(low DIV {_POINTS_PER_STRIP}, high DIV {_POINTS_PER_STRIP})) AS strip")
     )
     owned = join_lookup(points.selectExpr("*", f"point DIV {_POINTS_PER_STRIP} AS strip"), measure(parts), "strip")
-    ranked = with_row_index(owned.where("point BETWEEN low AND high").select("number", "slot"), ["number", "slot"], "block")
-    return ranked.drop("number")
+    slots = owned.where("point BETWEEN low AND high").select("number", "slot")
+    return with_row_index(slots, ["number", "slot"], "block").drop("number")
 
 
 def _uses(sizes: DataFrame, sources: Measured, block_words: int, seed: int) -> DataFrame:

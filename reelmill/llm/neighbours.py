@@ -70,7 +70,7 @@ def _ranked(scores: DataFrame, k: int) -> DataFrame:
 
 
 def _places(rows: DataFrame, queries: DataFrame, curves: Sequence[Curve], totals: dict) -> DataFrame:
-    """For each row and query on each `curve`: its `place`, the number of rows before it, and its `turn` among queries."""
+    """Per `curve` and row or query: how many rows come before it (`place`), and how many queries (`turn`)."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,8 +95,9 @@ def _reach(rows: DataFrame, probes: pa.Table, places: DataFrame, dimensions: int
         for batch in batches:
             yield from _best(probes, batch, dimensions, k).to_batches()
 
+    # At most k rows per probe, and then one of each per curve.
     truth = F.broadcast(_ranked(rows.mapInArrow(search, _SCORES), k))
-    found = F.broadcast(places.where("NOT is_query").join(truth, "vec_id").select("query_id", "vec_id", "curve", "place"))
+    found = F.broadcast(places.where("NOT is_query").join(truth, "vec_id"))
     origins = places.where("is_query").selectExpr("vec_id AS query_id", "curve", "place AS origin")
     gaps = origins.join(found, ["query_id", "curve"]).groupBy("query_id", "vec_id")
     nearest = gaps.agg(F.expr("min(abs(place - origin)) AS gap"))

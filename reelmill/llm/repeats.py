@@ -120,7 +120,8 @@ def _sort_suffixes(suffixes: DataFrame, length: int, span: int, bucket_rows: int
         }
         return pa.record_batch(settled).filter(at_boundary | (high >= 0))
 
-    ranged = suffixes.repartitionByRange("lead", F.expr("if(hot, xxhash64(key, place), 0)")).sortWithinPartitions("lead")
+    salt = F.when(F.col("hot"), F.xxhash64("key", "place"))
+    ranged = suffixes.repartitionByRange("lead", salt).sortWithinPartitions("lead")
     schema = f"key {ROW_KEY_TYPE}, {_ANCHOR_TYPES}, lead binary, piece binary, start int, end int"
     return ranged.mapInArrow(lambda batches: map(settle, _buckets(batches, bucket_rows)), schema)
 

@@ -136,7 +136,8 @@ def repeated_windows(
     for offset in range(span):
         rows = firsts[(least <= offset) & (offset <= most)]
         if len(rows) > 1:
-            _, kind, copies = np.unique(contexts(length - offset, offset, rows), return_inverse=True, return_counts=True)
+            windows = contexts(length - offset, offset, rows)
+            _, kind, copies = np.unique(windows, return_inverse=True, return_counts=True)
             rows = rows[copies[kind] > 1]
             low[rows], high[rows] = np.minimum(low[rows], offset), np.maximum(high[rows], offset)
     return low, high, np.isin(np.arange(len(anchors)), firsts)

@@ -76,7 +76,7 @@ def _examples(docs: DataFrame, labels: DataFrame, most_examples: int) -> DataFra
 
 def _candidate_terms(examples: DataFrame, toxic_odds: float, most_terms: int) -> list[str]:
     """The words, and the stems of several words, that are most clearly more frequent in the toxic examples."""
-    words = examples.select("toxic", F.explode(F.array_distinct(F.split("text", " "))).alias("word")).where("word <> ''")
+    words = examples.selectExpr("toxic", "explode(array_distinct(split(text, ' '))) AS word").where("word <> ''")
     counts = words.groupBy("word").agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good"))
     stems = [f"if(length(word) >= {n}, left(word, {n}) || '{STEM_MARK}', NULL)" for n in _STEM_LENGTHS]
     terms = counts.selectExpr(f"explode(array(word, {', '.join(stems)})) AS term", "bad", "good").dropna()

@@ -11,7 +11,7 @@ def test_every_notice_is_found_wherever_it_stands_among_the_windows(spark):
     placed = [(notice, before) for notice in NOTICES for before in range(0, WINDOW + 1, 3)]
     texts = [f"{prose(1, before)} {wording.upper()}\n{prose(2, before % 5)}" for (_, wording), before in placed]
     found = rows_of(scan_licenses(table(spark, list(enumerate(texts)))))
-    assert [list(map(tuple, matches)) for *_, matches in found] == [[(name, 1.0, before)] for (name, _), before in placed]
+    assert [matches for *_, matches in found] == [[(name, 1.0, before)] for (name, _), before in placed]
 
 
 def test_containment_accepts_small_edits_but_not_fragments_or_scattered_phrases(spark):

@@ -50,7 +50,8 @@ def test_clustered_vectors_of_unequal_length_need_only_narrow_windows(spark, cap
     caplog.set_level(logging.INFO, "reelmill")
     rng = np.random.default_rng(0)
     centres = rng.standard_normal((100, 48))[rng.integers(100, size=6000)]
-    rows = list(enumerate(((centres + 0.2 * rng.standard_normal((6000, 48))) * rng.uniform(0.8, 1.2, (6000, 1))).tolist()))
+    vectors = (centres + 0.2 * rng.standard_normal((6000, 48))) * rng.uniform(0.8, 1.2, (6000, 1))
+    rows = list(enumerate(vectors.tolist()))
     assert recall(search(spark, rows), rows) >= 0.9
     _, reach, size = caplog.records[-1].args
     assert reach < size / 50

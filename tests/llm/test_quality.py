@@ -3,7 +3,8 @@ import random
 from pyspark.sql import functions as F
 
 from reelmill.llm import quality
-from reelmill.llm.queries import quality_report, read_corpus
+from reelmill.llm.__main__ import main
+from reelmill.llm.queries import read_corpus
 from tests.llm import brute_force
 from tests.llm.corpora import odd_rows, prose, table
 from tests.support import assert_same_rows, final_plan, rows_of
@@ -58,7 +59,8 @@ def test_a_filter_on_the_verdict_measures_once_and_shuffles_nothing(spark, sampl
     assert "Exchange" not in plan and "Python" not in plan
 
 
-def test_the_standard_policy_agrees_with_the_labels(spark, sample_dir):
-    judged = quality_report(spark, sample_dir).join(read_corpus(spark, sample_dir, "labels"), "doc_id")
+def test_the_standard_policy_agrees_with_the_labels(spark, sample_dir, tmp_path):
+    main(["quality_report", "--data", sample_dir, "--output", str(tmp_path / "report")])
+    judged = spark.read.parquet(str(tmp_path / "report")).join(read_corpus(spark, sample_dir, "labels"), "doc_id")
     shares = dict(judged.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert shares[1] > 0.99 and shares[0] < 0.1

@@ -31,7 +31,8 @@ def candidates(pattern: re.Pattern, texts: list[str | None]) -> list[int]:
 @given(st.lists(st.lists(st.sampled_from(["a", "b", "c", "k", "ab", "abc", "\u212a", "é", " ", "A"])), min_size=40))
 def test_the_index_never_rules_out_a_text_that_matches(pattern, pieces):
     texts = ["".join(text) for text in pieces]
-    assert {n for n, text in enumerate(texts) if re.search(pattern, text)} <= set(candidates(re.compile(pattern), texts))
+    matching = {number for number, text in enumerate(texts) if re.search(pattern, text)}
+    assert matching <= set(candidates(re.compile(pattern), texts))
 
 
 def test_rules_search_few_texts_unless_they_have_no_mandatory_trigram():

@@ -56,7 +56,8 @@ def test_new_terms_are_learnt_from_labels(spark):
 
 def test_held_out_documents_are_judged_well_and_without_their_labels(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.1")
-    scores, labels = toxicity_scores(spark, folder).collect(), dict(read_corpus(spark, folder, "labels").drop("quality").collect())
+    scores = toxicity_scores(spark, folder).collect()
+    labels = dict(read_corpus(spark, folder, "labels").drop("quality").collect())
     pairs = [(row.predicted, labels[row.doc_id]) for row in scores if row.held_out and row.doc_id in labels]
     hits = pairs.count((1, 1))
     assert hits / (hits + pairs.count((1, 0))) > 0.95 and hits / (hits + pairs.count((0, 1))) > 0.9
