@@ -10,7 +10,7 @@ from reelmill.llm.jaccard import jaccard_join
 from reelmill.llm.licenses import scan_licenses
 from reelmill.llm.mixing import mix_sources
 from reelmill.llm.neighbours import nearest_neighbours
-from reelmill.llm.quality import BASE, apply_policy, quality_ledger
+from reelmill.llm.quality import BASE, ablations, apply_policy, quality_ledger
 from reelmill.llm.repeats import remove_repeats
 from reelmill.llm.secret_scan import BASE_RULES, find_secrets
 from reelmill.llm.toxicity import learn_lexicon, score_toxicity
@@ -81,6 +81,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(*leading, *report.drop(*leading).columns)
 
 
+def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents and words each quality rule costs under each policy."""
+    return ablations(quality_ledger(read_corpus(spark, data_dir)))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix as large as the corpus takes from every document."""
     return mix_sources(read_corpus(spark, data_dir).select("doc_id", "text", "source"), SOURCE_WEIGHTS).takings()

@@ -44,7 +44,7 @@ class UrlRule:
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """`page_id`, `host`, `path`, and the `rule` that fits with its verdict as `label`, or nulls.
+    """`page_id`, the URL as `address`, its `host` and `path`, and the `rule` that fits with its verdict as `label`, or nulls.
 
     The longest rule wins, and among equally long ones the first.
     """
@@ -52,6 +52,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     url, host, path = F.coalesce("url", F.lit("")), F.col("host"), F.col("path")
     split = pages.select(
         "page_id",
+        url.alias("address"),
         ascii_lower(F.regexp_extract(url, parts, 1)).alias("host"),
         F.regexp_extract(url, parts, 2).alias("path"),
     )
@@ -134,10 +135,10 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], order: int = 4, bloc
 
     The verdict is the rule's. Without one, a URL is blocked if its probability reaches `block_from`; where
     the rules label too few URLs for a probability, it is allowed. A null URL, or one without `://`, has an
-    empty host and path and is scored as such. Repeated rows and null ids are kept, an empty table gives
+    empty host and path, and so no rule. Repeated rows and null ids are kept, an empty table gives
     an empty result, and other columns are ignored.
     """
-    ruled = apply_rules(pages, rules).withColumn("address", F.concat("host", "path"))
+    ruled = apply_rules(pages, rules)
     scored = stage(score_addresses(ruled, order))
     judged = scored.select("address", "log_ratio", _block_probability(scored).alias("block_probability"))
     verdict = F.coalesce("label", F.when(F.col("block_probability") >= block_from, BLOCK), F.lit(ALLOW))
