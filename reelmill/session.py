@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. The library changes no setting of a session it is given."""
+"""The Spark session that the command line uses. The library leaves a session's settings as it found them."""
 
 from __future__ import annotations
 
