@@ -121,14 +121,18 @@ def _meetings(blocks: DataFrame, percent: int) -> DataFrame:
     """`host`, `guest` and the guest's `weight` for the blocks of different parties that may hold a similar pair.
 
     If a token is the first that two sets share, the tokens left from there bound the size of either partner.
+    The smaller set must have room for a partner of its own size. Texts that share just too little of a common
+    passage have none, so they are never paired.
     """
     members = blocks.selectExpr("party", "inline(members)").withColumn("shared", F.size("tokens"))
     postings = members.selectExpr("*", "posexplode(slice(tokens, 1, prefix - matches + 1)) AS (place, token)")
-    largest = F.expr(f"max((shared - place) * {100 + percent}L DIV {percent} - size) AS largest")
-    offers = stage(postings.groupBy("token", "party").agg(F.min("size").alias("smallest"), largest))
-    replies = offers.toDF("token", "other", "other_smallest", "other_largest")
-    fitting = "party < other AND smallest <= other_largest AND other_smallest <= largest"
-    parties = join_many_to_many(offers, replies, ["token"]).where(fitting).select("party", "other").distinct()
+    largest = F.expr(f"(shared - place) * {100 + percent}L DIV {percent} - size")
+    bounds = [F.min("size").alias("smallest"), F.max(largest).alias("largest")]
+    offers = stage(postings.groupBy("token", "party").agg(*bounds, F.bool_or(largest >= F.col("size")).alias("roomy")))
+    replies = offers.drop("roomy").toDF("token", "other", "other_smallest", "other_largest")
+    fitting = "party <> other AND smallest <= other_largest AND other_smallest <= largest"
+    matched = join_many_to_many(offers.where("roomy"), replies, ["token"]).where(fitting)
+    parties = matched.selectExpr("least(party, other) AS party", "greatest(party, other) AS other").distinct()
 
     sides = blocks.selectExpr("party", "struct(weight, block) AS side")
     pairs = parties.join(sides, "party").join(sides.toDF("other", "other_side"), "other")
