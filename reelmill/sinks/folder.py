@@ -34,9 +34,16 @@ from reelmill.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
+MERGED_FOLDERS = 32
+
 _DIGITS = 9
 
 
+def _generation(folder: str) -> int:
+    """How often a folder's rows have been merged with others."""
+    return int(folder.partition("-")[2] or 0)
+
+
 @dataclass(frozen=True)
 class TableFolders:
     """A table's schema, the folder it was last replaced by, and the folders appended since.
@@ -103,13 +110,22 @@ class Commit(Snapshot):
         folder, rows = self._write(table, df, {"partitionBy": hidden_partition, **options})
         before = self.tables.setdefault(table, TableFolders(visible.schema.jsonValue()))
         if rows:
-            self.tables[table] = TableFolders(before.schema, before.base, [*before.appended, folder])
+            earlier = before.appended if hidden_partition else self._compacted(table, before.appended)
+            self.tables[table] = TableFolders(before.schema, before.base, [*earlier, folder])
         return rows
 
     def read_written(self, table: str) -> DataFrame:
         """The rows of this commit's last write to the table."""
         return self.read_folders(table, [self.last_written[table]])
 
+    def _compacted(self, table: str, folders: list[str]) -> list[str]:
+        """Merge every `MERGED_FOLDERS` of one generation into one of the next, so that few are listed or rewritten."""
+        while len(folders) >= MERGED_FOLDERS and _generation(folders[-MERGED_FOLDERS]) == _generation(folders[-1]):
+            merged = f"{uuid.uuid4().hex}-{_generation(folders[-1]) + 1}"
+            self.read_folders(table, folders[-MERGED_FOLDERS:]).write.parquet(f"{self.root}/{table}/{merged}")
+            folders = [*folders[:-MERGED_FOLDERS], merged]
+        return folders
+
     def _check_definition(self, table: str, df: DataFrame) -> None:
         if table in self.tables:
             defined, offered = StructType.fromJson(self.tables[table].schema).simpleString(), df.schema.simpleString()

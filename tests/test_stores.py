@@ -123,6 +123,13 @@ def test_readers_keep_their_rows_and_old_folders_are_only_listed(spark, store):
     assert earlier.count() == 3 and Path(unused).is_dir() and unused in earlier.inputFiles()[0]
 
 
+def test_many_appends_leave_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr("reelmill.sinks.folder.MERGED_FOLDERS", 3)
+    for number in range(10):
+        sink_append(spark.range(number, number + 1), store, "numbers")
+    assert ids(store, "numbers") == list(range(10)) and len(store.snapshot().tables["numbers"].folders) == 2
+
+
 def test_a_second_writer_is_noticed(spark, store):
     with pytest.raises(RuntimeError, match="another job"), store.commit() as commit:
         commit.append("numbers", spark.range(5))
