@@ -162,11 +162,11 @@ def _without(data: Column, spans: Column) -> Column:
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, bucket_rows: int = 30_000) -> DataFrame:
-    """Per row of `docs`: `doc_id`, `n_bytes`, the `removed` spans (`start`, exclusive `end`) and the `kept` bytes.
+    """Per row of `docs`: `doc_id`, `n_bytes`, the `removed` spans, the `kept` bytes and the `text` that they spell.
 
     A byte of the UTF-8 text goes if a string of `length` bytes that covers it also starts anywhere else, in
-    this or another document. All occurrences go, and a cut may fall inside a character. `bucket_rows` bounds
-    a task's memory and never changes the result.
+    this or another document. All occurrences go. A span has a `start` and an exclusive `end`; what it leaves of
+    a character becomes U+FFFD in the text. `bucket_rows` bounds a task's memory and never changes the result.
 
     A null text is empty. Repeated rows are copies of each other, null ids are kept, an empty table gives an
     empty result, and other columns are ignored.
@@ -179,4 +179,5 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_rows: int = 30_000
     every = texts.join(found, "key", "left").withColumn("removed", F.coalesce("removed", F.array()))
     kept = let(F.col("text").cast("binary"), lambda data: _without(data, F.col("removed")))
     n_bytes = F.octet_length("text").cast("bigint")
-    return every.select("key.doc_id", n_bytes.alias("n_bytes"), "removed", kept.alias("kept"))
+    cleaned = every.select("key.doc_id", n_bytes.alias("n_bytes"), "removed", kept.alias("kept"))
+    return cleaned.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))

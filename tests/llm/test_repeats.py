@@ -16,7 +16,10 @@ from tests.support import assert_same_rows, settings
 
 def assert_exact(spark, rows, length: int, bucket_rows: int) -> None:
     results = brute_force.without_repeats([text for _, text in rows], length)
-    expected = [(doc_id, len((text or "").encode()), *result) for (doc_id, text), result in zip(rows, results)]
+    expected = [
+        (doc_id, len((text or "").encode()), spans, kept, kept.decode(errors="replace"))
+        for (doc_id, text), (spans, kept) in zip(rows, results)
+    ]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_same_rows(remove_repeats(table(spark, rows), length, bucket_rows), expected)
 
