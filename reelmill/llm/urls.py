@@ -71,6 +71,11 @@ def _grams(address: Column, order: int) -> Column:
     return F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1)
 
 
+def _look_up(exploded: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Catalyst takes exploded rows for as few as those they came from, and would broadcast them."""
+    return join_lookup(exploded.hint("merge"), lookup, key)
+
+
 def _log_ratios(counts: DataFrame, order: int) -> DataFrame:
     """Per `gram`: the log of how much likelier its last character is under the rejected model than the accepted.
 
@@ -85,7 +90,7 @@ def _log_ratios(counts: DataFrame, order: int) -> DataFrame:
         *(F.count_if(F.col(verdict) > 0).alias(f"{verdict}_kinds") for verdict in VERDICTS),
     )
     model = seen.join(contexts, "context").drop("context")
-    levels = join_lookup(suffixes.select("gram", "depth", "suffix"), model, "suffix")
+    levels = _look_up(suffixes.select("gram", "depth", "suffix"), model, "suffix")
     level = F.struct("depth", *model.drop("suffix").columns)
     ladders = levels.groupBy("gram").agg(F.sort_array(F.collect_list(level)).alias("levels"))
 
@@ -111,7 +116,7 @@ def score_addresses(labelled: DataFrame, order: int = 4) -> DataFrame:
     grams = addresses.select("number", "label", "held_out", F.explode(_grams(F.col("address"), order)).alias("gram"))
     trained = [F.count_if(~F.col("held_out") & (F.col("label") == verdict)).alias(verdict) for verdict in VERDICTS]
     ratios = _log_ratios(stage(grams.groupBy("gram").agg(*trained)), order)
-    scores = join_lookup(grams.select("number", "gram"), ratios, "gram").groupBy("number")
+    scores = _look_up(grams.select("number", "gram"), ratios, "gram").groupBy("number")
     mean = F.sum("ratio").cast("double") / F.count("*")
     return addresses.join(scores.agg(mean.alias("log_ratio")), "number").drop("number")
 
