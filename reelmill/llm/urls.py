@@ -44,7 +44,7 @@ class UrlRule:
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """`page_id`, the URL as `address`, its `host` and `path`, and the `rule` that fits with its verdict as `label`, or nulls.
+    """`page_id`, the URL as `address`, its `host` and `path`, and any fitting `rule` with its verdict as `label`.
 
     The longest rule wins, and among equally long ones the first.
     """
