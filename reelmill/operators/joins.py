@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType
 
 from reelmill.operators.columns import fill_null_counts, quoted, rename_columns, select_ordered, with_computed_once
 from reelmill.operators.partitioning import spread_by
@@ -36,10 +37,20 @@ class Measured(NamedTuple):
         return self.size <= BROADCAST_LIMIT_BYTES
 
 
+def _value_bytes(value: str, dtype: DataType) -> str:
+    """An SQL expression for the bytes that a value takes in a row."""
+    if isinstance(dtype, StructType):
+        fields = (_value_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in dtype)
+        return " + ".join([str(2 * _COLUMN_BYTES), *fields])
+    if isinstance(dtype, StringType):
+        return f"{_COLUMN_BYTES} + zeroifnull(octet_length({value}))"
+    return str(_COLUMN_BYTES)
+
+
 def measure(df: DataFrame) -> Measured:
-    """Checkpoint a table of texts, numbers and dates, and measure it in the same pass."""
-    texts = [f"zeroifnull(octet_length({quoted(name)}))" for name, dtype in df.dtypes if dtype == "string"]
-    row_bytes = " + ".join([str(_ROW_BYTES + _COLUMN_BYTES * len(df.columns)), *texts])
+    """Checkpoint a table of texts, numbers, dates and structs of them, and measure it in the same pass."""
+    values = (_value_bytes(quoted(field.name), field.dataType) for field in df.schema)
+    row_bytes = " + ".join([str(_ROW_BYTES), *values])
     table, totals = checkpoint_with_totals(df, size=F.expr(f"zeroifnull(sum({row_bytes}))"))
     return Measured(table, totals["rows"], totals["size"])
 

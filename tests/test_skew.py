@@ -79,6 +79,13 @@ def test_only_a_lookup_measured_as_small_is_broadcast(spark, skewed):
     assert "Broadcast" not in plan_with(100)
 
 
+def test_the_fields_of_structs_count_towards_the_size_of_a_lookup(spark):
+    def size_with(text: str) -> int:
+        return joins.measure(spark.range(2).selectExpr(f"struct(id, struct({text} AS `a.b`) AS inner) AS key")).size
+
+    assert size_with("repeat('é', 100)") - size_with("string(NULL)") == 400
+
+
 def test_equal_rows_are_spread_over_slices_and_numbered_without_gaps(skewed):
     keys = skewed.select("key")
     sizes = ordering.sort_into_slices(keys, ["key"]).groupBy(ordering.SLICE).count()
