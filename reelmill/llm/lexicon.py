@@ -39,6 +39,9 @@ HOMOGLYPHS = {
     "y": "уγ",
 }
 
+# Greek capitals that pass for another Latin letter than their lower case does.
+CAPITAL_HOMOGLYPHS = {"Ζ": "z", "Η": "h", "Μ": "m", "Ν": "n", "Υ": "y"}
+
 # Digits and signs that are typed in place of letters.
 DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}
 SIGNS = {"@": "a", "$": "s", "!": "i"}
@@ -56,7 +59,7 @@ def _fold_character(character: str) -> int:
     category = unicodedata.category(character)
     if category == "Cf":
         return _DROPPED
-    lower = character.lower()[0]
+    lower = CAPITAL_HOMOGLYPHS.get(character, character.lower()[0])
     return ord(_PLAIN.get(lower, lower)) if category[0] in "LMN" or character in SIGNS else _SPACE
 
 

@@ -26,6 +26,10 @@ def test_harmless_texts_and_exception_phrases_are_left_alone(text):
     assert score(text) < TOXIC_FROM
 
 
+def test_greek_capitals_fold_by_their_own_shape():
+    assert Folder()("ΜΟRΟΝ ΤRΑSΗ ΖΑΝΥ νηυ") == " moron trash zany vnu "
+
+
 def test_numbers_stay_numbers_and_an_exception_covers_only_itself():
     assert Folder()("  Room 101,\tcosts $5!  ") == " room 101 costs 5 "
     assert list(ENGLISH.exposures("pond scum scum")) == ["scum"]
