@@ -19,15 +19,13 @@ from reelmill.llm.batches import text_slices
 from reelmill.llm.columns import with_text
 from reelmill.llm.trigrams import TrigramIndex, trigram_query
 
-Span = tuple[str, int, int]
-
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
 @dataclass(frozen=True)
 class SecretRule:
-    """The leftmost non-overlapping matches of `pattern`, less those whose `group` is shorter than `least`."""
+    """The leftmost non-overlapping matches of `pattern` whose `group`, the secret, has `least` characters or more."""
 
     kind: str
     pattern: str
@@ -35,6 +33,8 @@ class SecretRule:
     group: int = 0
 
 
+Finding = tuple[SecretRule, re.Match]
+
 BASE_RULES = (
     SecretRule(
         "assign",
@@ -58,7 +58,7 @@ RULES = (
     SecretRule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
     SecretRule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
     SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    SecretRule("url_login", r"://[^\s/:@]++:[^\s/@]{4,}+@"),
+    SecretRule("url_login", r"://[^\s/:@]++:(?!\[REDACTED]@)([^\s/@]{4,}+)@", group=1),
 )
 
 
@@ -69,16 +69,16 @@ class _Scanner:
         self.queries = [trigram_query(pattern) for pattern in self.patterns]
         self.trigrams = {trigram for query in self.queries for trigram in query.trigrams()}
 
-    def scan(self, column: pa.Array) -> Iterator[tuple[str | None, list[Span]]]:
-        """Each text with its spans, by start and then in the order of the rules."""
+    def scan(self, column: pa.Array) -> Iterator[tuple[str | None, list[Finding]]]:
+        """Each text with its findings, by start and then in the order of the rules."""
         for segment in text_slices([pa.record_batch({"text": column})]):
             index, texts = TrigramIndex(segment["text"], self.trigrams), segment["text"].to_pylist()
             found = [[] for _ in texts]
             for rule, pattern, query in zip(self.rules, self.patterns, self.queries):
                 for number in index.candidates(query).tolist():
                     matches = pattern.finditer(texts[number] or "")
-                    found[number] += [(rule.kind, *m.span()) for m in matches if len(m[rule.group]) >= rule.least]
-            yield from zip(texts, (sorted(spans, key=lambda span: span[1]) for spans in found))
+                    found[number] += [(rule, match) for match in matches if len(match[rule.group]) >= rule.least]
+            yield from zip(texts, (sorted(findings, key=lambda finding: finding[1].start()) for findings in found))
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
@@ -92,16 +92,17 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
 
     @F.arrow_udf(_SPANS)
     def spans_of(texts: pa.Array) -> pa.Array:
-        return pa.array([spans for _, spans in scanner.scan(texts)], _ARROW_SPANS)
+        spans = [[(rule.kind, *match.span()) for rule, match in findings] for _, findings in scanner.scan(texts)]
+        return pa.array(spans, _ARROW_SPANS)
 
     return docs.withColumn("secrets", spans_of("text"))
 
 
-def _redacted(text: str | None, spans: list[Span], marker: str) -> str | None:
-    if not spans:
+def _redacted(text: str | None, findings: list[Finding], marker: str) -> str | None:
+    if not findings:
         return text
     kept, done = [], 0
-    for _, start, end in spans:
+    for start, end in sorted(match.span(rule.group) for rule, match in findings):
         if start > done or not kept:
             kept.append(text[done:start])
         done = max(done, end)
@@ -109,11 +110,14 @@ def _redacted(text: str | None, spans: list[Span], marker: str) -> str | None:
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, marker: str = "[REDACTED]") -> DataFrame:
-    """The same rows, with each run of overlapping matches replaced by `marker`. Null texts stay null."""
+    """The same rows, with each run of overlapping secrets replaced by `marker`. Null texts stay null.
+
+    What only announces a secret, such as the name and quotes of an assignment, stays, so code remains well-formed.
+    """
     scanner = _Scanner(rules)
 
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
-        return pa.array((_redacted(text, spans, marker) for text, spans in scanner.scan(texts)), pa.string())
+        return pa.array((_redacted(text, findings, marker) for text, findings in scanner.scan(texts)), pa.string())
 
     return with_text(docs, redact("text"))

@@ -28,7 +28,8 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark):
 
     assert {doc_id for doc_id, _ in good} == {*range(22), 23, None, 900, 901, 902}
     assert len(distinct) == len(good) - 4 and not {20, 21} & {doc_id for doc_id, _ in distinct}
-    assert set(redacted) - set(distinct) == {(23, f"[REDACTED] {prose(23, 200)}")} and len(redacted) == len(distinct)
+    assert set(redacted) - set(distinct) == {(23, f"password=[REDACTED] {prose(23, 200)}")}
+    assert len(redacted) == len(distinct)
     before, after = (sum(len(text.split()) for _, text in kept) for kept in (redacted, mixed))
     assert after == pytest.approx(before, abs=2) and len(mixed) > len(redacted)
     assert results[-2].where("n_chars <> length(text)").count() == 0

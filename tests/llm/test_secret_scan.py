@@ -74,6 +74,12 @@ def test_other_kinds_of_credentials_are_found(spark):
 
 def test_redaction_changes_only_the_secrets(spark):
     docs = table(spark, [*odd_rows(), (1, f"{ACCESS} é token={HEX}, {HEX}")])
-    expected = table(spark, [*odd_rows(), (1, "[REDACTED] é [REDACTED], [REDACTED]")])
+    expected = table(spark, [*odd_rows(), (1, "[REDACTED] é token=[REDACTED], [REDACTED]")])
     assert_same_rows(redact_secrets(docs), expected)
     assert find_secrets(table(spark, [])).collect() == []
+
+
+def test_redacted_code_stays_well_formed_and_scans_clean(spark):
+    shape = '{{"api_key": "{}", "url": "https://me:{}@example.com/", "passwd": "short"}}'
+    redacted = redact_secrets(table(spark, [(1, shape.format(f"x{HEX}y", "made[up"))]))
+    assert rows_of(find_secrets(redacted).select("text", "secrets")) == [(shape.format(*["[REDACTED]"] * 2), [])]
