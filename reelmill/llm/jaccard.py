@@ -28,7 +28,7 @@ from reelmill.llm.shingles import shared_shingle_bounds, with_set_digests, with_
 from reelmill.llm.staging import end_phase
 from reelmill.operators.columns import quoted
 from reelmill.operators.graphs import connected_components
-from reelmill.operators.joins import join_lookup, join_many_to_many
+from reelmill.operators.joins import join_lookup, join_many_to_many, measure
 from reelmill.operators.ordering import top_per_group
 from reelmill.operators.partitioning import spread_by
 from reelmill.workspace import stage, stage_with_totals
@@ -44,9 +44,9 @@ def _open_sets(texts: DataFrame, classes: DataFrame, shingles: int, width: int,
     owner = F.coalesce("key.doc_id", "key.text_hash")
     bounds = shared_shingle_bounds(texts.withColumn("owner", owner), width, shingles)
     bounded = join_lookup(classes.withColumn("owner", owner), bounds, "owner")
-    hopeful = bounded.where(f"100 * shared >= {percent} * size")
-    chosen = texts.dropDuplicates(["key"]).join(end_phase(hopeful.select("key", "set_id", "size")), "key")
-    return end_phase(with_shingles(chosen.drop("key"), width))
+    hopeful = end_phase(bounded.where(f"100 * shared >= {percent} * size").select("key", "set_id", "size"))
+    chosen = join_lookup(texts, measure(hopeful), "key").drop("key").dropDuplicates(["set_id"])
+    return end_phase(with_shingles(chosen, width))
 
 
 def _with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
