@@ -2,9 +2,14 @@
 
 import random
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from reelmill.llm.queries import read_corpus
+from reelmill.sql import statement
+from tests.support import assert_same_rows
+
 # Names that the operators use for columns of their own.
 CLASHING = ("key", "row", "size", "kept", "failures", "n_words", "score", "ids", "secrets", "place", "odd.name")
 
@@ -47,3 +52,13 @@ def table(spark, rows: list[tuple], schema: str = "doc_id bigint, text string")
     empty = spark.createDataFrame([], schema)
     filled = spark.createDataFrame(pa.table(dict(zip(empty.columns, zip(*rows)))), schema) if rows else empty.limit(0)
     return filled.selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING)).coalesce(3)
+
+
+def assert_matches_statement(query, spark, data_dir: str) -> None:
+    """A query over `documents` gives what DuckDB makes of the `.sql` file of its name."""
+    result = query(spark, data_dir)
+    with duckdb.connect() as database:
+        database.register("documents", read_corpus(spark, data_dir).toArrow())
+        expected = database.sql(statement(query.__name__))
+        assert result.columns == expected.columns
+        assert_same_rows(result, expected.fetchall())

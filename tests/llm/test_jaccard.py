@@ -1,16 +1,15 @@
 import random
 
-import duckdb
 import numpy as np
 import pytest
 
 from reelmill.llm.jaccard import drop_near_duplicates, jaccard_join
 from reelmill.llm.prefixes import MOST_MATCHES, choose_prefix
 from reelmill.llm.queries import near_duplicate_groups
-from reelmill.sql import statement
+from reelmill.operators import joins
 from tests.llm import brute_force
-from tests.llm.corpora import edited, odd_rows, prose, table
-from tests.support import assert_same_rows, rows_of
+from tests.llm.corpora import assert_matches_statement, edited, odd_rows, prose, table
+from tests.support import assert_same_rows, rows_of, settings
 
 WORDS = prose(0, 600).split()
 TEXTS = [
@@ -57,8 +56,14 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     assert_same_rows(drop_near_duplicates(table(spark, rows)), table(spark, expected))
 
 
+def test_the_same_rows_stay_when_nothing_fits_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    schema = "doc_id bigint, text string, source string"
+    kept = [(1, prose(1, 90), "a"), (None, prose(2, 90), None), (3, prose(3, 90), "a"), (4, "", "a"), (4, "", "a")]
+    dropped = [(1, prose(1, 90), "b"), kept[0], kept[1], *[(5, edited(prose(3, 90), 0, 1), "a")] * 2]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(drop_near_duplicates(table(spark, dropped + kept, schema)), table(spark, kept, schema))
+
+
 def test_the_groups_of_the_sample_corpus_match_their_statement(spark, sample_dir):
-    with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
-        expected = database.sql(statement("near_duplicate_groups")).fetchall()
-    assert_same_rows(near_duplicate_groups(spark, sample_dir), expected)
+    assert_matches_statement(near_duplicate_groups, spark, sample_dir)

@@ -1,12 +1,13 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelmill.llm import quality
 from reelmill.llm.__main__ import main
-from reelmill.llm.queries import read_corpus
+from reelmill.llm.queries import quality_ablations, quality_report, read_corpus
 from tests.llm import brute_force
-from tests.llm.corpora import odd_rows, prose, table
+from tests.llm.corpora import assert_matches_statement, odd_rows, prose, table
 from tests.support import assert_same_rows, final_plan, rows_of
 
 BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -64,3 +65,10 @@ def test_the_standard_policy_agrees_with_the_labels(spark, sample_dir, tmp_path)
     judged = spark.read.parquet(str(tmp_path / "report")).join(read_corpus(spark, sample_dir, "labels"), "doc_id")
     shares = dict(judged.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert shares[1] > 0.99 and shares[0] < 0.1
+
+
+@pytest.mark.parametrize("query", [quality_report, quality_ablations])
+def test_the_sample_corpus_with_odd_rows_matches_the_statement(spark, sample_dir, tmp_path, query):
+    rows = [*read_corpus(spark, sample_dir).select("doc_id", "text").collect(), *odd_rows(), *SAMPLES]
+    table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_matches_statement(query, spark, str(tmp_path))
