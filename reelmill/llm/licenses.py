@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.expressions import let
 from reelmill.llm.columns import indexes, row_key, shingle_hashes, text_or_empty
 from reelmill.llm.license_notices import NOTICES
+from reelmill.operators.joins import join_lookup
 from reelmill.workspace import report_table
 
 SHINGLE_WORDS = 3
@@ -139,5 +140,5 @@ def scan_licenses(
     match = F.expr("struct(license, best.containment, -best.earliness AS word)")
     found = best.groupBy("key").agg(F.sort_array(F.collect_list(match)).alias("matches"))
     matches = F.coalesce("matches", F.array())
-    every = docs.select(row_key().alias("key")).join(found, "key", "left")
+    every = join_lookup(docs.select(row_key().alias("key")), found, "key", "left")
     return every.select("key.doc_id", matches["license"].alias("licenses"), matches.alias("matches"))

@@ -23,11 +23,13 @@ from reelmill.llm.columns import NOT_SPACE, SPACE, indexes, text_or_empty, with_
 from reelmill.operators.columns import quoted
 from reelmill.operators.joins import Measured, join_lookup, measure
 from reelmill.operators.ordering import with_row_index, with_totals_before
+from reelmill.operators.partitioning import spread_by
 from reelmill.workspace import stage
 
 Weights = Sequence[int] | Mapping[str, int]
 
 _POINTS_PER_STRIP = 1 << 16
+_COPIES_PER_LOT = 1000
 
 
 def _content_key(docs: DataFrame) -> Column:
@@ -37,6 +39,15 @@ def _content_key(docs: DataFrame) -> Column:
     return key.cast("struct<doc_id: bigint, text_hash: bigint, rest_hash: bigint>")
 
 
+def _copied(orders: DataFrame) -> DataFrame:
+    """Each `doc` as often as its `copies` say. A large order is first dealt out in even lots over many tasks."""
+    orders = orders.withColumn("lots", F.ceil(F.col("copies") / _COPIES_PER_LOT))
+    lots = orders.where("lots > 1").withColumn("lot", F.explode(indexes(F.col("lots"))))
+    dealt = spread_by(lots, "key", "lot").selectExpr("doc", "(copies + lot) DIV lots AS copies")
+    bounded = orders.where("lots = 1").select("doc", "copies").union(dealt)
+    return bounded.select("doc", F.explode(indexes(F.col("copies")))).select("doc.*")
+
+
 @dataclass(frozen=True)
 class Mix:
     """A planned mix of `docs`.
@@ -85,11 +96,12 @@ class Mix:
         """The input rows, each as often as it is taken. The last of a source ends where its target is reached."""
         taken = self.schedule().groupBy("key", "row", "epoch").agg(F.sum("n_words").alias("taken"))
         cuts = taken.join(self.sizes.select("row", "size"), "row").selectExpr("key", "int(nullif(taken, size)) AS cut")
+        orders = cuts.groupBy("key", "cut").agg(F.count("*").alias("copies"))
         contents = self.docs.select(_content_key(self.docs).alias("key"), F.struct("*").alias("doc"))
         text, cut = F.col("doc.text"), F.col("cut")
         shortened = F.array_join(F.slice(F.split(text, f"(?<={NOT_SPACE})(?={SPACE})"), 1, cut), "")
         doc = F.col("doc").withField("text", F.when(cut.isNull(), text).otherwise(shortened))
-        mixed = contents.dropDuplicates(["key"]).join(cuts, "key").select(doc.alias("doc")).select("doc.*")
+        mixed = _copied(contents.dropDuplicates(["key"]).join(orders, "key").withColumn("doc", doc))
         return with_text(mixed, F.col("text"))
 
 

@@ -78,3 +78,11 @@ def test_sources_can_be_weighed_by_name(spark):
 
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix_sources(table(spark, [], SCHEMA), (5, 2, 1)).takings().count() == 0
+
+
+def test_the_copies_of_a_much_repeated_row_are_made_in_many_tasks(spark):
+    rows = [(1, "one two", "a")] * 10_007 + [(2, "three four five", "a")]
+    docs = table(spark, rows, "doc_id bigint, text string, source string")
+    mixed = mix_sources(docs, [1], share=2).documents().selectExpr("doc_id", "spark_partition_id()").collect()
+    assert Counter(doc_id for doc_id, _ in mixed) == {1: 20_014, 2: 2}
+    assert max(Counter(task for _, task in mixed).values()) < len(mixed) / 3
