@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelmill.plans.models import films as film_models
 from reelmill.plans.models import ratings as rating_models
 from reelmill.plans.models.features import FEATURE_COLUMNS
-from reelmill.plans.models.recommendations import film_recommendations, in_baskets, recommend
+from reelmill.plans.models.recommendations import film_recommendations, recommend
 from reelmill.plans.movies.table import movies_unique, unique_films
 from reelmill.plans.ratings.votes import ratings_latest_votes
 from reelmill.schemas import VOTES
@@ -151,10 +151,12 @@ def test_personal_lists_find_about_as_many_favourites_as_the_chart(spark, sample
     assert personal != chart and len(personal & favourites) >= 0.9 * len(chart & favourites)
 
 
-def test_every_like_of_a_busy_user_lands_in_a_small_basket(spark):
-    baskets = in_baskets(spark.range(5000).selectExpr("1L AS user_id", "id AS movie_id"), size=50)
-    (sizes,) = columns(baskets.groupBy("basket").count(), "count")
-    assert sizes.sum() == 5000 and sizes.max() < 100
+def test_every_shared_like_of_busy_users_counts(spark):
+    likes = [*((user, film) for user in range(3) for film in range(300)), (3, 299)]
+    votes = spark.createDataFrame([(*like, 5.0, 0) for like in likes], VOTES)
+    films = spark.range(300).selectExpr("id AS kaggle_id", "string(id) AS title")
+    best = recommend(films, votes).select("user_id", "kaggle_id", "affinity")
+    assert rows_of(best) == [(3, film, 3 / 4) for film in range(10)]
 
 
 def test_a_held_out_favourite_is_recommended_first(spark):
