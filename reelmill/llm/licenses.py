@@ -27,6 +27,8 @@ WINDOW = 2 * STRIDE
 # The index has some twenty rows per template word and is broadcast.
 MOST_TEMPLATE_CHARS = 500_000
 
+_MASK_BITS = 64
+
 
 def bands_needed(shortest: int, containment: float, miss: float, band_rows: int = 1) -> int:
     """Bands with which a template of `shortest` or more shingles is missed with a chance of at most `miss`.
@@ -60,7 +62,10 @@ def _templates(spark: SparkSession, notices: Sequence[tuple[str, str]]) -> DataF
 
 
 def _band_index(templates: DataFrame, bands: int, band_rows: int) -> DataFrame:
-    """`band_key` and `template` for the even pieces, of at most `STRIDE` shingles, of every template."""
+    """Each `band_key` of the templates' even pieces, of at most `STRIDE` shingles.
+
+    The templates that have the key are the bits of a `mask`, counted from template number `lowest`.
+    """
     pieces = (
         templates.selectExpr("*", "size(wanted) AS n", f"int(ceil(size(wanted) / {STRIDE})) AS parts")
         .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
@@ -68,7 +73,8 @@ def _band_index(templates: DataFrame, bands: int, band_rows: int) -> DataFrame:
         .selectExpr("template", "slice(wanted, first + 1, next - first) AS piece")
     )
     keys = F.explode(let(F.col("piece"), lambda piece: _band_keys(piece, bands, band_rows)))
-    return pieces.select(keys.alias("band_key"), "template").distinct()
+    keyed = pieces.select(keys.alias("band_key"), "template", F.expr(f"int(template % {_MASK_BITS}) AS bit"))
+    return keyed.groupBy("band_key", F.expr("template - bit AS lowest")).agg(F.expr("bit_or(shiftleft(1L, bit)) mask"))
 
 
 def _windows(docs: DataFrame, known: set[int], reach: int) -> DataFrame:
@@ -94,6 +100,13 @@ def _windows(docs: DataFrame, known: set[int], reach: int) -> DataFrame:
     return shingled.select("key", F.inline(F.transform(F.array_distinct(numbers), window)))
 
 
+def _candidates(retrieved: DataFrame) -> DataFrame:
+    """Each window once per `template`, in however many bands the two collided."""
+    masks = retrieved.groupBy("key", "stretch", "offset", "start", "lowest").agg(F.bit_or("mask").alias("mask"))
+    bits = f"explode(filter(sequence(0, {_MASK_BITS - 1}), at -> getbit(mask, at) = 1)) AS bit"
+    return masks.selectExpr("*", bits).withColumn("template", F.col("lowest") + F.col("bit"))
+
+
 def _verified(candidates: DataFrame, containment: float) -> DataFrame:
     """Keep the candidates around whose window, within the template's own length, enough of the template occurs."""
     length = F.size("wanted")
@@ -105,10 +118,30 @@ def _verified(candidates: DataFrame, containment: float) -> DataFrame:
         "license",
         (F.size(found) / F.size(F.array_distinct("wanted"))).alias("containment"),
         (first + F.array_position(near, F.get(found, 0)) - 1).alias("word"),
+        length.alias("length"),
+        found.alias("found"),
     )
     return scored.where(F.col("containment") >= containment)
 
 
+def _unrivalled(verified: DataFrame, reach: int) -> DataFrame:
+    """Drop a match if one of another license, within twice its own length, has all the same shingles and more.
+
+    Related licenses share most of their wording, so a notice also matches its relatives' templates.
+    Matches are compared zone by zone, which keeps the work linear in a text with many notices.
+    """
+    home = f"word DIV {2 * reach}"
+    zoned = verified.selectExpr("*", f"explode(sequence({home} - 1, {home} + 1)) AS zone")
+    match = F.expr(f"struct(license, containment, word, length, found, {home} AS home)")
+    zones = zoned.groupBy("key", "zone").agg(F.collect_set(match).alias("nearby"))
+    outdoes = (
+        "rival.license <> own.license AND abs(rival.word - own.word) <= 2 * rival.length"
+        " AND size(rival.found) > size(own.found) AND size(array_except(own.found, rival.found)) = 0"
+    )
+    stands = f"own.home = zone AND NOT exists(nearby, rival -> {outdoes})"
+    return zones.selectExpr("key", f"inline(filter(nearby, own -> {stands}))")
+
+
 def scan_licenses(
     docs: DataFrame,
     notices: Sequence[tuple[str, str]] = NOTICES,
@@ -120,7 +153,8 @@ def scan_licenses(
 
     `notices` are pairs of a license and a wording of at least three words. A match has the `license`, the
     share of the wording's shingles found together (`containment`) and the `word`, from 0, where they begin.
-    Ties go to the earlier place. A notice is overlooked with a chance of at most `miss`.
+    Ties go to the earlier place. A notice is overlooked with a chance of at most `miss`. Wording that is only
+    part of another license's notice nearby does not count, so a header is reported under its own version.
 
     Null and empty texts get empty lists. Repeated rows and null ids are kept, an empty table gives an
     empty result, and other columns are ignored.
@@ -131,10 +165,12 @@ def scan_licenses(
         raise ValueError(f"every notice needs at least {SHINGLE_WORDS} words")
     bands = bands_needed(min(map(len, wanted)), containment, miss, band_rows)
 
-    windows = _windows(docs, set().union(*wanted), reach=max(map(len, wanted)))
+    reach = max(map(len, wanted))
+    windows = _windows(docs, set().union(*wanted), reach)
     banded = windows.select("*", F.explode(_band_keys(F.col("window"), bands, band_rows)).alias("band_key"))
     retrieved = banded.join(F.broadcast(_band_index(templates, bands, band_rows)), "band_key")
-    verified = _verified(retrieved.join(F.broadcast(templates), "template"), containment)
+    candidates = _candidates(retrieved).join(F.broadcast(templates), "template")
+    verified = _unrivalled(_verified(candidates, containment), reach)
 
     best = verified.groupBy("key", "license").agg(F.expr("max(struct(containment, -word AS earliness)) AS best"))
     match = F.expr("struct(license, best.containment, -best.earliness AS word)")

@@ -6,6 +6,20 @@ from reelmill.llm.queries import license_report, read_corpus
 from tests.llm.corpora import odd_rows, prose, table
 from tests.support import assert_same_rows, final_plan, rows_of
 
+# The program's name is made up for the tests.
+GPL_HEADER = """Kiln is free software: you can redistribute it and/or modify it under the terms of the GNU General
+Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any
+later version. Kiln is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more
+details. You should have received a copy of the GNU General Public License along with Kiln."""
+
+ORIGINAL_ISC = """Permission to use, copy, modify, and distribute this software for any purpose with or without fee is
+hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
+
+
+def licenses_of(spark, texts: list[str]) -> list[list[str]]:
+    return [names for _, names, _ in rows_of(scan_licenses(table(spark, list(enumerate(texts)))))]
+
 
 def test_every_notice_is_found_wherever_it_stands_among_the_windows(spark):
     placed = [(notice, before) for notice in NOTICES for before in range(0, WINDOW + 1, 3)]
@@ -25,6 +39,21 @@ def test_containment_accepts_small_edits_but_not_fragments_or_scattered_phrases(
     assert [matches for *_, matches in found] == [[("Made-Up", 195 / 198, 0)], [], []]
 
 
+def test_standard_headers_are_reported_under_their_own_license_and_version(spark):
+    second, third = GPL_HEADER.format(2), GPL_HEADER.format(3)
+    far_apart = f"{third} {prose(1, 500)} terms of the GNU General Public License as published"
+    found = licenses_of(spark, [ORIGINAL_ISC, second, third, f"{second} {third}", far_apart])
+    assert found == [["ISC"], ["GPL-2.0"], ["GPL-3.0"], ["GPL-2.0", "GPL-3.0"], ["GPL-1.0-or-later", "GPL-3.0"]]
+
+
+def test_lightly_edited_whole_notices_keep_their_license(spark):
+    whole = [(name, wording.split()) for name, wording in NOTICES if len(wording.split()) > 60]
+    assert {name for name, _ in whole} >= {"MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Apache-2.0", "GPL-3.0"}
+    # The damage, to every 30th word, is made up for the test.
+    texts = [" ".join("changed" if at % 30 == 4 else word for at, word in enumerate(words)) for _, words in whole]
+    assert licenses_of(spark, texts) == [[name] for name, _ in whole]
+
+
 def test_odd_rows_are_kept_and_a_long_text_is_read_to_its_end(spark):
     marked = [(None, f"{prose(1, 40_000)} All rights reserved. Released under the MIT License.")] * 2
     expected = [(doc_id, []) for doc_id, _ in odd_rows()] + [(None, ["LicenseRef-All-Rights-Reserved", "MIT"])] * 2
