@@ -33,8 +33,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each source its share of the words. A row comes up to three times, and never if it has no words."""
-    return mix_sources(docs, SOURCE_WEIGHTS).documents()
+    """Give each source its share of the words, in whole rows. A row comes up to three times, never without words."""
+    return mix_sources(docs, SOURCE_WEIGHTS).whole_documents()
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -97,13 +97,27 @@ class Mix:
         taken = self.schedule().groupBy("key", "row", "epoch").agg(F.sum("n_words").alias("taken"))
         cuts = taken.join(self.sizes.select("row", "size"), "row").selectExpr("key", "int(nullif(taken, size)) AS cut")
         orders = cuts.groupBy("key", "cut").agg(F.count("*").alias("copies"))
-        contents = self.docs.select(_content_key(self.docs).alias("key"), F.struct("*").alias("doc"))
         text, cut = F.col("doc.text"), F.col("cut")
         shortened = F.array_join(F.slice(F.split(text, f"(?<={NOT_SPACE})(?={SPACE})"), 1, cut), "")
         doc = F.col("doc").withField("text", F.when(cut.isNull(), text).otherwise(shortened))
-        mixed = _copied(contents.dropDuplicates(["key"]).join(orders, "key").withColumn("doc", doc))
+        mixed = _copied(self._contents().join(orders, "key").withColumn("doc", doc))
         return with_text(mixed, F.col("text"))
 
+    def whole_documents(self) -> DataFrame:
+        """The input rows, unchanged, each as often as it is taken.
+
+        The last of a source is taken or left, whichever lands nearer the target; a tie takes it. So a source
+        is off its target by at most half that document, and gives nothing if the target is under half its first.
+        """
+        uses = join_lookup(self.uses.join(self.sizes.select("row", "size"), "row"), self.sources, "origin")
+        taken = uses.where(f"start - first_block * {self.block_words} + size / 2 <= target")
+        return _copied(self._contents().join(taken.groupBy("key").agg(F.count("*").alias("copies")), "key"))
+
+    def _contents(self) -> DataFrame:
+        """Each distinct input row as a `doc`, with its `key`."""
+        contents = self.docs.select(_content_key(self.docs).alias("key"), F.struct("*").alias("doc"))
+        return contents.dropDuplicates(["key"])
+
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     """Add each source's `number`, in code point order with null last, and its `weight`."""

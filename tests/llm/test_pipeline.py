@@ -1,9 +1,13 @@
 """The documents and the password in them are made up for the tests."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
 from reelmill.llm.bpe import decode_ids, load_vocabulary
+from reelmill.llm.mixing import mix_sources
+from reelmill.llm.queries import SOURCE_WEIGHTS
 from reelmill.workspace import stage
 from tests.llm.corpora import edited, odd_rows, prose, table
 
@@ -31,12 +35,24 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert set(redacted) - set(distinct) == {(23, f"password=[REDACTED] {prose(23, 200)}")}
     assert len(redacted) == len(distinct)
     before, after = (sum(len(text.split()) for _, text in kept) for kept in (redacted, mixed))
-    assert after == pytest.approx(before, abs=2) and len(mixed) > len(redacted)
+    planned = mix_sources(results[3], SOURCE_WEIGHTS).takings().collect()
+    assert sum(row.taken for row in planned) == pytest.approx(before, abs=2) and len(mixed) > len(redacted)
+    assert after == sum(int(row.taken / row.size + 0.5) * row.size for row in planned)
+    assert set(mixed) <= set(redacted)
     assert results[-2].where("n_chars <> length(text)").count() == 0
     decoded = decode_ids(results[-1], load_vocabulary()).select("text").collect()
     assert sorted(text for (text,) in decoded) == sorted(text for _, text in mixed)
 
 
+def test_small_sources_give_whole_documents_as_near_their_targets_as_can_be(spark):
+    texts = [prose(doc_id, 80) for doc_id in range(30)]
+    rows = [(doc_id, text, None, f"site-{doc_id:02}", len(text)) for doc_id, text in enumerate(texts)]
+    mixed = corpus_pipeline.mix(spark, table(spark, rows, SCHEMA), "").collect()
+    # The weights give targets of 150, 60 and 30 words in turn.
+    expected = Counter({(doc_id, text): (2, 1, 0)[doc_id % 3] for doc_id, text in enumerate(texts)})
+    assert Counter((row.doc_id, row.text) for row in mixed) == expected
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     table(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
