@@ -7,17 +7,19 @@ level, each time encoding a growing window around the join anew (`Vocabulary.con
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator
 from functools import reduce
-from itertools import islice
+from itertools import islice, pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.batches import list_array, list_rows, text_slices
+from reelmill.llm.batches import joined_bytes, list_array, list_rows, text_slices
 from reelmill.llm.columns import text_or_empty
 from reelmill.llm.vocabulary import Vocabulary
 from reelmill.operators.joins import join_lookup
@@ -27,6 +29,9 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 
 _DECODED_ROWS = 256
 
+# The more text is encoded at once, the more of its words are repeats, and the more memory it takes.
+_ENCODED_BYTES = 6 * 1024 * 1024
+
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
     """Read a tokenizer file, by default the one in `$TOKENIZER_DIR`. Executors receive it with their tasks."""
@@ -38,9 +43,9 @@ def _encode_each(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace `text` by its `ids`."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            ids = list_array([vocabulary.encode(text) for text in batch["text"].to_pylist()])
-            yield batch.drop_columns("text").append_column("ids", ids)
+        for batch in text_slices(batches, _ENCODED_BYTES):
+            yield batch.drop_columns("text").append_column("ids", vocabulary.encode_all(batch["text"]))
+            pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(encode, f"{texts.drop('text').schema.toDDL()}, ids array<int>")
 
@@ -92,14 +97,31 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int = 65_5
     return _encode_each(texts.where(~is_long), vocabulary).unionByName(trees.drop("tree"))
 
 
+def _few_rows(encodings: pa.ListArray) -> Iterator[pa.ListArray]:
+    return (encodings.slice(first, _DECODED_ROWS) for first in range(0, len(encodings), _DECODED_ROWS))
+
+
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add, or replace, the `text` that the `ids` spell. Special tokens are spelt too, and null ids spell nothing."""
-    rows = encoded.drop("text")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), _DECODED_ROWS):
-                part = batch.slice(first, _DECODED_ROWS)
-                yield part.append_column("text", pa.array(vocabulary.decode(part["ids"]), pa.string()))
+    @F.arrow_udf("string")
+    def decode(encodings: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array(vocabulary.decode(part), pa.string()) for part in _few_rows(encodings)])
+
+    return encoded.drop("text").withColumn("text", decode("ids"))
+
+
+def ids_digest(ids: Column, vocabulary: Vocabulary) -> Column:
+    """The SHA-256, in hex, of token ids as decimals joined by commas. Each id's digits are looked up, not printed."""
+    size = max([*vocabulary.ranks.values(), *vocabulary.special.values()]) + 1
+
+    @F.arrow_udf("string")
+    def digest(encodings: pa.Array) -> pa.Array:
+        decimals, digests = pa.array([b"%d," % number for number in range(size)], pa.large_binary()), []
+        for part in _few_rows(encodings):
+            data, offsets = joined_bytes(decimals.take(part.flatten()))
+            ends = offsets[np.cumsum(part.value_lengths().fill_null(0).to_numpy())]
+            digests += [hashlib.sha256(data[first:end][:-1]).hexdigest() for first, end in pairwise([0, *ends])]
+        return pa.array(digests, pa.string())
 
-    return rows.mapInArrow(decode, f"{rows.schema.toDDL()}, text string")
+    return digest(ids)

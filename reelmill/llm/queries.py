@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.llm.bpe import decode_ids, encode_texts, load_vocabulary
+from reelmill.llm.bpe import decode_ids, encode_texts, ids_digest, load_vocabulary
 from reelmill.llm.jaccard import jaccard_join
 from reelmill.llm.licenses import scan_licenses
 from reelmill.llm.mixing import mix_sources
@@ -57,7 +57,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_ids(encode_texts(read_corpus(spark, data_dir), vocabulary), vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        ids_digest(F.col("ids"), vocabulary).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
-from reelmill.llm.batches import joined_bytes, list_array
+from reelmill.llm.batches import joined_bytes, list_array, run_starts
 
 # How the byte-level pre-tokenizer splits text.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -23,6 +23,11 @@ _SPLIT_CONTEXT_BYTES = 16
 # tiktoken is four times as fast as tokenizers, but its splitter overflows on a million blanks in a row.
 _TIKTOKEN_CHARS = 500_000
 
+_CHAIN_BYTES = 128 * 1024
+
+# By byte: whether a character that ends in it is certain not to be white space, the last of which is U+3000.
+_ENDS_WORD = ~np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+
 
 def _byte_of_letter() -> dict[str, int]:
     """The file spells printable bytes as themselves, and the others, in order, as the letters from U+0100."""
@@ -83,12 +88,52 @@ class Vocabulary:
         by_id |= {number: token.encode() for token, number in self.special.items()}
         return pa.array([by_id.get(number, b"") for number in range(max(by_id) + 1)], pa.large_binary())
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        return np.diff(joined_bytes(self._tokens)[1])
+
     def encode(self, text: str) -> np.ndarray:
         """The spelling of a special token becomes that token. None is added."""
         if len(text) > _TIKTOKEN_CHARS:
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
         return self._tiktoken.encode_to_numpy(text, allowed_special="all").view(np.int32)
 
+    def _encode_chained(self, words: pa.Array) -> list[pa.ListArray]:
+        """The ids of words that begin with a blank and end in no white space, so that no token spans two."""
+        data, offsets = joined_bytes(words)
+        chains = []
+        for first, end in pairwise([*run_starts(offsets[:-1] // _CHAIN_BYTES), len(words)]):
+            ids = self.encode(data[offsets[first] : offsets[end]].tobytes().decode())
+            token_ends = offsets[first] + np.cumsum(self._token_bytes[ids])
+            borders = np.searchsorted(token_ends, offsets[first : end + 1], "right")
+            chains.append(pa.ListArray.from_arrays(borders.astype(np.int32), ids))
+        return chains
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """`encode` for each of one or more texts, but a word that they hold many times is encoded once.
+
+        Texts are cut before each blank that follows anything but white space, where the pattern always splits.
+        """
+        data, offsets = joined_bytes(texts)
+        if not len(data) or any(" " in token for token in self.special):
+            return list_array([self.encode(text or "") for text in texts.to_pylist()])
+        is_cut = np.zeros(len(data) + 1, bool)
+        blanks = np.flatnonzero(data == 0x20)
+        is_cut[blanks] = _ENDS_WORD[data[blanks - 1]]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        words = words.dictionary_encode()
+
+        letters, borders = joined_bytes(words.dictionary)
+        chains = (letters[borders[:-1]] == 0x20) & _ENDS_WORD[letters[borders[1:] - 1]]
+        encodings = self._encode_chained(words.dictionary.filter(chains))
+        if alone := words.dictionary.filter(~chains).to_pylist():
+            encodings.append(list_array([self.encode(word) for word in alone]))
+        places = np.where(chains, np.cumsum(chains), chains.sum() + np.cumsum(~chains)) - 1
+        by_word = pa.concat_arrays(encodings).take(places[words.indices.to_numpy()])
+        return pa.ListArray.from_arrays(by_word.offsets.take(np.searchsorted(cuts, offsets)), by_word.values)
+
     def decode(self, encodings: pa.ListArray) -> list[str]:
         """The text of each list of ids. Bytes that are no UTF-8 become U+FFFD, and a null list is empty."""
         data, offsets = joined_bytes(self._tokens.take(encodings.flatten()))

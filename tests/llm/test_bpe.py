@@ -4,13 +4,14 @@ import random
 from functools import reduce
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from reelmill.llm.bpe import DEFAULT_FILE, decode_ids, encode_texts, load_vocabulary
 from reelmill.llm.queries import read_corpus, token_round_trip
 from tests.llm.corpora import odd_rows, table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of
 
 PIECES = ["'", "s", "'ll", " ", "  ", "\n", "a", "the", "é", "😀", "中", "12", "!", "<|endoftext|>", "<|", "\u00a0"]
 
@@ -69,3 +70,23 @@ def test_the_digests_of_the_sample_corpus(spark, sample_dir, tokenizer):
         digests = [hashlib.sha256(value.encode()).hexdigest() for value in (",".join(map(str, ids)), text)]
         expected.append((doc_id, len(ids), *digests))
     assert_same_rows(token_round_trip(spark, sample_dir), expected)
+
+
+def test_texts_encoded_together_equal_each_encoded_alone(vocabulary, tokenizer):
+    spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
+    texts = [*map(awkward_text, range(300)), "", " ", " a", "a ", *(f"a{gap} b {gap}{gap}  c {gap}" for gap in spaces)]
+    for some in (texts, [""], [" a"], ["a"]):
+        assert vocabulary.encode_all(pa.array(some)).to_pylist() == [tokenizer.encode(text).ids for text in some]
+
+
+def test_a_repeated_word_is_encoded_once(vocabulary, tokenizer, monkeypatch):
+    text, encode, encoded = "".join(f" word{number}" for number in range(30_000)), vocabulary.encode, []
+    monkeypatch.setattr(vocabulary, "encode", lambda words: encoded.append(words) or encode(words))
+    assert vocabulary.encode_all(pa.array([text] * 3)).to_pylist() == [tokenizer.encode(text).ids] * 3
+    assert "".join(encoded) == text
+
+
+def test_ids_are_decoded_and_digested_in_one_pass(spark, sample_dir):
+    plan = final_plan(token_round_trip(spark, sample_dir))
+    passes = [step for step in plan.splitlines() if "ArrowEvalPython" in step]
+    assert passes and all("decode(" in step and "digest(" in step for step in passes)
