@@ -1,11 +1,12 @@
 """What was known about each film on the day it came out, for teams that train their own models."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions.dates import epoch_to_date
 from reelmill.functions.votes import is_valid_vote
 from reelmill.operators.joins import join_lookup
+from reelmill.operators.partitioning import tasks_for
 from reelmill.plans.analytics.budgets import is_in_top_quarter, is_low_budget, with_year_rank
 from reelmill.plans.analytics.people import CREDITS, credit_rows
 from reelmill.plans.movies.table import unique_films
@@ -27,24 +28,49 @@ def _careers(films: DataFrame) -> DataFrame:
     return checkpoint(join_lookup(roles, spans, "person"))
 
 
+def _most_events(roles: DataFrame, votes: DataFrame) -> int:
+    """A bound on the rows of all timelines: per role, its release and each day on which its film can have votes."""
+    days = votes.groupBy("kaggle_id").agg(F.expr("least(count(*), datediff(max(voted_on), min(voted_on)) + 1) AS days"))
+    per_role = "1 + if(release_date < last_release, zeroifnull(days), 0)"
+    return join_lookup(roles, days, "kaggle_id", "left").selectExpr(f"zeroifnull(sum({per_role}))").first()[0]
+
+
 def _audiences(roles: DataFrame, votes: DataFrame) -> DataFrame:
     """Per `person` and `release_date`: the `votes` and `stars` that the person's earlier films had by then.
 
     A vote counts after its own day and its film's release day. Votes are summed per day before they meet
-    people, and again before the running total, which thus has one row per calendar day at most.
+    people, and then go by person and year to as many tasks as their number needs. Only release days
+    and the last day of each year go on to the running total across years.
     """
-    totals = [F.sum("votes").alias("votes"), F.sum("stars").alias("stars")]
-    days = votes.where(is_valid_vote()).groupBy(F.col("movie_id"), epoch_to_date(F.col("rated_epoch")))
-    daily = days.agg(F.count("*"), F.sum("rating")).toDF("kaggle_id", "voted_on", "votes", "stars")
+    valid = votes.where(is_valid_vote()).select(
+        F.col("movie_id").alias("kaggle_id"), epoch_to_date(F.col("rated_epoch")).alias("voted_on"), "rating"
+    )
+    tasks, totals = tasks_for(roles, _most_events(roles, valid)), ("votes", "stars")
+    daily = valid.groupBy("kaggle_id", "voted_on").agg(F.count("*").alias("votes"), F.sum("rating").alias("stars"))
     gains = join_lookup(daily, roles.where("release_date < last_release"), "kaggle_id").where("voted_on < last_release")
     events = gains.selectExpr(
         "person", "greatest(voted_on, release_date) AS day", "votes", "stars", "false AS is_release"
     )
-    timeline = events.union(roles.selectExpr("person", "release_date", "0", "0", "true")).groupBy("person", "day")
+    timeline = (
+        events.union(roles.selectExpr("person", "release_date", "0", "0", "true"))
+        .withColumn("year", F.year("day"))
+        .repartition(tasks, "person", "year")
+        .groupBy("person", "year", "day")
+        .agg(*(F.sum(name).alias(name) for name in totals), F.bool_or("is_release").alias("is_release"))
+    )
+
+    in_year = Window.partitionBy("person", "year").orderBy("day")
+    so_far = {f"{name}_so_far": F.sum(name).over(in_year.rowsBetween(Window.unboundedPreceding, 0)) for name in totals}
+    marks = timeline.withColumns({**so_far, "ends_year": F.lead("day").over(in_year).isNull()})
     earlier = Window.partitionBy("person").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    running = {name: F.zeroifnull(F.sum(name).over(earlier)) for name in ("votes", "stars")}
-    before = timeline.agg(*totals, F.bool_or("is_release").alias("is_release")).withColumns(running)
-    return before.where("is_release").selectExpr("person", "day AS release_date", "votes", "stars")
+
+    def before_day(name: str) -> Column:
+        earlier_years = F.sum(F.expr(f"if(ends_year, {name}_so_far, 0)")).over(earlier)
+        return (F.zeroifnull(earlier_years) + F.col(f"{name}_so_far") - F.col(name)).alias(name)
+
+    kept = marks.where("is_release OR ends_year").repartition(tasks, "person")
+    before = kept.select("person", "day", "is_release", *map(before_day, totals))
+    return before.where("is_release").selectExpr("person", "day AS release_date", *totals)
 
 
 def _rivals(films: DataFrame) -> DataFrame:
