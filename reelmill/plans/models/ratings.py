@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.votes import RATING_SCALE
-from reelmill.operators.joins import Measured, RepeatedLookup, join_lookup, measure
+from reelmill.operators.joins import Measured, join_lookup, measure
+from reelmill.operators.partitioning import tasks_for
 from reelmill.plans.models.evaluation import STABLE_DIGITS, Evaluated, evaluated
 from reelmill.plans.ratings.votes import ratings_latest_votes
-from reelmill.workspace import checkpoint, stage_with_totals
+from reelmill.workspace import joining_in_buckets, stage, stage_by, stage_in_blocks, stage_with_totals
 
 HELD_OUT_FROM = datetime(2023, 1, 1, tzinfo=UTC)
 
 _SWEEPS_PER_CHECKPOINT = 4
 
+# A task holds only the films and users of its votes, so it can take this many times the usual rows.
+_VOTES_PER_HELD_ROW = 12
+
 
 def _attach(votes: DataFrame, offsets: Measured, name: str) -> DataFrame:
     """Add each vote's offset, 0 for an unknown key. The votes are not shuffled while the offsets fit a broadcast."""
@@ -25,45 +29,50 @@ def _attach(votes: DataFrame, offsets: Measured, name: str) -> DataFrame:
     return join_lookup(votes, narrow, key, "left").withColumn(name, F.zeroifnull(name))
 
 
-def _explained(votes: RepeatedLookup, offsets: Measured) -> DataFrame:
-    return votes.join(offsets.with_table(offsets.table.selectExpr(votes.key, "votes", "offset AS explained")), "votes")
-
-
-def _refit(explained: DataFrame, mean: float, key: str, damping: float) -> DataFrame:
-    return explained.groupBy(key).agg(
-        F.expr(f"sum(rating - {mean!r}D - explained) / (count(*) + {damping}) AS offset"),
-        F.expr("count(*) AS votes"),
-        F.expr("avg(rating) AS mean_rating"),
-    )
+def _join_in_block(votes: DataFrame, offsets: DataFrame, key: str) -> DataFrame:
+    return votes.join(offsets.hint("shuffle_hash"), ["block", key])
 
 
 def fit_offsets(
     votes: DataFrame, mean: float, sweeps: int, film_damping: float, user_damping: float
-) -> tuple[Measured, Measured]:
-    """`offset`, `votes` and `mean_rating` per film and per user, refitted in turn from user offsets of 0.
+) -> tuple[Measured, DataFrame]:
+    """`offset`, `votes` and `mean_rating` per film and `offset` per user, refitted in turn from user offsets of 0.
 
-    Damping is a number of imagined votes with no offset. `votes` is scanned twice per sweep, so it
-    should be stored. Each refit is a sum, which tasks pre-aggregate however hot a film or user is.
-    The keys never change, so the first sweep's sizes hold for all others.
+    Damping is a number of imagined votes with no offset. `votes` has one row per user and film, and should
+    be stored. It is shuffled once, into large blocks of whole users, and users are refitted inside their
+    block. A sweep thus moves only one offset and one sum per film and block, however hot a film is.
     """
-    by_film, by_user = RepeatedLookup(votes, "movie_id"), RepeatedLookup(votes, "user_id")
-    films = measure(_refit(votes.withColumn("explained", F.lit(0.0)), mean, "movie_id", film_damping))
-    users = measure(_refit(_explained(by_film, films), mean, "user_id", user_damping))
-    for sweep in range(1, sweeps):
-        if sweep % _SWEEPS_PER_CHECKPOINT == 0:
-            users = users.with_table(checkpoint(users.table.select("user_id", "votes", "offset")))
-        films = films.with_table(_refit(_explained(by_user, users), mean, "movie_id", film_damping))
-        users = users.with_table(_refit(_explained(by_film, films), mean, "user_id", user_damping))
-    return films, users
+    blocks = tasks_for(votes, votes.count() / _VOTES_PER_HELD_ROW)
+    placed = stage_in_blocks(votes.select("user_id", "movie_id", "rating"), "user_id", blocks)
+    in_blocks = placed.groupBy("block", "movie_id").agg(F.count("*").alias("votes"), F.sum("rating").alias("stars"))
+    per_film = in_blocks.groupBy("movie_id").agg(
+        F.sum("votes").alias("votes"), F.sum("stars").alias("stars"), F.collect_list("block").alias("blocks")
+    )
+    facts = stage_by(per_film, "movie_id")
+
+    unexplained = F.sum(F.col("rating") - mean - F.col("offset"))
+    user_offset = (unexplained / (F.count("*") + user_damping)).alias("offset")
+    film_weight = F.col("votes") + film_damping
+    films = facts.withColumn("offset", (F.col("stars") - F.col("votes") * mean) / film_weight)
+    with joining_in_buckets(votes.sparkSession):
+        for sweep in range(1, sweeps):
+            copies = films.select("movie_id", "offset", F.explode("blocks").alias("block")).repartition(blocks, "block")
+            users = _join_in_block(placed, copies, "movie_id").groupBy("block", "user_id").agg(user_offset)
+            sums = _join_in_block(placed, users, "user_id").groupBy("movie_id").agg(unexplained.alias("rest"))
+            if sweep % _SWEEPS_PER_CHECKPOINT == 0:
+                sums = stage(sums)
+            films = facts.join(sums.hint("shuffle_hash"), "movie_id").withColumn("offset", F.col("rest") / film_weight)
+        fitted = measure(films.selectExpr("movie_id", "offset", "votes", "stars / votes AS mean_rating"))
+    return fitted, join_lookup(votes, fitted, "movie_id").groupBy("user_id").agg(user_offset)
 
 
 def bias_adjusted_ratings(
     latest: DataFrame, sweeps: int = 10, film_damping: float = 25, user_damping: float = 10
 ) -> DataFrame:
     """Each film's plain mean, and its rating once generous and harsh users are allowed for."""
-    # With a user's votes side by side, every sweep shuffles about one row per user instead of one per vote.
-    by_user = latest.select("user_id", "movie_id", "rating").hint("rebalance", "user_id")
-    votes, totals = stage_with_totals(by_user, mean=F.expr("zeroifnull(avg(rating))"))
+    votes, totals = stage_with_totals(
+        latest.select("user_id", "movie_id", "rating"), mean=F.expr("zeroifnull(avg(rating))")
+    )
     films, _ = fit_offsets(votes, totals["mean"], sweeps, film_damping, user_damping)
     adjusted = (F.col("offset") + totals["mean"]).alias("adjusted_rating")
     return films.table.select("movie_id", "votes", "mean_rating", adjusted)
@@ -78,7 +87,7 @@ def predict_ratings(latest: DataFrame, held_out_from: datetime = HELD_OUT_FROM)
         mean=F.expr(f"coalesce(avg(if(is_earlier, rating, NULL)), {(lowest + highest) / 2}D)"),
     )
     films, users = fit_offsets(votes.where("is_earlier"), totals["mean"], sweeps=2, film_damping=4, user_damping=2.5)
-    later = _attach(_attach(votes.where("NOT is_earlier"), films, "film_offset"), users, "user_offset")
+    later = _attach(_attach(votes.where("NOT is_earlier"), films, "film_offset"), measure(users), "user_offset")
     rating = f"least(greatest({totals['mean']!r}D + film_offset + user_offset, {lowest}D), {highest}D)"
     return evaluated(
         "rating model",

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from reelmill import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_ALL_KEYS_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -58,10 +60,10 @@ def stage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def stage_by(df: DataFrame, *keys: str) -> DataFrame:
+def stage_by(df: DataFrame, *keys: str, buckets: int | None = None) -> DataFrame:
     """`stage` in buckets, which lets Spark join and group the result by these keys without shuffling it."""
     spark, table = df.sparkSession, f"staged_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
     writer.saveAsTable(table, "parquet", path=f"{scratch_folder(spark, 'stage')}/rows")
     staged = spark.table(table)
@@ -70,6 +72,27 @@ def stage_by(df: DataFrame, *keys: str) -> DataFrame:
     return staged
 
 
+def stage_in_blocks(df: DataFrame, key: str, blocks: int) -> DataFrame:
+    """Add the `block` that each key hashes to, and `stage_by` it. Blocks get numbers that fall in different buckets."""
+    numbers = df.sparkSession.range(32 * blocks).selectExpr("int(id) AS block")
+    firsts = numbers.groupBy(F.pmod(F.hash("block"), F.lit(blocks))).agg(F.min("block")).collect()
+    labels = sorted(label for _, label in firsts)
+    block = F.get(F.lit(labels), F.pmod(F.xxhash64(key), F.lit(len(labels))).cast("int"))
+    return stage_by(df.withColumn("block", block), "block", buckets=blocks)
+
+
+@contextmanager
+def joining_in_buckets(spark: SparkSession) -> Iterator[None]:
+    """Let the joins that run inside use buckets by only some of their keys. The setting is put back afterwards."""
+    before = spark.conf.get(_ALL_KEYS_SETTING)
+    spark.conf.set(_ALL_KEYS_SETTING, "false")
+    try:
+        yield
+    finally:
+        if before != "false":
+            spark.conf.set(_ALL_KEYS_SETTING, before)
+
+
 def _with_totals(save: Callable[[DataFrame], DataFrame], df: DataFrame, totals: dict[str, Column]):
     observation = Observation()
     metrics = [total.alias(name) for name, total in {"rows": F.count("*"), **totals}.items()]
