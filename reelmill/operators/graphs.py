@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import Measured, RepeatedLookup, join_lookup, measure
-from reelmill.workspace import checkpoint, stage, stage_with_totals
+from reelmill.operators.partitioning import tasks_for
+from reelmill.workspace import checkpoint, stage_with_totals
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -68,8 +69,8 @@ def bipartite_rank(links: DataFrame, ranked: str, other: str, steps: int, dampin
     just one side is computed per step. The first scores of each side are measured, which decides
     whether later ones are broadcast or sent to the links' buckets.
     """
-    links = stage(links.select(ranked, other))
-    links_by = {side: RepeatedLookup(links, side) for side in (ranked, other)}
+    links, stored = stage_with_totals(links.select(ranked, other))
+    links_by = {side: RepeatedLookup(links, side, steps, tasks_for(links, stored["rows"])) for side in (ranked, other)}
     sides = [ranked if (steps - step) % 2 == 0 else other for step in range(steps + 1)]
     scores = links.groupBy(sides[0]).agg(F.count("*").alias("links"), F.lit(1.0).alias("score"))
     totals = [F.count("*").alias("links"), ((1 - damping) + damping * F.sum("share")).alias("score")]

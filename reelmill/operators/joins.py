@@ -77,23 +77,24 @@ def join_lookup(
 class RepeatedLookup:
     """Joins the same stored facts to one lookup after another, as an iteration does, without moving them each time.
 
-    Lookups too large to broadcast meet facts that were bucketed once. A key with more than `SALT_ROWS`
-    facts is salted over several buckets, and its lookup row is copied to each.
+    Every broadcast passes through one process, so the lookups of all `repeats` must fit the limit together.
+    Larger ones meet facts that were bucketed once. A key with more than `SALT_ROWS` facts is salted
+    over several buckets, and its lookup row is copied to each.
     """
 
-    def __init__(self, facts: DataFrame, key: str):
-        self.facts, self.key = facts, key
+    def __init__(self, facts: DataFrame, key: str, repeats: int = 1, buckets: int | None = None):
+        self.facts, self.key, self.repeats, self.buckets = facts, key, repeats, buckets
 
     @cached_property
     def _bucketed(self) -> DataFrame:
         salts = self.facts.groupBy(self.key).agg(F.ceil(F.count("*") / SALT_ROWS).alias("_salt")).where("_salt > 1")
         salt = F.pmod(F.xxhash64(*self.facts.columns), F.coalesce("_salt", F.lit(1)))
         salted = join_lookup(self.facts, measure(salts), self.key, "left").withColumn("_salt", salt)
-        return stage_by(salted, self.key, "_salt")
+        return stage_by(salted, self.key, "_salt", buckets=self.buckets)
 
     def join(self, lookup: Measured, fact_count: str) -> DataFrame:
         """An inner join. The lookup's column `fact_count` must hold the number of facts with each key."""
-        if lookup.fits_broadcast:
+        if lookup.size * self.repeats <= BROADCAST_LIMIT_BYTES:
             return join_lookup(self.facts, lookup, self.key)
         salts = F.explode(F.sequence(F.lit(0), F.ceil(F.col(fact_count) / SALT_ROWS) - 1))
         copies = lookup.table.withColumn("_salt", salts).hint("shuffle_hash")
