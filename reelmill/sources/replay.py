@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from reelmill import files
@@ -13,25 +13,34 @@ from reelmill.sources.catalog import CSV_DIALECT
 from reelmill.sources.ratings import with_csv_names
 from reelmill.workspace import scratch_folder
 
+# One task reads a gzip file whole, so these are kept to about 20 MB.
+_VOTES_PER_GZIP_FILE = 2_000_000
 
-def write_scrape_lines(records: DataFrame, path: str) -> None:
+
+def _writer(df: DataFrame, compressed: bool) -> DataFrameWriter:
+    return df.write.option("compression", "gzip").option("zlib.compress.level", "FOUR") if compressed else df.write
+
+
+def write_scrape_lines(records: DataFrame, path: str, compressed: bool = False) -> None:
     """One record per line, in `record_no` order.
 
     Line breaks become tabs, which JSON also allows between tokens and forbids inside strings, so no
     record turns valid or invalid.
     """
     line = F.replace(F.replace("record_json", F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
-    records.orderBy("record_no").select(line).write.text(path)
+    _writer(records.orderBy("record_no").select(line), compressed).text(path)
 
 
-def write_catalog_csv(catalog: DataFrame, path: str) -> None:
+def write_catalog_csv(catalog: DataFrame, path: str, compressed: bool = False) -> None:
     """Headed CSV, in `row_no` order, that `scan_catalog_csv` reads back unchanged but for empty text becoming null."""
-    catalog.orderBy("row_no").drop("row_no").write.options(**CSV_DIALECT).csv(path, header=True, quoteAll=True)
+    writer = _writer(catalog.orderBy("row_no").drop("row_no"), compressed)
+    writer.options(**CSV_DIALECT).csv(path, header=True, quoteAll=True)
 
 
-def write_ratings_csv(votes: DataFrame, path: str) -> None:
+def write_ratings_csv(votes: DataFrame, path: str, compressed: bool = False) -> None:
     """Headed CSV with nulls as empty fields."""
-    with_csv_names(votes).write.csv(path, header=True)
+    file_size = {"maxRecordsPerFile": _VOTES_PER_GZIP_FILE} if compressed else {}
+    _writer(with_csv_names(votes), compressed).options(**file_size).csv(path, header=True)
 
 
 def _periods(df: DataFrame, position: Column, periods: int) -> list[Column]:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from reelmill import files
 from reelmill.errors import BadValueError, MissingColumnError, SparseFieldError
 from reelmill.plans.catalog.entries import clean_catalog
 from reelmill.plans.deliveries.scans import RATINGS_QUARANTINE
@@ -170,3 +171,16 @@ def test_the_film_table_is_loaded_into_the_database_that_is_set(spark, odd_dir):
     with settings(spark, {DATABASE_SETTING: url}):
         loaded = movies_table_load(spark, odd_dir).count()
     assert JdbcStore(spark, url).count("movies") == loaded > 0
+
+
+def test_a_compressed_delivery_has_the_same_rows_in_half_the_room(spark, sample_dir):
+    def contents(compressed: bool) -> tuple[list, int]:
+        restored = restore_delivery(spark, sample_dir, compressed)
+        records, catalog, ratings = restored.open(spark)
+        in_order = [df.orderBy(df.columns[0]).drop(df.columns[0]).collect() for df in (records, catalog)]
+        paths = (restored.scrape, restored.catalog, restored.ratings)
+        return [*in_order, rows_of(ratings)], sum(files.size(spark, path) for path in paths)
+
+    (plain_rows, plain_size), (rows, size) = contents(False), contents(True)
+    assert rows[:2] == plain_rows[:2] and size < plain_size / 2
+    assert_same_rows(rows[2], plain_rows[2])
